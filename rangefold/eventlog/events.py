@@ -13,7 +13,6 @@ UNREGISTERED = "UserUnregistered"
 IS_REGISTRATION = f"event_type = '{REGISTERED}'"
 IS_UNREGISTRATION = f"event_type = '{UNREGISTERED}'"
 IS_USER_EVENT = f"event_type IN ('{REGISTERED}', '{UNREGISTERED}')"
-HAS_BAD_USER = "user_text IS NOT NULL AND user_id IS NULL"
 
 PUBLISH_ORDER = ("txn_id", "step")
 
@@ -21,8 +20,10 @@ PUBLISH_ORDER = ("txn_id", "step")
 def with_user(events: DataFrame, *fields: str) -> DataFrame:
     """Add the payload's user and any other `fields`, all from one parse.
 
-    `user_text` is what the payload says, and `user_id` the 32-bit integer it spells, if it does:
-    7, "7" and " +007 " are one user, while 7.5 is nobody.
+    `user_id` is the 32-bit integer that the payload spells: 7, "7" and " +007 " are one user.
+    `bad_user` tells a payload that names something else, such as 7.5, from one that names nobody.
     """
-    parsed = with_fields(events, "data", user_text="user_id", **{name: name for name in fields})
-    return parsed.withColumn("user_id", parse_int32("user_text").cast("bigint"))
+    parsed = with_fields(events, "data", _user="user_id", **{name: name for name in fields})
+    return parsed.withColumn("user_id", parse_int32("_user").cast("bigint")).selectExpr(
+        "* EXCEPT (_user)", "_user IS NOT NULL AND user_id IS NULL AS bad_user"
+    )

@@ -11,7 +11,7 @@ from rangefold.operators.constraints import any_null
 from rangefold.operators.joins import salted_join
 from rangefold.operators.merge import judge_inserts
 from rangefold.plans.model import counter_table
-from rangefold.scratch import pin, pin_scope
+from rangefold.scratch import pin, working_scope
 from rangefold.sources.log import Extent, event_log
 from rangefold.sources.store import Table
 from rangefold.sources.stored_log import StoredLog, working_copy
@@ -63,7 +63,7 @@ def append_transactions(log: StoredLog, envelopes: DataFrame) -> Extent:
     base = log.store.latest()
     answered = base.lookup(RECEIPTS, envelopes.select(*PUBLISH_ORDER).distinct())
     unanswered = envelopes.distinct().join(answered, list(PUBLISH_ORDER), "left_anti")
-    with pin_scope():
+    with working_scope():
         checked = pin(with_fault(unanswered))
         if checked.isEmpty():
             return Extent()
@@ -104,7 +104,7 @@ class EventIngest:
         base = self.log.store.latest()
         if position.is_applied(base.progress):
             return
-        with pin_scope():
+        with working_scope():
             checked = pin(with_fault(rows))
             valid = checked.where("fault IS NULL")
             deliveries = valid.groupBy("event_id").agg(F.count("*").alias("deliveries"))

@@ -10,7 +10,7 @@ from rangefold.eventlog.ingest import normalised
 from rangefold.functions.payload import is_uuid
 from rangefold.operators.joins import salted_join
 from rangefold.operators.ordered import running, total
-from rangefold.scratch import pin, pin_scope
+from rangefold.scratch import pin, working_scope
 from rangefold.sources.log import Extent, link_log
 from rangefold.sources.stored_log import StoredLog, working_copy
 from rangefold.sources.tables import read_table, union_all
@@ -27,7 +27,7 @@ def link_events(links: StoredLog, envelopes: DataFrame) -> Extent:
     linkable = normalised(envelopes).dropna(subset=["stream", "created_at"]).where(is_uuid("event_id"))
     first = F.min(F.struct(*PUBLISH_ORDER, "created_at")).alias("first")
     wanted = linkable.groupBy(*_LINK).agg(first).select(*_LINK, "first.*")
-    with pin_scope():
+    with working_scope():
         new = pin(wanted.join(base.lookup(links.table, wanted.select(*_LINK)), _LINK, "left_anti"))
         if new.isEmpty():
             return Extent()
@@ -76,7 +76,7 @@ def stream_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     links = read_table(spark, data_dir, "stream_links")
     span = "bigint(max(position)) - min(position) + 1"
     audit = (
-        salted_join(links, events, ["event_id"], spread_by=["id"], how="left")
+        salted_join(links, events.distinct(), ["event_id"], spread_by=["id"], how="left")
         .groupBy("stream")
         .agg(
             F.count("*").alias("links"),

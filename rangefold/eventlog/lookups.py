@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rangefold.eventlog.events import REGISTERED, UNREGISTERED
 from rangefold.eventlog.ingest import normalised
@@ -44,18 +45,14 @@ def look_up_events(wanted: DataFrame, events: DataFrame, links: DataFrame) -> Da
     Both large tables are first cut down to the wanted keys, which takes no shuffle if those are few.
     """
     keys = normalised(wanted.select("event_id")).dropna().distinct()
-    found = events.join(keys, "event_id", "left_semi")
+    first = F.min(F.struct("id", "event_type", "created_at")).alias("event")
+    found = events.join(keys, "event_id", "left_semi").groupBy("event_id").agg(first)
     streams = links.groupBy("event_id").count().join(keys, "event_id", "left_semi")
     return (
         keys.join(found, "event_id", "left")
         .join(streams, "event_id", "left")
         .selectExpr(
-            "event_id",
-            "id IS NOT NULL AS is_stored",
-            "id",
-            "event_type",
-            "created_at",
-            "zeroifnull(count) AS streams",
+            "event_id", "event IS NOT NULL AS is_stored", "event.*", "zeroifnull(count) AS streams"
         )
     )
 

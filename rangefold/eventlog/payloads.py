@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangefold.eventlog.events import HAS_BAD_USER, with_user
+from rangefold.eventlog.events import with_user
 from rangefold.functions.payload import explode_field_types, with_fields
 from rangefold.operators.ancestry import find_roots
 from rangefold.operators.joins import salted_join
@@ -21,7 +21,7 @@ def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "name",
         "source",
         "int(user_id)",
-        f"""CASE WHEN {HAS_BAD_USER} THEN 'invalid' WHEN user_id IS NULL THEN 'missing'
+        """CASE WHEN bad_user THEN 'invalid' WHEN user_id IS NULL THEN 'missing'
                  ELSE 'valid' END AS user_state""",
     )
 
@@ -41,6 +41,6 @@ def causation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "domain_events")
     causes = pin(with_fields(events, "metadata", cause="causation_id").select("id", "cause"))
-    parents = events.selectExpr("event_id AS cause", "id AS parent")
+    parents = events.groupBy(F.col("event_id").alias("cause")).agg(F.min("id").alias("parent"))
     caused = salted_join(causes.dropna(), parents, ["cause"], spread_by=["id"], how="left")
     return find_roots(union_all([caused, causes.where("cause IS NULL")]))

@@ -1,9 +1,4 @@
-"""Strict reading and writing of JSON payloads, entirely inside the JVM.
-
-Spark's JSON functions stop after the first value and ignore whatever follows it. To notice such
-trailing text in the same single parse, a payload is read as the array `[payload, marker]`: it
-is one whole JSON value exactly if the marker comes out as the second and last element.
-"""
+"""Strict reading and writing of JSON payloads, entirely inside the JVM."""
 
 from __future__ import annotations
 
@@ -12,52 +7,54 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = f"end_{token_hex(6)}"
+# Random, so that no payload can bring its own.
+_MARKER = token_hex(6)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_malformed",
+}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
-def _parse_marked(text: str | Column, element_type: str) -> Column:
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
-    return F.from_json(marked, f"array<{element_type}>", _STRICT)
-
-
-def _with_object(rows: DataFrame, text: str | Column, object_type: str) -> DataFrame:
-    """Add `_object`: the text as a struct or map, or null if it is not one JSON object."""
-    # The optimizer does not copy a generator into filters and projections, so it is one parse.
-    parsed = rows.withColumn("_parsed", F.explode(F.array(_parse_marked(text, object_type))))
-    whole = f"size(_parsed) = 2 AND get(_parsed, 1)['{_MARKER}'] IS NOT NULL"
-    return parsed.withColumn("_object", F.expr(f"IF({whole}, get(_parsed, 0), NULL)")).drop("_parsed")
-
-
 def is_json(text: str | Column) -> Column:
-    """Whether the text is exactly one strictly valid JSON value, of any kind. Null is not."""
-    after_value = F.slice(_parse_marked(text, "string"), 2, 2)
-    return after_value.eqNullSafe(F.array(F.lit(f'{{"{_MARKER}":""}}')))
+    """Whether the text is exactly one strictly valid JSON value, of any kind. Null is not.
+
+    Spark's JSON functions stop after the first value and ignore whatever follows it. So the text
+    is read as the array `[text, marker]`, where the marker must come out second and last.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
+    after_value = F.slice(F.from_json(listed, "array<string>", _STRICT), 2, 2)
+    return after_value.eqNullSafe(F.lit([_MARKER]))
 
 
-def with_fields(rows: DataFrame, text: str | Column, /, **keys: str) -> DataFrame:
+def with_fields(rows: DataFrame, text: str, /, **keys: str) -> DataFrame:
     """Add top-level JSON fields as text columns, as in `with_fields(rows, "data", who="name")`.
 
     Strings are unescaped and other values give their JSON text. Keys match exactly, and of a
     repeated key the last counts. An absent key, JSON null or text that is no object gives null.
     """
-    members = ", ".join(f"`{key}`: string" for key in {*keys.values(), _MARKER})
-    columns = [f"_object.`{key}` AS `{name}`" for name, key in keys.items()]
-    return _with_object(rows, text, f"struct<{members}>").selectExpr("* EXCEPT (_object)", *columns)
+    # Nothing can trail an object whose first closing brace ends the text, which spares a parse.
+    whole = F.expr(f"instr(`{text}`, '}}') = length(`{text}`)") | is_json(text)
+    members = ", ".join(f"`{key}` string" for key in dict.fromkeys([*keys.values(), "_malformed"]))
+    parsed = F.when(whole, F.from_json(text, members, _STRICT))
+    # The optimizer does not copy a generator into filters and projections, so it stays one parse.
+    return rows.withColumn("_json", F.explode(F.array(parsed))).selectExpr(
+        "* EXCEPT (_json)",
+        *(f"IF(_json._malformed IS NULL, _json.`{key}`, NULL) `{to}`" for to, key in keys.items()),
+    )
 
 
 def explode_field_types(rows: DataFrame, text: str | Column) -> DataFrame:
     """One row per top-level key of each JSON object, with `field_name` and `json_type`."""
     # Read as text, "1" and 1 look alike. With a letter put at the start of every JSON string,
     # the first character of any value tells its type.
-    tagged = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    fields = _with_object(rows, tagged, "map<string, string>").selectExpr(
-        "* EXCEPT (_object)",
-        "reverse(map_keys(_object)) AS _keys",
-        "posexplode(reverse(map_entries(_object))) AS (_place, _field)",
+    tagged = F.when(is_json(text), F.regexp_replace(text, _JSON_STRING, '"s$1"'))
+    members = F.reverse(F.map_entries(F.from_json(tagged, "map<string, string>")))
+    fields = rows.withColumn("_members", F.explode(F.array(members))).selectExpr(
+        "* EXCEPT (_members)", "_members.key AS _keys", "posexplode(_members) AS (_place, _field)"
     )
     return fields.where("array_position(_keys, _field.key) = _place + 1").selectExpr(
         "* EXCEPT (_keys, _place, _field)",

@@ -47,7 +47,7 @@ def judge_inserts(
     """
     key, place = list(key), F.struct(*order)
     firsts = offered.groupBy(*key).agg(F.min(place).alias("_first"))
-    taken = stored.select(*key, F.lit(True).alias("_taken")).join(firsts, key, "left_semi")
+    taken = stored.join(firsts, key, "left_semi").groupBy(*key).agg(F.lit(True).alias("_taken"))
     outcome = (
         F.when(any_null(key), "null_key")
         .when(F.col("_taken"), "stored")

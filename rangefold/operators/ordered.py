@@ -115,17 +115,3 @@ def _carried_into_blocks(
         other_blocks = replace(measure, frame="after" if measure.frame == "after" else "before")
         carried.append(other_blocks.over(F.col(name), group, ["_block"]).alias(name))
     return summaries.select(F.struct("_block", *by, *carried).alias("_carried"))
-
-
-def with_next_mark(rows: DataFrame, marks: DataFrame, on: str, inclusive: bool = True) -> DataFrame:
-    """An as-of join: add `mark`, the row of `marks` with the least `on` above the row's own.
-
-    With `inclusive`, an equal value matches too. Rows beyond the last mark get null.
-    """
-    mark = F.struct(on, *(name for name in marks.columns if name != on)).alias("_mark")
-    both = rows.withColumn("_turn", F.lit(0)).unionByName(
-        marks.select(on, F.lit(1 if inclusive else -1).alias("_turn"), mark),
-        allowMissingColumns=True,
-    )
-    marked = running(both, [on, "_turn"], mark=lowest("_mark", frame="after"))
-    return marked.where("_turn = 0").drop("_turn", "_mark")

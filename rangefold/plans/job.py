@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rangefold.parallel import side_by_side
 from rangefold.plans.model import Increment, Model
 from rangefold.plans.ranges import step_ends
-from rangefold.scratch import new_folder, pin_scope
+from rangefold.scratch import new_folder, working_scope
 from rangefold.sources.log import Extent, Log
 from rangefold.sources.store import Parts, Snapshot, Store, Table
 from rangefold.sources.tables import conform, empty_table
@@ -174,7 +174,7 @@ class Job:
         return f"{self.path}/stream-{self.stored().progress['generation']}"
 
     def _write(self, increment: Increment) -> Staged:
-        with pin_scope():
+        with working_scope():
             changes = self.model.changes(increment)
             additions = dict(changes.added)
             if changes.rejected is not None:

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from rangefold.operators.fold import CHUNK_SIZE, Reducer, fold
 from rangefold.operators.merge import added, additive_upsert, newest
+from rangefold.scratch import held
 from rangefold.sources.log import Extent
 from rangefold.sources.store import Snapshot, Table
 from rangefold.sources.tables import conform
 
+ROWS_WORTH_A_TASK = 15_000
+ROWS_PER_SPLIT = 1_000_000
+MAX_BROADCAST_KEYS = 250_000
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -29,6 +34,31 @@ class Increment:
     def extent(self) -> Extent:
         return Extent.of(self.rows, self.id_column)
 
+    def parsed(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a costly row-wise step, such as reading JSON, once for all of the run's outputs.
+
+        A short range lies in too few file splits to keep the cluster busy, so it is spread first.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(self.extent.rows // ROWS_WORTH_A_TASK, cores)
+        too_few_splits = tasks > 1 + self.extent.rows // ROWS_PER_SPLIT
+        rows = self.rows.repartition(tasks, self.id_column) if too_few_splits else self.rows
+        return held(parse(rows))
+
+    def prior(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Stored rows, not merged, among which are all that match `keys` (at most one per new row).
+
+        The keys of a small increment are broadcast, so that only their rows go on to a shuffle.
+        For a large one, matching would itself shuffle the table, so all its rows are returned.
+        """
+        rows = self.stored.unmerged(table)
+        if self.extent.rows > MAX_BROADCAST_KEYS:
+            return rows
+        # Hashes are eight bytes each, however long the keys are, but depend on the keys' types.
+        hashed = F.xxhash64(*keys.columns)
+        wanted = keys.to(rows.select(*keys.columns).schema).select(hashed.alias("_wanted"))
+        return rows.join(F.broadcast(wanted), hashed == F.col("_wanted"), "left_semi")
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -127,13 +157,13 @@ class Projection(Model):
         return Table("states", schema, (self.key,), merge)
 
     def changes(self, increment: Increment) -> Changes:
-        events = self.keyed(increment.rows).dropna(subset=[self.key])
+        events = increment.parsed(lambda rows: self.keyed(rows).dropna(subset=[self.key]))
         states = fold(
             events,
             self.key,
             increment.id_column,
             self.reducer,
-            prior=increment.stored.lookup(self.table, events.select(self.key).distinct()),
+            prior=self.table.merged(increment.prior(self.table, events.select(self.key))),
             extent=increment.extent,
             chunk_size=self.chunk_size,
         )

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangefold.eventlog.events import IS_USER_EVENT, PUBLISH_ORDER
+from rangefold.eventlog.events import IS_REGISTRATION, IS_USER_EVENT, PUBLISH_ORDER
 from rangefold.eventlog.ingest import REQUIRED, normalised
 from rangefold.functions.buckets import utc_bucket
 from rangefold.operators.constraints import null_counts, primary_key_faults, unique_key_collisions
 from rangefold.plans.history import labelled
 from rangefold.plans.ranges import RUNS, even_ends, range_number
-from rangefold.registrations.models import judged
-from rangefold.scratch import new_folder, pin
+from rangefold.registrations.models import REFUSAL
+from rangefold.scratch import held, new_folder, pin, working_scope
 from rangefold.sources.log import event_log
 from rangefold.sources.store import Store, Table
 from rangefold.sources.tables import SCHEMAS, read_table, union_all
-from rangefold.users.status import milestones, refused_events, user_events
+from rangefold.users.status import as_logged, milestones, refused_events, user_keys
 
 REQUIRED_COLUMNS = {
     "incoming_events": (*REQUIRED, "stream"),
@@ -76,21 +76,20 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failing_events(events: DataFrame) -> DataFrame:
     """The events that the registration job or the status job refuses, with `job_name` and `reason`."""
-    parsed = user_events(events)
+    parsed = held(user_keys(events, "source"))
     refusals = {
-        "registrations": judged(events).where("reason IS NOT NULL"),
+        "registrations": parsed.where(IS_REGISTRATION).selectExpr("id", f"{REFUSAL} AS reason"),
         "user_status": refused_events(parsed, milestones(parsed).selectExpr("first_in AS id")),
     }
-    return union_all(
-        labelled(rows.select(*events.columns, "reason"), job_name=name)
-        for name, rows in refusals.items()
-    )
+    verdicts = union_all(labelled(rows.dropna(), job_name=name) for name, rows in refusals.items())
+    return as_logged(verdicts, events)
 
 
 def rejected_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every event that would fail a job, unchanged, and list it with the job and the reason."""
-    failing = failing_events(read_table(spark, data_dir, "domain_events"))
-    store = Store(spark, new_folder(spark, "failing-events")).load(FAILING_EVENTS, failing)
+    store = Store(spark, new_folder(spark, "failing-events"))
+    with working_scope():
+        store.load(FAILING_EVENTS, failing_events(read_table(spark, data_dir, "domain_events")))
     return store.latest().read(FAILING_EVENTS).select("job_name", "id", "event_type", "reason")
 
 

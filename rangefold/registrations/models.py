@@ -7,20 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangefold.eventlog.events import HAS_BAD_USER, IS_REGISTRATION, with_user
+from rangefold.eventlog.events import IS_REGISTRATION, with_user
 from rangefold.functions.buckets import wall_bucket
 from rangefold.functions.sketches import distinct_sketch
 from rangefold.plans.model import Changes, Increment, Model, counter_table
-from rangefold.scratch import pin
+from rangefold.scratch import held
 from rangefold.sources.store import Snapshot, Table
+from rangefold.sources.tables import union_all
 
 BUCKET_COLUMNS = {"minute": "minute", "hour": "hour_start", "day": "day_start"}
+REFUSAL = "CASE WHEN bad_user THEN 'bad_user' WHEN source IS NULL THEN 'no_source' END"
 
 
 def judged(events: DataFrame) -> DataFrame:
     """The registrations with their `user_id`, `source` and the `reason`, if any, to refuse them."""
-    reason = f"CASE WHEN {HAS_BAD_USER} THEN 'bad_user' WHEN source IS NULL THEN 'no_source' END"
-    return with_user(events.where(IS_REGISTRATION), "source").withColumn("reason", F.expr(reason))
+    return with_user(events.where(IS_REGISTRATION), "source").withColumn("reason", F.expr(REFUSAL))
 
 
 def accepted(events: DataFrame) -> DataFrame:
@@ -51,9 +52,15 @@ COUNTED_USERS = Table(
 )
 
 
-def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    registrations = judged(events)
-    return registrations.where("reason IS NULL"), registrations.where("reason IS NOT NULL")
+def _split(increment: Increment) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the refused registrations, from one parse. Only refused ones are kept whole."""
+
+    def parse(events: DataFrame) -> DataFrame:
+        refused = F.when(F.isnotnull("reason"), F.struct(*events.columns, "reason"))
+        return judged(events).select("created_at", "source", "user_id", refused.alias("refused"))
+
+    parsed = increment.parsed(parse)
+    return parsed.where("refused IS NULL"), parsed.where("refused IS NOT NULL").select("refused.*")
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,7 @@ class Registrations(Model):
         return totals_table(self.grain)
 
     def changes(self, increment: Increment) -> Changes:
-        good, bad = _split(increment.rows)
+        good, bad = _split(increment)
         return Changes(added={self.table: distinct_users(good, bucket(self.grain))}, rejected=bad)
 
 
@@ -78,12 +85,14 @@ class ExactRegistrations(Model):
     table = REGISTRATIONS
 
     def changes(self, increment: Increment) -> Changes:
-        good, bad = _split(increment.rows)
-        seen = pin(good.select(bucket("minute"), "source", "user_id").distinct())
+        good, bad = _split(increment)
+        seen = good.select(bucket("minute"), "source", "user_id")
         # The memory is sorted by minute, so everything before the range's oldest event is skipped.
         oldest = seen.select(F.min("minute")).scalar()
-        known = increment.stored.lookup(COUNTED_USERS, seen).where(F.col("minute") >= oldest)
-        new = seen.join(known, list(COUNTED_USERS.key), "left_anti")
+        known = increment.prior(COUNTED_USERS, seen).where(F.col("minute") >= oldest)
+        both = union_all([seen, known.withColumn("known", F.lit(True))])
+        users = both.groupBy(*COUNTED_USERS.key).agg(F.max("known").alias("known"))
+        new = held(users.where("known IS NULL").drop("known"))
         totals = new.groupBy(*self.table.key).agg(F.count("user_id").alias("total"))
         return Changes(added={self.table: totals, COUNTED_USERS: new.dropna()}, rejected=bad)
 
@@ -100,7 +109,7 @@ class SketchedRegistrations(Model):
     )
 
     def changes(self, increment: Increment) -> Changes:
-        good, bad = _split(increment.rows)
+        good, bad = _split(increment)
         sketches = good.groupBy(F.to_date("created_at").alias("day"), "source").agg(
             F.count("*").alias("events"), distinct_sketch("user_id").alias("users")
         )

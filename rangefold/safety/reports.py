@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangefold.operators.ordered import highest, running, total, with_next_mark
+from rangefold.functions.buckets import seconds_between
+from rangefold.operators.asof import with_next_mark
+from rangefold.operators.ordered import highest, running, total
 from rangefold.registrations.models import accepted, bucket, distinct_users
 from rangefold.safety.ticks import as_of_ticks, safe_points
 from rangefold.scratch import pin
@@ -86,6 +88,51 @@ def unsafe_cursor_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_latency(spark: SparkSession, data_dir: str, target_seconds: float = 120) -> DataFrame:
+    """Per day of commit, how long events waited for the tick that could take them.
+
+    An event is `late` if it waited longer than the target, and `unprocessed` if no tick reached it.
+    """
+    ticks, writes, events = _schedule(spark, data_dir)
+    reached = as_of_ticks(ticks, safe_points(writes), id=highest("safe_id"))
+    range_ends = reached.dropna().groupBy("id").agg(F.min("fired_at").alias("fired_at"))
+    shown = writes.select("id", "ended_at").dropna().join(events, "id", "left_semi")
+    waits = with_next_mark(shown, range_ends, on="id").select(
+        F.to_date("ended_at").alias("day"), seconds_between("ended_at", "mark.fired_at").alias("wait")
+    )
+    return waits.groupBy("day").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.isnull("wait")).alias("unprocessed"),
+        F.count_if(F.col("wait") > target_seconds).alias("late"),
+        F.avg("wait").alias("mean_wait"),
+        F.max("wait").alias("max_wait"),
+    )
+
+
+def writer_stalls(spark: SparkSession, data_dir: str, stall_seconds: float = 60) -> DataFrame:
+    """Per writer, for how long its writes were the lowest open one, which holds back every job.
+
+    A hold of at least `stall_seconds` is a stall. A write that is still open has no length yet.
+    """
+    writes = read_table(spark, data_dir, "log_writes").select("id", "writer", "taken_at", "ended_at")
+    swept = running(
+        writes,
+        ["id"],
+        lower_ended=highest("ended_at", frame="before"),
+        open_so_far=total("int(ended_at IS NULL)"),
+    )
+    first_in_line = swept.withColumn("since", F.greatest("taken_at", "lower_ended"))
+    held_back = F.expr("open_so_far = 0 AND ended_at > since")
+    hold = F.when(held_back, seconds_between("since", "ended_at")).otherwise(0.0)
+    return first_in_line.groupBy("writer").agg(
+        F.count("*").alias("writes"),
+        F.count_if(F.isnull("ended_at")).alias("still_open"),
+        F.count_if(hold >= stall_seconds).alias("stalls"),
+        F.sum(hold).alias("held_seconds"),
+        F.max(hold).alias("longest_hold"),
+    )
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the event log's ids, and how much of each is rolled back, open or unexplained."""
     _, writes, events = _schedule(spark, data_dir)

@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rangefold.operators.asof import mark_finder
 from rangefold.operators.ordered import Running, highest, running, total
 from rangefold.sources.tables import union_all
 
@@ -38,6 +39,9 @@ def safe_points(writes: DataFrame, counted_ids: DataFrame | None = None) -> Data
 
 def as_of_ticks(ticks: DataFrame, happenings: DataFrame, **measures: Running) -> DataFrame:
     """Each tick with the measures taken over all happenings `at` or before its `fired_at`."""
+    if next_firing := mark_finder(ticks.select("fired_at").distinct(), "fired_at"):
+        # Only the next tick can tell, so each task first sums its happenings up to that tick.
+        happenings = happenings.withColumn("at", next_firing("at")["fired_at"]).dropna(subset="at")
     instants = happenings.groupBy("at").agg(
         *(each.aggregate(F.expr(each.value)).alias(f"_{name}") for name, each in measures.items())
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangefold.sources.files import Folder
 
-_pinned_in_scope: ContextVar[list[Folder] | None] = ContextVar("pinned_in_scope", default=None)
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,21 +40,25 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "pinned")
-    made = _pinned_in_scope.get()
-    if made is not None:
-        made.append(Folder(spark, path))
+    if clean_up := _clean_up.get():
+        clean_up.callback(Folder(spark, path).remove)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """Cache rows that several outputs share, until the enclosing `working_scope` ends.
+
+    Lineage is kept, so what a lost executor held is simply computed again.
+    """
+    if clean_up := _clean_up.get():
+        clean_up.callback(rows.persist().unpersist)
+    return rows
+
+
 @contextmanager
-def pin_scope() -> Iterator[None]:
-    """Remove the tables pinned inside the block, so that an endless job leaves none behind."""
-    made: list[Folder] = []
-    token = _pinned_in_scope.set(made)
-    try:
+def working_scope() -> Iterator[None]:
+    """Release what is pinned or held inside the block, so that an endless job piles nothing up."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
-    finally:
-        _pinned_in_scope.reset(token)
-        for folder in made:
-            folder.remove()

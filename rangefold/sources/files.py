@@ -29,6 +29,12 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._locate(name))
 
+    def subfolders(self, pattern: str) -> list[str]:
+        """The names of the folders that match a glob pattern."""
+        matches = self._files.globStatus(self._locate(pattern)) or []
+        paths = (match.getPath().toString() for match in matches if match.isDirectory())
+        return [path.removeprefix(f"{self.qualified()}/") for path in paths]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

@@ -80,13 +80,15 @@ class Snapshot:
     def parts_of(self, table: Table) -> Sequence[Part]:
         return self.parts.get(table.name, ())
 
+    def unmerged(self, table: Table) -> DataFrame:
+        return self.store.scan(table, self.parts_of(table))
+
     def read(self, table: Table) -> DataFrame:
-        return self._merged(table, self.store.scan(table, self.parts_of(table)))
+        return self._merged(table, self.unmerged(table))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows that match `wanted` on all its columns; no other row is merged."""
-        rows = self.store.scan(table, self.parts_of(table))
-        return self._merged(table, rows.join(wanted, wanted.columns, "left_semi"))
+        return self._merged(table, self.unmerged(table).join(wanted, wanted.columns, "left_semi"))
 
     def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
         return table.merged(rows) if len(self.parts_of(table)) > 1 else rows
@@ -180,7 +182,7 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write a part, which stays invisible until a commit lists it."""
-        part = Part(f"{table.name}/{uuid4().hex}")
+        part = Part(f"{table.name}/part-{uuid4().hex}")
         rows.sortWithinPartitions(*table.key).write.parquet(f"{self.folder.path}/{part.path}")
         return part
 
@@ -193,6 +195,15 @@ class Store:
         self.latest().replacing(self.write_all({table: conform(rows, table.schema)})).commit()
         return self
 
+    def unused_parts(self) -> list[str]:
+        """The folders of abandoned, compacted and dropped parts.
+
+        Their owner may delete them at a time when no run and no reader of an older commit is active.
+        """
+        used = {part.path for parts in self.latest().parts.values() for part in parts}
+        found = self.folder.subfolders("*/part-*")
+        return [f"{self.folder.path}/{path}" for path in found if path not in used]
+
 
 def _commit_name(version: int) -> str:
     return f"commits/{version:012d}.json"

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rangefold.operators.ordered import numbered
-from rangefold.scratch import new_folder, pin_scope
+from rangefold.scratch import new_folder, working_scope
 from rangefold.sources.files import Folder
 from rangefold.sources.log import Extent, Log, ParquetLog
 from rangefold.sources.store import Part, Snapshot, Store, Table
@@ -65,7 +65,7 @@ class StoredLog(Log):
     def append(self, rows: DataFrame, order: Sequence[str | Column] = ()) -> DataFrame:
         """Append rows under consecutive new ids, given in `order`, and read them back."""
         base = self.store.latest()
-        with pin_scope():
+        with working_scope():
             self.commit(self.assign_ids(base, rows, order))
         return self.read(self._last_id_in(base), self.last_id())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rangefold.eventlog.events import IS_REGISTRATION
 from rangefold.operators.joins import salted_join
 from rangefold.plans.model import Changes, Increment, Model
-from rangefold.scratch import pin
+from rangefold.scratch import held
 from rangefold.sources.store import Table
 from rangefold.users.status import user_events
 
@@ -34,7 +34,7 @@ def lifetimes(requests: DataFrame, *details: str) -> DataFrame:
     """A row per created user, with the id and time at which they `joined` and `left`.
 
     They leave by the first unregistration after the creating event, whose `details` are kept.
-    `requests` is read several times, so it should be pinned.
+    `requests` is read several times, so it should be pinned or held.
     """
 
     def first(rows: DataFrame, name: str, *kept: str) -> DataFrame:
@@ -66,8 +66,8 @@ class StatusChanges(Model):
     needs_id_order = True
 
     def changes(self, increment: Increment) -> Changes:
-        requests = pin(status_requests(increment.rows))
-        earlier = increment.stored.lookup(self.table, requests.select("user_id").distinct())
+        requests = increment.parsed(status_requests)
+        earlier = held(increment.prior(self.table, requests.select("user_id")))
         lives = lifetimes(requests.unionByName(earlier.drop("old_status")))
         feed = lives.selectExpr(
             "user_id",

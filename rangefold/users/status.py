@@ -10,20 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangefold.eventlog.events import (
-    HAS_BAD_USER,
-    IS_REGISTRATION,
-    IS_UNREGISTRATION,
-    IS_USER_EVENT,
-    with_user,
-)
+from rangefold.eventlog.events import IS_REGISTRATION, IS_UNREGISTRATION, IS_USER_EVENT, with_user
 from rangefold.operators.merge import newest
 from rangefold.plans.model import Changes, Increment, Model
-from rangefold.scratch import pin
 from rangefold.sources.store import Snapshot, Table
+from rangefold.sources.tables import union_all
 
 USERS = Table(
     "users",
@@ -32,32 +26,40 @@ USERS = Table(
     merge={"status": newest("as_of_id"), "as_of_id": F.max},
 )
 
+_REGISTRATION_ID = f"IF({IS_REGISTRATION}, id, NULL)"
+
 
 def user_events(events: DataFrame, *fields: str) -> DataFrame:
     """The registrations and unregistrations, with their user and other payload `fields`."""
     return with_user(events.where(IS_USER_EVENT), *fields)
 
 
-def milestones(parsed: DataFrame, *details: str) -> DataFrame:
-    """Per user, the ids of the first and last registration and of the last unregistration.
+def user_keys(events: DataFrame, *fields: str) -> DataFrame:
+    """`user_events` cut down to what decides a status, which is cheap to keep and to shuffle."""
+    return user_events(events, *fields).select("id", "event_type", "user_id", "bad_user", *fields)
 
-    `details` are columns to keep from the first registration.
-    """
-    registration = F.expr(f"IF({IS_REGISTRATION}, id, NULL)")
+
+def as_logged(verdicts: DataFrame, events: DataFrame) -> DataFrame:
+    """Join verdicts on user events, by `id`, back to the whole events."""
+    return events.where(IS_USER_EVENT).join(verdicts, "id")
+
+
+def milestones(parsed: DataFrame, *other_aggregates: Column) -> DataFrame:
+    """Per user, the ids of the first and last registration and of the last unregistration."""
     return (
         parsed.where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
-            F.min(registration).alias("first_in"),
-            F.max(registration).alias("last_in"),
-            F.max(F.expr(f"IF({IS_UNREGISTRATION}, id, NULL)")).alias("last_out"),
-            *(F.min_by(name, registration).alias(name) for name in details),
+            F.expr(f"min({_REGISTRATION_ID}) AS first_in"),
+            F.expr(f"max({_REGISTRATION_ID}) AS last_in"),
+            F.expr(f"max(IF({IS_UNREGISTRATION}, id, NULL)) AS last_out"),
+            *other_aggregates,
         )
     )
 
 
 def refused_events(parsed: DataFrame, creating_ids: DataFrame | None) -> DataFrame:
-    """The user events that cannot be applied, each with its `reason`.
+    """The `id` of each user event that cannot be applied, and the `reason`.
 
     A registration whose `id` is not among `creating_ids` repeats a user; None allows repeats.
     Matching on the event's id rather than on its user keeps a hot user out of any one task.
@@ -67,11 +69,11 @@ def refused_events(parsed: DataFrame, creating_ids: DataFrame | None) -> DataFra
     else:
         marked = parsed.join(creating_ids.withColumn("allowed", F.lit(True)), "id", "left")
     reason = f"""
-        CASE WHEN {HAS_BAD_USER} THEN 'bad_user'
+        CASE WHEN bad_user THEN 'bad_user'
              WHEN {IS_REGISTRATION} AND user_id IS NULL THEN 'no_user'
              WHEN {IS_REGISTRATION} AND allowed IS NULL THEN 'duplicate_user'
         END"""
-    return marked.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL").drop("allowed")
+    return marked.selectExpr("id", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -83,26 +85,24 @@ class UserStatus(Model):
     needs_id_order = True
 
     def changes(self, increment: Increment) -> Changes:
-        parsed = user_events(increment.rows)
-        touched = pin(milestones(parsed).withColumnRenamed("user_id", "id"))
-        prior = increment.stored.lookup(USERS, touched.select("id"))
-        users = touched.join(prior.selectExpr("id", "status AS old_status"), "id", "left")
-
-        effective_in = "last_in" if self.may_return else "IF(old_status IS NULL, first_in, NULL)"
-        status = """
-            CASE WHEN last_out > effective_in THEN 'unregistered'
-                 WHEN effective_in IS NOT NULL THEN 'registered'
-                 WHEN last_out IS NOT NULL AND old_status IS NOT NULL THEN 'unregistered'
-                 ELSE old_status
+        parsed = increment.parsed(user_keys)
+        # Whether a user is stored is all that matters of the past, so only the ids are read.
+        stored = increment.prior(USERS, parsed.selectExpr("user_id AS id"))
+        both = union_all([parsed, stored.selectExpr("id AS user_id", "true AS stored")])
+        users = milestones(both, F.expr("count(stored) > 0 AS stored"))
+
+        effective_in = "last_in" if self.may_return else "IF(stored, NULL, first_in)"
+        status = f"""
+            CASE WHEN last_out > {effective_in} THEN 'unregistered'
+                 WHEN {effective_in} IS NOT NULL THEN 'registered'
+                 WHEN last_out IS NOT NULL AND stored THEN 'unregistered'
             END"""
-        users = users.withColumn("effective_in", F.expr(effective_in))
-        changed = (
-            users.withColumn("status", F.expr(status))
-            .where("status IS DISTINCT FROM old_status")
-            .selectExpr("id", "status", "greatest(last_in, last_out) AS as_of_id")
-        )
-        creating_ids = None if self.may_return else users.selectExpr("effective_in AS id")
-        return Changes(added={USERS: changed}, rejected=refused_events(parsed, creating_ids))
+        changed = users.selectExpr(
+            "user_id AS id", f"{status} AS status", "greatest(last_in, last_out) AS as_of_id"
+        ).where("status IS NOT NULL")
+        creating_ids = None if self.may_return else users.selectExpr(f"{effective_in} AS id")
+        refused = refused_events(parsed, creating_ids)
+        return Changes(added={USERS: changed}, rejected=as_logged(refused, increment.rows))
 
     def read(self, stored: Snapshot) -> DataFrame:
         return stored.read(USERS).select("id", "status")
@@ -125,10 +125,10 @@ class UserStatusAnyOrder(Model):
     )
 
     def changes(self, increment: Increment) -> Changes:
-        parsed = user_events(increment.rows)
+        parsed = increment.parsed(user_keys)
         return Changes(
             added={self.table: milestones(parsed).drop("last_in")},
-            rejected=refused_events(parsed, creating_ids=None),
+            rejected=as_logged(refused_events(parsed, creating_ids=None), increment.rows),
         )
 
     def read(self, stored: Snapshot) -> DataFrame:
@@ -147,4 +147,5 @@ def final_status(user_milestones: DataFrame, *details: str) -> DataFrame:
 
 def replayed_users(parsed: DataFrame, *details: str) -> DataFrame:
     """`final_status` straight from user events, with `details` of each user's creating event."""
-    return final_status(milestones(parsed, *details), *details)
+    kept = [F.expr(f"min_by({name}, {_REGISTRATION_ID}) AS {name}") for name in details]
+    return final_status(milestones(parsed, *kept), *details)

@@ -51,12 +51,13 @@ def approx_top_users(spark: SparkSession, data_dir: str, one_in: int = 1_000) ->
         F.expr(f"approx_top_k_accumulate(user_id, {counters}) AS sketch"),
         F.count("*").alias("views"),
     )
-    whole = grouped.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(views) AS all_views"
+    # Without a grouping key, a task that has no rows would hand on an untyped sketch and fail.
+    whole = grouped.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("views").alias("all_views"),
     )
     return (
-        whole.where("all_views > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "all_views")
+        whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "all_views")
         .where(F.col("count") * one_in >= F.col("all_views"))
         .toDF("user_id", "approx_views", "all_views")
     )

@@ -1,6 +1,6 @@
 """The view jobs' results stated in DuckDB SQL, which tests compare the Spark jobs with."""
 
-from rangefold.plans.sql import run_numbers, strict_outcomes, with_run_no
+from rangefold.plans.sql import strict_outcomes, with_run_no
 
 
 def utc_start(grain: str, moment: str = "event_time") -> str:
