@@ -111,9 +111,9 @@ def _fold_at_once(
     phase_values = F.array(*(F.array(start[phases.column]) for start in starts))
 
     def carry_on(state: Column, outcomes: Column) -> Column:
-        # A phase that was not declared has position 0, for which element_at raises an error.
-        position = F.array_position(phase_values, F.array(state[phases.column]))
-        return reducer.typed(phases.chain(state, F.element_at(outcomes, position.cast("int"))))
+        position = F.array_position(phase_values, F.array(state[phases.column])).cast("int")
+        unknown = F.raise_error(f"{reducer.name} reached a {phases.column} that it did not declare")
+        return reducer.typed(phases.chain(state, F.coalesce(F.get(outcomes, position - 1), unknown)))
 
     def chained(start: Column) -> Column:
         return F.aggregate("_items", start, lambda state, item: carry_on(state, item["outcomes"]))

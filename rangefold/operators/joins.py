@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 PROBE_FRACTION = 0.01
 HOT_PROBE_ROWS = 20
 MAX_HOT_KEYS = 1_000
+# Salts are hashed to partitions, so with one salt each, some partitions would get several.
+SALTS_PER_PARTITION = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,7 +47,7 @@ def salted_join(
     types = dict(rows.dtypes)
     typed_key = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key)
     is_hot = F.expr(f"xxhash64({typed_key}) IN ({', '.join(f'{value}L' for value in hashes)})")
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.functions.buckets import wall_bucket
@@ -42,8 +42,9 @@ def registrations_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*period, "source")
         .agg(F.sum("total").alias("total"))
     )
-    all_sources = F.sum("total").over(Window.partitionBy(*period))
-    return totals.withColumn("share", F.try_divide("total", all_sources))
+    whole = totals.groupBy(*period).agg(F.sum("total").alias("all_sources"))
+    share = F.try_divide("total", "all_sources").alias("share")
+    return totals.join(whole, period).select(*totals.columns, share)
 
 
 def registrations_overcount(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:

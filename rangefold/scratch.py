@@ -32,18 +32,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/rangefold/{label}-{uuid4().hex}"
 
 
+class _PinFolder(Folder):
+    """A folder under a name of its own making, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "pinned"))
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared Parquet table and read them from there.
 
     This cuts lineage, freezes generated values, outlives any executor, and tells the planner the
     true size, so that it broadcasts the rows exactly when they are few.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "pinned")
+    folder = _PinFolder(rows.sparkSession)
     if clean_up := _clean_up.get():
-        clean_up.callback(Folder(spark, path).remove)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        clean_up.callback(folder.remove)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def held(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from contextlib import closing
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RECORD = "record.json"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -35,27 +41,28 @@ class Folder:
         paths = (match.getPath().toString() for match in matches if match.isDirectory())
         return [path.removeprefix(f"{self.qualified()}/") for path in paths]
 
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._locate(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all its text at once; it is an error if the name is taken."""
-        draft = f"{name}.{uuid4().hex}.draft"
-        stream = self._files.create(self._locate(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, name)
-
     def move(self, name: str, new_name: str) -> None:
         """Rename without ever replacing anything."""
         if self.exists(new_name) or not self._files.rename(*map(self._locate, (name, new_name))):
             raise FileExistsError(f"{self.path}/{new_name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._root, True)
+    def has_record(self, name: str) -> bool:
+        return self.exists(f"{name}/{_RECORD}")
+
+    def read_record(self, name: str) -> dict[str, Any]:
+        with closing(self._files.open(self._locate(f"{name}/{_RECORD}"))) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def publish_record(self, name: str, record: Mapping[str, Any]) -> None:
+        """Make a JSON record appear whole under a new name. Of racing writers, only one succeeds.
+
+        A rename may silently replace a file, but never a folder with something in it: the loser's
+        folder ends up inside the winner's. So the record travels in a folder and is then read back.
+        """
+        writer = uuid4().hex
+        draft = f"{name}.{writer}.draft"
+        with closing(self._files.create(self._locate(f"{draft}/{_RECORD}"), False)) as stream:
+            stream.write(json.dumps({**record, "writer": writer}).encode())
+        self.move(draft, name)
+        if self.read_record(name)["writer"] != writer:
+            raise FileExistsError(f"{self.path}/{name}")

@@ -1,14 +1,13 @@
 """Parquet tables that change together with a job's progress.
 
 Plain Parquet has no transactions. So every write goes to a new folder, a *part*, and a numbered
-JSON file, a *commit*, lists the parts that count beside the progress they stand for. Readers
+JSON record, a *commit*, lists the parts that count beside the progress they stand for. Readers
 only follow commits: a part that was written but never committed is invisible. Nothing is
 overwritten or deleted, so a reader keeps a consistent view for as long as it needs.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rangefold.parallel import side_by_side
 from rangefold.sources.files import Folder
-from rangefold.sources.tables import conform, empty_table
+from rangefold.sources.tables import conform, empty_table, union_all
 
 PARTS_PER_FOLD = 32
 
@@ -55,7 +54,8 @@ class Table:
 class Part:
     """A Parquet folder holding `writes` original writes; a log's parts also know their ids.
 
-    The path is relative to the store, unless the part is `borrowed` from another table.
+    The path is relative to the store, unless the part is `borrowed`: then it is another log, which
+    may go on growing but counts only up to `last_id`.
     """
 
     path: str
@@ -148,7 +148,7 @@ class Store:
     def latest(self) -> Snapshot:
         version = self._latest_version()
         if version != self._newest.version:
-            commit = json.loads(self.folder.read_text(_commit_name(version)))
+            commit = self.folder.read_record(_commit_name(version))
             parts = {
                 name: [Part(**part) for part in listed] for name, listed in commit["parts"].items()
             }
@@ -159,26 +159,32 @@ class Store:
         """Versions have no holes, so a few probes find the last one without listing them all."""
         version, stride = self._newest.version, 1
         while stride:
-            if self.folder.exists(_commit_name(version + stride)):
+            if self.folder.has_record(_commit_name(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
         return version
 
     def publish(self, snapshot: Snapshot) -> None:
-        commit = json.dumps({"progress": snapshot.progress, "parts": snapshot.parts}, default=asdict)
+        parts = {name: list(map(asdict, listed)) for name, listed in snapshot.parts.items()}
+        commit = {"progress": snapshot.progress, "parts": parts}
         try:
-            self.folder.publish_text(_commit_name(snapshot.version), commit)
+            self.folder.publish_record(_commit_name(snapshot.version), commit)
         except FileExistsError as taken:
             raise ConcurrentCommit(f"{taken} was committed by another writer") from taken
         self._newest = snapshot
 
     def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         """The rows of the parts as they were written, not merged."""
-        if not parts:
-            return empty_table(self.spark, table.schema)
-        paths = [part.path if part.borrowed else f"{self.folder.path}/{part.path}" for part in parts]
-        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+        read = partial(self.spark.read.schema(table.schema).parquet, recursiveFileLookup=True)
+        scans = [
+            read(part.path).where(f"`{table.key[0]}` <= {part.last_id}")
+            for part in parts
+            if part.borrowed
+        ]
+        if own := [f"{self.folder.path}/{part.path}" for part in parts if not part.borrowed]:
+            scans.append(read(*own))
+        return union_all(scans) if scans else empty_table(self.spark, table.schema)
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write a part, which stays invisible until a commit lists it."""
@@ -206,4 +212,4 @@ class Store:
 
 
 def _commit_name(version: int) -> str:
-    return f"commits/{version:012d}.json"
+    return f"commits/{version:012d}"

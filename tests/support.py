@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
@@ -122,6 +123,13 @@ def for_each(items, check):
         list(pool.map(check, items))
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "gave up waiting"
+        time.sleep(0.05)
+
+
 def plan_of(rows):
     """The physical plan as text, before any run-time changes."""
     return rows._jdf.queryExecution().executedPlan().toString()
