@@ -14,6 +14,7 @@ class EventTally(Model):
     """Lets other models be reconciled with the log, and new types be noticed, without a scan."""
 
     table = counter_table("event_tally", {"event_type": "string"}, {"events": "bigint"})
+    reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
         counts = increment.rows.groupBy("event_type").agg(F.count("*").alias("events"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rangefold.operators.joins import salted_join
 from rangefold.scratch import pin
@@ -16,28 +17,32 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     a chain of a million takes twenty passes. A pass that finishes no node proves that the rest
     lead into loops; their root and depth are null.
     """
-    walks = pin(
-        nodes.selectExpr(
-            "id",
-            "coalesce(parent, id) AS ancestor",
-            "bigint(parent IS NOT NULL) AS depth",
-            "parent IS NULL AS finished",
-        )
+    walks = nodes.selectExpr(
+        "id",
+        "coalesce(parent, id) AS ancestor",
+        "bigint(parent IS NOT NULL) AS depth",
+        "parent IS NULL AS at_root",
     )
     finished = []
     while True:
-        finished.append(walks.where("finished"))
-        walking = walks.where("NOT finished")
-        if not all(walks.selectExpr("any(finished)", "any(NOT finished)").collect()[0]):
+        walks, arrived, under_way = _pin_and_count(walks)
+        finished.append(walks.where("at_root"))
+        walking = walks.where("NOT at_root")
+        if not (arrived and under_way):
             break
         known = union_all([walking, *finished]).selectExpr(
-            "id AS ancestor", "struct(ancestor, depth, finished) AS onward"
+            "id AS ancestor", "struct(ancestor, depth, at_root) AS onward"
         )
-        jumped = salted_join(walking, known, ["ancestor"], spread_by=["id"])
-        walks = pin(
-            jumped.selectExpr(
-                "id", "onward.ancestor", "depth + onward.depth AS depth", "onward.finished"
-            )
+        jumps = salted_join(walking, known, ["ancestor"], spread_by=["id"], row_count=under_way)
+        walks = jumps.selectExpr(
+            "id", "onward.ancestor", "depth + onward.depth AS depth", "onward.at_root"
         )
     rooted = union_all(finished).selectExpr("id", "ancestor AS root_id", "depth")
     return union_all([rooted, walking.select("id")])
+
+
+def _pin_and_count(walks: DataFrame) -> tuple[DataFrame, int, int]:
+    counts = Observation()
+    arrived, under_way = F.count_if("at_root"), F.count_if(~F.col("at_root"))
+    pinned = pin(walks.observe(counts, arrived.alias("arrived"), under_way.alias("under_way")))
+    return pinned, counts.get["arrived"], counts.get["under_way"]

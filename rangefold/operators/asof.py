@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rangefold.operators.ordered import lowest, running
 
 MAX_BROADCAST_MARKS = 1_000_000
 
 
-def mark_finder(marks: DataFrame, on: str, inclusive: bool = True) -> Callable[[str], Column] | None:
-    """A column function from a value to its next mark, or None if the marks are too many to send.
+def with_next_mark(rows: DataFrame, marks: DataFrame, on: str, inclusive: bool = True) -> DataFrame:
+    """Add `mark`: the row of `marks` with the least `on` above the row's own, null if none is.
 
-    It is a binary search inside each task, so the rows that it is applied to are not shuffled.
-    `on` is an integer or a time, and the marks' other columns should be of fixed width.
+    With `inclusive`, an equal value matches too. `on` is an integer or a time that no two marks
+    share, and the marks' other columns are of fixed width. If the marks are few, they are
+    broadcast and the rows are not shuffled at all; otherwise both are sorted together.
     """
-    few = marks.dropna(subset=[on]).limit(MAX_BROADCAST_MARKS + 1).toArrow()
-    if few.num_rows > MAX_BROADCAST_MARKS:
-        return None
-    columns = [column.combine_chunks() for column in few.sort_by(on).columns]
-    shared = marks.sparkSession.sparkContext.broadcast(
-        pa.StructArray.from_arrays(columns, few.column_names)
-    )
+    marks = marks.select(on, *(name for name in marks.columns if name != on)).dropna(subset=on)
+    fetched = marks.limit(MAX_BROADCAST_MARKS + 1).toArrow()
+    if fetched.num_rows > MAX_BROADCAST_MARKS:
+        return _by_sorting(rows, marks, on, inclusive)
+    return _by_searching(rows, fetched, marks.schema, on, inclusive)
+
 
-    def find(values: pa.Array) -> pa.Array:
+def _by_searching(
+    rows: DataFrame, marks: pa.Table, mark_type: StructType, on: str, inclusive: bool
+) -> DataFrame:
+    columns = [column.combine_chunks() for column in marks.sort_by(on).columns]
+    in_order = pa.StructArray.from_arrays(columns, marks.column_names)
+    shared = rows.sparkSession.sparkContext.broadcast(in_order)
+
+    def next_mark(values: pa.Array) -> pa.Array:
         bounds = shared.value.field(on).cast("int64").to_numpy()
         wanted = values.cast("int64").fill_null(0).to_numpy()
         places = np.searchsorted(bounds, wanted, side="left" if inclusive else "right")
@@ -36,21 +42,16 @@ def mark_finder(marks: DataFrame, on: str, inclusive: bool = True) -> Callable[[
         return shared.value.take(pa.array(places, mask=unmatched))
 
     # Marked so that a filter on the result does not make the optimizer search a second time.
-    return F.arrow_udf(find, marks.schema.toNullable()).asNondeterministic()
+    search = F.arrow_udf(next_mark, mark_type.toNullable()).asNondeterministic()
+    return rows.withColumn("mark", search(on))
 
 
-def with_next_mark(rows: DataFrame, marks: DataFrame, on: str, inclusive: bool = True) -> DataFrame:
-    """Add `mark`: the row of `marks` with the least `on` above the row's own, null if none is.
-
-    With `inclusive`, an equal value matches too. No two marks have the same `on`. When they are
-    too many to broadcast, rows and marks are sorted together instead.
-    """
-    marks = marks.select(on, *(name for name in marks.columns if name != on))
-    if find := mark_finder(marks, on, inclusive):
-        return rows.withColumn("mark", find(on))
-    turn = F.lit(1 if inclusive else -1).alias("_turn")
-    both = rows.withColumn("_turn", F.lit(0)).unionByName(
+def _by_sorting(rows: DataFrame, marks: DataFrame, on: str, inclusive: bool) -> DataFrame:
+    # Among equal values, a mark sorts after all rows or before them, and a hash spreads the rows.
+    turn = F.lit(2**31 if inclusive else -(2**31) - 1).alias("_turn")
+    both = rows.withColumn("_turn", F.hash(*rows.columns)).unionByName(
         marks.select(on, turn, F.struct("*").alias("_mark")), allowMissingColumns=True
     )
-    marked = running(both, [on, "_turn"], mark=lowest("_mark", frame="after")).where("_turn = 0")
-    return marked.select(*rows.columns, F.when(F.isnotnull(on), F.col("mark")).alias("mark"))
+    marked = running(both, [on, "_turn"], mark=lowest("_mark", frame="after"))
+    mark = F.when(F.isnotnull(on), F.col("mark")).alias("mark")
+    return marked.where("_mark IS NULL").select(*rows.columns, mark)

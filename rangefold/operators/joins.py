@@ -31,16 +31,20 @@ def salted_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join skewed `rows` to a `lookup` that has few rows per key.
 
     The rows of a hot key are spread over all partitions by a hash of `spread_by`, which should
     identify a row, and only those keys' lookup rows are copied to meet them. The salt is a
     function of the row, so a retried task sends every row where it went before.
+
+    Finding the hot keys takes a pass over `rows`, unless their `row_count` is known to be small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    hashes = _hot_key_hashes(rows, key)
+    too_few = row_count is not None and row_count * PROBE_FRACTION < HOT_PROBE_ROWS
+    hashes = [] if too_few else _hot_key_hashes(rows, key)
     if not hashes:
         return rows.join(lookup, list(key), how)
     # Hashes depend on the type, so the lookup's key is hashed as the type it is matched against.

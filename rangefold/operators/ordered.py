@@ -42,7 +42,7 @@ Frame = Literal["through", "before", "after"]
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of a SQL expression over the rows 'before', 'through' or 'after' the current one.
+    """An aggregate of a SQL expression over the rows 'before', 'through' or 'after' a row.
 
     `combine` joins the aggregates of two stretches of rows, either of which may be null.
     """
@@ -52,6 +52,10 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[str, str], Column]
 
+    def whole(self) -> Column:
+        """The aggregate over all rows of a group."""
+        return self.aggregate(F.expr(self.value))
+
     def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
         # Spark recomputes a frame that is open towards the end for every row, so look backwards.
         direction = F.desc if self.frame == "after" else F.asc
@@ -88,7 +92,8 @@ def running(
         name: measure.over(F.expr(measure.value), ["_block", *by], order)
         for name, measure in measures.items()
     }
-    local = blocks.repartitionById(max(len(blocks.inputFiles()), 1), "_block").withColumns(inside)
+    block_count = max(len(blocks.inputFiles()), 1)
+    local = blocks.repartitionById(block_count, "_block").withColumns(inside)
 
     # At most two rows per shuffle partition, whatever the size of the data.
     carried = F.broadcast(_carried_into_blocks(blocks, by, measures))
@@ -108,7 +113,7 @@ def _carried_into_blocks(
         blocks = blocks.join(F.broadcast(edges), "_block").where(F.array_contains("_edges", key))
     group = list(by) or ["_all"]
     summaries = blocks.groupBy("_block", *group).agg(
-        *(measure.aggregate(F.expr(measure.value)).alias(name) for name, measure in measures.items())
+        *(measure.whole().alias(name) for name, measure in measures.items())
     )
     carried = []
     for name, measure in measures.items():

@@ -15,8 +15,7 @@ from rangefold.sources.tables import empty_table, small_table, union_all
 
 def run_in_ranges(job: Job, count: int = RUNS) -> list[Run]:
     """Create the job and take its whole log in `count` ranges of equal width."""
-    job.create()
-    return [job.run(end) for end in even_ends(job.log, count)]
+    return job.create().run_ranges(even_ends(job.log, count))
 
 
 def labelled(rows: DataFrame, **values: object) -> DataFrame:
@@ -56,15 +55,12 @@ def interrupt_and_resume(job: Job, ends: Sequence[int], stop_in: int) -> tuple[D
 
     Returns the model as readers saw it right after the stop, and the runner that finished.
     """
-    job.create()
-    for end in ends[: stop_in - 1]:
-        job.run(end)
+    job.create().run_ranges(ends[: stop_in - 1])
     job.stage(ends[stop_in - 1])
 
     successor = Job(job.path, job.log, job.model, job.strict)
     at_stop = successor.read()
-    for end in ends[stop_in - 1 :]:
-        successor.run(end)
+    successor.run_ranges(ends[stop_in - 1 :])
     return at_stop, successor
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +18,8 @@ from rangefold.sources.store import Parts, Snapshot, Store, Table
 from rangefold.sources.tables import conform, empty_table
 from rangefold.streaming.position import StreamPosition
 
+RANGES_AT_ONCE = 4
+
 
 class JobError(RuntimeError):
     """The job cannot go on without breaking its promise to count every row once."""
@@ -30,11 +35,13 @@ class RangeFailed(JobError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Output that is written but not committed. Abandoning it is harmless."""
+    """Output that is written but not yet committed on top of `base`. Abandoning it is harmless."""
 
-    extent: Extent
-    written: Parts
-    draft: Snapshot
+    base: Snapshot
+    extent: Extent = Extent()
+    written: Parts = field(default_factory=dict)
+    grown: Sequence[Table] = ()
+    replaced: Sequence[Table] = ()
 
 
 @dataclass(frozen=True)
@@ -83,10 +90,6 @@ class Job:
             )
         return self
 
-    def backfill(self, up_to: int | None = None) -> Run:
-        """Create the job and take in the rows that the log holds already."""
-        return self.create().run(up_to)
-
     def stored(self) -> Snapshot:
         """The last commit, which must have been made under this job's definition."""
         stored = self.store.latest()
@@ -104,6 +107,11 @@ class Job:
         """The highest id taken so far."""
         return self.stored().progress["cursor"]
 
+    @property
+    def checkpoint(self) -> str:
+        """Where a stream that feeds this job keeps its offsets. Dropping the job resets it too."""
+        return f"{self.path}/stream-{self.stored().progress['generation']}"
+
     def read(self) -> DataFrame:
         """The model as of the last commit. Later commits do not change the returned rows."""
         return self.model.read(self.stored())
@@ -116,7 +124,13 @@ class Job:
         """The rows above the cursor that the job is going to refuse."""
         pending = Increment(self.log.read(self.cursor), self.log.id_column, self.stored())
         rejected = self.model.changes(pending).rejected
-        return empty_table(self.log.spark, self._quarantine.schema) if rejected is None else rejected
+        if rejected is None:
+            return empty_table(self.log.spark, self._quarantine.schema)
+        return rejected
+
+    def backfill(self, up_to: int | None = None) -> Run:
+        """Create the job and take in the rows that the log holds already."""
+        return self.create().run(up_to)
 
     def run(self, up_to: int | None = None) -> Run:
         """Take the ids above the cursor, up to the given one or the log's end.
@@ -128,31 +142,37 @@ class Job:
     def stage(self, up_to: int | None = None) -> Staged:
         """The first half of a run: compute and write, but show nothing to readers."""
         stored = self.stored()
-        if StreamPosition.feeds(stored.progress):
-            raise JobError(f"{self.path} is fed by a stream, so its cursor says nothing of gaps")
         cursor = stored.progress["cursor"]
         if up_to is None:
             up_to = self.log.last_id(after=cursor)
-        if up_to is None or (cursor is not None and up_to <= cursor):
-            return Staged(Extent(), {}, stored)
-        return self._write(Increment(self.log.read(cursor, up_to), self.log.id_column, stored))
+        return self._stage_range(stored, cursor, up_to)
 
     def commit(self, staged: Staged) -> Run:
         """The second half of a run: publish the output and move the cursor in one step."""
-        if not staged.extent.rows:
-            return Run(Extent(), {}, self.stored())
-        return self._publish(staged)
+        return self._publish(staged) if staged.extent.rows else Run(Extent(), {}, staged.base)
 
-    def catch_up(self, max_rows: int, up_to: int | None = None) -> list[Run]:
-        """Work off the backlog in runs of at most `max_rows`, each committed by itself."""
-        return [self.run(end) for end in step_ends(self.log, max_rows, self.cursor, up_to)]
+    def run_ranges(self, ends: Iterable[int]) -> list[Run]:
+        """A run up to each of the rising `ends`, committed one by one and in that order.
 
-    def compact(self) -> None:
-        """Rewrite the model to hold each key once. Its rows and the cursor stay the same."""
-        stored = self.stored()
-        compacted = stored.compacted(self.model.table)
-        if compacted is not stored:
-            compacted.commit()
+        One range rarely keeps a cluster busy. If the model does not read what earlier runs stored,
+        the next few ranges above the cursor are therefore computed side by side.
+        """
+        at_once = 1 if self.model.reads_stored or self.strict else RANGES_AT_ONCE
+        runs, pending = [], iter(ends)
+        while upcoming := list(islice(pending, at_once)):
+            stored = self.stored()
+            after, stagings = stored.progress["cursor"], []
+            for end in upcoming:
+                stagings.append(partial(self._stage_range, stored, after, end))
+                after = _higher(after, end)
+            for staged in side_by_side(self.log.spark, stagings):
+                runs.append(self.commit(replace(staged, base=stored)))
+                stored = runs[-1].stored
+        return runs
+
+    def catch_up(self, max_rows: int, up_to: int | None = None) -> list[Run]:
+        """Work off the backlog in runs of at most `max_rows`, and stop when it is gone."""
+        return self.run_ranges(step_ends(self.log, max_rows, self.cursor, up_to))
 
     def take_batch(self, rows: DataFrame, position: StreamPosition) -> None:
         """Apply a stream's batch, unless it was committed before the stream last stopped."""
@@ -168,41 +188,49 @@ class Job:
             raise JobError(f"{self.model!r} needs id order, but {first_id} came after {cursor}")
         self._publish(staged, **position.as_progress())
 
-    @property
-    def checkpoint(self) -> str:
-        """Where a stream that feeds this job keeps its offsets. Dropping the job resets it too."""
-        return f"{self.path}/stream-{self.stored().progress['generation']}"
+    def compact(self) -> None:
+        """Rewrite the model to hold each key once. Its rows and the cursor stay the same."""
+        stored = self.stored()
+        compacted = stored.compacted(self.model.table)
+        if compacted is not stored:
+            compacted.commit()
+
+    def _stage_range(self, stored: Snapshot, after: int | None, up_to: int | None) -> Staged:
+        if StreamPosition.feeds(stored.progress):
+            raise JobError(f"{self.path} is fed by a stream, so its cursor says nothing of gaps")
+        if _higher(after, up_to) == after:
+            return Staged(stored)
+        return self._write(Increment(self.log.read(after, up_to), self.log.id_column, stored))
 
     def _write(self, increment: Increment) -> Staged:
         with working_scope():
             changes = self.model.changes(increment)
-            additions = dict(changes.added)
+            added = dict(changes.added)
             if changes.rejected is not None:
                 if not self.strict:
-                    additions[self._quarantine] = conform(changes.rejected, self._quarantine.schema)
+                    added[self._quarantine] = conform(changes.rejected, self._quarantine.schema)
                 elif (bad := Extent.of(changes.rejected, increment.id_column)).rows:
                     raise RangeFailed(bad)
-            outputs = {**additions, **changes.replaced}
-            written, extent = side_by_side(
-                self.log.spark, [lambda: self.store.write_all(outputs), lambda: increment.extent]
-            )
-        cleared = increment.stored.replacing({table.name: [] for table in changes.replaced})
-        draft = cleared.adding(written)
-        for table in additions:
-            draft = draft.tidied(table)
-        return Staged(extent, written, draft)
+            write = partial(self.store.write_all, {**added, **changes.replaced})
+            written, extent = side_by_side(self.log.spark, [write, lambda: increment.extent])
+        return Staged(increment.stored, extent, written, list(added), list(changes.replaced))
 
     def _publish(self, staged: Staged, **progress: object) -> Run:
-        before = staged.draft.progress
-        ids = [known for known in (before["cursor"], staged.extent.last_id) if known is not None]
-        stored = staged.draft.commit(
-            cursor=max(ids, default=None),
+        before = staged.base.progress
+        cleared = staged.base.replacing({table.name: [] for table in staged.replaced})
+        draft = cleared.adding(staged.written).tidied(*staged.grown)
+        stored = draft.commit(
+            cursor=_higher(before["cursor"], staged.extent.last_id),
             rows_taken=before["rows_taken"] + staged.extent.rows,
             **progress,
         )
         return Run(staged.extent, staged.written, stored)
 
 
+def _higher(*ids: int | None) -> int | None:
+    return max((known for known in ids if known is not None), default=None)
+
+
 def fresh_job(log: Log, model: Model, strict: bool = False) -> Job:
     """A job, not yet created, in an unused part of the cluster's shared folder."""
     return Job(new_folder(log.spark, model.table.name), log, model, strict)

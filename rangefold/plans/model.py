@@ -77,6 +77,9 @@ class Model(ABC):
     """
 
     table: Table
+    # Whether `changes` looks at what is stored. If not, several ranges can be computed at once.
+    reads_stored = True
+    # Whether a stream's batches must rise in id.
     needs_id_order = False
 
     @abstractmethod
@@ -104,6 +107,7 @@ class SqlBody(Model):
 
     table: Table
     text: str
+    reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
         bounds = {"lo": increment.extent.first_id, "hi": increment.extent.last_id}

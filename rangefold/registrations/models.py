@@ -68,6 +68,7 @@ class Registrations(Model):
     """Adds each range's distinct counts. It needs no memory, but a user in two ranges counts twice."""
 
     grain: str = "minute"
+    reads_stored = False
 
     @property
     def table(self) -> Table:
@@ -107,6 +108,7 @@ class SketchedRegistrations(Model):
         key=("day", "source"),
         merge={"events": F.sum, "users": F.hll_union_agg},
     )
+    reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
         good, bad = _split(increment)

@@ -78,8 +78,8 @@ def registrations_reconciliation(spark: SparkSession, data_dir: str, runs: int =
     log = event_log(spark, data_dir)
     job, ends = fresh_job(log, Registrations()).create(), even_ends(log, runs)
     stored = [
-        labelled(grand_total(job.run(end).stored.read(REGISTRATIONS)), run_no=run_no)
-        for run_no, end in enumerate(ends, 1)
+        labelled(grand_total(run.stored.read(REGISTRATIONS)), run_no=run_no)
+        for run_no, run in enumerate(job.run_ranges(ends), 1)
     ]
     run_no = range_number("id", ends).alias("run_no")
     logged = log.read().groupBy(run_no).agg(

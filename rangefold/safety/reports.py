@@ -9,7 +9,7 @@ from rangefold.functions.buckets import seconds_between
 from rangefold.operators.asof import with_next_mark
 from rangefold.operators.ordered import highest, running, total
 from rangefold.registrations.models import accepted, bucket, distinct_users
-from rangefold.safety.ticks import as_of_ticks, safe_points
+from rangefold.safety.ticks import as_of_ticks, range_ends, safe_points
 from rangefold.scratch import pin
 from rangefold.sources.tables import read_table, union_all
 
@@ -22,14 +22,13 @@ def _schedule(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def safe_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id range that each tick may process without passing an id that may still commit."""
     ticks, writes, events = _schedule(spark, data_dir)
-    reached = as_of_ticks(
-        ticks, safe_points(writes, events), safe_id=highest("safe_id"), safe=highest("safe_count")
-    )
-    ranges = running(
-        reached,
-        ["fired_at", "tick_id"],
+    ranges = as_of_ticks(
+        ticks,
+        safe_points(writes, events),
         after_id=highest("safe_id", frame="before"),
-        done=highest("safe", frame="before"),
+        safe_id=highest("safe_id"),
+        done=highest("safe_count", frame="before"),
+        safe=highest("safe_count"),
     )
     return ranges.selectExpr(
         "tick_id", "after_id", "safe_id", "zeroifnull(safe) - zeroifnull(done) AS events"
@@ -39,12 +38,10 @@ def safe_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration totals that the schedule yields, and over how many ranges each is spread."""
     ticks, writes, events = _schedule(spark, data_dir)
-    reached = as_of_ticks(ticks, safe_points(writes), id=highest("safe_id"))
-    range_ends = reached.select("id").dropna().distinct()
     registrations = accepted(events).select("id", bucket("minute"), "source", "user_id")
-    in_range = with_next_mark(registrations, range_ends, on="id").where("mark IS NOT NULL")
+    in_range = with_next_mark(registrations, range_ends(ticks, writes), on="id")
     return (
-        distinct_users(in_range, "mark.id", "minute")
+        distinct_users(in_range.where("mark IS NOT NULL"), "mark.id", "minute")
         .groupBy("minute", "source")
         .agg(F.sum("total").alias("total"), F.count("*").alias("ranges"))
     )
@@ -94,11 +91,10 @@ def refresh_latency(spark: SparkSession, data_dir: str, target_seconds: float =
     An event is `late` if it waited longer than the target, and `unprocessed` if no tick reached it.
     """
     ticks, writes, events = _schedule(spark, data_dir)
-    reached = as_of_ticks(ticks, safe_points(writes), id=highest("safe_id"))
-    range_ends = reached.dropna().groupBy("id").agg(F.min("fired_at").alias("fired_at"))
     shown = writes.select("id", "ended_at").dropna().join(events, "id", "left_semi")
-    waits = with_next_mark(shown, range_ends, on="id").select(
-        F.to_date("ended_at").alias("day"), seconds_between("ended_at", "mark.fired_at").alias("wait")
+    waits = with_next_mark(shown, range_ends(ticks, writes), on="id").select(
+        F.to_date("ended_at").alias("day"),
+        seconds_between("ended_at", "mark.fired_at").alias("wait"),
     )
     return waits.groupBy("day").agg(
         F.count("*").alias("events"),

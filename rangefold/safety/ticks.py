@@ -4,7 +4,7 @@ Writers take ids in order but commit in any order. An id is *safe* once its writ
 ones have ended, by commit or rollback. An id that no write claims holds nothing up.
 
 Comparing every tick with every write would be quadratic. Instead, writes are swept once in id
-order, and then together with the ticks once in time order.
+order, summed up under the first tick that sees them, and then the ticks are swept in time order.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangefold.operators.asof import mark_finder
+from rangefold.operators.asof import with_next_mark
 from rangefold.operators.ordered import Running, highest, running, total
 from rangefold.sources.tables import union_all
 
@@ -34,19 +34,27 @@ def safe_points(writes: DataFrame, counted_ids: DataFrame | None = None) -> Data
         still_open=total("int(is_write AND ended_at IS NULL)"),
         safe_count=total("int(NOT is_write)"),
     )
-    return swept.where("is_write AND still_open = 0").selectExpr("at", "id AS safe_id", "safe_count")
+    settled = swept.where("is_write AND still_open = 0")
+    return settled.selectExpr("at", "id AS safe_id", "safe_count")
 
 
 def as_of_ticks(ticks: DataFrame, happenings: DataFrame, **measures: Running) -> DataFrame:
-    """Each tick with the measures taken over all happenings `at` or before its `fired_at`."""
-    if next_firing := mark_finder(ticks.select("fired_at").distinct(), "fired_at"):
-        # Only the next tick can tell, so each task first sums its happenings up to that tick.
-        happenings = happenings.withColumn("at", next_firing("at")["fired_at"]).dropna(subset="at")
-    instants = happenings.groupBy("at").agg(
-        *(each.aggregate(F.expr(each.value)).alias(f"_{name}") for name, each in measures.items())
+    """Each tick with the measures taken over all happenings `at` or before its `fired_at`.
+
+    Ticks are ordered by time and then id, and a 'before' frame gives the previous tick's value.
+    """
+    firings = ticks.groupBy(F.col("fired_at").alias("at")).agg(F.min("tick_id").alias("tick_id"))
+    news = (
+        with_next_mark(happenings, firings, on="at")
+        .groupBy("mark.tick_id")
+        .agg(*(measure.whole().alias(f"_{name}") for name, measure in measures.items()))
     )
-    timeline = union_all([instants, ticks.selectExpr("fired_at AS at", "tick_id")])
-    so_far = {name: replace(each, value=f"_{name}") for name, each in measures.items()}
-    # A null tick_id sorts first, so a tick sees what happened at its own instant.
-    swept = running(timeline, ["at", "tick_id"], **so_far)
-    return swept.where("tick_id IS NOT NULL").selectExpr("tick_id", "at AS fired_at", *measures)
+    so_far = {name: replace(measure, value=f"_{name}") for name, measure in measures.items()}
+    swept = running(ticks.join(news, "tick_id", "left"), ["fired_at", "tick_id"], **so_far)
+    return swept.select("tick_id", "fired_at", *measures)
+
+
+def range_ends(ticks: DataFrame, writes: DataFrame) -> DataFrame:
+    """Every `id` at which a scheduled range ends, and when the tick that took it `fired_at`."""
+    reached = as_of_ticks(ticks, safe_points(writes), id=highest("safe_id"))
+    return reached.dropna().groupBy("id").agg(F.min("fired_at").alias("fired_at"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -124,17 +123,19 @@ class Snapshot:
         )
         return self.replacing({table.name: [*parts[:keep], part]})
 
-    def tidied(self, table: Table) -> Snapshot:
-        """Compact the newest parts once enough of one size have gathered.
+    def tidied(self, *tables: Table) -> Snapshot:
+        """This state with the tables' newest parts compacted, if enough are of one size.
 
         A year of once-a-minute writes leaves about a hundred parts at most and rewrites a row
         three times. The oldest part, usually a backfill far larger than the rest, is left alone.
         """
-        parts = self.parts_of(table)
-        alike = list(takewhile(lambda part: part.writes == parts[-1].writes, reversed(parts[1:])))
-        if len(alike) < PARTS_PER_FOLD:
-            return self
-        return self.compacted(table, keep=len(parts) - len(alike)).tidied(table)
+        state = self
+        for table in tables:
+            while (keep := len(state.parts_of(table)) - PARTS_PER_FOLD) > 0:
+                if len({part.writes for part in state.parts_of(table)[keep:]}) > 1:
+                    break
+                state = state.compacted(table, keep)
+        return state
 
 
 class Store:
@@ -204,7 +205,7 @@ class Store:
     def unused_parts(self) -> list[str]:
         """The folders of abandoned, compacted and dropped parts.
 
-        Their owner may delete them at a time when no run and no reader of an older commit is active.
+        Their owner may delete them while no run and no reader of an older commit is active.
         """
         used = {part.path for parts in self.latest().parts.values() for part in parts}
         found = self.folder.subfolders("*/part-*")

@@ -42,8 +42,8 @@ class StoredLog(Log):
         if copy_of and (extent := copy_of.extent()).rows:
             path = Folder(self.spark, copy_of.path).qualified()
             parts.append(_spanning(Part(path, borrowed=True), extent))
-        emptied = self.store.latest().emptied()
-        emptied.adding({self.table.name: parts}).commit(schema=self.schema, generation=emptied.version)
+        fresh = self.store.latest().emptied().adding({self.table.name: parts})
+        fresh.commit(schema=self.schema, generation=fresh.version)
         return self
 
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
@@ -85,10 +85,7 @@ class StoredLog(Log):
         parts = dict(self.store.write_all(tables))
         if batch.extent.rows:
             parts[self.table.name] = [_spanning(*parts[self.table.name], batch.extent)]
-        grown = batch.base.adding(parts)
-        for table in tables:
-            grown = grown.tidied(table)
-        grown.commit(**progress)
+        batch.base.adding(parts).tidied(*tables).commit(**progress)
 
     def copy_from(self, source: Log, up_to: int | None = None) -> Extent:
         """Fetch the source's rows above this log's last id, keeping their ids.

@@ -123,6 +123,7 @@ class UserStatusAnyOrder(Model):
         key=("user_id",),
         merge={"first_in": F.min, "last_out": F.max},
     )
+    reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
         parsed = increment.parsed(user_keys)

@@ -38,6 +38,7 @@ class ViewCounts(Model):
     """Adds each range's counts. A late view reaches its own day, however old that is."""
 
     table = VIEW_COUNTS
+    reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
         keyless = increment.rows.where(any_null(_REQUIRED))

@@ -109,12 +109,10 @@ def view_counts_compaction(
     log = view_log(spark, data_dir)
     job = fresh_job(log, ViewCounts()).create()
     ends = even_ends(log, runs)
-    for end in ends[:compact_after]:
-        job.run(end)
+    job.run_ranges(ends[:compact_after])
     job.compact()
     compacted = job.read()
-    for end in ends[compact_after:]:
-        job.run(end)
+    job.run_ranges(ends[compact_after:])
     return _beside_final(compacted, "compacted_count", job.read())
 
 

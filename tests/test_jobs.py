@@ -95,6 +95,15 @@ def test_a_write_that_dies_halfway_is_done_again_in_full(job, log, monkeypatch):
     assert (counts(job), job.quarantined().count()) == ({(1, 7): 1}, 1)
 
 
+def test_ranges_computed_side_by_side_are_committed_in_order(job, log):
+    log.add(*(view(event_id, 7) for event_id in (1, 2, 3, 4, 8, 9, 10)))
+    job.run(up_to=2)
+    runs = job.run_ranges([1, 3, 5, 7, 8, 20])
+    assert [run.cursor for run in runs] == [2, 3, 4, 4, 8, 10]
+    totals = [rows_of(run.stored.read(job.model.table), "count") for run in runs]
+    assert totals == [[(count,)] for count in (2, 3, 4, 4, 5, 7)]
+
+
 def test_two_runners_cannot_both_add_a_range(job, log):
     log.add(view(1, 7))
     slow = job.stage()
