@@ -48,10 +48,14 @@ def judge_transactions(envelopes: DataFrame, stored_events: DataFrame) -> DataFr
     another row of its transaction has any of those, and otherwise 'appended'.
     """
     claimed = judge_inserts(envelopes, stored_events, ["event_id"], PUBLISH_ORDER)
-    faults = pin(claimed.withColumn("fault", F.expr("coalesce(fault, nullif(outcome, 'inserted'))")))
-    failed = faults.where("fault IS NOT NULL").selectExpr("txn_id", "'rolled_back' AS fate").distinct()
-    judged = salted_join(faults, failed, ["txn_id"], spread_by=["step"], how="left")
-    return judged.withColumn("outcome", F.expr("coalesce(fault, fate, 'appended')")).drop("fault", "fate")
+    fault = F.expr("coalesce(fault, nullif(outcome, 'inserted'))")
+    checked = pin(claimed.withColumn("fault", fault))
+    failed = checked.where("fault IS NOT NULL").selectExpr("txn_id", "'rolled_back' AS fate")
+    return (
+        salted_join(checked, failed.distinct(), ["txn_id"], spread_by=["step"], how="left")
+        .withColumn("outcome", F.expr("coalesce(fault, fate, 'appended')"))
+        .drop("fault", "fate")
+    )
 
 
 def append_transactions(log: StoredLog, envelopes: DataFrame) -> Extent:
@@ -98,7 +102,8 @@ class EventIngest:
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.log.store.folder.path}/stream-{self.log.store.latest().progress['generation']}"
+        store = self.log.store
+        return f"{store.folder.path}/stream-{store.latest().progress['generation']}"
 
     def take_batch(self, rows: DataFrame, position: StreamPosition) -> None:
         base = self.log.store.latest()

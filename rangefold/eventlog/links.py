@@ -24,7 +24,8 @@ def link_events(links: StoredLog, envelopes: DataFrame) -> Extent:
     A stream holds an event once, so linking the same envelopes again appends nothing.
     """
     base = links.store.latest()
-    linkable = normalised(envelopes).dropna(subset=["stream", "created_at"]).where(is_uuid("event_id"))
+    addressed = normalised(envelopes).dropna(subset=["stream", "created_at"])
+    linkable = addressed.where(is_uuid("event_id"))
     first = F.min(F.struct(*PUBLISH_ORDER, "created_at")).alias("first")
     wanted = linkable.groupBy(*_LINK).agg(first).select(*_LINK, "first.*")
     with working_scope():

@@ -42,7 +42,7 @@ def events_by_type_and_time(
 def look_up_events(wanted: DataFrame, events: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct `event_id` wanted, the stored event if any and its number of streams.
 
-    Both large tables are first cut down to the wanted keys, which takes no shuffle if those are few.
+    Both large tables are first cut down to the wanted keys, without a shuffle if those are few.
     """
     keys = normalised(wanted.select("event_id")).dropna().distinct()
     first = F.min(F.struct("id", "event_type", "created_at")).alias("event")

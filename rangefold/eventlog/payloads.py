@@ -14,7 +14,7 @@ from rangefold.sources.tables import read_table, union_all
 
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's name, source and user as columns, telling a missing user from an unusable one."""
+    """Each event's name, source and user as columns, telling missing users from unusable ones."""
     return with_user(read_table(spark, data_dir, "domain_events"), "name", "source").selectExpr(
         "id",
         "event_type",

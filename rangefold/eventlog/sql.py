@@ -109,7 +109,8 @@ SEEDED_EVENTS = """
                  ['import-a', 'import-b', 'import-c'][1 + (id % 3 + 3) % 3] AS source
           FROM opening_users
           UNION ALL
-          SELECT 'UserUnregistered', id, NULL, NULL FROM opening_users WHERE status = 'unregistered')"""
+          SELECT 'UserUnregistered', id, NULL, NULL
+          FROM opening_users WHERE status = 'unregistered')"""
 
 STREAMS_IN_ORDER = """
     SELECT stream, row_number() OVER (PARTITION BY stream ORDER BY l.id) AS seq_no, position,
@@ -119,9 +120,11 @@ STREAMS_IN_ORDER = """
 LINK_AUDIT = """
     SELECT stream, count(*) AS links, count(*) - count(position) AS unplaced,
            max(position) AS last_position,
-           coalesce(max(position)::BIGINT - min(position) + 1 - count(DISTINCT position), 0) AS holes,
+           coalesce(max(position)::BIGINT - min(position) + 1, 0)
+               - count(DISTINCT position) AS holes,
            count(*) FILTER (orphan) AS orphans, holes = 0 AND orphans = 0 AS is_sound
-    FROM (SELECT *, event_id NOT IN (SELECT event_id FROM domain_events) AS orphan FROM stream_links)
+    FROM (SELECT *, event_id NOT IN (SELECT event_id FROM domain_events) AS orphan
+          FROM stream_links)
     GROUP BY stream"""
 
 EVENTS_BY_UUID = """

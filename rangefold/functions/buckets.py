@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 MICROSECONDS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 _KEPT_FIELDS = {"minute": (F.hour, F.minute), "hour": (F.hour,), "day": ()}
 
@@ -63,10 +64,10 @@ def week_start(moment: str | Column) -> Column:
 
 
 def seconds_between(start: str, end: str) -> Column:
-    """The seconds, with fractions, from one wall time to another."""
-    return (F.col(end) - F.col(start)).cast("decimal(19, 6)").cast("double")
+    """The seconds from one wall time to another, as a decimal, so that sums stay exact."""
+    return (F.col(end) - F.col(start)).cast("decimal(18, 6)")
 
 
 def utc_wall_time(moment: str | Column) -> Column:
     """What a UTC clock shows at an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), wall_time(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), wall_time(EPOCH))

@@ -9,6 +9,8 @@ from rangefold.operators.joins import salted_join
 from rangefold.scratch import pin
 from rangefold.sources.tables import union_all
 
+_WALK = ("id", "ancestor", "depth", "at_root")
+
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """From `id` and `parent` (null for a root) to `id`, `root_id` and `depth`.
@@ -26,19 +28,27 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     finished = []
     while True:
         walks, arrived, under_way = _pin_and_count(walks)
-        finished.append(walks.where("at_root"))
-        walking = walks.where("NOT at_root")
+        finished.append(walks.where("at_root").selectExpr("id", "ancestor AS root_id", "depth"))
         if not (arrived and under_way):
-            break
-        known = union_all([walking, *finished]).selectExpr(
-            "id AS ancestor", "struct(ancestor, depth, at_root) AS onward"
-        )
-        jumps = salted_join(walking, known, ["ancestor"], spread_by=["id"], row_count=under_way)
-        walks = jumps.selectExpr(
-            "id", "onward.ancestor", "depth + onward.depth AS depth", "onward.at_root"
-        )
-    rooted = union_all(finished).selectExpr("id", "ancestor AS root_id", "depth")
-    return union_all([rooted, walking.select("id")])
+            return union_all([*finished, walks.where("NOT at_root").select("id")])
+        walks = _jump(walks, under_way)
+
+
+def _jump(walks: DataFrame, under_way: int) -> DataFrame:
+    """Extend each unfinished walk by its ancestor's walk, which is kept as `via`.
+
+    An ancestor that finished in an earlier pass is the `via` of a walk that finished in the last
+    one. So a pass reads only the previous pass's rows, and those shrink quickly.
+    """
+    known = walks.select(*_WALK)
+    if "via" in walks.columns:
+        known = known.unionByName(walks.where("at_root").select("via.*").distinct())
+    onward = known.select(F.col("id").alias("ancestor"), F.struct(*_WALK).alias("via"))
+    walking = walks.where("NOT at_root").select(*_WALK)
+    jumps = salted_join(walking, onward, ["ancestor"], spread_by=["id"], row_count=under_way)
+    return jumps.selectExpr(
+        "id", "via.ancestor", "depth + via.depth AS depth", "via.at_root", "via"
+    )
 
 
 def _pin_and_count(walks: DataFrame) -> tuple[DataFrame, int, int]:

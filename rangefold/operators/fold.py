@@ -59,11 +59,11 @@ class Reducer:
 
     def over(self, events: Column, state: Column) -> Column:
         """The state after an array of events."""
-        return F.aggregate(events, state, lambda so_far, event: self.typed(self.step(so_far, event)))
+        return F.aggregate(events, state, lambda prior, event: self.typed(self.step(prior, event)))
 
 
 class PythonReducer(Reducer):
-    """A reducer whose `step` is plain Python over two dicts, for rules that columns cannot state."""
+    """A reducer whose `step` is Python over two dicts, for rules that columns cannot state."""
 
     def over(self, events: Column, state: Column) -> Column:
         step = self.step
@@ -113,7 +113,8 @@ def _fold_at_once(
     def carry_on(state: Column, outcomes: Column) -> Column:
         position = F.array_position(phase_values, F.array(state[phases.column])).cast("int")
         unknown = F.raise_error(f"{reducer.name} reached a {phases.column} that it did not declare")
-        return reducer.typed(phases.chain(state, F.coalesce(F.get(outcomes, position - 1), unknown)))
+        outcome = F.coalesce(F.get(outcomes, position - 1), unknown)
+        return reducer.typed(phases.chain(state, outcome))
 
     def chained(start: Column) -> Column:
         return F.aggregate("_items", start, lambda state, item: carry_on(state, item["outcomes"]))

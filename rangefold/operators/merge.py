@@ -30,7 +30,7 @@ def additive_upsert(stored: DataFrame, delta: DataFrame, key: Sequence[str]) ->
     both = stored.select(*key, *counters, F.lit(False).alias("_new")).unionByName(
         delta.withColumn("_new", F.lit(True))
     )
-    effect = "CASE WHEN every(_new) THEN 'inserted' WHEN any(_new) THEN 'updated' ELSE 'untouched' END"
+    effect = "IF(every(_new), 'inserted', IF(any(_new), 'updated', 'untouched'))"
     return both.groupBy(*key).agg(
         *(added(name).alias(name) for name in counters), F.expr(effect).alias("effect")
     )
@@ -88,7 +88,7 @@ def differences(stored: DataFrame, truth: DataFrame, key: Sequence[str]) -> Data
         for side in ("stored", "true")
         for name in values
     ]
-    kind = "CASE WHEN _stored IS NULL THEN 'insert' WHEN _true IS NULL THEN 'delete' ELSE 'update' END"
+    kind = "IF(_stored IS NULL, 'insert', IF(_true IS NULL, 'delete', 'update'))"
     return pairs.where("_stored IS DISTINCT FROM _true").select(
         *key, *sides, F.expr(kind).alias("repair_kind")
     )

@@ -40,4 +40,5 @@ def exact_median(rows: DataFrame, value: str, by: Sequence[str], tie_break: str)
         .agg(F.expr("min(_place) + max(_place) AS _twice"))
         .selectExpr("explode(sequence(_twice div 2, (_twice + 1) div 2)) AS _place")
     )
-    return placed.join(middles, "_place", "left_semi").groupBy(*by).agg(F.avg(value).alias("median"))
+    in_the_middle = placed.join(middles, "_place", "left_semi")
+    return in_the_middle.groupBy(*by).agg(F.avg(value).alias("median"))

@@ -154,9 +154,8 @@ class Projection(Model):
 
     @property
     def table(self) -> Table:
-        schema = (
-            f"{self.key} {self.key_type}, state struct<{self.reducer.state_schema}>, as_of_id bigint"
-        )
+        state = f"struct<{self.reducer.state_schema}>"
+        schema = f"{self.key} {self.key_type}, state {state}, as_of_id bigint"
         merge = {"state": newest("as_of_id"), "as_of_id": F.max}
         return Table("states", schema, (self.key,), merge)
 

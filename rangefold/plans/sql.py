@@ -3,10 +3,9 @@
 
 def with_run_no(table: str, id_column: str, runs: int = 4) -> str:
     """The table's rows with the number of the equally wide id range that they fall in."""
-    return f"""
-        SELECT *, (1 + {runs} * ({id_column}::HUGEINT - min({id_column}) OVER ())
-                   // (max({id_column}) OVER ()::HUGEINT - min({id_column}) OVER () + 1))::INT AS run_no
-        FROM {table}"""
+    offset = f"({id_column}::HUGEINT - min({id_column}) OVER ())"
+    width = f"(max({id_column}::HUGEINT) OVER () - min({id_column}) OVER () + 1)"
+    return f"SELECT *, (1 + {runs} * {offset} // {width})::INT AS run_no FROM {table}"
 
 
 def run_numbers(runs: int = 4) -> str:

@@ -52,4 +52,4 @@ def run_named_jobs(
         return union_all(reports)
 
     reports = side_by_side(spark, [partial(follow_timetable, name) for name in timetable])
-    return union_all(reports).select("job_name", "quarter_no", "range_rows", "cursor_id", "model_rows")
+    return union_all(reports).selectExpr("job_name", "* EXCEPT (job_name)")

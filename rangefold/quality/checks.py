@@ -33,7 +33,9 @@ UNIQUE_KEYS = {
 }
 
 FAILING_EVENTS = Table(
-    "failing_events", f"job_name string, {SCHEMAS['domain_events']}, reason string", ("job_name", "id")
+    "failing_events",
+    f"job_name string, {SCHEMAS['domain_events']}, reason string",
+    key=("job_name", "id"),
 )
 
 
@@ -47,13 +49,15 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and duplicate keys that plain inserts would bring to the users and the view counts."""
+    """The null and duplicate keys that plain inserts would bring to users and to view counts."""
     registering = read_table(spark, data_dir, "user_actions").where("kind = 'register'")
-    users = registering.select("user_id").union(read_table(spark, data_dir, "opening_users").select("id"))
+    stored_users = read_table(spark, data_dir, "opening_users").select("id")
+    users = registering.select("user_id").union(stored_users)
 
     day = utc_bucket("event_time", "day").alias("day")
     viewed = read_table(spark, data_dir, "view_events").select(day, "user_id").distinct()
-    counts = viewed.union(read_table(spark, data_dir, "opening_view_counts").select("day", "user_id"))
+    stored_counts = read_table(spark, data_dir, "opening_view_counts").select("day", "user_id")
+    counts = viewed.union(stored_counts)
 
     return union_all(
         labelled(primary_key_faults(keys, keys.columns), target_name=name)
@@ -63,8 +67,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting envelopes that collide on a unique key, with stored rows or with each other."""
-    envelopes = read_table(spark, data_dir, "incoming_events")
-    keys = pin(normalised(envelopes.select(*PUBLISH_ORDER, "event_id", "stream", "position")).distinct())
+    envelopes = normalised(read_table(spark, data_dir, "incoming_events"))
+    keys = pin(envelopes.select(*PUBLISH_ORDER, "event_id", "stream", "position").distinct())
     return union_all(
         labelled(
             unique_key_collisions(keys, read_table(spark, data_dir, table), columns, PUBLISH_ORDER),
@@ -75,7 +79,7 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_events(events: DataFrame) -> DataFrame:
-    """The events that the registration job or the status job refuses, with `job_name` and `reason`."""
+    """The events that the registration or the status job refuses, with `job_name` and `reason`."""
     parsed = held(user_keys(events, "source"))
     refusals = {
         "registrations": parsed.where(IS_REGISTRATION).selectExpr("id", f"{REFUSAL} AS reason"),
@@ -86,7 +90,7 @@ def failing_events(events: DataFrame) -> DataFrame:
 
 
 def rejected_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every event that would fail a job, unchanged, and list it with the job and the reason."""
+    """Store every event that would fail a job, unchanged, and list it with job and reason."""
     store = Store(spark, new_folder(spark, "failing-events"))
     with working_scope():
         store.load(FAILING_EVENTS, failing_events(read_table(spark, data_dir, "domain_events")))

@@ -7,7 +7,8 @@ from rangefold.views.sql import utc_start
 
 NULL_COUNTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
-               count(*) - count({column}) AS null_rows, count(*) AS total_rows, null_rows = 0 AS passes
+               count(*) - count({column}) AS null_rows, count(*) AS total_rows,
+               null_rows = 0 AS passes
         FROM {table}"""
     for table, columns in {
         "incoming_events": "event_id event_type data created_at stream",
@@ -25,7 +26,7 @@ PRIMARY_KEY_FAULTS = f"""
         UNION ALL SELECT 'users', NULL, id FROM opening_users
         UNION ALL SELECT 'users', NULL, user_id FROM user_actions WHERE kind = 'register')
     SELECT target_name, day, user_id,
-           CASE WHEN user_id IS NULL OR (day IS NULL AND target_name = 'view_counts') THEN 'null_key'
+           CASE WHEN user_id IS NULL OR (day IS NULL AND target_name != 'users') THEN 'null_key'
                 WHEN count(*) > 1 THEN 'duplicate' END AS fault,
            count(*) AS row_count
     FROM candidates GROUP BY 1, 2, 3 HAVING fault IS NOT NULL"""

@@ -6,22 +6,26 @@ minute, however many events that source has.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rangefold.functions.buckets import seconds_between, wall_bucket, wall_time
+from rangefold.functions.buckets import EPOCH, seconds_between, wall_bucket, wall_time
 from rangefold.registrations.models import accepted, bucket, distinct_users
 from rangefold.scratch import pin
 from rangefold.sources.tables import read_table
 
 # An hour's normal rate is learned from the same hour on this many days before and after it.
 NEIGHBOUR_DAYS = 7
+# With fewer neighbouring days than this in the log, nothing is called a burst.
+MIN_DAYS = 3
 # Days differ by more than chance, so a rate up to this factor from normal counts as normal.
 TOLERANCE = 2.0
 # The surprise, minus the log of a probability, from which to report: about one in a million.
 MIN_SURPRISE = 14.0
+# A minute this surprising is no burst by itself, but adds to one with the minutes next to it.
+MIN_MINUTE_SURPRISE = 4.0
 
 
 def _lent_to_neighbours(rows: DataFrame, moment: str) -> DataFrame:
@@ -33,89 +37,104 @@ def _lent_to_neighbours(rows: DataFrame, moment: str) -> DataFrame:
 def normal_rates(totals: DataFrame) -> DataFrame:
     """The normal registrations per minute, `rate`, of each source in each hour.
 
-    It is the mean over the neighbouring days on which the log has anything, which follows growth
+    It is the mean over the neighbouring `days` on which the log has anything, which follows growth
     and the time of day. The hour itself is left out, and the busiest neighbour counts only as the
     second busiest, so that a burst raises neither its own bar nor another day's.
     """
-    hourly = totals.groupBy("source", wall_bucket("minute", "hour").alias("hour_start")).agg(
-        F.sum("total").alias("total")
-    )
+    hour_start = wall_bucket("minute", "hour").alias("hour_start")
+    hourly = totals.groupBy("source", hour_start).agg(F.sum("total").alias("total"))
     neighbours = (
         _lent_to_neighbours(hourly, "hour_start")
         .groupBy("source", "hour_start")
         .agg(F.expr("sort_array(collect_list(IF(away != 0, total, NULL)), false) AS seen"))
     )
-    live_days = hourly.select(wall_bucket("hour_start", "day").alias("day")).distinct()
-    coverage = _lent_to_neighbours(live_days, "day").groupBy("day").agg(F.expr("count_if(away != 0) AS days"))
+    day = wall_bucket("hour_start", "day")
+    coverage = (
+        _lent_to_neighbours(hourly.select(day.alias("day")).distinct(), "day")
+        .groupBy("day")
+        .agg(F.expr("count_if(away != 0) AS days"))
+    )
     tamed = "aggregate(slice(seen, 2, size(seen)), zeroifnull(get(seen, 1)), (sum, n) -> sum + n)"
     return (
-        neighbours.withColumn("day", wall_bucket("hour_start", "day"))
+        neighbours.withColumn("day", day)
         .join(coverage, "day")
         .selectExpr("source", "hour_start", f"{tamed} / greatest(days, 1) / 60 AS rate", "days")
     )
 
 
+def _with_expectation(totals: DataFrame) -> DataFrame:
+    """Add each minute's normal `rate`, and the registrations normally `due` before that minute."""
+    by_hour = Window.partitionBy("source").orderBy("hour_start")
+    due_before_hour = 60 * (F.sum("rate").over(by_hour) - F.col("rate"))
+    rates = normal_rates(totals).withColumn("due", due_before_hour)
+    return (
+        totals.withColumn("hour_start", wall_bucket("minute", "hour"))
+        .join(rates, ["source", "hour_start"])
+        .withColumn("due", F.expr("due + rate * minute(minute)"))
+    )
+
+
 def _bursts(minutes: DataFrame) -> DataFrame:
-    # The Chernoff bound on a Poisson count. No source is expected to stay under one an hour.
-    ceiling = f"{TOLERANCE} * greatest(rate, 1 / 60)"
-    surprise = f"total * ln(total / ({ceiling})) - total + {ceiling}"
-    flagged = minutes.withColumn("surprise", F.expr(surprise)).where(
-        f"days >= 3 AND total > {ceiling} AND surprise >= {MIN_SURPRISE}"
+    flagged = (
+        minutes.withColumn("bar", TOLERANCE * F.greatest("rate", F.lit(1 / 60)))
+        .where(f"days >= {MIN_DAYS} AND total > bar")
+        # From the Chernoff bound on a Poisson count.
+        .withColumn("surprise", F.expr("total * ln(total / bar) - total + bar"))
+        .where(F.col("surprise") >= MIN_MINUTE_SURPRISE)
     )
+    # Along an unbroken stretch, a minute less its place in the list stays the same.
     place = F.row_number().over(Window.partitionBy("source").orderBy("minute"))
-    episodes = flagged.withColumn("episode", F.timestamp_add("MINUTE", -place, "minute"))
-    return episodes.groupBy("source", "episode").agg(
-        F.lit("burst").alias("kind"),
-        F.min("minute").alias("starts_at"),
-        F.expr("max(minute) + INTERVAL 1 MINUTE AS ends_at"),
-        F.sum("total").alias("observed"),
-        F.sum("rate").alias("expected"),
-        F.sum("surprise").alias("surprise"),
-    ).drop("episode")
+    return (
+        flagged.withColumn("stretch", F.timestamp_add("MINUTE", -place, "minute"))
+        .groupBy("source", "stretch")
+        .agg(
+            F.lit("burst").alias("kind"),
+            F.min("minute").alias("starts_at"),
+            F.expr("max(minute) + INTERVAL 1 MINUTE AS ends_at"),
+            F.sum("total").alias("observed"),
+            F.sum("rate").alias("expected"),
+            F.sum("surprise").alias("surprise"),
+        )
+        .where(F.col("surprise") >= MIN_SURPRISE)
+        .drop("stretch")
+    )
 
 
 def _silences(minutes: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("source").orderBy("minute")
+    expected = F.col("due") - F.lag(F.expr("due + rate")).over(in_order)
     gaps = minutes.select(
         "source",
         F.lit("silence").alias("kind"),
         F.lag(F.expr("minute + INTERVAL 1 MINUTE")).over(in_order).alias("starts_at"),
         F.col("minute").alias("ends_at"),
         F.lit(0).alias("observed"),
-        (F.col("due") - F.lag(F.expr("due + rate")).over(in_order)).alias("expected"),
+        expected.alias("expected"),
+        (expected / TOLERANCE).alias("surprise"),
     )
-    surprising = gaps.withColumn("surprise", F.col("expected") / TOLERANCE)
-    return surprising.where(F.col("surprise") >= MIN_SURPRISE)
+    return gaps.where(F.col("surprise") >= MIN_SURPRISE)
 
 
-def find_anomalies(totals: DataFrame, first_minute: Column, end: Column) -> DataFrame:
+def find_anomalies(totals: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """A row per unbroken burst or silence in the minute totals; `ends_at` is exclusive.
 
-    Silences count only while the log was written, from `first_minute` until `end`. A source that
-    stops for good is silent until that end.
+    Silences count only while the log was written, from `start` until `end`. A source that stops
+    for good is silent until that end.
     """
-    closing = totals.select("source").distinct().select("source", end.alias("minute"), F.lit(0).alias("total"))
-    totals = totals.where("total > 0").unionByName(closing)
-    earlier_hours = (
-        Window.partitionBy("source").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rates = normal_rates(totals).withColumn("due", F.zeroifnull(F.sum("rate").over(earlier_hours)) * 60)
-    # `due` is how many registrations the source would normally have had before this minute.
-    minutes = pin(
-        totals.withColumn("hour_start", wall_bucket("minute", "hour"))
-        .join(rates, ["source", "hour_start"])
-        .withColumn("due", F.expr("due + rate * minute(minute)"))
-    )
-    found = _bursts(minutes).unionByName(_silences(minutes.where(F.col("minute").between(first_minute, end))))
-    length = (seconds_between("starts_at", "ends_at") / 60).cast("bigint").alias("minutes")
-    return found.select("source", "kind", "starts_at", "ends_at", length, "observed", "expected", "surprise")
+    sources = totals.select("source").distinct()
+    closing = sources.withColumns({"minute": wall_time(end), "total": F.lit(0)})
+    minutes = pin(_with_expectation(totals.where("total > 0").unionByName(closing)))
+    while_written = minutes.where(F.col("minute").between(wall_time(start), wall_time(end)))
+    found = _bursts(minutes).unionByName(_silences(while_written))
+    length = seconds_between("starts_at", "ends_at") / 60
+    return found.withColumn("minutes", length.cast("bigint"))
 
 
 def registration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a source had far more registrations than normal, or none against the odds."""
+    """The stretches in which a source had far more registrations than normal, or oddly none."""
     events = read_table(spark, data_dir, "domain_events")
-    # Clocks stray, so the log's lifetime is read from its first and last id, not its extreme times.
-    first, last = events.agg(F.min_by("created_at", "id"), F.max_by("created_at", "id")).collect()[0]
-    first_minute, last_minute = (wall_bucket(wall_time(at or datetime.min), "minute") for at in (first, last))
+    # Clocks stray, so the log's lifetime is read at its first and last id, not its extreme times.
+    minute = wall_bucket("created_at", "minute")
+    first, last = events.agg(F.min_by(minute, "id"), F.max_by(minute, "id")).collect()[0]
     totals = pin(distinct_users(accepted(events), bucket("minute")))
-    return find_anomalies(totals, first_minute, F.timestamp_add("MINUTE", F.lit(1), last_minute))
+    return find_anomalies(totals, first or EPOCH, (last or EPOCH) + timedelta(minutes=1))

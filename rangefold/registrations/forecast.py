@@ -20,7 +20,7 @@ PRIOR_REGISTRATIONS = 200
 def _every_hour(sources: DataFrame, hourly: DataFrame, start: datetime, hours: int) -> DataFrame:
     """The `actual` count of each source in each of the hours from `start`, 0 if it has none."""
     grid = sources.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
-    timed = grid.select("source", F.timestamp_add("HOUR", "step", wall_time(start)).alias("hour_start"))
+    timed = grid.withColumn("hour_start", F.timestamp_add("HOUR", "step", wall_time(start)))
     return timed.join(hourly, ["source", "hour_start"], "left").selectExpr(
         "source",
         "hour_start",
@@ -32,14 +32,15 @@ def _every_hour(sources: DataFrame, hourly: DataFrame, start: datetime, hours: i
 
 def _without_bursts(history: DataFrame) -> DataFrame:
     """Add `usual`: the count, or that hour of day's median where a burst has swamped it."""
-    dated = history.withColumn("median", F.median("actual").over(Window.partitionBy("source", "hour")))
+    median = F.median("actual").over(Window.partitionBy("source", "hour"))
     usual = "IF(actual > 2 * median + 3 * sqrt(median + 1), median, actual)"
-    return dated.withColumn("usual", F.expr(usual))
+    return history.withColumn("median", median).withColumn("usual", F.expr(usual))
 
 
 def _common_factor(history: DataFrame, period: str, length: int) -> DataFrame:
     """Over all sources, how busy each of a period's `length` values is against their mean."""
-    sums = history.groupBy(period).agg((F.sum("usual") + PRIOR_REGISTRATIONS / length).alias("seen"))
+    smoothed = F.sum("usual") + PRIOR_REGISTRATIONS / length
+    sums = history.groupBy(period).agg(smoothed.alias("seen"))
     factor = F.col("seen") / F.avg("seen").over(Window.partitionBy())
     return F.broadcast(sums.select(period, factor.alias(f"{period}_factor")))
 
@@ -56,6 +57,7 @@ def forecast_hours(hourly: DataFrame, start: datetime, hours: int) -> DataFrame:
     training_start = start - timedelta(weeks=TRAINING_WEEKS)
     history = pin(_without_bursts(_every_hour(sources, past, training_start, TRAINING_WEEKS * 168)))
 
+    prior = PRIOR_REGISTRATIONS
     by_hour = history.groupBy("source", "hour").agg(F.sum("usual").alias("seen"))
     rates = (
         by_hour.withColumn("volume", F.sum("seen").over(Window.partitionBy("source")))
@@ -64,7 +66,7 @@ def forecast_hours(hourly: DataFrame, start: datetime, hours: int) -> DataFrame:
             "source",
             "hour",
             f"volume / {TRAINING_WEEKS * 7} AS per_day",
-            f"(seen + {PRIOR_REGISTRATIONS} * hour_factor / 24) / (volume + {PRIOR_REGISTRATIONS}) AS share",
+            f"(seen + {prior} * hour_factor / 24) / (volume + {prior}) AS share",
         )
     )
     return (
@@ -83,6 +85,6 @@ def forecast_hours(hourly: DataFrame, start: datetime, hours: int) -> DataFrame:
 def forecast_registrations(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 7), hours: int = 144
 ) -> DataFrame:
-    """Each source's forecast of distinct registering users per hour, beside what really happened."""
+    """Each source's forecast of distinct registering users per hour, beside the actual count."""
     registrations = accepted(read_table(spark, data_dir, "domain_events"))
     return forecast_hours(pin(distinct_users(registrations, bucket("hour"))), start, hours)

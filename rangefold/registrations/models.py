@@ -48,12 +48,14 @@ def totals_table(grain: str) -> Table:
 
 REGISTRATIONS = totals_table("minute")
 COUNTED_USERS = Table(
-    "counted_users", "minute timestamp_ntz, source string, user_id bigint", ("minute", "source", "user_id")
+    "counted_users",
+    "minute timestamp_ntz, source string, user_id bigint",
+    key=("minute", "source", "user_id"),
 )
 
 
 def _split(increment: Increment) -> tuple[DataFrame, DataFrame]:
-    """The accepted and the refused registrations, from one parse. Only refused ones are kept whole."""
+    """The accepted and the refused registrations from one parse; only the latter stay whole."""
 
     def parse(events: DataFrame) -> DataFrame:
         refused = F.when(F.isnotnull("reason"), F.struct(*events.columns, "reason"))
@@ -65,7 +67,7 @@ def _split(increment: Increment) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class Registrations(Model):
-    """Adds each range's distinct counts. It needs no memory, but a user in two ranges counts twice."""
+    """Adds each range's distinct counts. That needs no memory, but counts a user once per range."""
 
     grain: str = "minute"
     reads_stored = False

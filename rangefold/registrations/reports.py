@@ -19,7 +19,7 @@ def grand_total(totals: DataFrame) -> DataFrame:
 
 
 def listing(totals: DataFrame, events: DataFrame) -> DataFrame:
-    """The model by `line_no`, newest minute first, with its own and the log's total on each line."""
+    """The model by `line_no`, newest minute first, with both grand totals on each line."""
     lines, _ = numbered(totals, [F.desc("minute"), F.asc("source")], "line_no")
     return lines.withColumns(
         {
@@ -31,7 +31,8 @@ def listing(totals: DataFrame, events: DataFrame) -> DataFrame:
 
 def registrations_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute totals summed to hours and days, with each source's share of its period."""
-    minutes = distinct_users(accepted(read_table(spark, data_dir, "domain_events")), bucket("minute"))
+    registrations = accepted(read_table(spark, data_dir, "domain_events"))
+    minutes = distinct_users(registrations, bucket("minute"))
     periods = [
         F.struct(F.lit(grain).alias("grain"), wall_bucket("minute", grain).alias("period_start"))
         for grain in ("hour", "day")
@@ -51,13 +52,11 @@ def registrations_overcount(spark: SparkSession, data_dir: str, runs: int = RUNS
     """By how much adding each range's distinct users overstates a day's registrations."""
     log = event_log(spark, data_dir)
     run_no = range_number("id", even_ends(log, runs))
+    seen_in_runs = sum(F.max((run_no == number).cast("int")) for number in range(1, runs + 1))
     per_user = (
         accepted(log.read())
         .groupBy(F.to_date("created_at").alias("day"), "source", "user_id")
-        .agg(
-            F.count("*").alias("events"),
-            sum(F.max(F.when(run_no == no, 1).otherwise(0)) for no in range(1, runs + 1)).alias("runs"),
-        )
+        .agg(F.count("*").alias("events"), seen_in_runs.alias("runs"))
     )
     totals = per_user.groupBy("day", "source").agg(
         F.sum("events").alias("events"),

@@ -12,7 +12,8 @@ JUDGED_REGISTRATIONS = f"""
                  FROM log ANTI JOIN bad USING (id) WHERE event_type = 'UserRegistered'),
     per_run AS (SELECT run_no, minute, source, count(DISTINCT user_id) AS total, count(*) AS events
                 FROM accepted GROUP BY ALL),
-    per_minute AS (SELECT minute, source, count(DISTINCT user_id) AS total FROM accepted GROUP BY ALL)"""
+    per_minute AS (SELECT minute, source, count(DISTINCT user_id) AS total
+                   FROM accepted GROUP BY ALL)"""
 
 ADDED_TOTALS = f"""
     WITH {JUDGED_REGISTRATIONS}
@@ -41,7 +42,8 @@ STRICT_RUNS = f"""
 RECONCILIATION = f"""
     WITH {JUDGED_REGISTRATIONS}
     SELECT run_no,
-           (SELECT coalesce(sum(total), 0)::BIGINT FROM per_run WHERE run_no <= r.run_no) AS model_total,
+           (SELECT coalesce(sum(total), 0)::BIGINT FROM per_run WHERE run_no <= r.run_no)
+               AS model_total,
            (SELECT count(*) FROM log) AS log_total,
            (SELECT count(*) FROM log WHERE run_no > r.run_no) AS pending,
            (SELECT count(*) FROM log WHERE run_no <= r.run_no AND event_type != 'UserRegistered')

@@ -100,8 +100,8 @@ def refresh_latency(spark: SparkSession, data_dir: str, target_seconds: float =
         F.count("*").alias("events"),
         F.count_if(F.isnull("wait")).alias("unprocessed"),
         F.count_if(F.col("wait") > target_seconds).alias("late"),
-        F.avg("wait").alias("mean_wait"),
-        F.max("wait").alias("max_wait"),
+        F.try_divide(F.sum("wait").cast("double"), F.count("wait")).alias("mean_wait"),
+        F.max("wait").cast("double").alias("max_wait"),
     )
 
 
@@ -110,7 +110,7 @@ def writer_stalls(spark: SparkSession, data_dir: str, stall_seconds: float = 60)
 
     A hold of at least `stall_seconds` is a stall. A write that is still open has no length yet.
     """
-    writes = read_table(spark, data_dir, "log_writes").select("id", "writer", "taken_at", "ended_at")
+    writes = read_table(spark, data_dir, "log_writes").drop("txn_id", "outcome")
     swept = running(
         writes,
         ["id"],
@@ -119,18 +119,18 @@ def writer_stalls(spark: SparkSession, data_dir: str, stall_seconds: float = 60)
     )
     first_in_line = swept.withColumn("since", F.greatest("taken_at", "lower_ended"))
     held_back = F.expr("open_so_far = 0 AND ended_at > since")
-    hold = F.when(held_back, seconds_between("since", "ended_at")).otherwise(0.0)
+    hold = F.when(held_back, seconds_between("since", "ended_at")).otherwise(0)
     return first_in_line.groupBy("writer").agg(
         F.count("*").alias("writes"),
         F.count_if(F.isnull("ended_at")).alias("still_open"),
         F.count_if(hold >= stall_seconds).alias("stalls"),
-        F.sum(hold).alias("held_seconds"),
-        F.max(hold).alias("longest_hold"),
+        F.sum(hold).cast("double").alias("held_seconds"),
+        F.max(hold).cast("double").alias("longest_hold"),
     )
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in the event log's ids, and how much of each is rolled back, open or unexplained."""
+    """The holes in the event log's ids, each split into rolled back, open and unexplained."""
     _, writes, events = _schedule(spark, data_dir)
     unfinished = writes.where("outcome IN ('rolled_back', 'open')").select("id", "outcome")
     # A null outcome marks a stored event. Every row is filed under the last stored id before it.

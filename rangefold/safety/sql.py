@@ -57,12 +57,13 @@ LOST_EVENTS = """
 DAILY_LATENCY = f"""
     WITH {_SAFE_TICKS},
     waits AS (
-        SELECT ended_at::DATE AS day, (epoch_us(fired_at) - epoch_us(ended_at)) / 1e6 AS wait
+        SELECT ended_at::DATE AS day, epoch_us(fired_at) - epoch_us(ended_at) AS wait
         FROM (FROM log_writes SEMI JOIN domain_events USING (id) WHERE ended_at IS NOT NULL)
         ASOF LEFT JOIN (SELECT safe_id, min(fired_at) AS fired_at FROM ticks GROUP BY safe_id)
              ON id <= safe_id)
     SELECT day, count(*) AS events, count(*) - count(wait) AS unprocessed,
-           count(*) FILTER (wait > 120) AS late, avg(wait) AS mean_wait, max(wait) AS max_wait
+           count(*) FILTER (wait > 120e6) AS late, sum(wait) / 1e6 / count(wait) AS mean_wait,
+           max(wait) / 1e6 AS max_wait
     FROM waits GROUP BY day"""
 
 WRITER_HOLDS = """
@@ -71,9 +72,9 @@ WRITER_HOLDS = """
                       ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS since
         FROM log_writes)
     SELECT writer, count(*) AS writes, count(*) - count(ended_at) AS still_open,
-           count(*) FILTER (hold >= 60) AS stalls, sum(hold) AS held_seconds,
-           max(hold) AS longest_hold
-    FROM (SELECT *, if(ended_at > since, (epoch_us(ended_at) - epoch_us(since)) / 1e6, 0) AS hold
+           count(*) FILTER (hold >= 60e6) AS stalls, sum(hold) / 1e6 AS held_seconds,
+           max(hold) / 1e6 AS longest_hold
+    FROM (SELECT *, if(ended_at > since, epoch_us(ended_at) - epoch_us(since), 0) AS hold
           FROM lined_up)
     GROUP BY writer"""
 

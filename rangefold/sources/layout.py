@@ -54,7 +54,8 @@ class TypeTimeLayout:
             self._with_folders()
             .where(F.col("type_hash").isin([_type_hash(F.lit(name)) for name in event_types]))
             .where(F.col("week").between(week_start(first), week_start(last)))
-            .where(F.col("event_type").isin(*event_types) & F.col("created_at").between(first, last))
+            .where(F.col("event_type").isin(*event_types))
+            .where(F.col("created_at").between(first, last))
             .drop("type_hash", "week")
         )
 

@@ -63,7 +63,9 @@ def streaming_status_changes(spark: SparkSession, data_dir: str, batches: int =
     return _streamed(event_log(spark, data_dir), StatusChanges(), batches)
 
 
-def streaming_status_any_order(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_status_any_order(
+    spark: SparkSession, data_dir: str, batches: int = RUNS
+) -> DataFrame:
     """Each user's status from a stream that deals neighbouring ids out to different batches."""
     log = event_log(spark, data_dir)
     job = fresh_job(log, UserStatusAnyOrder()).create()
@@ -82,7 +84,7 @@ def streaming_top_users(
 
 
 def streaming_event_ingest(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
-    """Stream the waiting envelopes into a copy of the log; list the new events and their deliveries."""
+    """Stream the waiting envelopes into a copy of the log, and list the events that it gained."""
     log = working_copy(event_log(spark, data_dir))
     last_stored = log.last_id()
     envelopes = read_table(spark, data_dir, "incoming_events")
@@ -95,7 +97,8 @@ def streaming_event_ingest(spark: SparkSession, data_dir: str, batches: int = RU
 def streaming_shared_log(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
     """Feed several models from one event stream, and set their totals beside the events read."""
     log = event_log(spark, data_dir)
-    jobs = [fresh_job(log, model).create() for model in (EventTally(), Registrations(), UserStatus())]
+    models = (EventTally(), Registrations(), UserStatus())
+    jobs = [fresh_job(log, model).create() for model in models]
     Replay.in_id_order(log, batches).feed(jobs)
     return union_all(job.read() for job in jobs).selectExpr(
         "zeroifnull(sum(events)) AS log_total",

@@ -8,7 +8,7 @@ from typing import Any
 
 
 class StreamMismatch(RuntimeError):
-    """A stream's checkpoint and its output do not belong together; rows would be lost or doubled."""
+    """A stream's checkpoint and output do not belong together; rows would be lost or doubled."""
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ def lifetimes(requests: DataFrame, *details: str) -> DataFrame:
 class StatusChanges(Model):
     """An append-only feed with a row for each event that changed a status.
 
-    The feed is its own state: a user's rows in it, two at most, are replayed ahead of the new events.
+    The feed is its own state: a user's rows in it, two at most, are replayed before the new events.
     """
 
     table = Table(

@@ -21,7 +21,7 @@ MAX_LOG_ODDS = 15.0
 
 
 def signups(events: DataFrame, views: DataFrame) -> DataFrame:
-    """A row per created user: `source`, `created_at`, `views` in the next 24 hours, and the label."""
+    """A row per created user: `source`, `created_at`, first-day `views` and the label."""
     users = pin(
         replayed_users(user_events(events, "source"), "source", "created_at").selectExpr(
             "id AS user_id", "source", "created_at", "status = 'unregistered' AS unregistered"
@@ -71,7 +71,8 @@ def _fit_correction(training: DataFrame) -> Column:
         family="binomial", offsetCol="source_odds", regParam=PRIOR_USERS / size, tol=1e-3
     )
     fitted = regression.fit(assembler.transform(training.withColumns(features)))
-    terms = (feature * float(weight) for feature, weight in zip(features.values(), fitted.coefficients))
+    weights = fitted.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features.values(), weights))
     return sum(terms, F.lit(fitted.intercept))
 
 
@@ -85,7 +86,10 @@ def score(users: DataFrame, held_out: Column) -> DataFrame:
     return users.select("user_id", "held_out", "unregistered", probability)
 
 
-def predict_unregistration(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
-    """Every user's probability of unregistering; each fifth is kept out of training to judge it by."""
-    users = signups(read_table(spark, data_dir, "domain_events"), read_table(spark, data_dir, "view_events"))
+def predict_unregistration(
+    spark: SparkSession, data_dir: str, hold_out_every: int = 5
+) -> DataFrame:
+    """Every user's probability of unregistering; each fifth is held out to judge the model by."""
+    events = read_table(spark, data_dir, "domain_events")
+    users = signups(events, read_table(spark, data_dir, "view_events"))
     return score(users, held_out=F.col("user_id") % hold_out_every == 0)

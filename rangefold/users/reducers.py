@@ -33,7 +33,7 @@ def _chain(earlier: Column, later: Column) -> Column:
     )
 
 
-# Follows a status that users may leave and regain, and counts the events that did and did not move it.
+# Follows a status that users may leave and regain, and counts which events moved it.
 STATUS_TALLY = Reducer(
     name="status_tally",
     state_schema="status string, changes bigint, ignored bigint, last_change_event string",

@@ -57,14 +57,15 @@ def user_status_strict_runs(spark: SparkSession, data_dir: str, runs: int = RUNS
     """The all-or-nothing job: a second registration or an unusable user fails its whole range."""
 
     def head_count(users: DataFrame) -> DataFrame:
-        return users.selectExpr("count(*) AS users", "count_if(status = 'unregistered') AS unregistered")
+        unregistered = "count_if(status = 'unregistered') AS unregistered"
+        return users.selectExpr("count(*) AS users", unregistered)
 
     job = fresh_job(event_log(spark, data_dir), UserStatus(), strict=True)
     return strict_run_report(job, head_count, runs)
 
 
 def replace_reducer_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's status before and after the job is rebuilt under a rule that lets users return."""
+    """Each user's status before and after a rebuild under a rule that lets users return."""
     catalog, log = Catalog(spark, new_folder(spark, "jobs")), event_log(spark, data_dir)
     old = catalog.rebuild("user_status", log, UserStatus()).read()
     new = catalog.rebuild("user_status", log, UserStatus(may_return=True)).read()
@@ -87,7 +88,7 @@ def newest_users(users: DataFrame, count: int = 10) -> DataFrame:
 
 
 def publish_to_newest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From setup to report: backfill, publish the waiting actions, refresh, and show the newest ten."""
+    """From setup to report: backfill, publish the waiting actions, refresh, show the newest ten."""
     log = working_copy(event_log(spark, data_dir))
     job = Catalog(spark, new_folder(spark, "jobs")).rebuild("user_status", log, UserStatus())
     publish_actions(log, read_table(spark, data_dir, "user_actions"))

@@ -21,7 +21,7 @@ from rangefold.views.counts import daily_counts, with_day
 def user_status_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 1)
 ) -> DataFrame:
-    """Every user's status at a past moment of business time. Times choose events; ids order them."""
+    """Every user's status at a moment of business time. Times choose events; ids order them."""
     events = read_table(spark, data_dir, "domain_events")
     dated = events.withColumn("registered_from", F.coalesce("valid_at", "created_at"))
     in_effect = dated.where(F.col("registered_from") <= wall_time(as_of))
@@ -69,7 +69,8 @@ def registered_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     stretches = busy_days.withColumns(
         {"registered": F.sum(F.expr("joined - departed")).over(by_day), "until": quiet_until}
     )
-    return stretches.selectExpr("*", "explode(sequence(0, datediff(until, day))) AS age").selectExpr(
+    every_day = stretches.withColumn("age", F.expr("explode(sequence(0, datediff(until, day)))"))
+    return every_day.selectExpr(
         "date_add(day, age) AS day",
         "IF(age = 0, joined, 0) AS joined",
         "IF(age = 0, departed, 0) AS departed",
@@ -78,10 +79,10 @@ def registered_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unregistration_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sign-up source, the share of its users who unregistered and their median stay in seconds."""
+    """Per sign-up source, the share of users who unregistered and their median stay in seconds."""
     requests = pin(status_requests(read_table(spark, data_dir, "domain_events"), "source"))
     lives = lifetimes(requests, "source").where("source IS NOT NULL")
-    stay = seconds_between("joined_at", "left_at").alias("stay")
+    stay = seconds_between("joined_at", "left_at").cast("double").alias("stay")
     stays = pin(lives.select("user_id", "source", stay))
     sources = stays.groupBy("source").agg(
         F.count("*").alias("users"), F.count("stay").alias("unregistered")

@@ -25,8 +25,10 @@ _CHANGES = f"""
     states AS (
         SELECT *, CASE WHEN event_type = 'UserRegistered' THEN 'registered'
                        WHEN bool_or(event_type = 'UserRegistered')
-                            OVER (PARTITION BY user_id ORDER BY id) THEN 'unregistered' END AS status
-        FROM log WHERE user_id IS NOT NULL AND event_type IN ('UserRegistered', 'UserUnregistered')),
+                            OVER (PARTITION BY user_id ORDER BY id) THEN 'unregistered'
+                  END AS status
+        FROM log
+        WHERE user_id IS NOT NULL AND event_type IN ('UserRegistered', 'UserUnregistered')),
     changes AS (
         SELECT * FROM states
         QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY user_id ORDER BY id))"""
@@ -62,7 +64,8 @@ STATUS_CHANGES = f"""
            joining.created_at AS changed_at
     FROM users
     UNION ALL
-    SELECT left_by, id, 'registered', 'unregistered', left_at FROM users WHERE left_by IS NOT NULL"""
+    SELECT left_by, id, 'registered', 'unregistered', left_at
+    FROM users WHERE left_by IS NOT NULL"""
 
 MERGED_STATUS = f"""
     WITH {_USERS},
@@ -118,7 +121,8 @@ INSERT_OUTCOMES = """
     SELECT txn_id, step, user_id,
            CASE WHEN user_id IS NULL THEN 'null_key'
                 WHEN user_id IN (SELECT id FROM opening_users) THEN 'stored'
-                WHEN row_number() OVER (PARTITION BY user_id ORDER BY txn_id, step) > 1 THEN 'repeated'
+                WHEN row_number() OVER (PARTITION BY user_id ORDER BY txn_id, step) > 1
+                     THEN 'repeated'
                 ELSE 'inserted' END AS outcome
     FROM (SELECT DISTINCT * FROM user_actions WHERE kind = 'register')"""
 
@@ -132,7 +136,8 @@ DAILY_HEAD_COUNT = f"""
     WITH {_USERS},
     moves AS (SELECT joining.created_at::DATE AS day, 1 AS step FROM users
               UNION ALL SELECT left_at::DATE, -1 FROM users WHERE left_at IS NOT NULL),
-    days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM moves)
+    days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+             FROM moves)
     SELECT day, count(*) FILTER (step = 1) AS joined, count(*) FILTER (step = -1) AS departed,
            sum(sum(step)) OVER (ORDER BY day)::BIGINT AS registered
     FROM days LEFT JOIN moves USING (day) GROUP BY day"""
@@ -146,7 +151,8 @@ DEPARTURES_BY_SOURCE = f"""
 
 VIEWS_BY_STATUS = f"""
     WITH {_USERS}
-    SELECT day, coalesce(status, 'unknown') AS status, count(*) AS users, sum(count)::BIGINT AS views
+    SELECT day, coalesce(status, 'unknown') AS status, count(*) AS users,
+           sum(count)::BIGINT AS views
     FROM ({DAILY_COUNTS}) LEFT JOIN users ON id = user_id GROUP BY 1, 2"""
 
 COHORT_ACTIVITY = f"""

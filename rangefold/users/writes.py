@@ -28,10 +28,10 @@ def insert_users(store: Store, actions: DataFrame) -> DataFrame:
 
 
 def unregister_users(store: Store, actions: DataFrame) -> DataFrame:
-    """Unregister the stored users that the actions name, and return every row's old and new status."""
+    """Unregister the stored users that the actions name; return each row's old and new status."""
     stored = store.latest()
     targets = _distinct_actions(actions, "unregister")
-    updated = pin(keyed_update(stored.read(PLAIN_USERS), targets, ["id"], status=F.lit("unregistered")))
+    updated = keyed_update(stored.read(PLAIN_USERS), targets, ["id"], status=F.lit("unregistered"))
     stored.replacing(store.write_all({PLAIN_USERS: updated.select("id", "status")})).commit()
     return updated.select("id", "old_status", "status", "matches")
 
@@ -47,10 +47,12 @@ def _opening_users(spark: SparkSession, data_dir: str) -> Store:
 
 
 def users_keyed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the waiting registrations into a copy of the carried-over users, under its primary key."""
-    return insert_users(_opening_users(spark, data_dir), read_table(spark, data_dir, "user_actions"))
+    """Insert the waiting registrations into a copy of the carried-over users, under its key."""
+    actions = read_table(spark, data_dir, "user_actions")
+    return insert_users(_opening_users(spark, data_dir), actions)
 
 
 def users_keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the waiting unregistrations to a copy of the carried-over users; unknown ones do nothing."""
-    return unregister_users(_opening_users(spark, data_dir), read_table(spark, data_dir, "user_actions"))
+    """Apply the waiting unregistrations to a copy of the carried-over users."""
+    actions = read_table(spark, data_dir, "user_actions")
+    return unregister_users(_opening_users(spark, data_dir), actions)

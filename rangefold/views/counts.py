@@ -58,7 +58,9 @@ def leaders(totals: DataFrame, k: int = TOP_USERS) -> DataFrame:
     return top(totals, k, [F.desc("total"), F.asc("user_id")])
 
 
-def top_users_today(counts: DataFrame, as_of: datetime | None = None, k: int = TOP_USERS) -> DataFrame:
+def top_users_today(
+    counts: DataFrame, as_of: datetime | None = None, k: int = TOP_USERS
+) -> DataFrame:
     """The most active users on the UTC day of `as_of`, by default of the current time."""
     today = counts.where(F.col("day") == utc_bucket(instant(as_of), "day"))
     return leaders(today.groupBy("user_id").agg(F.sum("count").alias("total")), k)

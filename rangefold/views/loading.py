@@ -16,14 +16,14 @@ from rangefold.views.counts import REPORT_TIME, ViewCounts, top_users_today
 
 
 def append_in_batches(log: StoredLog, views: DataFrame) -> DataFrame:
-    """Append views in one commit, giving each `batch_id`, lowest first, an unbroken block of ids."""
+    """Append views in one commit, giving each `batch_id` in turn an unbroken block of ids."""
     # The order inside a batch is free. Sorting on the input partition splits a huge batch.
     split = views.withColumn("_origin", F.spark_partition_id())
     return log.append(split, order=["batch_id", "_origin"])
 
 
 def append_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the waiting views to a copy of the log, and list them with their batch's block of ids."""
+    """Append the waiting views to a copy of the log, and list them with their batch's ids."""
     original = view_log(spark, data_dir)
     log = working_copy(original, schema=f"{original.schema}, batch_id bigint")
     appended = append_in_batches(log, read_table(spark, data_dir, "incoming_views"))
@@ -38,7 +38,7 @@ def append_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_views_to_top_users(
     spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME
 ) -> DataFrame:
-    """From load to report: backfill, append the waiting views, refresh, and name today's top three."""
+    """From load to report: backfill, append the waiting views, refresh, name today's top three."""
     log = working_copy(view_log(spark, data_dir))
     job = fresh_job(log, ViewCounts())
     job.backfill()

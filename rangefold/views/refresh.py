@@ -105,7 +105,7 @@ def view_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_counts_compaction(
     spark: SparkSession, data_dir: str, runs: int = 16, compact_after: int = 12
 ) -> DataFrame:
-    """The counts right after a compaction in the middle of many small runs, beside the final ones."""
+    """The counts right after a compaction amid many small runs, beside the final ones."""
     log = view_log(spark, data_dir)
     job = fresh_job(log, ViewCounts()).create()
     ends = even_ends(log, runs)
@@ -124,34 +124,45 @@ def view_counts_strict_runs(spark: SparkSession, data_dir: str, runs: int = RUNS
 
 def late_view_corrections(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """How each run revised each day's total, which shows late views reaching their own day."""
-    upserts = _upserts(spark, run_in_ranges(fresh_job(view_log(spark, data_dir), ViewCounts()), runs))
-    revisions = upserts.groupBy("run_no", "day").agg(
-        F.sum("count").alias("views_added"),
-        F.count_if("inserted").alias("users_inserted"),
-        F.count_if(~F.col("inserted")).alias("users_updated"),
+    job = fresh_job(view_log(spark, data_dir), ViewCounts())
+    so_far = F.sum("views").over(Window.partitionBy("day").orderBy("run_no"))
+    return _upserts(spark, run_in_ranges(job, runs), "day").select(
+        "run_no",
+        "day",
+        (so_far - F.col("views")).alias("views_before"),
+        F.col("views").alias("views_added"),
+        F.col("keys_inserted").alias("users_inserted"),
+        F.col("keys_updated").alias("users_updated"),
     )
-    so_far = F.sum("views_added").over(Window.partitionBy("day").orderBy("run_no"))
-    before = (so_far - F.col("views_added")).alias("views_before")
-    return revisions.select("run_no", "day", before, "views_added", "users_inserted", "users_updated")
 
 
-def _upserts(spark: SparkSession, runs: list[Run]) -> DataFrame:
-    """The counts that each run stored, and whether they `inserted` their key."""
+def _upserts(spark: SparkSession, runs: list[Run], *by: str) -> DataFrame:
+    """From what each run stored: the keys it inserted and updated, and the views it added."""
     first_run = F.min("run_no").over(Window.partitionBy(*VIEW_COUNTS.key))
-    return added_by_run(spark, runs, VIEW_COUNTS).withColumn("inserted", F.col("run_no") == first_run)
+    return (
+        added_by_run(spark, runs, VIEW_COUNTS)
+        .withColumn("first_run", first_run)
+        .groupBy("run_no", *by)
+        .agg(
+            F.expr("count_if(run_no = first_run) AS keys_inserted"),
+            F.expr("count_if(run_no > first_run) AS keys_updated"),
+            F.sum("count").alias("views"),
+        )
+    )
 
 
 def _growth(spark: SparkSession, runs: list[Run]) -> DataFrame:
     """A row per run with the keys it touched and the model's size afterwards, in one pass."""
-    touched = _upserts(spark, runs).groupBy("run_no").agg(
-        F.count_if("inserted").alias("keys_inserted"),
-        F.count_if(~F.col("inserted")).alias("keys_updated"),
-        F.sum("count").alias("views"),
-    )
-    report = run_table(spark, runs).join(touched, "run_no", "left").fillna(0, touched.columns)
+    upserts = _upserts(spark, runs)
     so_far = Window.orderBy("run_no")
-    sizes = {"model_rows": F.sum("keys_inserted").over(so_far), "model_total": F.sum("views").over(so_far)}
-    return report.withColumns(sizes).drop("views")
+    return (
+        run_table(spark, runs)
+        .join(upserts, "run_no", "left")
+        .fillna(0, upserts.columns)
+        .withColumn("model_rows", F.sum("keys_inserted").over(so_far))
+        .withColumn("model_total", F.sum("views").over(so_far))
+        .drop("views")
+    )
 
 
 def _beside_final(earlier: DataFrame, name: str, final: DataFrame) -> DataFrame:

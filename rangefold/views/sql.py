@@ -8,7 +8,7 @@ def utc_start(grain: str, moment: str = "event_time") -> str:
 
 
 def counted_views(runs: int = 4) -> str:
-    """Common table expressions: `log`, all views with their run, and `counted`, those with a key."""
+    """Common table expressions: all views with their run as `log`, keyed ones as `counted`."""
     return f"""
         log AS ({with_run_no("view_events", "event_id", runs)}),
         counted AS (SELECT *, {utc_start("day")} AS day FROM log
@@ -45,7 +45,8 @@ COUNTS_AT_COMPACTION = f"""
 BACKFILL_RUNS = f"""
     WITH {counted_views(100)},
     runs(run_no, low, high) AS (VALUES (1, 1, 99), (2, 100, 100), (3, 101, 101)),
-    keys AS (SELECT min(run_no) AS first_in, max(run_no) AS last_in FROM counted GROUP BY day, user_id)
+    keys AS (SELECT min(run_no) AS first_in, max(run_no) AS last_in
+             FROM counted GROUP BY day, user_id)
     SELECT run_no,
            (SELECT count(*) FROM log WHERE log.run_no BETWEEN low AND high) AS range_rows,
            (SELECT max(event_id) FROM log WHERE log.run_no <= high) AS cursor_id,
@@ -75,7 +76,8 @@ STRICT_RUNS = f"""
 DAILY_REVISIONS = f"""
     WITH {counted_views()}
     SELECT run_no, day,
-           (sum(count(*)) OVER (PARTITION BY day ORDER BY run_no) - count(*))::BIGINT AS views_before,
+           (sum(count(*)) OVER (PARTITION BY day ORDER BY run_no) - count(*))::BIGINT
+               AS views_before,
            count(*) AS views_added,
            count(DISTINCT user_id) FILTER (run_no = first_in) AS users_inserted,
            count(DISTINCT user_id) FILTER (run_no > first_in) AS users_updated

@@ -9,7 +9,11 @@ from tests.odd_rows import odd_tables
 from tests.support import write_tables
 
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -42,7 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_large_data(configure):
-    """Keep every shuffle partition and broadcast nothing unasked, as Spark does for large tables."""
+    """Keep every shuffle partition and broadcast nothing unasked, as happens with large tables."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 

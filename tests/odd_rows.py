@@ -1,6 +1,7 @@
 """Small tables full of edge cases. Every value, the broken JSON too, is made up for the tests."""
 
 import json
+import math
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -73,7 +74,7 @@ class _Maker:
         return rows
 
     def view(self):
-        seconds = self.pick([0.0, -1.0, 30.0, 0.25, None, float("nan"), float("inf"), float("-inf")])
+        seconds = self.pick([0.0, -1.0, 30.0, 0.25, None, math.nan, math.inf, -math.inf])
         moment = self.pick(MOMENTS).replace(tzinfo=timezone.utc)
         return self.maybe(moment, 0.02), self.maybe(self.pick(USERS + [2**40]), 0.02), seconds
 
@@ -155,5 +156,5 @@ def odd_tables(seed, size=240):
         "opening_registrations": [
             (minute, source, make.pick([0, 3])) for minute in minutes[::2] for source in ("web", "")
         ],
-        "refresh_ticks": list(enumerate(make.shuffled([at for at in ticks if make.maybe(True)], 9))),
+        "refresh_ticks": list(enumerate(make.shuffled(list(filter(make.maybe, ticks)), copies=9))),
     }

@@ -48,7 +48,8 @@ def view(event_id, user_id, day=1):
 def arrow_table(schema, rows):
     columns = dict(column.split() for column in schema.split(","))
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
-    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], arrow_schema)
+    named = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, arrow_schema)
 
 
 def frame(spark, schema, rows):

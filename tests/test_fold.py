@@ -13,7 +13,11 @@ from tests.support import IN, OUT, GrowingLog, event, rows_of, uuid_of
 
 _chance = random.Random(9)
 HISTORY = [
-    (log_id, _chance.choice([IN, OUT, OUT, "Other"]), _chance.choice([7, 7, 7, 1, 2, 3, log_id, None]))
+    (
+        log_id,
+        _chance.choice([IN, OUT, OUT, "Other"]),
+        _chance.choice([7, 7, 7, 1, 2, 3, log_id, None]),
+    )
     for log_id in sorted(_chance.sample(range(-50, 400), 120))
 ]
 
@@ -54,7 +58,8 @@ def test_chunks_folded_in_parallel_equal_one_event_at_a_time(spark, tmp_path, ch
 
 def test_a_reducer_without_phases_sees_every_event_in_order(spark, tmp_path):
     def step(state, row):
-        return F.struct((state["sum"] * 31 + F.abs(row["id"]) + F.length(row["event_type"])) % 1_000_003)
+        mixed = state["sum"] * 31 + F.abs(row["id"]) + F.length(row["event_type"])
+        return F.struct(mixed % 1_000_003)
 
     found = fold_log(spark, tmp_path, Reducer("digest", "sum bigint", {"sum": 1}, step), 12)
     assert found == fold_by_hand(digest, (1,))

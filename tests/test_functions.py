@@ -133,13 +133,14 @@ def test_conversions_ignore_the_session_zone(moments):
     for wall, utc_wall, monday, seconds in rows_of(converted):
         assert utc_wall == wall
         assert monday == wall.date() - timedelta(days=wall.weekday())
-        assert seconds == (wall - datetime(2025, 3, 9, 2, 15)).total_seconds()
+        assert float(seconds) == (wall - datetime(2025, 3, 9, 2, 15)).total_seconds()
 
 
 @pytest.mark.parametrize("zone", ["Europe/Berlin", "Asia/Kathmandu", "Asia/Beirut", "UTC"])
 def test_local_days_follow_clock_changes(moments, zone):
     days = moments.select("instant", buckets.local_date("instant", zone).alias("day"))
-    for instant, day, start in rows_of(days.withColumn("start", buckets.local_midnight("day", zone))):
+    starts = days.withColumn("start", buckets.local_midnight("day", zone))
+    for instant, day, start in rows_of(starts):
         assert day == instant.astimezone(ZoneInfo(zone)).date()
         assert start.timestamp() == datetime.combine(day, time(), ZoneInfo(zone)).timestamp()
 

@@ -72,7 +72,8 @@ def test_counted_and_quarantined_rows_make_up_the_log(job, log):
 
 
 def test_a_strict_job_fails_before_it_writes(tmp_path, log):
-    job = Job(tmp_path / "strict", log.add(view(1, 7), view(2, 7), view(3, None)), ViewCounts(), True)
+    log.add(view(1, 7), view(2, 7), view(3, None))
+    job = Job(tmp_path / "strict", log, ViewCounts(), strict=True)
     job.backfill(up_to=1)
     with pytest.raises(RangeFailed, match="1 bad rows, the first with id 3"):
         job.run()

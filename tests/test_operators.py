@@ -111,7 +111,8 @@ def test_exact_median_of_hot_and_small_groups(skewed):
     for _, key, value in rows_of(skewed.dropna(subset="value")):
         groups.setdefault(key, []).append(value)
     found = exact_median(skewed, "value", by=["key"], tie_break="id")
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    expected = {key: statistics.median(values) for key, values in groups.items()}
+    assert dict(rows_of(found)) == expected
 
 
 def test_top_lists_are_cut_before_any_shuffle(skewed):

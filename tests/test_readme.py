@@ -1,0 +1,15 @@
+import re
+from pathlib import Path
+
+import rangefold
+
+README = Path(__file__).parent.parent / "README.md"
+
+
+def test_the_examples_run(spark, tmp_path, odd_dir, monkeypatch):
+    monkeypatch.setattr(rangefold, "build_session", lambda: spark)
+    names = {"data_dir": odd_dir, "jobs_dir": tmp_path}
+    for example in re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL):
+        exec(example, names)
+    for job in ("view_counts", "user_status", "slow_views", "streaks"):
+        assert not names["catalog"][job].read().isEmpty()

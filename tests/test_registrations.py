@@ -6,7 +6,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rangefold import ExactRegistrations, Job, Registrations, SketchedRegistrations
-from rangefold.functions.buckets import wall_time
 from rangefold.plans import model
 from rangefold.registrations.anomalies import find_anomalies, registration_anomalies
 from rangefold.registrations.forecast import forecast_hours, forecast_registrations
@@ -66,17 +65,17 @@ def test_which_events_count_and_which_are_quarantined(spark, tmp_path):
     )
     job.run()
     assert rows_of(job.read()) == [(NOON, "", 0), (NOON, "web", 1)]
-    assert rows_of(job.quarantined()) == [
-        (*row, reason)
-        for row, reason in zip(rows_of(job.log.between(4, 6)), ["bad_user", "bad_user", "no_source"])
-    ]
+    refused = zip(rows_of(job.log.between(4, 6)), ["bad_user", "bad_user", "no_source"])
+    assert rows_of(job.quarantined()) == [(*row, reason) for row, reason in refused]
 
 
 @pytest.mark.parametrize(
-    ("chosen", "total"), [(Registrations(), 2), (ExactRegistrations(), 1), (SketchedRegistrations(), 1)]
+    ("chosen", "total"),
+    [(Registrations(), 2), (ExactRegistrations(), 1), (SketchedRegistrations(), 1)],
 )
 def test_a_user_repeated_in_a_later_range(spark, tmp_path, chosen, total):
-    job = job_over(spark, tmp_path, chosen, *(event(n, IN, user_id=7, source="web") for n in (1, 2)))
+    twice = [event(log_id, IN, user_id=7, source="web") for log_id in (1, 2)]
+    job = job_over(spark, tmp_path, chosen, *twice)
     job.catch_up(max_rows=1)
     assert [row[-1] for row in rows_of(job.read())] == [total]
 
@@ -84,7 +83,11 @@ def test_a_user_repeated_in_a_later_range(spark, tmp_path, chosen, total):
 SIGNUPS = st.tuples(st.integers(0, 2), st.sampled_from(["a", ""]), st.sampled_from([1, 2, 3, None]))
 
 
-@given(st.lists(SIGNUPS, min_size=20, max_size=40), st.sets(st.integers(0, 19), max_size=2), st.booleans())
+@given(
+    signups=st.lists(SIGNUPS, min_size=20, max_size=40),
+    cuts=st.sets(st.integers(0, 19), max_size=2),
+    few_keys=st.booleans(),
+)
 def test_exact_totals_do_not_depend_on_the_ranges(spark, tmp_path_factory, signups, cuts, few_keys):
     events, expected = [], {}
     for number, (minute, source, user) in enumerate(signups):
@@ -96,7 +99,8 @@ def test_exact_totals_do_not_depend_on_the_ranges(spark, tmp_path_factory, signu
         patch.setattr(model, "MAX_BROADCAST_KEYS", 100 if few_keys else 0)
         for end in [*sorted(cuts), None]:
             job.run(end)
-    assert rows_of(job.read()) == sorted((*key, len(seen - {None})) for key, seen in expected.items())
+    totals = [(*key, len(seen - {None})) for key, seen in expected.items()]
+    assert rows_of(job.read()) == sorted(totals)
 
 
 def test_sketched_totals_are_within_five_percent(spark, all_dirs, large_sample_dir):
@@ -142,10 +146,12 @@ def test_the_forecast_keeps_up_with_the_median_of_recent_days(spark, all_dirs, l
                          FROM hourly WHERE hourly.hour_start < '2025-04-07' GROUP BY source)
                    LEFT JOIN hourly USING (source, hour_start)
                    QUALIFY hour_start >= '2025-04-07')
-               SELECT actual, total, forecast, median FROM found FULL JOIN grid USING (source, hour_start)"""
+               SELECT actual, total, forecast, median
+               FROM found FULL JOIN grid USING (source, hour_start)"""
         ).df()
         assert rows.actual.tolist() == rows.total.tolist() and (rows.forecast >= 0).all()
-        error, median_error = ((rows[name] - rows.total).abs().sum() for name in ("forecast", "median"))
+        error = (rows["forecast"] - rows.total).abs().sum()
+        median_error = (rows["median"] - rows.total).abs().sum()
         assert error <= 1.05 * median_error + 0.01 * len(rows)
 
     for_each([*all_dirs, large_sample_dir], check)
@@ -161,13 +167,15 @@ def test_the_forecast_learns_neither_from_bursts_nor_from_the_future(spark):
         [(at, "web", total) for at, total in seen.items()],
     )
     found = dict(rows_of(forecast_hours(hourly, start, 24), "hour_start", "forecast"))
-    assert found == pytest.approx({at: total for at, total in usual.items() if at >= start}, rel=0.01)
+    expected = {at: total for at, total in usual.items() if at >= start}
+    assert found == pytest.approx(expected, rel=0.01)
 
 
 def test_a_burst_an_outage_and_a_dead_source_stand_out_from_noise(spark):
     start, minutes, chance = datetime(2025, 4, 1), 10 * 1440, np.random.default_rng(0)
     rhythm = 1.1 - np.cos(np.arange(minutes) * 2 * np.pi / 1440)
-    counts = {name: chance.poisson(rhythm * level) for name, level in [("a", 5), ("b", 1), ("c", 0.01)]}
+    levels = {"a": 5, "b": 1, "c": 0.01}
+    counts = {name: chance.poisson(rhythm * level) for name, level in levels.items()}
     counts["a"][3000:3010] = 200
     counts["a"][7900:7960], counts["a"][[7899, 7960]] = 0, 9
     counts["b"][-700:], counts["b"][-701] = 0, 1
@@ -175,9 +183,13 @@ def test_a_burst_an_outage_and_a_dead_source_stand_out_from_noise(spark):
     def at(minute):
         return start + timedelta(minutes=int(minute))
 
-    rows = [(at(n), name, int(seen[n])) for name, seen in counts.items() for n in np.flatnonzero(seen)]
+    rows = [
+        (at(minute), name, int(seen[minute]))
+        for name, seen in counts.items()
+        for minute in np.flatnonzero(seen)
+    ]
     totals = frame(spark, REGISTRATIONS.schema, [*rows, (datetime(1970, 1, 1), "a", 1)])
-    found = find_anomalies(totals, wall_time(start), wall_time(at(minutes)))
+    found = find_anomalies(totals, start, at(minutes))
     assert rows_of(found, "source", "kind", "starts_at", "minutes", "observed") == [
         ("a", "burst", at(3000), 10, 2000),
         ("a", "silence", at(7900), 60, 0),

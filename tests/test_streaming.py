@@ -1,7 +1,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rangefold import Catalog, Job, JobError, Registrations, UserStatus, UserStatusAnyOrder, ViewCounts
+from rangefold import (
+    Catalog,
+    Job,
+    JobError,
+    Registrations,
+    UserStatus,
+    UserStatusAnyOrder,
+    ViewCounts,
+)
 from rangefold.eventlog.ingest import DELIVERIES, REFUSED, EventIngest
 from rangefold.eventlog.publishing import empty_event_log
 from rangefold.eventlog.sql import ENVELOPE_FAULTS
@@ -9,11 +17,24 @@ from rangefold.streaming import runner
 from rangefold.streaming.board import Board, running_totals
 from rangefold.streaming.feeds import streaming_event_ingest
 from rangefold.streaming.position import StreamMismatch, StreamPosition
-from tests.support import IN, NOON, OUT, GrowingLog, duck, event, for_each, rows_of, utc, uuid_of, view, wait_until
+from tests.support import (
+    IN,
+    NOON,
+    OUT,
+    GrowingLog,
+    duck,
+    event,
+    for_each,
+    rows_of,
+    utc,
+    uuid_of,
+    view,
+    wait_until,
+)
 
 
 class PowerCut:
-    """A sink that fails its batch, so that the stream never records what the other sinks committed."""
+    """A sink that fails its batch, so the stream never records what the other sinks committed."""
 
     def take_batch(self, rows, position):
         raise OSError("power cut")
@@ -95,7 +116,8 @@ def test_a_sink_accepts_only_its_own_streams_last_or_next_batch():
 
 
 def test_the_board_remembers_users_who_are_off_it_through_a_crash(spark, tmp_path, views):
-    board, totals = Board(spark, tmp_path / "board", k=1), running_totals(views.stream(), utc(2025, 4, 1))
+    board = Board(spark, tmp_path / "board", k=1)
+    totals = running_totals(views.stream(), utc(2025, 4, 1))
     views.add(view(1, 8), view(2, 8), view(3, 7), view(4, 7, day=2))
     drain_with_a_crash(totals, [board])
     assert rows_of(board.read()) == [(1, 8, 2)]
@@ -121,8 +143,11 @@ def test_ingest_appends_exactly_the_new_valid_uuids(spark, all_dirs):
     def check(data_dir):
         db = duck(data_dir, found=streaming_event_ingest(spark, data_dir))
         db.sql(f"CREATE VIEW valid AS FROM ({ENVELOPE_FAULTS}) WHERE fault IS NULL")
-        expected = "SELECT event_id, count(*) FROM valid ANTI JOIN domain_events USING (event_id) GROUP BY 1"
-        assert sorted(db.sql("SELECT event_id, deliveries FROM found").fetchall()) == sorted(db.sql(expected).fetchall())
+        expected = db.sql(
+            """SELECT event_id, count(*) FROM valid ANTI JOIN domain_events USING (event_id)
+               GROUP BY 1 ORDER BY 1"""
+        ).fetchall()
+        assert db.sql("SELECT event_id, deliveries FROM found ORDER BY 1").fetchall() == expected
         for offending in (
             "FROM found ANTI JOIN valid USING (event_id, event_type, created_at)",
             "FROM found WHERE id <= (SELECT max(id) FROM domain_events)",

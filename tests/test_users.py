@@ -9,6 +9,7 @@ from rangefold import SCHEMAS, Job, StatusChanges, UserStatus
 from rangefold.eventlog.publishing import empty_event_log, publish_actions
 from rangefold.plans import model
 from rangefold.plans.history import run_in_ranges
+from rangefold.sources.tables import read_table
 from rangefold.users import churn
 from rangefold.users.refresh import newest_users
 from rangefold.users.sql import STATUS
@@ -63,7 +64,8 @@ def test_the_change_feed_equals_applying_events_one_by_one(tmp_path, log, monkey
 
 def test_unusable_events_are_quarantined_whole(spark, tmp_path):
     events = [event(1, IN), event(2, IN, user_id="x"), event(3, OUT, user_id=1.5), event(4, OUT)]
-    job = Job(tmp_path / "job", GrowingLog(spark, tmp_path, "domain_events").add(*events), UserStatus())
+    log = GrowingLog(spark, tmp_path, "domain_events").add(*events)
+    job = Job(tmp_path / "job", log, UserStatus())
     job.backfill()
     reasons = ["no_user", "bad_user", "bad_user"]
     assert rows_of(job.quarantined()) == [(*row, reason) for row, reason in zip(events, reasons)]
@@ -77,7 +79,8 @@ def test_newest_users_when_every_third_one_leaves_at_once(spark, tmp_path):
     publish_actions(log, frame(spark, SCHEMAS["user_actions"], actions))
     job = Job(tmp_path / "job", log, UserStatus(), strict=True)
     assert job.backfill().cursor == 238
-    assert rows_of(job.read().groupBy("status").count()) == [("registered", 118), ("unregistered", 60)]
+    head_count = job.read().groupBy("status").count()
+    assert rows_of(head_count) == [("registered", 118), ("unregistered", 60)]
     assert rows_of(newest_users(job.read())) == [
         (place, user, "unregistered" if user in (178, 175, 172, 169) else "registered")
         for place, user in enumerate(range(178, 168, -1), 1)
@@ -100,14 +103,16 @@ def test_every_user_gets_a_label_and_a_probability(spark, all_dirs):
 
 
 def test_predictions_beat_the_source_rate_without_seeing_held_out_labels(spark, large_sample_dir):
-    tables = (spark.read.parquet(f"{large_sample_dir}/{name}_events.parquet") for name in ("domain", "view"))
-    users, held_out = churn.signups(*tables), F.col("user_id") % 5 == 0
+    events = read_table(spark, large_sample_dir, "domain_events")
+    views = read_table(spark, large_sample_dir, "view_events")
+    users, held_out = churn.signups(events, views), F.col("user_id") % 5 == 0
     misled = users.withColumn("unregistered", F.col("unregistered") != held_out)
     scores = churn.score(misled, held_out).drop("unregistered")
     found = users.join(scores, "user_id").toPandas().fillna({"source": "(none)"})
 
     training, test = found[~found.held_out], found[found.held_out]
-    rates = training.groupby("source").unregistered.agg(lambda left: (left.sum() + 1) / (len(left) + 2))
+    left = training.groupby("source").unregistered
+    rates = (left.sum() + 1) / (left.count() + 2)
     by_source = log_loss(test.unregistered, test.source.map(rates))
     assert log_loss(test.unregistered, test.probability) < 0.97 * by_source
 
@@ -115,7 +120,7 @@ def test_predictions_beat_the_source_rate_without_seeing_held_out_labels(spark,
 def test_only_views_of_the_first_day_count(spark):
     signed_up = utc(2025, 4, 1, 12)
     offsets = [-1, 0, 86_399_999_999, 86_400_000_000]
-    views = [(n, signed_up + timedelta(microseconds=micros), 7, None) for n, micros in enumerate(offsets)]
+    views = [(micros, signed_up + timedelta(microseconds=micros), 7, None) for micros in offsets]
     found = churn.signups(
         frame(spark, SCHEMAS["domain_events"], [event(1, IN, user_id=7), event(2, IN, user_id=8)]),
         frame(spark, SCHEMAS["view_events"], [*views, (9, None, 7, None)]),

@@ -39,11 +39,12 @@ def test_counting_reads_two_columns_and_aggregates_before_its_one_shuffle(spark,
     assert plan.count("Exchange") == 1 and "partial_count" in plan
 
 
-def test_appended_views_are_unchanged_and_batches_get_blocks_of_ids(spark, all_dirs, as_on_large_data):
+def test_appended_views_are_unchanged_and_get_blocks_of_ids(spark, all_dirs, as_on_large_data):
     def check(data_dir):
         db = duck(data_dir, found=append_views(spark, data_dir))
         values = "SELECT batch_id, event_time, user_id, response_time::TEXT FROM {} ORDER BY ALL"
-        assert db.sql(values.format("found")).fetchall() == db.sql(values.format("incoming_views")).fetchall()
+        offered = db.sql(values.format("incoming_views")).fetchall()
+        assert db.sql(values.format("found")).fetchall() == offered
         misplaced = db.sql(
             """FROM found WINDOW batch AS (PARTITION BY batch_id)
                QUALIFY event_id != (SELECT coalesce(max(event_id), 0) FROM view_events)
@@ -64,7 +65,8 @@ def test_a_repaired_job_keeps_its_cursor_and_goes_on(spark, tmp_path):
     log.add(view(3, 7))
 
     repairs = repair_counts(job.store, log.read(up_to=job.cursor))
-    assert rows_of(repairs, "user_id", "repair_kind") == [(7, "update"), (8, "insert"), (9, "delete")]
+    kinds = dict(rows_of(repairs, "user_id", "repair_kind"))
+    assert kinds == {7: "update", 8: "insert", 9: "delete"}
     job.run()
     assert rows_of(job.read()) == [(day, 7, 2), (day, 8, 1)]
 
@@ -96,7 +98,8 @@ def test_no_heavy_user_is_missed_and_no_light_one_reported(spark, sketch_dirs):
     def check(data_dir):
         sql = "SELECT user_id, count(*) FROM view_events WHERE user_id IS NOT NULL GROUP BY 1"
         exact = dict(duck(data_dir).sql(sql).fetchall())
-        everything, found = sum(exact.values()), rows_of(estimates.approx_top_users(spark, data_dir))
+        found = rows_of(estimates.approx_top_users(spark, data_dir))
+        everything = sum(exact.values())
         heavy = {user for user, views in exact.items() if views * 1000 >= everything}
         assert heavy <= {user for user, _, _ in found}
         for user, estimate, all_views in found:
@@ -108,7 +111,8 @@ def test_no_heavy_user_is_missed_and_no_light_one_reported(spark, sketch_dirs):
 
 def test_percentiles_are_within_half_a_percent_in_rank(spark, sketch_dirs):
     def check(data_dir):
-        sql = f"""SELECT {utc_start("day")}, list(response_time ORDER BY response_time) FROM view_events
+        sql = f"""SELECT {utc_start("day")}, list(response_time ORDER BY response_time)
+                  FROM view_events
                   WHERE event_time IS NOT NULL AND isfinite(response_time) GROUP BY 1"""
         exact = dict(duck(data_dir).sql(sql).fetchall())
         found = rows_of(estimates.approx_response_percentiles(spark, data_dir))
