@@ -10,6 +10,7 @@ from rangefold.functions.payload import is_json, is_uuid
 from rangefold.operators.constraints import any_null
 from rangefold.operators.joins import salted_join
 from rangefold.operators.merge import judge_inserts
+from rangefold.operators.prefilter import prefilter
 from rangefold.plans.model import counter_table
 from rangefold.scratch import pin, working_scope
 from rangefold.sources.log import Extent, event_log
@@ -65,7 +66,7 @@ def append_transactions(log: StoredLog, envelopes: DataFrame) -> Extent:
     has a receipt is not looked at again, so delivering a load twice changes nothing.
     """
     base = log.store.latest()
-    answered = base.lookup(RECEIPTS, envelopes.select(*PUBLISH_ORDER).distinct())
+    answered = prefilter(base.read(RECEIPTS), envelopes.select(*PUBLISH_ORDER), envelopes.count())
     unanswered = envelopes.distinct().join(answered, list(PUBLISH_ORDER), "left_anti")
     with working_scope():
         checked = pin(with_fault(unanswered))
@@ -113,7 +114,7 @@ class EventIngest:
             checked = pin(with_fault(rows))
             valid = checked.where("fault IS NULL")
             deliveries = valid.groupBy("event_id").agg(F.count("*").alias("deliveries"))
-            known = base.lookup(self.log.table, deliveries.select("event_id"))
+            known = prefilter(base.read(self.log.table), valid.select("event_id"), checked.count())
             new = valid.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
             refused = checked.where("fault IS NOT NULL").withColumnRenamed("fault", "outcome")
             self.log.commit(

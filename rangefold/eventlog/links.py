@@ -10,6 +10,7 @@ from rangefold.eventlog.ingest import normalised
 from rangefold.functions.payload import is_uuid
 from rangefold.operators.joins import salted_join
 from rangefold.operators.ordered import running, total
+from rangefold.operators.prefilter import prefilter
 from rangefold.scratch import pin, working_scope
 from rangefold.sources.log import Extent, link_log
 from rangefold.sources.stored_log import StoredLog, working_copy
@@ -26,13 +27,19 @@ def link_events(links: StoredLog, envelopes: DataFrame) -> Extent:
     base = links.store.latest()
     addressed = normalised(envelopes).dropna(subset=["stream", "created_at"])
     linkable = addressed.where(is_uuid("event_id"))
-    first = F.min(F.struct(*PUBLISH_ORDER, "created_at")).alias("first")
-    wanted = linkable.groupBy(*_LINK).agg(first).select(*_LINK, "first.*")
+    requests = linkable.select(*_LINK, F.struct(*PUBLISH_ORDER, "created_at").alias("request"))
+    linked = prefilter(base.read(links.table), requests.select(*_LINK), envelopes.count())
+    pairs = (
+        union_all([requests, linked.select(*_LINK, "id")])
+        .groupBy(*_LINK)
+        .agg(F.min("request").alias("first"), F.min("id").alias("stored_id"))
+    )
     with working_scope():
-        new = pin(wanted.join(base.lookup(links.table, wanted.select(*_LINK)), _LINK, "left_anti"))
-        if new.isEmpty():
+        new = pin(pairs.where("stored_id IS NULL").select(*_LINK, "first.*"))
+        if not (new_count := new.count()):
             return Extent()
-        batch = links.assign_ids(base, _with_positions(new, base.read(links.table)), PUBLISH_ORDER)
+        in_same_streams = prefilter(base.read(links.table), new.select("stream"), new_count)
+        batch = links.assign_ids(base, _with_positions(new, in_same_streams), PUBLISH_ORDER)
         links.commit(batch)
     return batch.extent
 

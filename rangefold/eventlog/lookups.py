@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from rangefold.eventlog.events import REGISTERED, UNREGISTERED
 from rangefold.eventlog.ingest import normalised
+from rangefold.operators.prefilter import prefilter
 from rangefold.scratch import new_folder
 from rangefold.sources.layout import TypeTimeLayout, cluster_by_id
 from rangefold.sources.log import view_log
-from rangefold.sources.tables import read_table
+from rangefold.sources.tables import read_table, union_all
 
 
 def clustered_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +43,25 @@ def events_by_type_and_time(
 def look_up_events(wanted: DataFrame, events: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct `event_id` wanted, the stored event if any and its number of streams.
 
-    Both large tables are first cut down to the wanted keys, without a shuffle if those are few.
+    Both large tables are cut down to the wanted keys before anything is shuffled.
     """
-    keys = normalised(wanted.select("event_id")).dropna().distinct()
-    first = F.min(F.struct("id", "event_type", "created_at")).alias("event")
-    found = events.join(keys, "event_id", "left_semi").groupBy("event_id").agg(first)
-    streams = links.groupBy("event_id").count().join(keys, "event_id", "left_semi")
+    keys, key_count = normalised(wanted.select("event_id")).dropna(), wanted.count()
+    event = F.struct("id", "event_type", "created_at").alias("event")
+    mentions = [
+        keys.withColumn("wanted", F.lit(True)),
+        prefilter(events, keys, key_count).select("event_id", event),
+        prefilter(links, keys, key_count).selectExpr("event_id", "true AS link"),
+    ]
     return (
-        keys.join(found, "event_id", "left")
-        .join(streams, "event_id", "left")
-        .selectExpr(
-            "event_id", "event IS NOT NULL AS is_stored", "event.*", "zeroifnull(count) AS streams"
+        union_all(mentions)
+        .groupBy("event_id")
+        .agg(
+            F.max("wanted").alias("wanted"),
+            F.min("event").alias("event"),
+            F.count("link").alias("streams"),
         )
+        .where("wanted")
+        .selectExpr("event_id", "event IS NOT NULL AS is_stored", "event.*", "streams")
     )
 
 

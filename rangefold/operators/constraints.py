@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangefold.operators.joins import salted_join
+from rangefold.operators.prefilter import prefilter
+from rangefold.sources.tables import union_all
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -46,14 +48,16 @@ def unique_key_collisions(
     `stored_matches` and `incoming_matches` count those others; pairs are never formed. A key
     with a null in it collides with nothing.
     """
-    key = list(key)
     keyed = incoming.select(*identity, *key).dropna(subset=key)
-    claims = keyed.groupBy(*key).agg((F.count("*") - 1).alias("incoming_matches"))
-    # When the claims are few, the optimizer moves this semi join below the count.
-    held = stored.dropna(subset=key).groupBy(*key).count().join(claims, key, "left_semi")
+    offers = keyed.count()
+    held = prefilter(stored, keyed.select(*key), offers).selectExpr(*key, "1 AS _stored")
     contested = (
-        claims.join(held, key, "left")
-        .select(*key, F.zeroifnull("count").alias("stored_matches"), "incoming_matches")
-        .where("stored_matches + incoming_matches > 0")
+        union_all([keyed.selectExpr(*key, "1 AS _incoming"), held])
+        .groupBy(*key)
+        .agg(
+            F.expr("count(_stored) AS stored_matches"),
+            F.expr("count(_incoming) - 1 AS incoming_matches"),
+        )
+        .where("incoming_matches >= 0 AND stored_matches + incoming_matches > 0")
     )
-    return salted_join(keyed, contested, key, identity).drop(*key)
+    return salted_join(keyed, contested, key, identity, row_count=offers).drop(*key)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rangefold.operators.constraints import any_null
 from rangefold.operators.joins import salted_join
+from rangefold.operators.prefilter import prefilter
+from rangefold.sources.tables import union_all
 
 
 def added(counter: str) -> Column:
@@ -42,20 +44,25 @@ def judge_inserts(
     """Add the `outcome` that inserting the rows one by one under a unique key would have.
 
     It is 'null_key', 'stored' (the table has the key), 'repeated' (an earlier row has it) or
-    'inserted'. `order` must identify a row. Of `stored`, only the offered keys are shuffled when
-    the offer is small.
+    'inserted'. `order` must identify a row. `offered` is read several times.
     """
-    key, place = list(key), F.struct(*order)
-    firsts = offered.groupBy(*key).agg(F.min(place).alias("_first"))
-    taken = stored.join(firsts, key, "left_semi").groupBy(*key).agg(F.lit(True).alias("_taken"))
+    offers, place = offered.count(), F.struct(*order)
+    taken = prefilter(stored, offered.select(*key), offers).selectExpr(*key, "true AS _taken")
+    claimants = F.count("*").alias("_claimants")
+    contested = (
+        union_all([offered.select(*key, place.alias("_place")), taken])
+        .groupBy(*key)
+        .agg(F.min("_place").alias("_first"), F.max("_taken").alias("_taken"), claimants)
+        .where("_first IS NOT NULL AND _claimants > 1")
+    )
     outcome = (
         F.when(any_null(key), "null_key")
         .when(F.col("_taken"), "stored")
         .when(place > F.col("_first"), "repeated")
         .otherwise("inserted")
     )
-    claims = salted_join(offered, firsts.join(taken, key, "left"), key, order, "left")
-    return claims.select(*offered.columns, outcome.alias("outcome"))
+    judged = salted_join(offered, contested, key, order, "left", row_count=offers)
+    return judged.select(*offered.columns, outcome.alias("outcome"))
 
 
 def keyed_update(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rangefold.operators.fold import CHUNK_SIZE, Reducer, fold
 from rangefold.operators.merge import added, additive_upsert, newest
+from rangefold.operators.prefilter import prefilter
 from rangefold.scratch import held
 from rangefold.sources.log import Extent
 from rangefold.sources.store import Snapshot, Table
@@ -19,7 +20,6 @@ from rangefold.sources.tables import conform
 
 ROWS_WORTH_A_TASK = 15_000
 ROWS_PER_SPLIT = 1_000_000
-MAX_BROADCAST_KEYS = 250_000
 
 
 @dataclass(frozen=True)
@@ -46,18 +46,8 @@ class Increment:
         return held(parse(rows))
 
     def prior(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Stored rows, not merged, among which are all that match `keys` (at most one per new row).
-
-        The keys of a small increment are broadcast, so that only their rows go on to a shuffle.
-        For a large one, matching would itself shuffle the table, so all its rows are returned.
-        """
-        rows = self.stored.unmerged(table)
-        if self.extent.rows > MAX_BROADCAST_KEYS:
-            return rows
-        # Hashes are eight bytes each, however long the keys are, but depend on the keys' types.
-        hashed = F.xxhash64(*keys.columns)
-        wanted = keys.to(rows.select(*keys.columns).schema).select(hashed.alias("_wanted"))
-        return rows.join(F.broadcast(wanted), hashed == F.col("_wanted"), "left_semi")
+        """Stored rows, not merged, among which are all that match `keys` (at most one a row)."""
+        return prefilter(self.stored.unmerged(table), keys, self.extent.rows)
 
 
 @dataclass(frozen=True)

@@ -83,13 +83,7 @@ class Snapshot:
         return self.store.scan(table, self.parts_of(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self._merged(table, self.unmerged(table))
-
-    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows that match `wanted` on all its columns; no other row is merged."""
-        return self._merged(table, self.unmerged(table).join(wanted, wanted.columns, "left_semi"))
-
-    def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows = self.unmerged(table)
         return table.merged(rows) if len(self.parts_of(table)) > 1 else rows
 
     def adding(self, parts: Parts) -> Snapshot:

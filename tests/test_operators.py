@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rangefold.operators import asof, constraints, merge
+from rangefold.operators import asof, constraints, merge, prefilter
 from rangefold.operators.ancestry import find_roots
 from rangefold.operators.joins import salted_join
 from rangefold.operators.ordered import highest, lowest, numbered, running, total
@@ -106,6 +106,22 @@ def test_salted_join_refuses_to_return_lookup_copies(skewed):
         salted_join(skewed, skewed, ["key"], ["id"], "full_outer")
 
 
+@pytest.mark.parametrize(
+    ("max_listed", "max_filtered", "most_kept"),
+    [(1000, 1000, 1000), (999, 1000, 2000), (999, 999, ROWS)],
+    ids=["hashes", "bloom filter", "too many"],
+)
+def test_prefilter_keeps_every_match(spark, monkeypatch, max_listed, max_filtered, most_kept):
+    monkeypatch.setattr(prefilter, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(prefilter, "MAX_FILTERED_KEYS", max_filtered)
+    rows = spark.range(ROWS).selectExpr("id", "string(id % 3) AS kind")
+    keys = rows.where("id % 20 = 0").selectExpr("int(id)", "kind")
+    kept = prefilter.prefilter(rows, keys, key_count=1000)
+    assert set(rows_of(keys)) <= set(rows_of(kept))
+    assert kept.count() <= most_kept
+    assert ("Broadcast" in plan_of(kept)) == (most_kept < ROWS)
+
+
 def test_exact_median_of_hot_and_small_groups(skewed):
     groups = {}
     for _, key, value in rows_of(skewed.dropna(subset="value")):

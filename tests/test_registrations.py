@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rangefold import ExactRegistrations, Job, Registrations, SketchedRegistrations
-from rangefold.plans import model
+from rangefold.operators import prefilter
 from rangefold.registrations.anomalies import find_anomalies, registration_anomalies
 from rangefold.registrations.forecast import forecast_hours, forecast_registrations
 from rangefold.registrations.inserts import insert_totals
@@ -96,7 +96,7 @@ def test_exact_totals_do_not_depend_on_the_ranges(spark, tmp_path_factory, signu
         expected.setdefault((at, source), set()).add(user)
     job = job_over(spark, tmp_path_factory.mktemp("exact"), ExactRegistrations(), *events)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(model, "MAX_BROADCAST_KEYS", 100 if few_keys else 0)
+        patch.setattr(prefilter, "MAX_FILTERED_KEYS", 100 if few_keys else 0)
         for end in [*sorted(cuts), None]:
             job.run(end)
     totals = [(*key, len(seen - {None})) for key, seen in expected.items()]

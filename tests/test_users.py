@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rangefold import SCHEMAS, Job, StatusChanges, UserStatus
 from rangefold.eventlog.publishing import empty_event_log, publish_actions
+from rangefold.operators import prefilter
 from rangefold.plans import model
 from rangefold.plans.history import run_in_ranges
 from rangefold.sources.tables import read_table
@@ -42,11 +43,14 @@ def replay_by_hand(may_return=False):
 
 
 @pytest.mark.parametrize("may_return", [False, True])
-@pytest.mark.parametrize(("runs", "max_broadcast_keys"), [(1, 0), (2, 0), (3, 10**6)])
+@pytest.mark.parametrize(
+    ("runs", "max_listed", "max_filtered"), [(1, 0, 0), (2, 0, 0), (2, 0, 10**6), (3, 10**6, 10**6)]
+)
 def test_status_equals_applying_events_one_by_one(
-    tmp_path, log, monkeypatch, may_return, runs, max_broadcast_keys
+    tmp_path, log, monkeypatch, may_return, runs, max_listed, max_filtered
 ):
-    monkeypatch.setattr(model, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr(prefilter, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(prefilter, "MAX_FILTERED_KEYS", max_filtered)
     monkeypatch.setattr(model, "ROWS_WORTH_A_TASK", 1000)
     job = Job(tmp_path / "job", log, UserStatus(may_return))
     run_in_ranges(job, runs)
@@ -56,7 +60,7 @@ def test_status_equals_applying_events_one_by_one(
 
 
 def test_the_change_feed_equals_applying_events_one_by_one(tmp_path, log, monkeypatch):
-    monkeypatch.setattr(model, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(prefilter, "MAX_FILTERED_KEYS", 0)
     job = Job(tmp_path / "job", log, StatusChanges())
     run_in_ranges(job, 3)
     assert rows_of(job.read()) == replay_by_hand()[2]
