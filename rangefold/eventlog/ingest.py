@@ -9,7 +9,7 @@ from rangefold.eventlog.events import PUBLISH_ORDER
 from rangefold.functions.payload import is_json, is_uuid
 from rangefold.operators.constraints import any_null
 from rangefold.operators.joins import salted_join
-from rangefold.operators.merge import judge_inserts
+from rangefold.operators.merge import check_inserts
 from rangefold.operators.prefilter import prefilter
 from rangefold.plans.model import counter_table
 from rangefold.scratch import pin, working_scope
@@ -42,13 +42,13 @@ def with_fault(envelopes: DataFrame) -> DataFrame:
     return normalised(envelopes).withColumn("fault", fault)
 
 
-def judge_transactions(envelopes: DataFrame, stored_events: DataFrame) -> DataFrame:
+def check_transactions(envelopes: DataFrame, stored_events: DataFrame) -> DataFrame:
     """Replace each envelope's `fault` by its `outcome`.
 
     That is its own fault, 'stored' or 'repeated' for a UUID that is taken, 'rolled_back' if
     another row of its transaction has any of those, and otherwise 'appended'.
     """
-    claimed = judge_inserts(envelopes, stored_events, ["event_id"], PUBLISH_ORDER)
+    claimed = check_inserts(envelopes, stored_events, ["event_id"], PUBLISH_ORDER)
     fault = F.expr("coalesce(fault, nullif(outcome, 'inserted'))")
     checked = pin(claimed.withColumn("fault", fault))
     failed = checked.where("fault IS NOT NULL").selectExpr("txn_id", "'rolled_back' AS fate")
@@ -72,9 +72,9 @@ def append_transactions(log: StoredLog, envelopes: DataFrame) -> Extent:
         checked = pin(with_fault(unanswered))
         if checked.isEmpty():
             return Extent()
-        judged = judge_transactions(checked, base.read(log.table))
-        batch = log.assign_ids(base, judged.where("outcome = 'appended'"), PUBLISH_ORDER)
-        refused = judged.where("outcome != 'appended'")
+        outcomes = check_transactions(checked, base.read(log.table))
+        batch = log.assign_ids(base, outcomes.where("outcome = 'appended'"), PUBLISH_ORDER)
+        refused = outcomes.where("outcome != 'appended'")
         receipts = conform(union_all([batch.rows, refused]), RECEIPTS.schema)
         log.commit(batch, beside={REFUSED: refused, RECEIPTS: receipts})
     return batch.extent

@@ -16,6 +16,13 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
+def failing_on_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The same rows, but writing them fails if a required column holds a null."""
+    return rows.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required}
+    )
+
+
 def with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
     """Supply the columns that `rows` omits. A null in a column that is there stays null."""
     return rows.withColumns(

@@ -38,7 +38,7 @@ def additive_upsert(stored: DataFrame, delta: DataFrame, key: Sequence[str]) ->
     )
 
 
-def judge_inserts(
+def check_inserts(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the `outcome` that inserting the rows one by one under a unique key would have.
@@ -61,8 +61,8 @@ def judge_inserts(
         .when(place > F.col("_first"), "repeated")
         .otherwise("inserted")
     )
-    judged = salted_join(offered, contested, key, order, "left", row_count=offers)
-    return judged.select(*offered.columns, outcome.alias("outcome"))
+    outcomes = salted_join(offered, contested, key, order, "left", row_count=offers)
+    return outcomes.select(*offered.columns, outcome.alias("outcome"))
 
 
 def keyed_update(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.plans.job import Job, RangeFailed, Run
 from rangefold.plans.ranges import RUNS, even_ends, range_number
+from rangefold.scratch import working_scope
 from rangefold.sources.store import Table
 from rangefold.sources.tables import empty_table, small_table, union_all
 
@@ -23,6 +24,10 @@ def labelled(rows: DataFrame, **values: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in values.items()), "*")
 
 
+def _bigints(**values: int | None) -> list[Column]:
+    return [F.lit(value).cast("bigint").alias(name) for name, value in values.items()]
+
+
 def run_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """A row per run: the ids and number of the log rows it took, and the cursor it left."""
     rows = [
@@ -33,14 +38,11 @@ def run_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def run_summary(name: str, job: Job, run: Run) -> DataFrame:
-    """One row on a run: the log rows it took, and the cursor and number of keys it left."""
-    return job.model.read(run.stored).select(
-        F.lit(name).alias("job_name"),
-        F.lit(run.extent.rows).cast("bigint").alias("range_rows"),
-        F.lit(run.cursor).cast("bigint").alias("cursor_id"),
-        F.count("*").alias("model_rows"),
-    )
+def run_summary(name: str, job: Job, run: Run, **others: int | None) -> DataFrame:
+    """One row on a run: the rows it took, its cursor, any other figures and the model's size."""
+    figures = _bigints(range_rows=run.extent.rows, cursor_id=run.cursor, **others)
+    size = job.model.read(run.stored).select(*figures, F.count("*").alias("model_rows"))
+    return labelled(size, job_name=name)
 
 
 def added_by_run(spark: SparkSession, runs: Sequence[Run], table: Table) -> DataFrame:
@@ -75,26 +77,32 @@ def strict_run_report(
     """
     job.create()
     ends = even_ends(job.log, count)
-    reports, outcome = [], "committed"
-    for run_no, end in enumerate(ends, 1):
-        if outcome == "committed":
-            try:
-                job.run(end)
-            except RangeFailed:
-                outcome = "failed"
-        else:
-            outcome = "blocked"
-        summary = summarise(job.read())
-        reports.append(labelled(summary, run_no=run_no, outcome=outcome, cursor_id=job.cursor))
-
+    attempts, outcome = [], "committed"
+    for end in ends:
+        outcome = _attempt(job, end) if outcome == "committed" else "blocked"
+        attempts.append((outcome, job.cursor, summarise(job.read())))
+
+    bad = _bad_rows_by_range(job, ends)
+    reports = []
+    for run_no, (outcome, cursor, summary) in enumerate(attempts, 1):
+        bad_rows, first_bad_id = bad.get(run_no, (0, None))
+        figures = _bigints(bad_rows=bad_rows, first_bad_id=first_bad_id, cursor_id=cursor)
+        reports.append(labelled(summary.select(*figures, "*"), run_no=run_no, outcome=outcome))
+    return union_all(reports)
+
+
+def _attempt(job: Job, up_to: int) -> str:
+    try:
+        job.run(up_to)
+    except RangeFailed:
+        return "failed"
+    return "committed"
+
+
+def _bad_rows_by_range(job: Job, ends: Sequence[int]) -> dict[int, tuple[int, int]]:
+    """For each range that the job has yet to take, its number of bad rows and their lowest id."""
     id_column = job.log.id_column
-    bad = job.pending_rejects().groupBy(range_number(id_column, ends).alias("run_no"))
-    bad = bad.agg(F.count("*").alias("bad_rows"), F.min(id_column).alias("first_bad_id"))
-    return union_all(reports).join(bad, "run_no", "left").selectExpr(
-        "run_no",
-        "outcome",
-        "zeroifnull(bad_rows) AS bad_rows",
-        "first_bad_id",
-        "bigint(cursor_id)",
-        *summary.columns,
-    )
+    with working_scope():
+        by_range = job.pending_rejects().groupBy(range_number(id_column, ends))
+        found = by_range.agg(F.count("*"), F.min(id_column)).collect()
+    return {run_no: (rows, first_id) for run_no, rows, first_id in found}

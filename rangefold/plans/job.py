@@ -208,7 +208,9 @@ class Job:
             added = dict(changes.added)
             if changes.rejected is not None:
                 if not self.strict:
-                    added[self._quarantine] = conform(changes.rejected, self._quarantine.schema)
+                    # Otherwise every task that met a bad row would write a tiny file of its own.
+                    refused = conform(changes.rejected, self._quarantine.schema).hint("rebalance")
+                    added[self._quarantine] = refused
                 elif (bad := Extent.of(changes.rejected, increment.id_column)).rows:
                     raise RangeFailed(bad)
             write = partial(self.store.write_all, {**added, **changes.replaced})

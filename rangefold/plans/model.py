@@ -9,14 +9,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rangefold.operators.constraints import failing_on_null
 from rangefold.operators.fold import CHUNK_SIZE, Reducer, fold
 from rangefold.operators.merge import added, additive_upsert, newest
 from rangefold.operators.prefilter import prefilter
 from rangefold.scratch import held
 from rangefold.sources.log import Extent
 from rangefold.sources.store import Snapshot, Table
-from rangefold.sources.tables import conform
 
 ROWS_WORTH_A_TASK = 15_000
 ROWS_PER_SPLIT = 1_000_000
@@ -41,12 +42,12 @@ class Increment:
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(self.extent.rows // ROWS_WORTH_A_TASK, cores)
-        too_few_splits = tasks > 1 + self.extent.rows // ROWS_PER_SPLIT
-        rows = self.rows.repartition(tasks, self.id_column) if too_few_splits else self.rows
+        splits = 1 + self.extent.rows // ROWS_PER_SPLIT
+        rows = self.rows.repartition(tasks, self.id_column) if tasks >= 2 * splits else self.rows
         return held(parse(rows))
 
     def prior(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Stored rows, not merged, among which are all that match `keys` (at most one a row)."""
+        """Stored rows, not merged, among which are all that match the new rows' `keys`."""
         return prefilter(self.stored.unmerged(table), keys, self.extent.rows)
 
 
@@ -93,6 +94,7 @@ class SqlBody(Model):
 
     `:lo` and `:hi` are bound to the range's inclusive ids. `{log}` holds only that range anyway,
     so a text that forgets the bounds still counts nothing twice. Literal braces are doubled.
+    A null in the table's key fails the run and holds the cursor.
     """
 
     table: Table
@@ -100,10 +102,13 @@ class SqlBody(Model):
     reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
+        if not increment.extent.rows:
+            return Changes()
         bounds = {"lo": increment.extent.first_id, "hi": increment.extent.last_id}
         rows = increment.rows.sparkSession.sql(self.text, args=bounds, log=increment.rows)
-        named = rows.toDF(*increment.stored.read(self.table).columns)
-        return Changes(added={self.table: conform(named, self.table.schema)})
+        schema = StructType.fromDDL(self.table.schema)
+        upserts = self.table.merged(rows.toDF(*schema.names).to(schema))
+        return Changes(added={self.table: failing_on_null(upserts, self.table.key)})
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The built-in jobs' run report stated in DuckDB SQL, which tests compare the Spark jobs with."""
 
-from rangefold.registrations.sql import JUDGED_REGISTRATIONS
+from rangefold.registrations.sql import CHECKED_REGISTRATIONS
 from rangefold.views.sql import counted_views
 
 
@@ -20,7 +20,7 @@ STAGGERED_RUNS = f"""
     (WITH {counted_views()}
      {_runs("view_counts", [1, 2, 3, 4], "event_id", "(day, user_id)", "counted")})
     UNION ALL
-    (WITH {JUDGED_REGISTRATIONS}, registering AS (FROM log WHERE event_type = 'UserRegistered')
+    (WITH {CHECKED_REGISTRATIONS}, registering AS (FROM log WHERE event_type = 'UserRegistered')
      {_runs("registrations", [2, 4], "id", "(minute, source)", "accepted")}
      UNION ALL
      {_runs("user_status", [1, 4], "id", "user_id", "registering")})"""

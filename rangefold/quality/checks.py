@@ -85,8 +85,8 @@ def failing_events(events: DataFrame) -> DataFrame:
         "registrations": parsed.where(IS_REGISTRATION).selectExpr("id", f"{REFUSAL} AS reason"),
         "user_status": refused_events(parsed, milestones(parsed).selectExpr("first_in AS id")),
     }
-    verdicts = union_all(labelled(rows.dropna(), job_name=name) for name, rows in refusals.items())
-    return as_logged(verdicts, events)
+    findings = union_all(labelled(rows.dropna(), job_name=name) for name, rows in refusals.items())
+    return as_logged(findings, events)
 
 
 def rejected_user_events(spark: SparkSession, data_dir: str) -> DataFrame:

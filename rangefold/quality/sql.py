@@ -1,7 +1,7 @@
 """The checks' results stated in DuckDB SQL, which tests compare the Spark jobs with."""
 
 from rangefold.plans.sql import with_run_no
-from rangefold.registrations.sql import JUDGED_REGISTRATIONS
+from rangefold.registrations.sql import CHECKED_REGISTRATIONS
 from rangefold.users.sql import REFUSED_EVENTS
 from rangefold.views.sql import utc_start
 
@@ -49,7 +49,7 @@ UNIQUE_KEY_COLLISIONS = f"""
     WHERE stored_matches > 0 OR incoming_matches > 0"""
 
 FAILING_EVENTS = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT 'registrations' AS job_name, id, event_type,
            if(user_text IS NOT NULL AND user_id IS NULL, 'bad_user', 'no_source') AS reason
     FROM bad

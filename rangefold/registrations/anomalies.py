@@ -74,12 +74,25 @@ def _with_expectation(totals: DataFrame) -> DataFrame:
     )
 
 
+def _with_clump_size(minutes: DataFrame) -> DataFrame:
+    """Add how many of a source's registrations usually arrive together, as in bulk imports.
+
+    It is the variance of the ordinary minutes over their mean, and a clump counts as one arrival.
+    """
+    source = Window.partitionBy("source")
+    typical = F.greatest("rate", F.percentile_approx("total", 0.5).over(source))
+    ordinary = minutes.withColumn("usual", F.when(F.col("total") <= 3 * typical, F.col("total")))
+    spread = F.sum(F.expr("usual * (usual - rate)")).over(source)
+    clump = F.greatest(F.try_divide(spread, F.sum("usual").over(source)), F.lit(1))
+    return ordinary.withColumn("clump", clump).drop("usual")
+
+
 def _bursts(minutes: DataFrame) -> DataFrame:
     flagged = (
         minutes.withColumn("bar", TOLERANCE * F.greatest("rate", F.lit(1 / 60)))
         .where(f"days >= {MIN_DAYS} AND total > bar")
         # From the Chernoff bound on a Poisson count.
-        .withColumn("surprise", F.expr("total * ln(total / bar) - total + bar"))
+        .withColumn("surprise", F.expr("(total * ln(total / bar) - total + bar) / clump"))
         .where(F.col("surprise") >= MIN_MINUTE_SURPRISE)
     )
     # Along an unbroken stretch, a minute less its place in the list stays the same.
@@ -110,7 +123,7 @@ def _silences(minutes: DataFrame) -> DataFrame:
         F.col("minute").alias("ends_at"),
         F.lit(0).alias("observed"),
         expected.alias("expected"),
-        (expected / TOLERANCE).alias("surprise"),
+        (expected / TOLERANCE / F.col("clump")).alias("surprise"),
     )
     return gaps.where(F.col("surprise") >= MIN_SURPRISE)
 
@@ -123,7 +136,8 @@ def find_anomalies(totals: DataFrame, start: datetime, end: datetime) -> DataFra
     """
     sources = totals.select("source").distinct()
     closing = sources.withColumns({"minute": wall_time(end), "total": F.lit(0)})
-    minutes = pin(_with_expectation(totals.where("total > 0").unionByName(closing)))
+    active = totals.where("total > 0").unionByName(closing)
+    minutes = pin(_with_clump_size(_with_expectation(active)))
     while_written = minutes.where(F.col("minute").between(wall_time(start), wall_time(end)))
     found = _bursts(minutes).unionByName(_silences(while_written))
     length = seconds_between("starts_at", "ends_at") / 60

@@ -38,7 +38,10 @@ def _without_bursts(history: DataFrame) -> DataFrame:
 
 
 def _common_factor(history: DataFrame, period: str, length: int) -> DataFrame:
-    """Over all sources, how busy each of a period's `length` values is against their mean."""
+    """Over all sources, how busy each of a period's `length` values is against their mean.
+
+    That is 24 rows for the hours and 7 for the weekdays, so they are broadcast.
+    """
     smoothed = F.sum("usual") + PRIOR_REGISTRATIONS / length
     sums = history.groupBy(period).agg(smoothed.alias("seen"))
     factor = F.col("seen") / F.avg("seen").over(Window.partitionBy())

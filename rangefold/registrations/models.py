@@ -11,7 +11,7 @@ from rangefold.eventlog.events import IS_REGISTRATION, with_user
 from rangefold.functions.buckets import wall_bucket
 from rangefold.functions.sketches import distinct_sketch
 from rangefold.plans.model import Changes, Increment, Model, counter_table
-from rangefold.scratch import held
+from rangefold.scratch import pin
 from rangefold.sources.store import Snapshot, Table
 from rangefold.sources.tables import union_all
 
@@ -19,14 +19,14 @@ BUCKET_COLUMNS = {"minute": "minute", "hour": "hour_start", "day": "day_start"}
 REFUSAL = "CASE WHEN bad_user THEN 'bad_user' WHEN source IS NULL THEN 'no_source' END"
 
 
-def judged(events: DataFrame) -> DataFrame:
+def with_refusal(events: DataFrame) -> DataFrame:
     """The registrations with their `user_id`, `source` and the `reason`, if any, to refuse them."""
     return with_user(events.where(IS_REGISTRATION), "source").withColumn("reason", F.expr(REFUSAL))
 
 
 def accepted(events: DataFrame) -> DataFrame:
     """The registrations that count. One that names no user counts nobody, but is no fault."""
-    return judged(events).where("reason IS NULL")
+    return with_refusal(events).where("reason IS NULL")
 
 
 def bucket(grain: str) -> Column:
@@ -59,7 +59,8 @@ def _split(increment: Increment) -> tuple[DataFrame, DataFrame]:
 
     def parse(events: DataFrame) -> DataFrame:
         refused = F.when(F.isnotnull("reason"), F.struct(*events.columns, "reason"))
-        return judged(events).select("created_at", "source", "user_id", refused.alias("refused"))
+        registrations = with_refusal(events).withColumn("refused", refused)
+        return registrations.select("created_at", "source", "user_id", "refused")
 
     parsed = increment.parsed(parse)
     return parsed.where("refused IS NULL"), parsed.where("refused IS NOT NULL").select("refused.*")
@@ -95,7 +96,7 @@ class ExactRegistrations(Model):
         known = increment.prior(COUNTED_USERS, seen).where(F.col("minute") >= oldest)
         both = union_all([seen, known.withColumn("known", F.lit(True))])
         users = both.groupBy(*COUNTED_USERS.key).agg(F.max("known").alias("known"))
-        new = held(users.where("known IS NULL").drop("known"))
+        new = pin(users.where("known IS NULL").drop("known"))
         totals = new.groupBy(*self.table.key).agg(F.count("user_id").alias("total"))
         return Changes(added={self.table: totals, COUNTED_USERS: new.dropna()}, rejected=bad)
 

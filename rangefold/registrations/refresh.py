@@ -88,6 +88,7 @@ def registrations_reconciliation(spark: SparkSession, data_dir: str, runs: int =
     refused = job.quarantined().groupBy(run_no).agg(F.count("*").alias("refused"))
     per_run = union_all(stored).join(logged, "run_no", "left").join(refused, "run_no", "left")
 
+    # From here on there is one row per run.
     so_far = Window.orderBy("run_no")
     sums = {
         "log_total": F.sum("events").over(Window.partitionBy()),

@@ -4,7 +4,7 @@ from rangefold.eventlog.sql import PARSED_LOG
 from rangefold.plans.sql import run_numbers, strict_outcomes
 
 # Common table expressions that split the log's registrations into `bad` and `accepted`.
-JUDGED_REGISTRATIONS = f"""
+CHECKED_REGISTRATIONS = f"""
     {PARSED_LOG},
     bad AS (SELECT * FROM log WHERE event_type = 'UserRegistered'
             AND (source IS NULL OR (user_text IS NOT NULL AND user_id IS NULL))),
@@ -16,31 +16,31 @@ JUDGED_REGISTRATIONS = f"""
                    FROM accepted GROUP BY ALL)"""
 
 ADDED_TOTALS = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT minute, source, sum(total)::BIGINT AS total FROM per_run GROUP BY ALL"""
 
-EXACT_TOTALS = f"WITH {JUDGED_REGISTRATIONS} FROM per_minute"
+EXACT_TOTALS = f"WITH {CHECKED_REGISTRATIONS} FROM per_minute"
 
 HOURLY_TOTALS = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT date_trunc('hour', created_at) AS hour_start, source, count(DISTINCT user_id) AS total
     FROM accepted GROUP BY ALL"""
 
 MERGED_TOTALS = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT minute, source, coalesce(o.total, 0) + coalesce(n.total, 0) AS total,
            CASE WHEN o.total IS NULL THEN 'inserted' WHEN n.total IS NULL THEN 'untouched'
                 ELSE 'updated' END AS effect
     FROM opening_registrations o FULL JOIN per_minute n USING (minute, source)"""
 
 STRICT_RUNS = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT * EXCLUDE (done),
            (SELECT coalesce(sum(total), 0)::BIGINT FROM per_run WHERE run_no <= done) AS model_total
     FROM ({strict_outcomes("id")})"""
 
 RECONCILIATION = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT run_no,
            (SELECT coalesce(sum(total), 0)::BIGINT FROM per_run WHERE run_no <= r.run_no)
                AS model_total,
@@ -54,14 +54,14 @@ RECONCILIATION = f"""
     FROM ({run_numbers()}) r"""
 
 OVERCOUNT = f"""
-    WITH {JUDGED_REGISTRATIONS}
+    WITH {CHECKED_REGISTRATIONS}
     SELECT created_at::DATE AS day, source, count(*) AS events,
            count(DISTINCT (run_no, user_id)) FILTER (user_id IS NOT NULL) AS added_total,
            count(DISTINCT user_id) AS exact_total, added_total - exact_total AS overcount
     FROM accepted GROUP BY 1, 2"""
 
 ROLLUP = f"""
-    WITH {JUDGED_REGISTRATIONS},
+    WITH {CHECKED_REGISTRATIONS},
     periods AS (
         SELECT grain, date_trunc(grain, minute) AS period_start, source, sum(total)::BIGINT AS total
         FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM per_minute) GROUP BY ALL)

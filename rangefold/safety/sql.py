@@ -1,6 +1,6 @@
 """The schedule's results stated in DuckDB SQL, which tests compare the Spark jobs with."""
 
-from rangefold.registrations.sql import JUDGED_REGISTRATIONS
+from rangefold.registrations.sql import CHECKED_REGISTRATIONS
 
 _SAFE_TICKS = """
     settled AS (
@@ -20,7 +20,7 @@ SAFE_RANGES = f"""
     WINDOW in_order AS (ORDER BY fired_at, tick_id)"""
 
 SCHEDULED_TOTALS = f"""
-    WITH {JUDGED_REGISTRATIONS}, {_SAFE_TICKS}
+    WITH {CHECKED_REGISTRATIONS}, {_SAFE_TICKS}
     SELECT minute, source, count(DISTINCT (safe_id, user_id)) FILTER (user_id IS NOT NULL) AS total,
            count(DISTINCT safe_id) AS ranges
     FROM accepted ASOF JOIN (SELECT DISTINCT safe_id FROM ticks) ends ON id <= safe_id

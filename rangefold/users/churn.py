@@ -89,7 +89,7 @@ def score(users: DataFrame, held_out: Column) -> DataFrame:
 def predict_unregistration(
     spark: SparkSession, data_dir: str, hold_out_every: int = 5
 ) -> DataFrame:
-    """Every user's probability of unregistering; each fifth is held out to judge the model by."""
+    """Every user's probability of unregistering; each fifth is held out to test the model on."""
     events = read_table(spark, data_dir, "domain_events")
     users = signups(events, read_table(spark, data_dir, "view_events"))
     return score(users, held_out=F.col("user_id") % hold_out_every == 0)

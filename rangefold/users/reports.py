@@ -30,14 +30,14 @@ def user_status_as_of(
 
 def user_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's periods of being registered and unregistered, when users may return."""
-    requests = status_requests(read_table(spark, data_dir, "domain_events"))
+    requests = pin(status_requests(read_table(spark, data_dir, "domain_events")))
     previous = highest("struct(log_id, new_status)", frame="before")
     # A request changes the status exactly if it differs from the user's previous request.
     changes = running(requests, ["log_id"], by=["user_id"], previous=previous).where(
         "new_status != coalesce(previous.new_status, 'unregistered')"
     )
     periods = running(
-        pin(changes.drop("previous")),
+        changes.drop("previous"),
         ["log_id"],
         by=["user_id"],
         period_no=total("1"),

@@ -39,9 +39,9 @@ def user_keys(events: DataFrame, *fields: str) -> DataFrame:
     return user_events(events, *fields).select("id", "event_type", "user_id", "bad_user", *fields)
 
 
-def as_logged(verdicts: DataFrame, events: DataFrame) -> DataFrame:
-    """Join verdicts on user events, by `id`, back to the whole events."""
-    return events.where(IS_USER_EVENT).join(verdicts, "id")
+def as_logged(findings: DataFrame, events: DataFrame) -> DataFrame:
+    """Join findings on user events, by `id`, back to the whole events."""
+    return events.where(IS_USER_EVENT).join(findings, "id")
 
 
 def milestones(parsed: DataFrame, *other_aggregates: Column) -> DataFrame:

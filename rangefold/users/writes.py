@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.eventlog.events import PUBLISH_ORDER
-from rangefold.operators.merge import judge_inserts, keyed_update
+from rangefold.operators.merge import check_inserts, keyed_update
 from rangefold.scratch import new_folder, pin
 from rangefold.sources.store import Store, Table
 from rangefold.sources.tables import SCHEMAS, read_table
@@ -21,10 +21,10 @@ def insert_users(store: Store, actions: DataFrame) -> DataFrame:
     """
     stored = store.latest()
     offered = _distinct_actions(actions, "register")
-    judged = pin(judge_inserts(offered, stored.read(PLAIN_USERS), ["id"], PUBLISH_ORDER))
-    new = judged.where("outcome = 'inserted'").selectExpr("id", "'registered' AS status")
+    outcomes = pin(check_inserts(offered, stored.read(PLAIN_USERS), ["id"], PUBLISH_ORDER))
+    new = outcomes.where("outcome = 'inserted'").selectExpr("id", "'registered' AS status")
     stored.adding(store.write_all({PLAIN_USERS: new})).commit()
-    return judged.withColumnRenamed("id", "user_id")
+    return outcomes.withColumnRenamed("id", "user_id")
 
 
 def unregister_users(store: Store, actions: DataFrame) -> DataFrame:

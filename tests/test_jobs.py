@@ -160,6 +160,16 @@ def test_sql_text_gets_the_range_as_parameters(tmp_path, log):
     assert rows_of(job.read()) == [(2, 3, 2), (5, 9, 3)]
 
 
+def test_sql_text_is_held_to_its_tables_key(tmp_path, log):
+    table = counter_table("per_user", {"user_id": "bigint"}, {"views": "bigint"})
+    log.add(view(1, 7), view(2, 7), view(3, None))
+    job = Job(tmp_path / "sql", log, SqlBody(table, "SELECT user_id, 1 FROM {log}"))
+    job.backfill(up_to=2)
+    with pytest.raises(PySparkException, match="user_id must not be null"):
+        job.run()
+    assert (job.cursor, rows_of(job.read())) == (2, [(7, 2)])
+
+
 @pytest.mark.parametrize("ids", [[5], [5, 6], [-7, 3], [1, 100], [-(2**63) + 1, 2**63 - 1]])
 def test_even_ranges_split_by_width(log, ids):
     first, last = ids[0], ids[-1]

@@ -176,6 +176,7 @@ def test_a_burst_an_outage_and_a_dead_source_stand_out_from_noise(spark):
     rhythm = 1.1 - np.cos(np.arange(minutes) * 2 * np.pi / 1440)
     levels = {"a": 5, "b": 1, "c": 0.01}
     counts = {name: chance.poisson(rhythm * level) for name, level in levels.items()}
+    counts["in bulk"] = 20 * chance.poisson(rhythm * 0.05)
     counts["a"][3000:3010] = 200
     counts["a"][7900:7960], counts["a"][[7899, 7960]] = 0, 9
     counts["b"][-700:], counts["b"][-701] = 0, 1
