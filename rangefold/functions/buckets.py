@@ -27,6 +27,8 @@ def instant(moment: datetime | None = None) -> Column:
 
 def wall_time(moment: datetime) -> Column:
     """A datetime without a zone as a `timestamp_ntz`."""
+    if moment.tzinfo is not None:
+        raise ValueError(f"{moment} names a time zone, which a wall time would lose")
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

@@ -19,6 +19,7 @@ from rangefold.sources.tables import union_all
 State = Mapping[str, Any]
 
 CHUNK_SIZE = 20_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -91,15 +92,44 @@ def fold(
         raise ValueError("a chunk must hold at least two events")
     whole_event = F.struct(id_column, *(name for name in events.columns if name != id_column))
     keyed = events.select(key, F.col(id_column).alias("_id"), whole_event.alias("_item"))
-    if reducer.phases:
-        return _fold_at_once(keyed, key, reducer, prior, extent, chunk_size)
-    return _fold_in_turn(keyed, key, reducer, prior, chunk_size)
+    if extent.rows <= chunk_size:
+        return _fold_whole(keyed, key, reducer, prior)
+
+    def in_chunks(rows: DataFrame, states: DataFrame) -> DataFrame:
+        if reducer.phases:
+            return _fold_at_once(rows, key, reducer, states, extent, chunk_size)
+        return _fold_in_turn(rows, key, reducer, states, chunk_size)
+
+    # Only busy keys need chunks. Setting them apart pays if they are few enough to broadcast.
+    busy = pin(keyed.groupBy(key).count().where(F.col("count") > chunk_size).select(key))
+    busy_count = busy.count()
+    if not busy_count:
+        return _fold_whole(keyed, key, reducer, prior)
+    if busy_count > MAX_BROADCAST_KEYS:
+        return in_chunks(keyed, prior)
+    busy = F.broadcast(busy)
+    quiet = _fold_whole(keyed.join(busy, key, "left_anti"), key, reducer, prior)
+    busy_events, busy_states = (rows.join(busy, key, "left_semi") for rows in (keyed, prior))
+    return quiet.union(in_chunks(busy_events, busy_states))
+
+
+def _sorted_items() -> Column:
+    return F.sort_array(F.collect_list("_item")).alias("_items")
+
+
+def _state_after_items(reducer: Reducer) -> Column:
+    return reducer.over(F.col("_items"), F.coalesce("state", reducer.start())).alias("state")
 
 
 def _gather(items: DataFrame, key: str, chunk: str) -> DataFrame:
     """Collect `_item` structs into one array per key and chunk, sorted by their first field."""
-    groups = items.groupBy(key, F.expr(chunk).alias("_chunk"))
-    return groups.agg(F.sort_array(F.collect_list("_item")).alias("_items"))
+    return items.groupBy(key, F.expr(chunk).alias("_chunk")).agg(_sorted_items())
+
+
+def _fold_whole(keyed: DataFrame, key: str, reducer: Reducer, prior: DataFrame) -> DataFrame:
+    """Fold keys whose events are known to fit into one chunk, with a single shuffle."""
+    chunks = keyed.groupBy(key).agg(_sorted_items())
+    return chunks.join(prior, key, "left").select(key, _state_after_items(reducer))
 
 
 def _fold_at_once(
@@ -126,7 +156,7 @@ def _fold_at_once(
     def folded(start: Column) -> Column:
         return reducer.over(F.col("_items"), start)
 
-    first, last = extent.first_id or 0, extent.last_id or 0
+    first, last = extent.first_id, extent.last_id
     chunks, finish, covered = _gather(keyed, key, f"(_id - {first}) div {size}"), folded, size
     while covered <= last - first:
         chunks, finish, covered = summarise(chunks, finish), chained, covered * size
@@ -140,11 +170,10 @@ def _fold_in_turn(
     """Fold every key's first chunk, then every second one, and so on: exact for any reducer."""
     counted = running(keyed, ["_id"], by=[key], _count=total("1"))
     chunks = pin(_gather(counted, key, f"(_count - 1) div {size}").sortWithinPartitions("_chunk"))
-    last_chunk = chunks.agg(F.max("_chunk")).collect()[0][0] or 0
-    state = reducer.over(F.col("_items"), F.coalesce("state", reducer.start()))
+    last_chunk = chunks.agg(F.max("_chunk")).collect()[0][0]
     turns = []
     for number in range(last_chunk + 1):
         due = chunks.where(f"_chunk = {number}").join(prior.select(key, "state"), key, "left")
-        prior = pin(due.select(key, "_chunk", state.alias("state")))
+        prior = pin(due.select(key, "_chunk", _state_after_items(reducer)))
         turns.append(prior)
     return union_all(turns).groupBy(key).agg(F.max_by("state", "_chunk").alias("state"))

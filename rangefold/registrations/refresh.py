@@ -17,6 +17,8 @@ from rangefold.registrations.models import (
     ExactRegistrations,
     Registrations,
     SketchedRegistrations,
+    accepted,
+    bucket,
 )
 from rangefold.registrations.reports import grand_total, listing
 from rangefold.scratch import new_folder
@@ -73,7 +75,8 @@ def registrations_reconciliation(spark: SparkSession, data_dir: str, runs: int =
     """After each run, the stored total beside the log's size, and where the difference went.
 
     An event is either counted, still pending, of another type, quarantined, or uncounted because
-    it names no user or repeats one.
+    it names no user or repeats one. Each figure is taken by itself, so they add up to the log's
+    size only if the stored model is right.
     """
     log = event_log(spark, data_dir)
     job, ends = fresh_job(log, Registrations()).create(), even_ends(log, runs)
@@ -82,28 +85,29 @@ def registrations_reconciliation(spark: SparkSession, data_dir: str, runs: int =
         for run_no, run in enumerate(job.run_ranges(ends), 1)
     ]
     run_no = range_number("id", ends).alias("run_no")
-    logged = log.read().groupBy(run_no).agg(
-        F.count("*").alias("events"), F.expr(f"count_if(NOT {IS_REGISTRATION}) AS others")
+    sightings = accepted(log.read()).groupBy(run_no, bucket("minute"), "source", "user_id").count()
+    tallies = [
+        log.read().select(run_no, F.lit(1).alias("events")),
+        log.read().where(f"NOT {IS_REGISTRATION}").select(run_no, F.lit(1).alias("other_types")),
+        job.quarantined().select(run_no, F.lit(1).alias("rejected")),
+        sightings.selectExpr("run_no", "count - int(user_id IS NOT NULL) AS uncounted"),
+    ]
+    explanations = ["other_types", "rejected", "uncounted"]
+    per_run = (
+        union_all([*stored, *tallies])
+        .fillna(0)
+        .groupBy("run_no")
+        .agg(*(F.sum(name).alias(name) for name in ["model_total", "events", *explanations]))
     )
-    refused = job.quarantined().groupBy(run_no).agg(F.count("*").alias("refused"))
-    per_run = union_all(stored).join(logged, "run_no", "left").join(refused, "run_no", "left")
-
-    # From here on there is one row per run.
+    # These windows see one row per run.
     so_far = Window.orderBy("run_no")
-    sums = {
-        "log_total": F.sum("events").over(Window.partitionBy()),
-        "taken": F.sum("events").over(so_far),
-        "other_types": F.sum("others").over(so_far),
-        "rejected": F.sum("refused").over(so_far),
-    }
-    return per_run.fillna(0).withColumns(sums).selectExpr(
+    log_total = F.sum("events").over(Window.partitionBy())
+    return per_run.select(
         "run_no",
         "model_total",
-        "log_total",
-        "log_total - taken AS pending",
-        "other_types",
-        "rejected",
-        "taken - other_types - rejected - model_total AS uncounted",
+        log_total.alias("log_total"),
+        (log_total - F.sum("events").over(so_far)).alias("pending"),
+        *(F.sum(name).over(so_far).alias(name) for name in explanations),
     )
 
 

@@ -17,9 +17,9 @@ from rangefold.views.counts import REPORT_TIME, ViewCounts, top_users_today
 
 def append_in_batches(log: StoredLog, views: DataFrame) -> DataFrame:
     """Append views in one commit, giving each `batch_id` in turn an unbroken block of ids."""
-    # The order inside a batch is free. Sorting on the input partition splits a huge batch.
-    split = views.withColumn("_origin", F.spark_partition_id())
-    return log.append(split, order=["batch_id", "_origin"])
+    # The order inside a batch is free, so it is used to split a huge batch, even one of copies.
+    spread = views.withColumn("_spread", F.hash(F.spark_partition_id(), *views.columns))
+    return log.append(spread, order=["batch_id", "_spread"])
 
 
 def append_views(spark: SparkSession, data_dir: str) -> DataFrame:

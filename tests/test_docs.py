@@ -2,6 +2,7 @@ import re
 from pathlib import Path
 
 import rangefold
+from rangefold.queries import ready_made_queries
 
 README = Path(__file__).parent.parent / "README.md"
 
@@ -13,3 +14,8 @@ def test_the_examples_run(spark, tmp_path, odd_dir, monkeypatch):
         exec(example, names)
     for job in ("view_counts", "user_status", "slow_views", "streaks"):
         assert not names["catalog"][job].read().isEmpty()
+
+
+def test_every_query_is_documented():
+    listing = (README.parent / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^- \*\*(\w+)\*\*", listing, re.MULTILINE)) == set(ready_made_queries())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rangefold import Job, Projection, PythonReducer, Reducer
 from rangefold.eventlog.events import with_user
+from rangefold.operators import fold
 from rangefold.plans.history import run_in_ranges
 from rangefold.users.reducers import STATUS_TALLY
 from tests.support import IN, OUT, GrowingLog, event, rows_of, uuid_of
@@ -50,8 +51,11 @@ def digest(state, log_id, kind):
     return ((state[0] * 31 + abs(log_id) + len(kind)) % 1_000_003,)
 
 
-@pytest.mark.parametrize("chunk_size", [5, 1000])
-def test_chunks_folded_in_parallel_equal_one_event_at_a_time(spark, tmp_path, chunk_size):
+@pytest.mark.parametrize(("chunk_size", "max_keys"), [(5, 10), (5, 0), (50, 10), (1000, 10)])
+def test_chunks_folded_in_parallel_equal_one_event_at_a_time(
+    spark, tmp_path, monkeypatch, chunk_size, max_keys
+):
+    monkeypatch.setattr(fold, "MAX_BROADCAST_KEYS", max_keys)
     found = fold_log(spark, tmp_path, STATUS_TALLY, chunk_size)
     assert found == fold_by_hand(tally, (None, 0, 0, None))
 

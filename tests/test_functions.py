@@ -145,6 +145,11 @@ def test_local_days_follow_clock_changes(moments, zone):
         assert start.timestamp() == datetime.combine(day, time(), ZoneInfo(zone)).timestamp()
 
 
+def test_a_wall_time_has_no_zone():
+    with pytest.raises(ValueError, match="would lose"):
+        buckets.wall_time(datetime(2025, 1, 1, tzinfo=timezone.utc))
+
+
 def test_an_instant_needs_a_zone_and_defaults_to_now(spark):
     with pytest.raises(ValueError, match="no time zone"):
         buckets.instant(datetime(2025, 1, 1))
