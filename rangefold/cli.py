@@ -5,9 +5,11 @@ from __future__ import annotations
 import inspect
 import json
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rangefold.plans.catalog import Catalog
@@ -25,6 +27,14 @@ def _job(spark: SparkSession, args: Namespace) -> Job:
     return Job(path, open_log(spark, args.data), model, args.strict)
 
 
+@contextmanager
+def _reporting_progress(job: Job) -> Iterator[None]:
+    before = job.stored().progress["rows_taken"]
+    yield
+    taken = job.stored().progress["rows_taken"] - before
+    print(json.dumps({"rows_taken": taken, "cursor": job.cursor}))
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)
@@ -35,14 +45,19 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Take the log's new rows, creating the job first if need be."""
     job = _job(spark, args).create()
-    runs = job.catch_up(args.max_rows, args.up_to) if args.max_rows else [job.run(args.up_to)]
-    print(json.dumps({"rows_taken": sum(run.extent.rows for run in runs), "cursor": job.cursor}))
+    with _reporting_progress(job):
+        if args.max_rows:
+            job.catch_up(args.max_rows, args.up_to)
+        else:
+            job.run(args.up_to)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the job current from the files that arrive in its log's folder."""
     job = _job(spark, args).create()
-    runner.start(job.log.stream(), [job], None if args.once else args.interval).awaitTermination()
+    interval = None if args.once else args.interval
+    with _reporting_progress(job):
+        runner.start(job.log.stream(), [job], interval).awaitTermination()
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -77,6 +92,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made_queries()[args.name](spark, args.data), args)
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError(f"{text!r} is no whole number above 0")
+    return int(text)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rangefold", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, spark-submit decides")
@@ -102,7 +123,7 @@ def _parser() -> ArgumentParser:
 
     sub = command(refresh, reads_data=True)
     sub.add_argument("--up-to", type=int, help="highest id to take")
-    sub.add_argument("--max-rows", type=int, help="commit in steps of at most this many rows")
+    sub.add_argument("--max-rows", type=_positive, help="commit in steps of this many rows")
 
     sub = command(stream, reads_data=True)
     sub.add_argument("--interval", default=runner.REFRESH_INTERVAL)
@@ -125,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (JobError, ConcurrentCommit) as problem:
+    except (JobError, ConcurrentCommit, AnalysisException) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

@@ -197,7 +197,7 @@ class Job:
 
     def _stage_range(self, stored: Snapshot, after: int | None, up_to: int | None) -> Staged:
         if StreamPosition.feeds(stored.progress):
-            raise JobError(f"{self.path} is fed by a stream, so its cursor says nothing of gaps")
+            raise JobError(f"{self.path} is fed by a stream; drop it to run it by id ranges")
         if _higher(after, up_to) == after:
             return Staged(stored)
         return self._write(Increment(self.log.read(after, up_to), self.log.id_column, stored))

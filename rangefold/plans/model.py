@@ -20,7 +20,6 @@ from rangefold.sources.log import Extent
 from rangefold.sources.store import Snapshot, Table
 
 ROWS_WORTH_A_TASK = 15_000
-ROWS_PER_SPLIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +31,16 @@ class Increment:
     stored: Snapshot
 
     @cached_property
+    def _extent_and_splits(self) -> tuple[Extent, int]:
+        """In one pass over the ids: the rows' extent, and roughly how many tasks read any."""
+        ids = self.rows.selectExpr(f"`{self.id_column}` AS id", "spark_partition_id() AS split")
+        measures = ("count(*)", "min(id)", "max(id)", "approx_count_distinct(split, 0.1)")
+        *extent, splits = ids.selectExpr(*measures).collect()[0]
+        return Extent(*extent), max(splits, 1)
+
+    @property
     def extent(self) -> Extent:
-        return Extent.of(self.rows, self.id_column)
+        return self._extent_and_splits[0]
 
     def parsed(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a costly row-wise step, such as reading JSON, once for all of the run's outputs.
@@ -41,8 +48,8 @@ class Increment:
         A short range lies in too few file splits to keep the cluster busy, so it is spread first.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.extent.rows // ROWS_WORTH_A_TASK, cores)
-        splits = 1 + self.extent.rows // ROWS_PER_SPLIT
+        extent, splits = self._extent_and_splits
+        tasks = min(extent.rows // ROWS_WORTH_A_TASK, cores)
         rows = self.rows.repartition(tasks, self.id_column) if tasks >= 2 * splits else self.rows
         return held(parse(rows))
 

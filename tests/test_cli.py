@@ -41,10 +41,16 @@ def test_a_job_from_backfill_to_drop(spark, tmp_path, views, run):
 
 def test_streaming_until_caught_up(views, run):
     views.add(view(1, 7), view(2, 7))
-    run("stream", "--once")
+    assert json.loads(run("stream", "--once")) == {"rows_taken": 2, "cursor": 2}
     assert json.loads(run("status"))["rows_taken"] == 2
 
 
+def test_mistakes_get_a_short_message(spark, run):
+    assert run("refresh").startswith("[PATH_NOT_FOUND]")
+    with pytest.raises(SystemExit):
+        run("refresh", "--max-rows", 0)
+
+
 def test_queries_are_listed_and_run_by_name(spark, capsys, odd_dir):
     assert main(["queries"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -1,10 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rangefold import SCHEMAS, Job, StoredLog, ViewCounts
 from rangefold.sources.series import random_views
 from rangefold.views import estimates
 from rangefold.views.counts import VIEW_COUNTS, daily_counts, top_users_today
-from rangefold.views.loading import append_views, load_and_summarise
+from rangefold.views.loading import append_in_batches, append_views, load_and_summarise
 from rangefold.views.repair import repair_counts
 from rangefold.views.sql import counted_views, utc_start
 from tests.support import GrowingLog, duck, for_each, frame, plan_of, rows_of, utc, view
@@ -57,6 +58,13 @@ def test_appended_views_are_unchanged_and_get_blocks_of_ids(spark, all_dirs, as_
     for_each(all_dirs, check)
 
 
+def test_a_huge_batch_is_numbered_by_many_tasks(spark, tmp_path, as_on_large_data):
+    log = StoredLog(spark, tmp_path / "log", SCHEMAS["view_events"], "event_id").recreate()
+    one_file = spark.range(0, 8000, 1, 1).selectExpr("1L AS batch_id", "id AS user_id")
+    per_file = append_in_batches(log, one_file).groupBy(F.input_file_name()).count()
+    assert max(rows_of(per_file, "count")) < (2000,)
+
+
 def test_a_repaired_job_keeps_its_cursor_and_goes_on(spark, tmp_path):
     log = GrowingLog(spark, tmp_path, "view_events").add(view(1, 7), view(2, 8))
     job, day = Job(tmp_path / "job", log, ViewCounts()), utc(2025, 4, 1)
