@@ -1,28 +1,35 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows, and checked broadcasts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # These only decide which keys are salted. The join's result is the same for any values.
 PROBE_FRACTION = 0.01
-HOT_PROBE_ROWS = 20
-MAX_HOT_KEYS = 1_000
-# Salts are hashed to partitions, so with one salt each, some partitions would get several.
-SALTS_PER_PARTITION = 4
+HOT_PROBE_ROWS = 5
+# A salt gets at most this share of an even partition's rows. As salts are hashed to partitions,
+# some partitions get several.
+SALT_SHARE = 0.25
+
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    counts = rows.select(F.xxhash64(*key).alias("hash")).sample(PROBE_FRACTION, seed=0)
-    hottest = counts.groupBy("hash").count().where(f"count >= {HOT_PROBE_ROWS}")
-    return [row.hash for row in hottest.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def _salts_by_key_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """How many salts each hot key needs. At most 1 / SALT_SHARE keys per partition can be hot."""
+    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(PROBE_FRACTION, seed=0)
+    counts = probe.groupBy("hash").count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    salts = F.ceil(share * shuffle_partitions(rows.sparkSession) / SALT_SHARE)
+    seen_often = counts.where(F.col("count") >= HOT_PROBE_ROWS)
+    return dict(seen_often.select("hash", salts.alias("salts")).where("salts > 1").collect())
 
 
 def salted_join(
@@ -35,23 +42,49 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed `rows` to a `lookup` that has few rows per key.
 
-    The rows of a hot key are spread over all partitions by a hash of `spread_by`, which should
-    identify a row, and only those keys' lookup rows are copied to meet them. The salt is a
-    function of the row, so a retried task sends every row where it went before.
+    The rows of a hot key are spread over as many partitions as their number calls for, by a hash
+    of `spread_by`, which should identify a row. Only those keys' lookup rows are copied to meet
+    them. The salt is a function of the row, so a retried task sends every row where it went before.
 
     Finding the hot keys takes a pass over `rows`, unless their `row_count` is known to be small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     too_few = row_count is not None and row_count * PROBE_FRACTION < HOT_PROBE_ROWS
-    hashes = [] if too_few else _hot_key_hashes(rows, key)
-    if not hashes:
+    salts = {} if too_few else _salts_by_key_hash(rows, key)
+    if not salts:
         return rows.join(lookup, list(key), how)
+    values = ", ".join(f"({key_hash}L, {count})" for key_hash, count in salts.items())
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _salts)"))
     # Hashes depend on the type, so the lookup's key is hashed as the type it is matched against.
-    types = dict(rows.dtypes)
-    typed_key = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key)
-    is_hot = F.expr(f"xxhash64({typed_key}) IN ({', '.join(f'{value}L' for value in hashes)})")
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(hot, key_hash == F.col("_hash"), "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    spread = salted(rows, F.pmod(F.hash(*spread_by), count))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcast if they fit in MAX_BROADCAST_BYTES; else a join shuffles them.
+
+    Worth its pass over `rows`, which should be pinned, when the join's other side is very wide.
+    """
+    size = _bytes_in_memory(F.struct("*"), rows.schema)
+    total = rows.select(F.sum(size)).first()[0] or 0
+    return F.broadcast(rows) if total <= MAX_BROADCAST_BYTES else rows
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[f.name], f.dataType) for f in kind.fields), F.lit(16))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_in_memory(element, kind.elementType))
+        return 16 + F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
+    if isinstance(kind, (StringType, BinaryType)):
+        return 16 + F.zeroifnull(F.octet_length(value))
+    return F.lit(8)
