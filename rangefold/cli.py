@@ -17,6 +17,7 @@ from rangefold.plans.job import Job, JobError
 from rangefold.plans.standard import STANDARD_JOBS
 from rangefold.queries import ready_made_queries
 from rangefold.session import build_session
+from rangefold.scratch import NoSharedFolder
 from rangefold.sources.store import ConcurrentCommit
 from rangefold.streaming import runner
 
@@ -101,6 +102,7 @@ def _positive(text: str) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rangefold", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, spark-submit decides")
+    parser.add_argument("--scratch", help="shared folder for working tables (spark.checkpoint.dir)")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(action=None)
 
@@ -144,9 +146,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in ready_made_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return 0
+    settings = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
     try:
-        args.action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (JobError, ConcurrentCommit, AnalysisException) as problem:
+        args.action(SparkSession.getActiveSession() or build_session(args.master, settings), args)
+    except (JobError, ConcurrentCommit, NoSharedFolder, AnalysisException) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

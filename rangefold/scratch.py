@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rangefold.sources.files import Folder
 
+LOCAL_FOLDER_VARIABLE = "RANGEFOLD_LOCAL_CHECKPOINT_DIR"
+
+Arguments = ParamSpec("Arguments")
+
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
+class NoSharedFolder(RuntimeError):
+    """The session names no folder for working tables."""
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    A session that runs in one process may name it in `RANGEFOLD_LOCAL_CHECKPOINT_DIR` instead.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rangefold-"))
-    return context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not root:
+        raise NoSharedFolder("Set spark.checkpoint.dir to a folder that all executors share.")
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -48,13 +60,29 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts lineage, freezes generated values, outlives any executor, and tells the planner the
     true size, so that it broadcasts the rows exactly when they are few.
     """
+    return _pin_until(_clean_up.get(), rows)
+
+
+def _pin_until(clean_up: ExitStack | None, rows: DataFrame) -> DataFrame:
     folder = _PinFolder(rows.sparkSession)
-    if clean_up := _clean_up.get():
+    if clean_up:
         clean_up.callback(folder.remove)
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def settled(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function pin the rows it returns, and release all else that it pinned on the way."""
+
+    @wraps(function)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        enclosing = _clean_up.get()
+        with working_scope():
+            return _pin_until(enclosing, function(*args, **kwargs))
+
+    return run
+
+
 def held(rows: DataFrame) -> DataFrame:
     """Cache rows that several outputs share, until the enclosing `working_scope` ends.
 

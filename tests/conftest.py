@@ -19,11 +19,16 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The zone is far from UTC and changes its clocks, to show that no result depends on it.
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"},
+        {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC and with clock changes, to show that no result depends on the zone.
+            "spark.sql.session.timeZone": "America/St_Johns",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -52,13 +57,20 @@ def as_on_large_data(configure):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def sample_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

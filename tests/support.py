@@ -96,9 +96,8 @@ def duck(data_dir, **results):
     """A DuckDB connection with the folder's tables, and any DataFrames given, as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        if (path := Path(data_dir, f"{name}.parquet")).exists():
-            connection.read_parquet(str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     for name, rows in results.items():
         connection.register(name, rows.toArrow())
     return connection
