@@ -6,26 +6,33 @@ minute, however many events that source has.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rangefold.functions.buckets import EPOCH, seconds_between, wall_bucket, wall_time
+from rangefold.functions.buckets import seconds_between, wall_bucket, wall_time
 from rangefold.registrations.models import accepted, bucket, distinct_users
-from rangefold.scratch import pin
+from rangefold.scratch import pin, settled
 from rangefold.sources.tables import read_table
 
 # An hour's normal rate is learned from the same hour on this many days before and after it.
 NEIGHBOUR_DAYS = 7
-# With fewer neighbouring days than this in the log, nothing is called a burst.
-MIN_DAYS = 3
+# Where the log has fewer of them than this, the source's overall rate stands in for the rest.
+LEAST_NEIGHBOURS = 3
 # Days differ by more than chance, so a rate up to this factor from normal counts as normal.
 TOLERANCE = 2.0
 # The surprise, minus the log of a probability, from which to report: about one in a million.
 MIN_SURPRISE = 14.0
 # A minute this surprising is no burst by itself, but adds to one with the minutes next to it.
 MIN_MINUTE_SURPRISE = 4.0
+# The log is being written at a minute if, from so many of its active minutes before to as many
+# after, rows come at this share of their typical pace or more.
+DENSITY_REACH = 3
+DENSE_SHARE = 0.1
+
+Period = tuple[datetime, datetime]
 
 
 def _lent_to_neighbours(rows: DataFrame, moment: str) -> DataFrame:
@@ -54,11 +61,18 @@ def normal_rates(totals: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.expr("count_if(away != 0) AS days"))
     )
+    overall = totals.groupBy("source").agg(
+        (F.median("total") * F.count("*") / F.count_distinct(hour_start)).alias("overall")
+    )
+    stand_ins = f"array_repeat(overall, int({LEAST_NEIGHBOURS} - days))"
     tamed = "aggregate(slice(seen, 2, size(seen)), zeroifnull(get(seen, 1)), (sum, n) -> sum + n)"
     return (
         neighbours.withColumn("day", day)
         .join(coverage, "day")
-        .selectExpr("source", "hour_start", f"{tamed} / greatest(days, 1) / 60 AS rate", "days")
+        .join(overall, "source")
+        .withColumn("seen", F.expr(f"sort_array(concat(seen, {stand_ins}), false)"))
+        .withColumn("rate", F.expr(f"{tamed} / greatest(days, {LEAST_NEIGHBOURS}) / 60"))
+        .select("source", "hour_start", "rate")
     )
 
 
@@ -90,7 +104,7 @@ def _with_clump_size(minutes: DataFrame) -> DataFrame:
 def _bursts(minutes: DataFrame) -> DataFrame:
     flagged = (
         minutes.withColumn("bar", TOLERANCE * F.greatest("rate", F.lit(1 / 60)))
-        .where(f"days >= {MIN_DAYS} AND total > bar")
+        .where("total > bar")
         # From the Chernoff bound on a Poisson count.
         .withColumn("surprise", F.expr("(total * ln(total / bar) - total + bar) / clump"))
         .where(F.col("surprise") >= MIN_MINUTE_SURPRISE)
@@ -114,7 +128,7 @@ def _bursts(minutes: DataFrame) -> DataFrame:
 
 
 def _silences(minutes: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("source").orderBy("minute")
+    in_order = Window.partitionBy("source", "period").orderBy("minute")
     expected = F.col("due") - F.lag(F.expr("due + rate")).over(in_order)
     gaps = minutes.select(
         "source",
@@ -128,27 +142,59 @@ def _silences(minutes: DataFrame) -> DataFrame:
     return gaps.where(F.col("surprise") >= MIN_SURPRISE)
 
 
-def find_anomalies(totals: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def written_periods(log: DataFrame) -> list[Period]:
+    """The first and last minute of each stretch in which the log's `created_at` times are dense.
+
+    Clocks stray and rows arrive late, so no single row says when a log began or ended. A pause of
+    more than NEIGHBOUR_DAYS starts a new stretch, which also bounds their number.
+    """
+    minutes = log.groupBy(wall_bucket("created_at", "minute").alias("minute")).count().dropna()
+    by_time = Window.orderBy("minute")
+    around = minutes.select(
+        "minute",
+        F.lag("minute", DENSITY_REACH).over(by_time).alias("since"),
+        F.lead("minute", DENSITY_REACH).over(by_time).alias("until"),
+        F.sum("count").over(by_time.rowsBetween(-DENSITY_REACH, DENSITY_REACH)).alias("rows"),
+    )
+    pace = F.col("rows") / seconds_between("since", "until").cast("double")
+    is_dense = pace >= DENSE_SHARE * F.median(pace).over(Window.partitionBy())
+    dense = around.select("minute", is_dense.alias("is_dense")).where("is_dense")
+    pause = F.timestamp_diff("DAY", F.lag("minute").over(by_time), "minute")
+    stretch = F.count_if(F.col("pause") >= NEIGHBOUR_DAYS).over(by_time)
+    stretches = dense.withColumn("pause", pause).withColumn("stretch", stretch).groupBy("stretch")
+    return sorted(row[1:] for row in stretches.agg(F.min("minute"), F.max("minute")).collect())
+
+
+def find_anomalies(totals: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """A row per unbroken burst or silence in the minute totals; `ends_at` is exclusive.
 
-    Silences count only while the log was written, from `start` until `end`. A source that stops
-    for good is silent until that end.
+    Silences count only within the `periods` in which the log was written. A source that stops for
+    good is silent until the end of its period.
     """
+    ends = F.array(*(wall_time(end) for _, end in periods)).cast("array<timestamp_ntz>")
     sources = totals.select("source").distinct()
-    closing = sources.withColumns({"minute": wall_time(end), "total": F.lit(0)})
+    closing = sources.select("source", F.explode(ends).alias("minute"), F.lit(0).alias("total"))
     active = totals.where("total > 0").unionByName(closing)
     minutes = pin(_with_clump_size(_with_expectation(active)))
-    while_written = minutes.where(F.col("minute").between(wall_time(start), wall_time(end)))
+    inside = [F.col("minute").between(wall_time(start), wall_time(end)) for start, end in periods]
+    period = F.array_position(F.array(*inside).cast("array<boolean>"), True)
+    while_written = minutes.withColumn("period", period).where("period > 0")
     found = _bursts(minutes).unionByName(_silences(while_written))
     length = seconds_between("starts_at", "ends_at") / 60
     return found.withColumn("minutes", length.cast("bigint"))
 
 
+@settled
 def registration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a source had far more registrations than normal, or oddly none."""
     events = read_table(spark, data_dir, "domain_events")
-    # Clocks stray, so the log's lifetime is read at its first and last id, not its extreme times.
-    minute = wall_bucket("created_at", "minute")
-    first, last = events.agg(F.min_by(minute, "id"), F.max_by(minute, "id")).collect()[0]
     totals = pin(distinct_users(accepted(events), bucket("minute")))
-    return find_anomalies(totals, first or EPOCH, (last or EPOCH) + timedelta(minutes=1))
+    return find_anomalies(totals, written_periods(events))
+
+
+@settled
+def partner_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts and outages in the sign-ups that partner sites report."""
+    signups = read_table(spark, data_dir, "partner_signups")
+    totals = signups.dropna().groupBy(bucket("minute"), "source").agg(F.count("*").alias("total"))
+    return find_anomalies(pin(totals), written_periods(signups))

@@ -1,93 +1,138 @@
-"""Forecast each source's hourly registrations from its daily and weekly rhythm."""
+"""Forecast each source's hourly registrations from its daily and weekly rhythm.
+
+Everything here starts from hourly totals, so a window over one source sees at most a row per hour.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangefold.functions.buckets import wall_time
 from rangefold.registrations.models import accepted, bucket, distinct_users
-from rangefold.scratch import pin
+from rangefold.scratch import pin, settled
 from rangefold.sources.tables import read_table
 
-TRAINING_WEEKS = 2
 # A source needs about this many registrations before its own rhythm outweighs the common one.
 PRIOR_REGISTRATIONS = 200
+# What a week of history weighs against the week after it.
+WEEKLY_DECAY = 0.7
+# A day with less than this share of a typical day's registrations was logged only in part.
+FULL_DAY_SHARE = 0.5
 
 
-def _every_hour(sources: DataFrame, hourly: DataFrame, start: datetime, hours: int) -> DataFrame:
-    """The `actual` count of each source in each of the hours from `start`, 0 if it has none."""
-    grid = sources.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+def _in_hours(rows: DataFrame, steps: Column, hourly: DataFrame, start: datetime) -> DataFrame:
+    """Each row at each of the `steps`, in hours from `start`, with its source's `actual` count."""
+    grid = rows.withColumn("step", F.explode(steps))
     timed = grid.withColumn("hour_start", F.timestamp_add("HOUR", "step", wall_time(start)))
-    return timed.join(hourly, ["source", "hour_start"], "left").selectExpr(
-        "source",
-        "hour_start",
-        "zeroifnull(total) AS actual",
-        "hour(hour_start) AS hour",
-        "weekday(hour_start) AS weekday",
+    return timed.join(hourly, ["source", "hour_start"], "left").withColumns(
+        {
+            "actual": F.zeroifnull("total"),
+            "hour": F.hour("hour_start"),
+            "weekday": F.weekday("hour_start"),
+        }
+    )
+
+
+def _logged_days(past: DataFrame, start: datetime, decay: float) -> DataFrame:
+    """Every day on which the log has anything: its `age` in days, `weight` and `coverage`.
+
+    Coverage keeps the day on which the log began, or one that only a stray clock reached, from
+    passing as a quiet day. `votes` is the product of both, as a whole number.
+    """
+    hours_before = F.timestamp_diff("HOUR", "hour_start", wall_time(start))
+    days = past.groupBy(F.ceil(hours_before / 24).alias("age")).agg(
+        F.sum("total").alias("volume"), F.count_distinct("hour_start").alias("hours")
+    )
+    all_days = Window.partitionBy()
+    weeks_back = F.floor((F.col("age") - F.min("age").over(all_days)) / 7)
+    days = days.withColumn("weight", F.pow(F.lit(decay), weeks_back))
+    typical = F.percentile("volume", 0.5, F.expr("ceil(100 * weight * hours)")).over(all_days)
+    coverage = F.least(F.try_divide("volume", FULL_DAY_SHARE * typical), F.lit(1.0))
+    return days.withColumn("coverage", coverage).selectExpr(
+        "age", "weight", "coverage", "greatest(ceil(1000 * weight * coverage), 1) AS votes"
     )
 
 
 def _without_bursts(history: DataFrame) -> DataFrame:
-    """Add `usual`: the count, or that hour of day's median where a burst has swamped it."""
-    median = F.median("actual").over(Window.partitionBy("source", "hour"))
-    usual = "IF(actual > 2 * median + 3 * sqrt(median + 1), median, actual)"
-    return history.withColumn("median", median).withColumn("usual", F.expr(usual))
+    """Add `usual`: the count, or that hour of day's median where it dwarfs nine days in ten."""
+    levels = F.percentile("actual", [0.5, 0.9], F.col("votes"))
+    usual = "IF(actual > 2 * levels[1] + 3 * sqrt(levels[1] + 1), levels[0], actual)"
+    same_hour = Window.partitionBy("source", "hour")
+    return history.withColumn("levels", levels.over(same_hour)).withColumn("usual", F.expr(usual))
+
+
+def _weighted_sums(history: DataFrame, *by: str) -> DataFrame:
+    """The registrations `seen` and the hours `watched`, both by the weight of their day."""
+    return history.groupBy(*by).agg(
+        F.expr("sum(weight * usual) AS seen"), F.expr("sum(weight * coverage) AS watched")
+    )
 
 
 def _common_factor(history: DataFrame, period: str, length: int) -> DataFrame:
     """Over all sources, how busy each of a period's `length` values is against their mean.
 
-    That is 24 rows for the hours and 7 for the weekdays, so they are broadcast.
+    That is at most 24 rows for the hours and 7 for the weekdays, so they are broadcast.
     """
-    smoothed = F.sum("usual") + PRIOR_REGISTRATIONS / length
-    sums = history.groupBy(period).agg(smoothed.alias("seen"))
-    factor = F.col("seen") / F.avg("seen").over(Window.partitionBy())
+    everything, prior = Window.partitionBy(), PRIOR_REGISTRATIONS / length
+    mean = F.try_divide(F.sum("seen").over(everything), F.sum("watched").over(everything))
+    factor = (F.col("seen") + prior) / (F.zeroifnull(mean) * F.col("watched") + prior)
+    sums = _weighted_sums(history, period)
     return F.broadcast(sums.select(period, factor.alias(f"{period}_factor")))
 
 
-def forecast_hours(hourly: DataFrame, start: datetime, hours: int) -> DataFrame:
-    """Forecast the hours from `start` for every source seen before it, from earlier hours only.
+def forecast_hours(
+    hourly: DataFrame, start: datetime, hours: int, decay: float = WEEKLY_DECAY
+) -> DataFrame:
+    """Forecast the hours from `start` for every source seen before it, from all earlier hours.
 
     The rate is the source's level, times its own shape over the day, times the common weekday
-    factor. A small source borrows the shape of all sources. The forecast is the median of a
-    Poisson count at that rate, since the median has the least absolute error.
+    factor. Each week of history weighs `decay` times as much as the next, and a small source
+    borrows the shape of all sources. The forecast is the median of a Poisson count at that rate,
+    since the median has the least absolute error.
     """
     past = hourly.where(F.col("hour_start") < wall_time(start))
     sources = past.select("source").distinct()
-    training_start = start - timedelta(weeks=TRAINING_WEEKS)
-    history = pin(_without_bursts(_every_hour(sources, past, training_start, TRAINING_WEEKS * 168)))
+    days = _logged_days(past, start, decay).select(F.collect_list(F.struct("*"))).scalar()
+    hours_of_day = F.expr("sequence(-24 * age, 23 - 24 * age)")
+    history = _in_hours(sources.select("source", F.inline(days)), hours_of_day, past, start)
+    history = pin(_without_bursts(history))
 
     prior = PRIOR_REGISTRATIONS
-    by_hour = history.groupBy("source", "hour").agg(F.sum("usual").alias("seen"))
     rates = (
-        by_hour.withColumn("volume", F.sum("seen").over(Window.partitionBy("source")))
+        _weighted_sums(history, "source", "hour")
+        .withColumn("volume", F.sum("seen").over(Window.partitionBy("source")))
         .join(_common_factor(history, "hour", 24), "hour")
         .selectExpr(
             "source",
             "hour",
-            f"volume / {TRAINING_WEEKS * 7} AS per_day",
+            "zeroifnull(try_divide(volume, watched)) AS per_day",
             f"(seen + {prior} * hour_factor / 24) / (volume + {prior}) AS share",
         )
     )
     return (
-        _every_hour(sources, hourly, start, hours)
+        _in_hours(sources, F.sequence(F.lit(0), F.lit(hours - 1)), hourly, start)
         .join(rates, ["source", "hour"])
-        .join(_common_factor(history, "weekday", 7), "weekday")
+        .join(_common_factor(history, "weekday", 7), "weekday", "left")
         .selectExpr(
             "source",
             "hour_start",
             "actual",
-            "double(floor(per_day * share * weekday_factor + 1 / 3)) AS forecast",
+            "double(floor(per_day * share * coalesce(weekday_factor, 1) + 1 / 3)) AS forecast",
         )
     )
 
 
+@settled
 def forecast_registrations(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 7), hours: int = 144
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 4, 7),
+    hours: int = 144,
+    decay: float = WEEKLY_DECAY,
 ) -> DataFrame:
     """Each source's forecast of distinct registering users per hour, beside the actual count."""
     registrations = accepted(read_table(spark, data_dir, "domain_events"))
-    return forecast_hours(pin(distinct_users(registrations, bucket("hour"))), start, hours)
+    return forecast_hours(pin(distinct_users(registrations, bucket("hour"))), start, hours, decay)

@@ -35,6 +35,7 @@ SCHEMAS = {
     "opening_users": "id bigint, status string",
     "opening_registrations": "minute timestamp_ntz, source string, total bigint",
     "refresh_ticks": "tick_id bigint, fired_at timestamp_ntz",
+    "partner_signups": "signup_id bigint, source string, created_at timestamp_ntz",
 }
 
 

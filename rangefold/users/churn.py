@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +11,10 @@ from pyspark.sql import functions as F
 
 from rangefold.functions.buckets import utc_wall_time
 from rangefold.operators.joins import salted_join
-from rangefold.scratch import pin
+from rangefold.scratch import pin, settled
 from rangefold.sources.tables import read_table
 from rangefold.users.status import replayed_users, user_events
 
-# With fewer training users than this in either class, only the source's rate is used.
-MIN_PER_CLASS = 50
 # The penalty on the coefficients weighs as much as this many training users.
 PRIOR_USERS = 20.0
 MAX_LOG_ODDS = 15.0
@@ -58,14 +58,22 @@ def _features(recent_day: int) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in features.items()}
 
 
+def _varying(training: DataFrame, features: dict[str, Column]) -> dict[str, Column]:
+    """A constant feature only repeats the intercept, and its rounding noise derails the solver."""
+    varies = training.select(*(F.min(value) < F.max(value) for value in features.values())).first()
+    return dict(compress(features.items(), varies))
+
+
 def _fit_correction(training: DataFrame) -> Column:
-    """Fit a logistic regression on top of the source's odds, and return it as an expression."""
+    """Fit a logistic regression on top of the source's odds, and return it as an expression.
+
+    The fewer the users, the more the penalty weighs. Without both classes there is nothing to fit.
+    """
     size, leavers, recent_day = training.selectExpr(
         "count(*)", "count_if(label = 1)", "percentile_approx(unix_date(date(created_at)), 0.99)"
     ).collect()[0]
-    if min(leavers, size - leavers) < MIN_PER_CLASS:
+    if leavers in (0, size) or not (features := _varying(training, _features(recent_day))):
         return F.lit(0.0)
-    features = _features(recent_day)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial", offsetCol="source_odds", regParam=PRIOR_USERS / size, tol=1e-3
@@ -86,6 +94,7 @@ def score(users: DataFrame, held_out: Column) -> DataFrame:
     return users.select("user_id", "held_out", "unregistered", probability)
 
 
+@settled
 def predict_unregistration(
     spark: SparkSession, data_dir: str, hold_out_every: int = 5
 ) -> DataFrame:

@@ -157,4 +157,8 @@ def odd_tables(seed, size=240):
             (minute, source, make.pick([0, 3])) for minute in minutes[::2] for source in ("web", "")
         ],
         "refresh_ticks": list(enumerate(make.shuffled(list(filter(make.maybe, ticks)), copies=9))),
+        "partner_signups": [
+            (signup, make.maybe(make.pick(SOURCES)), make.maybe(make.pick(MOMENTS)))
+            for signup in make.ids(size // 4)
+        ],
     }

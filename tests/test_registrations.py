@@ -7,7 +7,11 @@ from hypothesis import strategies as st
 
 from rangefold import ExactRegistrations, Job, Registrations, SketchedRegistrations
 from rangefold.operators import prefilter
-from rangefold.registrations.anomalies import find_anomalies, registration_anomalies
+from rangefold.registrations.anomalies import (
+    find_anomalies,
+    partner_anomalies,
+    registration_anomalies,
+)
 from rangefold.registrations.forecast import forecast_hours, forecast_registrations
 from rangefold.registrations.inserts import insert_totals
 from rangefold.registrations.models import REGISTRATIONS
@@ -15,7 +19,18 @@ from rangefold.registrations.refresh import approx_registrations
 from rangefold.registrations.reports import listing
 from rangefold.registrations.sql import HOURLY_TOTALS, OVERCOUNT
 from rangefold.sources.store import Store
-from tests.support import IN, NOON, OUT, GrowingLog, duck, event, for_each, frame, rows_of
+from tests.support import (
+    IN,
+    NOON,
+    OUT,
+    GrowingLog,
+    duck,
+    event,
+    for_each,
+    frame,
+    rows_of,
+    write_tables,
+)
 
 
 def job_over(spark, folder, chosen, *events):
@@ -171,6 +186,51 @@ def test_the_forecast_learns_neither_from_bursts_nor_from_the_future(spark):
     assert found == pytest.approx(expected, rel=0.01)
 
 
+def test_old_history_moves_the_forecast_but_a_stray_date_does_not(spark):
+    start = datetime(2025, 4, 7)
+
+    def forecast(oldest_week, *strays):
+        counts = [(start - timedelta(hours=n), 100 if n <= 504 else oldest_week) for n in range(1, 673)]
+        rows = [(at, "web", total) for at, total in [*counts, *((at, 1) for at in strays)]]
+        hourly = frame(spark, "hour_start timestamp_ntz, source string, total bigint", rows)
+        return np.mean(rows_of(forecast_hours(hourly, start, 24), "forecast"))
+
+    assert forecast(100, datetime(1970, 1, 1), datetime(2025, 3, 8)) == 100
+    assert 150 < forecast(1000) < (3 * 100 + 1000) / 4
+
+
+def steady_log(hours, counts):
+    """Two registrations a minute, except in the minutes for which `counts` gives a number."""
+    minutes = [n for n in range(60 * hours) for _ in range(counts.get(n, 2))]
+    return [
+        event(log_id, IN, NOON + timedelta(minutes=minute), user_id=log_id, source="web")
+        for log_id, minute in enumerate(minutes)
+    ]
+
+
+@pytest.mark.parametrize("hours", [2, 48])
+def test_a_short_log_shows_its_burst(spark, tmp_path, hours):
+    data_dir = write_tables(tmp_path, domain_events=steady_log(hours, {70: 5000}))
+    found = rows_of(registration_anomalies(spark, data_dir), "kind", "starts_at", "observed")
+    assert found == [("burst", NOON + timedelta(minutes=70), 5000)]
+
+
+@pytest.mark.parametrize("days_off", [-20_000, 1, 6, 300])
+def test_a_stray_time_neither_hides_nor_invents_a_silence(spark, tmp_path, days_off):
+    strays = [event(log_id, "Other", NOON + timedelta(days=days_off)) for log_id in (-1, 10**6)]
+    log = steady_log(120, dict.fromkeys(range(4000, 4180), 0))
+    data_dir = write_tables(tmp_path, domain_events=log + strays)
+    found = rows_of(registration_anomalies(spark, data_dir), "kind", "starts_at", "minutes")
+    assert found == [("silence", NOON + timedelta(minutes=4000), 180)]
+
+
+def test_partners_are_watched_by_their_rows(spark, tmp_path):
+    log = steady_log(96, {100: 300} | dict.fromkeys(range(2000, 2060), 0))
+    signups = [(row[0], "partner", row[5]) for row in log] + [(-1, None, NOON), (-2, "partner", None)]
+    found = partner_anomalies(spark, write_tables(tmp_path, partner_signups=signups))
+    assert rows_of(found, "kind", "minutes", "observed") == [("burst", 1, 300), ("silence", 60, 0)]
+
+
 def test_a_burst_an_outage_and_a_dead_source_stand_out_from_noise(spark):
     start, minutes, chance = datetime(2025, 4, 1), 10 * 1440, np.random.default_rng(0)
     rhythm = 1.1 - np.cos(np.arange(minutes) * 2 * np.pi / 1440)
@@ -190,7 +250,7 @@ def test_a_burst_an_outage_and_a_dead_source_stand_out_from_noise(spark):
         for minute in np.flatnonzero(seen)
     ]
     totals = frame(spark, REGISTRATIONS.schema, [*rows, (datetime(1970, 1, 1), "a", 1)])
-    found = find_anomalies(totals, start, at(minutes))
+    found = find_anomalies(totals, [(start, at(minutes))])
     assert rows_of(found, "source", "kind", "starts_at", "minutes", "observed") == [
         ("a", "burst", at(3000), 10, 2000),
         ("a", "silence", at(7900), 60, 0),
