@@ -12,7 +12,7 @@ from rangefold.operators.joins import salted_join
 from rangefold.operators.merge import check_inserts
 from rangefold.operators.prefilter import prefilter
 from rangefold.plans.model import counter_table
-from rangefold.scratch import pin, working_scope
+from rangefold.scratch import held, pin, working_scope
 from rangefold.sources.log import Extent, event_log
 from rangefold.sources.store import Table
 from rangefold.sources.stored_log import StoredLog, working_copy
@@ -22,7 +22,12 @@ from rangefold.streaming.position import StreamPosition
 REQUIRED = ("event_id", "event_type", "data", "created_at")
 
 REFUSED = Table("refused", f"{SCHEMAS['incoming_events']}, outcome string", PUBLISH_ORDER)
-RECEIPTS = Table("receipts", "txn_id bigint, step int, outcome string, id bigint", PUBLISH_ORDER)
+# `content` is a hash of the whole envelope, and `attempt` one of all envelopes of its transaction.
+RECEIPTS = Table(
+    "receipts",
+    "txn_id bigint, step int, outcome string, id bigint, content bigint, attempt bigint",
+    PUBLISH_ORDER,
+)
 DELIVERIES = counter_table("deliveries", {"event_id": "string"}, {"deliveries": "bigint"})
 
 
@@ -59,17 +64,30 @@ def check_transactions(envelopes: DataFrame, stored_events: DataFrame) -> DataFr
     )
 
 
+def _unanswered(envelopes: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The distinct rows of transactions not yet judged in this form, less those in the log."""
+    # A hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*envelopes.columns, *map(F.isnull, envelopes.columns))
+    hashed = pin(envelopes.distinct().withColumn("content", content))
+    count = hashed.count()
+    receipts = held(prefilter(receipts, hashed.select("txn_id"), count))
+    attempts = hashed.groupBy("txn_id").agg(F.bit_xor("content").alias("attempt"))
+    new = attempts.join(receipts.select(*attempts.columns).distinct(), attempts.columns, "left_anti")
+    pending = salted_join(hashed, new, ["txn_id"], spread_by=["step"], row_count=count)
+    appended = receipts.where("outcome = 'appended'")
+    return pending.join(appended, [*PUBLISH_ORDER, "content"], "left_anti")
+
+
 def append_transactions(log: StoredLog, envelopes: DataFrame) -> Extent:
     """Append each transaction whole or not at all. A call must bring all rows of its transactions.
 
-    The log, the refused envelopes and a receipt for every row are committed together. A row that
-    has a receipt is not looked at again, so delivering a load twice changes nothing.
+    The log, the refused envelopes and a receipt for every row are committed together. A transaction
+    that comes again unchanged is not looked at, so delivering a load twice changes nothing. If any
+    of its rows is mended, added or left out, all that are not in the log yet are judged anew.
     """
     base = log.store.latest()
-    answered = prefilter(base.read(RECEIPTS), envelopes.select(*PUBLISH_ORDER), envelopes.count())
-    unanswered = envelopes.distinct().join(answered, list(PUBLISH_ORDER), "left_anti")
     with working_scope():
-        checked = pin(with_fault(unanswered))
+        checked = pin(with_fault(_unanswered(envelopes, base.read(RECEIPTS))))
         if checked.isEmpty():
             return Extent()
         outcomes = check_transactions(checked, base.read(log.table))
@@ -89,7 +107,7 @@ def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     envelopes = read_table(spark, data_dir, "incoming_events")
     append_transactions(log, envelopes)
     append_transactions(log, envelopes)
-    return log.store.latest().read(RECEIPTS)
+    return log.store.latest().read(RECEIPTS).drop("content", "attempt")
 
 
 class EventIngest:

@@ -33,6 +33,7 @@ class StoredLog(Log):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str = "id"):
         super().__init__(spark, schema, id_column)
+        self.path = str(path)
         self.store = Store(spark, path)
         self.table = Table("log", schema, key=(id_column,))
 
@@ -62,11 +63,18 @@ class StoredLog(Log):
         parts = snapshot.parts_of(self.table)
         return parts[-1].last_id if parts else None
 
-    def append(self, rows: DataFrame, order: Sequence[str | Column] = ()) -> DataFrame:
-        """Append rows under consecutive new ids, given in `order`, and read them back."""
+    def append(
+        self, rows: DataFrame, order: Sequence[str | Column] = (), **generated: Column
+    ) -> DataFrame:
+        """Append rows under consecutive new ids, given in `order`, and read them back.
+
+        Random columns belong in `generated`. Spark draws them by a row's place in its partition,
+        which a retry after a shuffle may change, so they are drawn once the rows are pinned.
+        """
         base = self.store.latest()
         with working_scope():
-            self.commit(self.assign_ids(base, rows, order))
+            batch = self.assign_ids(base, rows, order)
+            self.commit(replace(batch, rows=batch.rows.withColumns(generated)))
         return self.read(self._last_id_in(base), self.last_id())
 
     def assign_ids(self, base: Snapshot, rows: DataFrame, order: Sequence[str | Column]) -> Batch:

@@ -4,9 +4,10 @@ from uuid import UUID
 from rangefold import SCHEMAS, StoredLog, event_log
 from rangefold.eventlog.ingest import RECEIPTS, REFUSED, append_transactions
 from rangefold.eventlog.links import link_events
-from rangefold.eventlog.publishing import empty_event_log, publish_user_actions
+from rangefold.eventlog.publishing import empty_event_log, publish_actions, publish_user_actions
 from rangefold.sources.log import Extent
-from tests.support import IN, NOON, OUT, duck, for_each, frame, rows_of, uuid_of
+from rangefold.sources.tables import read_table
+from tests.support import IN, NOON, OUT, duck, for_each, frame, plan_of, rows_of, uuid_of
 
 
 def envelope(txn_id, step, number, data="{}", stream=None):
@@ -17,6 +18,10 @@ def envelopes(spark, *rows):
     return frame(spark, SCHEMAS["incoming_events"], rows)
 
 
+def receipts(log):
+    return rows_of(log.store.latest().read(RECEIPTS), "txn_id", "step", "outcome", "id")
+
+
 def test_published_actions_keep_their_order_and_their_text(spark, all_dirs):
     def check(data_dir):
         published, db = publish_user_actions(spark, data_dir), duck(data_dir)
@@ -59,7 +64,32 @@ def test_a_transaction_is_appended_whole_or_quarantined_whole(spark):
 
     resent = envelopes(spark, envelope(3, 1, 1), envelope(4, 1, 3), envelope(4, 2, 4))
     assert append_transactions(log, resent) == Extent(2, 3, 4)
-    assert rows_of(log.store.latest().read(RECEIPTS))[4] == (3, 1, "stored", None)
+    assert receipts(log)[4] == (3, 1, "stored", None)
+
+
+def test_a_changed_transaction_is_judged_again(spark):
+    log = empty_event_log(spark)
+    # The cut-off JSON is made up for the test.
+    broken = [envelope(1, 1, 1), envelope(1, 2, 2, data="{"), envelope(2, 1, 3), envelope(2, 2, 4, "{")]
+    assert append_transactions(log, envelopes(spark, *broken, envelope(3, 1, 5))) == Extent(1, 1, 1)
+
+    mended, shortened = [envelope(1, 1, 1), envelope(1, 2, 2)], [envelope(2, 1, 3)]
+    again = envelopes(spark, *mended, *shortened, envelope(3, 1, 6))
+    assert append_transactions(log, again) == Extent(4, 2, 5)
+    assert append_transactions(log, envelopes(spark, *mended, envelope(1, 3, 7))) == Extent(1, 6, 6)
+    assert rows_of(log.read(), "id", "event_id") == list(enumerate(map(uuid_of, (5, 1, 2, 3, 6, 7)), 1))
+
+    answered = receipts(log)
+    for load in (again, envelopes(spark, *broken)):
+        assert append_transactions(log, load) == Extent()
+    assert receipts(log) == answered
+
+
+def test_uuids_are_drawn_from_rows_that_no_retry_can_reorder(spark, odd_dir, monkeypatch):
+    log, plans = empty_event_log(spark), []
+    monkeypatch.setattr(log, "commit", lambda batch: plans.append(plan_of(batch.rows)))
+    publish_actions(log, read_table(spark, odd_dir, "user_actions"))
+    assert "uuid(" in plans[0] and "Exchange" not in plans[0]
 
 
 def test_links_continue_their_streams_and_are_never_repeated(spark, tmp_path):
