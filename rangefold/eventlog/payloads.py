@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.eventlog.events import with_user
-from rangefold.functions.payload import explode_field_types, with_fields
+from rangefold.functions.payload import explode_field_types, with_string_field
 from rangefold.operators.ancestry import find_roots
 from rangefold.operators.joins import salted_join
-from rangefold.scratch import pin
+from rangefold.scratch import pin, settled
 from rangefold.sources.tables import read_table, union_all
 
 
@@ -34,13 +34,15 @@ def payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def causation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each event through its `causation_id`s to the event that started the chain.
 
-    A cause that is not in the log ends the chain. A chain that loops has no root and no depth.
+    A cause that is no string, or not in the log, ends the chain; of events that share its UUID, the
+    lowest id is meant. A chain that loops has no root and no depth.
     """
     events = read_table(spark, data_dir, "domain_events")
-    causes = pin(with_fields(events, "metadata", cause="causation_id").select("id", "cause"))
+    causes = pin(with_string_field(events, "metadata", "causation_id", "cause").select("id", "cause"))
     parents = events.groupBy(F.col("event_id").alias("cause")).agg(F.min("id").alias("parent"))
     caused = salted_join(causes.dropna(), parents, ["cause"], spread_by=["id"], how="left")
     return find_roots(union_all([caused, causes.where("cause IS NULL")]))

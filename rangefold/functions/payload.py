@@ -4,55 +4,101 @@ from __future__ import annotations
 
 from secrets import token_hex
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Random, so that no payload can bring its own.
 _MARKER = token_hex(6)
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_malformed",
-}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', '_malformed')"
+)
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*:)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
-def is_json(text: str | Column) -> Column:
-    """Whether the text is exactly one strictly valid JSON value, of any kind. Null is not.
-
-    Spark's JSON functions stop after the first value and ignore whatever follows it. So the text
+def _is_json(text: str) -> str:
+    """Spark's JSON functions stop after the first value and ignore whatever follows it. So the text
     is read as the array `[text, marker]`, where the marker must come out second and last.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
-    after_value = F.slice(F.from_json(listed, "array<string>", _STRICT), 2, 2)
-    return after_value.eqNullSafe(F.lit([_MARKER]))
+    listed = f"""from_json('[' || {text} || ',"{_MARKER}"]', 'array<string>', {_STRICT})"""
+    return f"slice({listed}, 2, 2) <=> array('{_MARKER}')"
+
+
+def _parsed(text: str, schema: str) -> str:
+    """SQL that reads the values of a JSON object as strings, to be passed through `_as_written`.
+
+    Spark would print 1.50 as 1.5 and 0.0001 as 1.0E-4. If the text may hold such a number, its
+    numbers are first wrapped into marked strings.
+    """
+    wrapped = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}', '$1"<{_MARKER}$2{_MARKER}>"')"""
+    protected = f"IF({text} RLIKE '[0-9][.eE]|-0', {wrapped}, {text})"
+    # Nothing can trail an object whose first closing brace ends the text, which spares a parse.
+    whole = f"instr({text}, '}}') = length({text}) OR {_is_json(text)}"
+    return f"IF({whole}, from_json({protected}, '{schema}', {_STRICT}), NULL)"
+
+
+def _as_written(value: str) -> str:
+    unwrapped = f"""regexp_replace({value}, '"?<{_MARKER}|{_MARKER}>"?', '')"""
+    return f"IF(contains({value}, '{_MARKER}'), {unwrapped}, {value})"
+
+
+def _with_tagged_strings(text: str) -> Column:
+    """Read as text, "1" and 1 look alike. With an "s" put at the start of every JSON string, the
+    first character of any value tells its type.
+    """
+    return F.when(is_json(text), F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'))
+
+
+def is_json(text: str) -> Column:
+    """Whether the column is exactly one strictly valid JSON value, of any kind. Null is not."""
+    return F.expr(_is_json(f"`{text}`"))
 
 
 def with_fields(rows: DataFrame, text: str, /, **keys: str) -> DataFrame:
     """Add top-level JSON fields as text columns, as in `with_fields(rows, "data", who="name")`.
 
-    Strings are unescaped and other values give their JSON text. Keys match exactly, and of a
-    repeated key the last counts. An absent key, JSON null or text that is no object gives null.
+    Strings are unescaped and other values give their JSON text, with numbers as they were written.
+    Keys match exactly, and of a repeated key the last counts. An absent key, JSON null or text that
+    is no object gives null.
     """
-    # Nothing can trail an object whose first closing brace ends the text, which spares a parse.
-    whole = F.expr(f"instr(`{text}`, '}}') = length(`{text}`)") | is_json(text)
     members = ", ".join(f"`{key}` string" for key in dict.fromkeys([*keys.values(), "_malformed"]))
-    parsed = F.when(whole, F.from_json(text, members, _STRICT))
+    values = {to: _as_written(f"_json.`{key}`") for to, key in keys.items()}
     # The optimizer does not copy a generator into filters and projections, so it stays one parse.
-    return rows.withColumn("_json", F.explode(F.array(parsed))).selectExpr(
+    parsed = rows.selectExpr("*", f"explode(array({_parsed(f'`{text}`', members)})) AS _json")
+    return parsed.selectExpr(
         "* EXCEPT (_json)",
-        *(f"IF(_json._malformed IS NULL, _json.`{key}`, NULL) `{to}`" for to, key in keys.items()),
+        *(f"IF(_json._malformed IS NULL, {value}, NULL) `{to}`" for to, value in values.items()),
+    )
+
+
+def with_string_field(rows: DataFrame, text: str, key: str, to: str) -> DataFrame:
+    """Add one field as `with_fields` does, but as null unless its value is a JSON string."""
+    tagged = with_fields(rows.withColumn(to, _with_tagged_strings(text)), to, _tagged=f"s{key}")
+    value = F.when(F.col("_tagged").startswith("s"), F.substr("_tagged", F.lit(2)))
+    return tagged.withColumn(to, value).drop("_tagged")
+
+
+def define_sql_functions(spark: SparkSession) -> None:
+    """Give SQL texts `json_field(text, key)` and `parse_int32(text)`, with the same strictness."""
+    members = f"map_entries({_parsed('payload', 'map<string, string>')})"
+    last = f"aggregate({members}, string(NULL), (kept, m) -> IF(m.key = wanted, m.value, kept), "
+    definitions = (
+        f"json_field(payload STRING, wanted STRING) RETURN {last} v -> {_as_written('v')})",
+        f"parse_int32(digits STRING) "
+        f"RETURN try_cast(IF(digits RLIKE r'{_INTEGER}', trim(digits), NULL) AS int)",
     )
+    for definition in definitions:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def explode_field_types(rows: DataFrame, text: str | Column) -> DataFrame:
+def explode_field_types(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level key of each JSON object, with `field_name` and `json_type`."""
-    # Read as text, "1" and 1 look alike. With a letter put at the start of every JSON string,
-    # the first character of any value tells its type.
-    tagged = F.when(is_json(text), F.regexp_replace(text, _JSON_STRING, '"s$1"'))
-    members = F.reverse(F.map_entries(F.from_json(tagged, "map<string, string>")))
+    parsed = F.from_json(_with_tagged_strings(text), "map<string, string>")
+    members = F.reverse(F.map_entries(parsed))
     fields = rows.withColumn("_members", F.explode(F.array(members))).selectExpr(
         "* EXCEPT (_members)", "_members.key AS _keys", "posexplode(_members) AS (_place, _field)"
     )
@@ -67,6 +113,14 @@ def explode_field_types(rows: DataFrame, text: str | Column) -> DataFrame:
     )
 
 
+def set_field(text: str, key: str, value: Column) -> Column:
+    """The JSON object with one more member, which overrides any of that key. Other text is replaced."""
+    member = to_payload(value.alias(key))
+    has_members = F.col(text).rlike(r'\A\s*\{\s*"') & is_json(text)
+    extended = F.concat(F.regexp_replace(text, r"\}\s*\z", ","), F.substr(member, F.lit(2)))
+    return F.when(has_members, extended).otherwise(member)
+
+
 def to_payload(*fields: str | Column) -> Column:
     """A JSON object of the named columns, with nulls written as JSON null."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

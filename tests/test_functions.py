@@ -22,9 +22,9 @@ JSON_TYPES = {
 }
 
 
-def strict_loads(text):
+def strict_loads(text, **hooks):
     try:
-        return json.loads(text, parse_constant=int)
+        return json.loads(text, parse_constant=int, **hooks)
     except ValueError:
         return INVALID
 
@@ -52,14 +52,31 @@ def test_is_json_agrees_with_a_strict_parser(text_rows, texts):
     assert found == {text: strict_loads(text) is not INVALID for text in texts}
 
 
-def test_fields_agree_with_a_strict_parser(text_rows):
-    for text, found in rows_of(payload.with_fields(text_rows, "text", origin="source")):
-        parsed = strict_loads(text)
+def test_fields_agree_with_a_strict_parser(spark, text_rows):
+    as_written = dict.fromkeys(["parse_int", "parse_float"], lambda token: ("number", token))
+    payload.define_sql_functions(spark)
+    fields = payload.with_fields(text_rows, "text", origin="source")
+    fields = payload.with_string_field(fields, "text", "source", "string")
+    for text, found, string, in_sql in rows_of(fields.selectExpr("*", "json_field(text, 'source')")):
+        parsed = strict_loads(text, **as_written)
         value = parsed.get("source") if isinstance(parsed, dict) else None
         if value is None or isinstance(value, str):
-            assert found == value, text
+            assert found == in_sql == string == value, text
         else:
-            assert json.loads(found) == value, text
+            assert (json.loads(found, **as_written), in_sql, string) == (value, found, None), text
+
+
+def test_numbers_read_back_as_they_were_written(spark):
+    tokens = ["0.0001", "12345678.5", "1e400", "1.50", "1.5", "-0", "1E+2", '[2.50,{"a":"1.0"}]']
+    rows = frame(spark, "token string, text string", [(t, f'{{"n": 1.0, "x": {t}}}') for t in tokens])
+    found = payload.with_fields(rows, "text", x="x")
+    assert rows_of(found, "token", "x") == [(token, token) for token in sorted(tokens)]
+
+
+def test_setting_a_field_keeps_the_others(text_rows):
+    for text, changed in rows_of(text_rows, "text", payload.set_field("text", "source", F.lit("$1"))):
+        parsed = strict_loads(text)
+        assert json.loads(changed) == (parsed if isinstance(parsed, dict) else {}) | {"source": "$1"}
 
 
 def test_field_types_agree_with_a_strict_parser(text_rows, texts):
