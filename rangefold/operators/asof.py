@@ -2,56 +2,51 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, TimestampNTZType
 
-from rangefold.operators.ordered import lowest, running
-
-MAX_BROADCAST_MARKS = 1_000_000
+from rangefold.functions.buckets import EPOCH, wall_time
+from rangefold.operators.joins import broadcast_if_small
+from rangefold.operators.ordered import highest, running
+from rangefold.scratch import pin
 
 
 def with_next_mark(rows: DataFrame, marks: DataFrame, on: str, inclusive: bool = True) -> DataFrame:
     """Add `mark`: the row of `marks` with the least `on` above the row's own, null if none is.
 
     With `inclusive`, an equal value matches too. `on` is an integer or a time that no two marks
-    share, and the marks' other columns are of fixed width. If the marks are few, they are
-    broadcast and the rows are not shuffled at all; otherwise both are sorted together.
+    share. The axis is cut into about as many buckets as there are marks, and each mark is listed in
+    the buckets between it and the one before. A row then needs only an equi-join on its bucket,
+    and is not even shuffled if the marks are small enough to broadcast.
     """
-    marks = marks.select(on, *(name for name in marks.columns if name != on)).dropna(subset=on)
-    fetched = marks.limit(MAX_BROADCAST_MARKS + 1).toArrow()
-    if fetched.num_rows > MAX_BROADCAST_MARKS:
-        return _by_sorting(rows, marks, on, inclusive)
-    return _by_searching(rows, fetched, marks.schema, on, inclusive)
-
-
-def _by_searching(
-    rows: DataFrame, marks: pa.Table, mark_type: StructType, on: str, inclusive: bool
-) -> DataFrame:
-    columns = [column.combine_chunks() for column in marks.sort_by(on).columns]
-    in_order = pa.StructArray.from_arrays(columns, marks.column_names)
-    shared = rows.sparkSession.sparkContext.broadcast(in_order)
-
-    def next_mark(values: pa.Array) -> pa.Array:
-        bounds = shared.value.field(on).cast("int64").to_numpy()
-        wanted = values.cast("int64").fill_null(0).to_numpy()
-        places = np.searchsorted(bounds, wanted, side="left" if inclusive else "right")
-        unmatched = (places == len(bounds)) | values.is_null().to_numpy(zero_copy_only=False)
-        return shared.value.take(pa.array(places, mask=unmatched))
-
-    # Marked so that a filter on the result does not make the optimizer search a second time.
-    search = F.arrow_udf(next_mark, mark_type.toNullable()).asNondeterministic()
-    return rows.withColumn("mark", search(on))
-
-
-def _by_sorting(rows: DataFrame, marks: DataFrame, on: str, inclusive: bool) -> DataFrame:
-    # Among equal values, a mark sorts after all rows or before them, and a hash spreads the rows.
-    turn = F.lit(2**31 if inclusive else -(2**31) - 1).alias("_turn")
-    both = rows.withColumn("_turn", F.hash(*rows.columns)).unionByName(
-        marks.select(on, turn, F.struct("*").alias("_mark")), allowMissingColumns=True
-    )
-    marked = running(both, [on, "_turn"], mark=lowest("_mark", frame="after"))
-    mark = F.when(F.isnotnull(on), F.col("mark")).alias("mark")
-    return marked.where("_mark IS NULL").select(*rows.columns, mark)
+    kind = marks.schema[on].dataType
+    marks = pin(marks.dropna(subset=on).select(on, F.struct("*").alias("mark")))
+    quartiles = F.percentile_approx(_as_number(F.col(on), kind), [0.25, 0.75])
+    count, middle = marks.select(F.count("*"), quartiles).first()
+    # Stray marks, far from the middle half, fall into the open bucket at either end.
+    low, high = middle or (0.0, 0.0)
+    margin = max(high - low, abs(high) * 1e-9, 1.0)
+
+    def bucket(value: Column) -> Column:
+        bounds = map(F.lit, (low - margin, high + margin, count + 1))
+        return F.width_bucket(_as_number(value, kind), *bounds)
+
+    reach = F.sequence(F.zeroifnull(bucket(F.col("_previous"))), bucket(F.col(on)))
+    spans = running(marks, [on], _previous=highest(f"`{on}`", frame="before"))
+    listed = pin(spans.select(F.explode(reach).alias("_bucket"), "_previous", "mark"))
+
+    value, previous, own = F.col(on), F.col("_previous"), F.col("mark")[on]
+    if inclusive:
+        in_span = (previous.isNull() | (previous < value)) & (value <= own)
+    else:
+        in_span = (previous.isNull() | (previous <= value)) & (value < own)
+    matches = (bucket(value) == F.col("_bucket")) & in_span
+    return rows.join(broadcast_if_small(listed), matches, "left").drop("_bucket", "_previous")
+
+
+def _as_number(value: Column, kind: DataType) -> Column:
+    """A double that never falls as the value rises."""
+    if isinstance(kind, TimestampNTZType):
+        value = (value - wall_time(EPOCH)).cast("bigint")
+    return value.cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -22,14 +22,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salts_by_key_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """How many salts each hot key needs. At most 1 / SALT_SHARE keys per partition can be hot."""
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The `_hash` of each hot key and the `_salts` it needs, or None if there is no such key.
+
+    At most 1 / SALT_SHARE keys per partition can be hot, so they are marked for broadcast.
+    """
     probe = rows.select(F.xxhash64(*key).alias("hash")).sample(PROBE_FRACTION, seed=0)
     counts = probe.groupBy("hash").count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     salts = F.ceil(share * shuffle_partitions(rows.sparkSession) / SALT_SHARE)
     seen_often = counts.where(F.col("count") >= HOT_PROBE_ROWS)
-    return dict(seen_often.select("hash", salts.alias("salts")).where("salts > 1").collect())
+    if not (hot := seen_often.select("hash", salts.alias("salts")).where("salts > 1").collect()):
+        return None
+    values = ", ".join(f"({key_hash}L, {count})" for key_hash, count in hot)
+    return F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _salts)"))
 
 
 def salted_join(
@@ -51,11 +57,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     too_few = row_count is not None and row_count * PROBE_FRACTION < HOT_PROBE_ROWS
-    salts = {} if too_few else _salts_by_key_hash(rows, key)
-    if not salts:
+    if too_few or (hot := _hot_keys(rows, key)) is None:
         return rows.join(lookup, list(key), how)
-    values = ", ".join(f"({key_hash}L, {count})" for key_hash, count in salts.items())
-    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _salts)"))
     # Hashes depend on the type, so the lookup's key is hashed as the type it is matched against.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     count = F.coalesce("_salts", F.lit(1))
@@ -69,6 +72,31 @@ def salted_join(
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def with_group_aggregates(
+    rows: DataFrame, key: str, spread_by: str, **aggregates: Column
+) -> DataFrame:
+    """Give each row the aggregates over all rows of its `key`, which is short and never null.
+
+    Like a window, this shuffles the rows once, where a join to their groups would do it twice. But
+    the few hot keys are aggregated beforehand, so that their rows can go wherever `spread_by` sends
+    them. `rows` is read up to three times, so it should come from pinned tables without a shuffle.
+    """
+    if (hot := _hot_keys(rows, [key])) is None:
+        group = Window.partitionBy(key)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    hot_rows = rows.join(hot, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    totals = F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_hot")
+    marked = rows.join(F.broadcast(hot_rows.groupBy(key).agg(totals)), key, "left")
+    is_hot = F.col("_hot").isNotNull()
+    group = Window.partitionBy(key, "_spread")
+    columns = {
+        name: F.when(is_hot, F.col("_hot")[name]).otherwise(value.over(group))
+        for name, value in aggregates.items()
+    }
+    spread = marked.withColumn("_spread", F.when(is_hot, F.col(spread_by)))
+    return spread.withColumns(columns).select(*rows.columns, *aggregates)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark the rows for broadcast if they fit in MAX_BROADCAST_BYTES; else a join shuffles them.
 

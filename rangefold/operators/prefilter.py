@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_KEYS = 250_000
-MAX_FILTERED_KEYS = 32_000_000
-# With four bits set for each, this many keys in a 64-bit word let about 3% of other rows through.
-KEYS_PER_WORD = 8
+FILTER_WORDS = 4_000_000
+# With four bits set for each, eight keys in a 64-bit word let about 3% of other rows through.
+MAX_FILTERED_KEYS = 8 * FILTER_WORDS
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """All the rows that match `keys` on its columns, and possibly others.
 
-    `key_count` is at least the number of rows in `keys`, and bounds what is broadcast: the keys'
-    hashes if they are few, or else a Bloom filter of at most four million words. Beyond that all
+    The keys are broadcast as the non-empty words of a Bloom filter: at most one for each key, and
+    FILTER_WORDS in all. `key_count` is at least their number. If they would fill the filter, all
     rows are kept, and the caller's own join or grouping does the matching.
     """
     if key_count > MAX_FILTERED_KEYS:
@@ -23,11 +22,8 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     # Hashes are eight bytes however long the keys are, but they depend on the keys' types.
     keys = keys.to(rows.select(*keys.columns).schema.toNullable())
     hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
-    if key_count <= MAX_LISTED_KEYS:
-        summary, matches = keys.selectExpr(f"{hashed} AS _hash"), f"_hash = {hashed}"
-    else:
-        word = f"pmod({hashed} >> 24, {key_count // KEYS_PER_WORD + 1})"
-        bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
-        summary = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        matches = f"_word = {word} AND (({bits}) & ~_bits) = 0"
-    return rows.join(F.broadcast(summary), F.expr(matches), "left_semi")
+    word = f"pmod({hashed} >> 24, {FILTER_WORDS})"
+    bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    matches = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), matches, "left_semi")

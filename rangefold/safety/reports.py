@@ -10,7 +10,7 @@ from rangefold.operators.asof import with_next_mark
 from rangefold.operators.ordered import highest, running, total
 from rangefold.registrations.models import accepted, bucket, distinct_users
 from rangefold.safety.ticks import as_of_ticks, range_ends, safe_points
-from rangefold.scratch import pin
+from rangefold.scratch import pin, settled
 from rangefold.sources.tables import read_table, union_all
 
 
@@ -19,6 +19,7 @@ def _schedule(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+@settled
 def safe_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id range that each tick may process without passing an id that may still commit."""
     ticks, writes, events = _schedule(spark, data_dir)
@@ -35,6 +36,7 @@ def safe_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def scheduled_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration totals that the schedule yields, and over how many ranges each is spread."""
     ticks, writes, events = _schedule(spark, data_dir)
@@ -47,10 +49,11 @@ def scheduled_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def backlog_by_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each tick, the events visible, those processed, the rest, and the writes in flight."""
     ticks, writes, events = _schedule(spark, data_dir)
-    shown = writes.where("ended_at IS NOT NULL").join(events, "id", "left_semi")
+    shown = pin(writes.select("id", "ended_at").dropna().join(events, "id", "left_semi"))
     # A write whose clock says that it ended before it began is never in flight.
     lasting = writes.where("ended_at IS NULL OR ended_at > taken_at")
     happenings = [
@@ -70,6 +73,7 @@ def backlog_by_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def unsafe_cursor_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a reader would skip for good by moving to the highest id it can see."""
     ticks, writes, events = _schedule(spark, data_dir)
@@ -85,6 +89,7 @@ def unsafe_cursor_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def refresh_latency(spark: SparkSession, data_dir: str, target_seconds: float = 120) -> DataFrame:
     """Per day of commit, how long events waited for the tick that could take them.
 
@@ -105,6 +110,7 @@ def refresh_latency(spark: SparkSession, data_dir: str, target_seconds: float =
     )
 
 
+@settled
 def writer_stalls(spark: SparkSession, data_dir: str, stall_seconds: float = 60) -> DataFrame:
     """Per writer, for how long its writes were the lowest open one, which holds back every job.
 
@@ -129,6 +135,7 @@ def writer_stalls(spark: SparkSession, data_dir: str, stall_seconds: float = 60)
     )
 
 
+@settled
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the event log's ids, each split into rolled back, open and unexplained."""
     _, writes, events = _schedule(spark, data_dir)

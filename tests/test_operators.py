@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rangefold.operators import asof, constraints, merge, prefilter
+from rangefold.operators import asof, constraints, joins, merge, prefilter
 from rangefold.operators.ancestry import find_roots
 from rangefold.operators.joins import salted_join
 from rangefold.operators.ordered import highest, lowest, numbered, running, total
@@ -73,9 +73,9 @@ def test_running_values_equal_a_window_but_are_balanced(skewed, by):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("max_marks", [100, 3], ids=["broadcast", "sorted"])
-def test_next_mark_is_the_same_by_either_method(spark, monkeypatch, max_marks, inclusive):
-    monkeypatch.setattr(asof, "MAX_BROADCAST_MARKS", max_marks)
+@pytest.mark.parametrize("max_bytes", [10_000, 100], ids=["broadcast", "shuffled"])
+def test_next_mark_equals_a_binary_search(spark, monkeypatch, max_bytes, inclusive):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     marks, values = [-4, 0, 9, 10, 2**62], [*range(-6, 14), 9, 2**62 - 1, 2**62, 2**62 + 1]
     found = asof.with_next_mark(
         frame(spark, "at bigint", [(value,) for value in [None, *values]]),
@@ -86,6 +86,8 @@ def test_next_mark_is_the_same_by_either_method(spark, monkeypatch, max_marks, i
     search, labels = bisect_left if inclusive else bisect_right, [*map(str, marks), None]
     expected = [(value, labels[search(marks, value)]) for value in sorted(values)]
     assert rows_of(found, "at", "mark.label") == [(None, None), *expected]
+    assert ("BroadcastHashJoin" in plan_of(found)) == (max_bytes > 100)
+    assert "Python" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -101,18 +103,27 @@ def test_salted_join_spreads_the_hot_key(spark, skewed):
     assert largest_share(salted_join(skewed, lookup, ["key"], ["id"], "left")) < 0.25
 
 
+@pytest.mark.parametrize("keep", ["key IS NOT NULL", "key != 7"], ids=["hot", "even"])
+def test_group_aggregates_equal_a_window_but_are_balanced(skewed, keep):
+    rows, measures = skewed.where(keep), {"least": F.min("id"), "size": F.count("*")}
+    found = joins.with_group_aggregates(rows, "key", "id", **measures)
+    expected = rows.select("*", *(m.over(Window.partitionBy("key")) for m in measures.values()))
+    assert rows_of(found) == rows_of(expected)
+    assert largest_share(found) < 0.25
+
+
 def test_salted_join_refuses_to_return_lookup_copies(skewed):
     with pytest.raises(ValueError, match="copies"):
         salted_join(skewed, skewed, ["key"], ["id"], "full_outer")
 
 
 @pytest.mark.parametrize(
-    ("max_listed", "max_filtered", "most_kept"),
-    [(1000, 1000, 1000), (999, 1000, 2000), (999, 999, ROWS)],
-    ids=["hashes", "bloom filter", "too many"],
+    ("words", "max_filtered", "most_kept"),
+    [(prefilter.FILTER_WORDS, 1000, 1000), (125, 1000, 2000), (125, 999, ROWS)],
+    ids=["sparse filter", "full filter", "too many"],
 )
-def test_prefilter_keeps_every_match(spark, monkeypatch, max_listed, max_filtered, most_kept):
-    monkeypatch.setattr(prefilter, "MAX_LISTED_KEYS", max_listed)
+def test_prefilter_keeps_every_match(spark, monkeypatch, words, max_filtered, most_kept):
+    monkeypatch.setattr(prefilter, "FILTER_WORDS", words)
     monkeypatch.setattr(prefilter, "MAX_FILTERED_KEYS", max_filtered)
     rows = spark.range(ROWS).selectExpr("id", "string(id % 3) AS kind")
     keys = rows.where("id % 20 = 0").selectExpr("int(id)", "kind")

@@ -44,12 +44,12 @@ def replay_by_hand(may_return=False):
 
 @pytest.mark.parametrize("may_return", [False, True])
 @pytest.mark.parametrize(
-    ("runs", "max_listed", "max_filtered"), [(1, 0, 0), (2, 0, 0), (2, 0, 10**6), (3, 10**6, 10**6)]
+    ("runs", "words", "max_filtered"), [(1, 1, 0), (2, 1, 0), (2, 500, 10**6), (3, 10**6, 10**6)]
 )
 def test_status_equals_applying_events_one_by_one(
-    tmp_path, log, monkeypatch, may_return, runs, max_listed, max_filtered
+    tmp_path, log, monkeypatch, may_return, runs, words, max_filtered
 ):
-    monkeypatch.setattr(prefilter, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(prefilter, "FILTER_WORDS", words)
     monkeypatch.setattr(prefilter, "MAX_FILTERED_KEYS", max_filtered)
     monkeypatch.setattr(model, "ROWS_WORTH_A_TASK", 1000)
     job = Job(tmp_path / "job", log, UserStatus(may_return))
@@ -121,6 +121,15 @@ def test_predictions_beat_the_source_rate_without_seeing_held_out_labels(spark,
     assert log_loss(test.unregistered, test.probability) < 0.97 * by_source
 
 
+@pytest.mark.parametrize("per_class", [1, 30])
+def test_views_move_the_probability_however_few_the_users(spark, per_class):
+    rows = [(n, "web", NOON, n % 2 == 0, 20 * (n % 2)) for n in range(2 * per_class)]
+    schema = "user_id long, source string, created_at timestamp_ntz, unregistered boolean, views long"
+    scores = churn.score(spark.createDataFrame(rows, schema), held_out=F.lit(False))
+    leaver, stayer = (probability for _, probability in rows_of(scores, "user_id", "probability")[:2])
+    assert leaver > 0.52 and stayer < 0.48
+
+
 def test_only_views_of_the_first_day_count(spark):
     signed_up = utc(2025, 4, 1, 12)
     offsets = [-1, 0, 86_399_999_999, 86_400_000_000]
