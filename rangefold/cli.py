@@ -14,18 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangefold.plans.catalog import Catalog
 from rangefold.plans.job import Job, JobError
+from rangefold.plans.model import SqlBody, counter_table
 from rangefold.plans.standard import STANDARD_JOBS
 from rangefold.queries import ready_made_queries
 from rangefold.session import build_session
 from rangefold.scratch import NoSharedFolder
+from rangefold.sources.log import ParquetLog, event_log, link_log, view_log
 from rangefold.sources.store import ConcurrentCommit
 from rangefold.streaming import runner
 
+_LOGS = {"view_events": view_log, "domain_events": event_log, "stream_links": link_log}
+
 
 def _job(spark: SparkSession, args: Namespace) -> Job:
+    """A built-in job on the given data, or else the job that is stored under the name."""
+    catalog = Catalog(spark, args.store)
+    if args.data is None:
+        stored = catalog[args.job]
+        return Job(stored.path, stored.log, stored.model, stored.strict or args.strict)
+    if args.job not in STANDARD_JOBS:
+        raise JobError(f"--data is only for the built-in jobs: {', '.join(STANDARD_JOBS)}")
     open_log, model = STANDARD_JOBS[args.job]
-    path = Catalog(spark, args.store).path(args.job)
-    return Job(path, open_log(spark, args.data), model, args.strict)
+    return Job(catalog.path(args.job), open_log(spark, args.data), model, args.strict)
 
 
 @contextmanager
@@ -43,6 +53,15 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=60)
 
 
+def create(spark: SparkSession, args: Namespace) -> None:
+    """Store a job that adds the result of a SQL text to a table of counters, and backfill it."""
+    table = counter_table("totals", dict(args.key), dict(args.counter))
+    log = _LOGS[args.log](spark, args.data)
+    job = Catalog(spark, args.store).define(args.job, log, SqlBody(table, args.sql))
+    with _reporting_progress(job):
+        job.run()
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Take the log's new rows, creating the job first if need be."""
     job = _job(spark, args).create()
@@ -56,6 +75,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the job current from the files that arrive in its log's folder."""
     job = _job(spark, args).create()
+    if not isinstance(job.log, ParquetLog):
+        raise JobError(f"{args.job} reads no folder of arriving files; use refresh")
     interval = None if args.once else args.interval
     with _reporting_progress(job):
         runner.start(job.log.stream(), [job], interval).awaitTermination()
@@ -99,6 +120,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _typed_column(text: str) -> tuple[str, str]:
+    name, _, kind = text.partition(":")
+    if not (name and kind):
+        raise ArgumentTypeError(f"{text!r} is not NAME:TYPE")
+    return name, kind
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rangefold", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, spark-submit decides")
@@ -108,13 +136,14 @@ def _parser() -> ArgumentParser:
 
     def command(action: Callable, on_job: bool = True, reads_data: bool = False) -> ArgumentParser:
         sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action, data=".", strict=False)
+        sub.set_defaults(action=action, data=None, strict=False)
         if on_job:
-            sub.add_argument("job", choices=STANDARD_JOBS)
+            sub.add_argument("job", help=f"a stored job, or one of {', '.join(STANDARD_JOBS)}")
             sub.add_argument("--store", required=True, help="folder that holds the jobs")
         if reads_data:
-            sub.add_argument("--data", required=True, help="folder that holds the input tables")
-        if on_job and reads_data:
+            needed = action in (create, query)
+            sub.add_argument("--data", required=needed, help="folder that holds the input tables")
+        if action in (refresh, stream):
             sub.add_argument("--strict", action="store_true", help="fail on a bad row")
         return sub
 
@@ -123,6 +152,12 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--rows", type=int, default=20, help="rows to print without --out")
         return sub
 
+    sub = command(create, reads_data=True)
+    sub.add_argument("--log", choices=_LOGS, required=True)
+    sub.add_argument("--sql", required=True, help="SELECT of keys, then counters, FROM {log}")
+    for option in ("--key", "--counter"):
+        sub.add_argument(option, type=_typed_column, nargs="+", required=True, metavar="NAME:TYPE")
+
     sub = command(refresh, reads_data=True)
     sub.add_argument("--up-to", type=int, help="highest id to take")
     sub.add_argument("--max-rows", type=_positive, help="commit in steps of this many rows")

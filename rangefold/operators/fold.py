@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from rangefold.operators.ordered import running, total
@@ -18,8 +23,9 @@ from rangefold.sources.tables import union_all
 
 State = Mapping[str, Any]
 
+# The events of one key that a task holds: few where chunks run in parallel, many where they wait.
 CHUNK_SIZE = 20_000
-MAX_BROADCAST_KEYS = 100_000
+TURN_SIZE = 500_000
 
 
 @dataclass(frozen=True)
@@ -67,12 +73,13 @@ class PythonReducer(Reducer):
     """A reducer whose `step` is Python over two dicts, for rules that columns cannot state."""
 
     def over(self, events: Column, state: Column) -> Column:
-        step = self.step
+        step, state_type = self.step, StructType.fromDDL(self.state_schema)
 
-        def fold_chunk(chunk, start):
-            return reduce(step, (event.asDict() for event in chunk), start.asDict())
+        def fold_chunks(chunks: pa.Array, starts: pa.Array) -> pa.Array:
+            ends = [reduce(step, chunk.as_py(), start.as_py()) for chunk, start in zip(chunks, starts)]
+            return pa.array(ends, to_arrow_type(state_type))
 
-        return F.udf(fold_chunk, f"struct<{self.state_schema}>", useArrow=True)(events, state)
+        return F.arrow_udf(fold_chunks, state_type)(events, state)
 
 
 def fold(
@@ -82,54 +89,59 @@ def fold(
     reducer: Reducer,
     prior: DataFrame,
     extent: Extent,
-    chunk_size: int = CHUNK_SIZE,
+    chunk_size: int | None = None,
 ) -> DataFrame:
     """The new `state` of each key that has events, going on from its `state` in `prior`.
 
-    Ids are unique and lie within `extent`. No task holds more than `chunk_size` events of a key.
+    Ids are unique and lie within `extent`. No task holds more than a chunk of one key's events. The
+    route depends only on the kind of reducer:
+
+    - With `Phases`, all chunks are folded at once, so a hot key costs no more than its rows.
+    - A `PythonReducer` streams each partition once, in order, carrying the state along.
+    - Any other reducer takes a key's chunks in turn, since Spark evaluates a column expression only
+      over an array. Each further chunk of the busiest key then costs another pass.
     """
-    if chunk_size < 2:
+    if chunk_size is not None and chunk_size < 2:
         raise ValueError("a chunk must hold at least two events")
     whole_event = F.struct(id_column, *(name for name in events.columns if name != id_column))
     keyed = events.select(key, F.col(id_column).alias("_id"), whole_event.alias("_item"))
-    if extent.rows <= chunk_size:
-        return _fold_whole(keyed, key, reducer, prior)
-
-    def in_chunks(rows: DataFrame, states: DataFrame) -> DataFrame:
-        if reducer.phases:
-            return _fold_at_once(rows, key, reducer, states, extent, chunk_size)
-        return _fold_in_turn(rows, key, reducer, states, chunk_size)
+    prior = prior.select(key, "state")
+    if not extent.rows:
+        return prior.limit(0)
+    if reducer.phases:
+        return _fold_at_once(keyed, key, reducer, prior, extent, chunk_size or CHUNK_SIZE)
+    if isinstance(reducer, PythonReducer):
+        return _fold_streaming(keyed, key, reducer, prior)
+    return _fold_in_turn(keyed, key, reducer, prior, chunk_size or TURN_SIZE)
 
-    # Only busy keys need chunks. Setting them apart pays if they are few enough to broadcast.
-    busy = pin(keyed.groupBy(key).count().where(F.col("count") > chunk_size).select(key))
-    busy_count = busy.count()
-    if not busy_count:
-        return _fold_whole(keyed, key, reducer, prior)
-    if busy_count > MAX_BROADCAST_KEYS:
-        return in_chunks(keyed, prior)
-    busy = F.broadcast(busy)
-    quiet = _fold_whole(keyed.join(busy, key, "left_anti"), key, reducer, prior)
-    busy_events, busy_states = (rows.join(busy, key, "left_semi") for rows in (keyed, prior))
-    return quiet.union(in_chunks(busy_events, busy_states))
 
-
-def _sorted_items() -> Column:
-    return F.sort_array(F.collect_list("_item")).alias("_items")
+def _gather(items: DataFrame, key: str, chunk: str) -> DataFrame:
+    """Collect `_item` structs into one array per key and chunk, sorted by their first field."""
+    in_order = F.sort_array(F.collect_list("_item")).alias("_items")
+    return items.groupBy(key, F.expr(chunk).alias("_chunk")).agg(in_order)
 
 
-def _state_after_items(reducer: Reducer) -> Column:
-    return reducer.over(F.col("_items"), F.coalesce("state", reducer.start())).alias("state")
+def _fold_streaming(keyed: DataFrame, key: str, reducer: Reducer, prior: DataFrame) -> DataFrame:
+    """One shuffle and one pass. A key's stored state has no id, so it sorts before its events."""
+    step, initial, schema = reducer.step, dict(reducer.initial), prior.schema.toNullable()
 
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
 
-def _gather(items: DataFrame, key: str, chunk: str) -> DataFrame:
-    """Collect `_item` structs into one array per key and chunk, sorted by their first field."""
-    return items.groupBy(key, F.expr(chunk).alias("_chunk")).agg(_sorted_items())
+        def final_states() -> Iterator[dict]:
+            for value, group in groupby(rows, itemgetter(key)):
+                state = deepcopy(initial)
+                for row in group:
+                    state = row["state"] if row["_id"] is None else step(state, row["_item"])
+                if row["_id"] is not None:
+                    yield {key: value, "state": state}
 
+        states = final_states()
+        while some := list(islice(states, CHUNK_SIZE)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
-def _fold_whole(keyed: DataFrame, key: str, reducer: Reducer, prior: DataFrame) -> DataFrame:
-    """Fold keys whose events are known to fit into one chunk, with a single shuffle."""
-    chunks = keyed.groupBy(key).agg(_sorted_items())
-    return chunks.join(prior, key, "left").select(key, _state_after_items(reducer))
+    in_order = union_all([keyed, prior]).repartition(key).sortWithinPartitions(key, "_id")
+    return in_order.mapInArrow(fold_partition, schema)
 
 
 def _fold_at_once(
@@ -170,10 +182,11 @@ def _fold_in_turn(
     """Fold every key's first chunk, then every second one, and so on: exact for any reducer."""
     counted = running(keyed, ["_id"], by=[key], _count=total("1"))
     chunks = pin(_gather(counted, key, f"(_count - 1) div {size}").sortWithinPartitions("_chunk"))
-    last_chunk = chunks.agg(F.max("_chunk")).collect()[0][0]
+    last_chunk = chunks.agg(F.max("_chunk")).first()[0] or 0
+    state = reducer.over(F.col("_items"), F.coalesce("state", reducer.start()))
     turns = []
     for number in range(last_chunk + 1):
         due = chunks.where(f"_chunk = {number}").join(prior.select(key, "state"), key, "left")
-        prior = pin(due.select(key, "_chunk", _state_after_items(reducer)))
+        prior = pin(due.select(key, "_chunk", state.alias("state")))
         turns.append(prior)
     return union_all(turns).groupBy(key).agg(F.max_by("state", "_chunk").alias("state"))

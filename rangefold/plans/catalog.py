@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import SparkSession
 
-from rangefold.plans.job import Job, Run
+from rangefold.plans.definitions import build_model, open_log
+from rangefold.plans.job import Job, JobError, Run
 from rangefold.plans.model import Model
 from rangefold.sources.log import Log
 from rangefold.sources.store import Store
@@ -21,7 +22,17 @@ class Catalog:
         self._jobs: dict[str, Job] = {}
 
     def __getitem__(self, name: str) -> Job:
-        return self._jobs[name]
+        """The job as it was defined here, or else as it was stored by whoever created it."""
+        return self._jobs.get(name) or self._load(name)
+
+    def _load(self, name: str) -> Job:
+        progress = Store(self.spark, self.path(name)).latest().progress
+        if not progress:
+            raise JobError(f"no job exists in {self.path(name)}; create it first")
+        log, model = progress.get("log"), progress.get("model")
+        if not (log and model and (model := build_model(model))):
+            raise JobError(f"{name} needs Python code or a database login; define it again")
+        return Job(self.path(name), open_log(self.spark, log), model, progress["strict"])
 
     def path(self, name: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name, re.ASCII):

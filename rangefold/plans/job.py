@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import islice
@@ -10,9 +11,11 @@ from itertools import islice
 from pyspark.sql import DataFrame
 
 from rangefold.parallel import side_by_side
+from rangefold.plans.definitions import describe_log, describe_model
 from rangefold.plans.model import Increment, Model
 from rangefold.plans.ranges import step_ends
-from rangefold.scratch import new_folder, working_scope
+from rangefold.scratch import new_folder, pin, working_scope
+from rangefold.sources.file_notes import FileNotes
 from rangefold.sources.log import Extent, Log
 from rangefold.sources.store import Parts, Snapshot, Store, Table
 from rangefold.sources.tables import conform, empty_table
@@ -74,6 +77,8 @@ class Job:
         self.strict = strict
         self.store = Store(log.spark, path)
         self._quarantine = Table("quarantine", f"{log.schema}, reason string", (log.id_column,))
+        self._released = Table("released", log.schema, (log.id_column,))
+        self._notes: dict[int, FileNotes] = {}
 
     def create(self, opening: DataFrame | None = None) -> Job:
         """Create the model, empty or from `opening` rows (one per key), unless the job exists."""
@@ -83,6 +88,9 @@ class Job:
             rows = {} if opening is None else {table: conform(opening, table.schema)}
             stored.adding(self.store.write_all(rows)).commit(
                 definition=repr(self.model),
+                log=describe_log(self.log),
+                model=describe_model(self.model),
+                strict=self.strict,
                 schema=table.schema,
                 generation=stored.version,
                 cursor=None,
@@ -120,6 +128,37 @@ class Job:
         """The log rows refused so far, unchanged, each with its `reason`."""
         return self.stored().read(self._quarantine)
 
+    def released(self) -> DataFrame:
+        """The rows that left the quarantine, as they were after their repair."""
+        return self.stored().read(self._released)
+
+    def replay_quarantine(self, repair: Callable[[DataFrame], DataFrame]) -> Extent:
+        """Take the quarantined rows that pass after `repair` as one more range, and tell its extent.
+
+        `repair` takes and returns log rows. Those that it leaves out, or that fail again, stay in
+        the quarantine as they were. Model and quarantine change in one commit, so no row is taken
+        twice. The log is not read, and the cursor does not move.
+        """
+        if self.model.needs_id_order:
+            raise JobError(f"{self.model!r} needs id order; mend the log and rebuild instead")
+        stored, key = self.stored(), self.log.id_column
+        waiting = stored.read(self._quarantine)
+        with working_scope():
+            repaired = pin(conform(repair(waiting.drop("reason")), self.log.schema))
+            if not repaired.select(key).exceptAll(waiting.select(key)).isEmpty():
+                raise JobError("a repair may neither repeat rows nor change their ids")
+            changes = self.model.changes(Increment(repaired, key, stored))
+            if changes.rejected is not None:
+                repaired = pin(repaired.join(changes.rejected.select(key), key, "left_anti"))
+            if not (extent := Extent.of(repaired, key)).rows:
+                return extent
+            added = {**changes.added, self._released: repaired}
+            staying = waiting.join(repaired, key, "left_anti")
+            replaced = {**changes.replaced, self._quarantine: staying}
+            written = self.store.write_all({**added, **replaced})
+        self._publish(Staged(stored, Extent(), written, list(added), list(replaced)))
+        return extent
+
     def pending_rejects(self) -> DataFrame:
         """The rows above the cursor that the job is going to refuse."""
         pending = Increment(self.log.read(self.cursor), self.log.id_column, self.stored())
@@ -143,9 +182,11 @@ class Job:
         """The first half of a run: compute and write, but show nothing to readers."""
         stored = self.stored()
         cursor = stored.progress["cursor"]
-        if up_to is None:
-            up_to = self.log.last_id(after=cursor)
-        return self._stage_range(stored, cursor, up_to)
+        with self._file_notes(stored):
+            if up_to is not None:
+                return self._stage_range(stored, cursor, up_to)
+            extent = self.log.extent(after=cursor)
+            return self._stage_range(stored, cursor, extent.last_id, extent)
 
     def commit(self, staged: Staged) -> Run:
         """The second half of a run: publish the output and move the cursor in one step."""
@@ -159,15 +200,16 @@ class Job:
         """
         at_once = 1 if self.model.reads_stored or self.strict else RANGES_AT_ONCE
         runs, pending = [], iter(ends)
-        while upcoming := list(islice(pending, at_once)):
-            stored = self.stored()
-            after, stagings = stored.progress["cursor"], []
-            for end in upcoming:
-                stagings.append(partial(self._stage_range, stored, after, end))
-                after = _higher(after, end)
-            for staged in side_by_side(self.log.spark, stagings):
-                runs.append(self.commit(replace(staged, base=stored)))
-                stored = runs[-1].stored
+        with self._file_notes(self.stored()):
+            while upcoming := list(islice(pending, at_once)):
+                stored = self.stored()
+                after, stagings = stored.progress["cursor"], []
+                for end in upcoming:
+                    stagings.append(partial(self._stage_range, stored, after, end))
+                    after = _higher(after, end)
+                for staged in side_by_side(self.log.spark, stagings):
+                    runs.append(self.commit(replace(staged, base=stored)))
+                    stored = runs[-1].stored
         return runs
 
     def catch_up(self, max_rows: int, up_to: int | None = None) -> list[Run]:
@@ -195,12 +237,24 @@ class Job:
         if compacted is not stored:
             compacted.commit()
 
-    def _stage_range(self, stored: Snapshot, after: int | None, up_to: int | None) -> Staged:
+    @contextmanager
+    def _file_notes(self, stored: Snapshot) -> Iterator[None]:
+        """Tell the log what earlier runners learned about its files, and keep what it learns."""
+        generation = stored.progress["generation"]
+        if generation not in self._notes:
+            self._notes[generation] = FileNotes(self.log, f"{self.path}/log-files-{generation}")
+        yield
+        self._notes[generation].save()
+
+    def _stage_range(
+        self, stored: Snapshot, after: int | None, up_to: int | None, extent: Extent | None = None
+    ) -> Staged:
         if StreamPosition.feeds(stored.progress):
             raise JobError(f"{self.path} is fed by a stream; drop it to run it by id ranges")
         if _higher(after, up_to) == after:
             return Staged(stored)
-        return self._write(Increment(self.log.read(after, up_to), self.log.id_column, stored))
+        rows = self.log.read(after, up_to)
+        return self._write(Increment(rows, self.log.id_column, stored, extent))
 
     def _write(self, increment: Increment) -> Staged:
         with working_scope():

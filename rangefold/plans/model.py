@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rangefold.functions.payload import define_sql_functions
 from rangefold.operators.constraints import failing_on_null
-from rangefold.operators.fold import CHUNK_SIZE, Reducer, fold
+from rangefold.operators.fold import Reducer, fold
 from rangefold.operators.merge import added, additive_upsert, newest
 from rangefold.operators.prefilter import prefilter
 from rangefold.scratch import held
 from rangefold.sources.log import Extent
-from rangefold.sources.store import Snapshot, Table
+from rangefold.sources.store import Snapshot, Table, id_ranges
 
 ROWS_WORTH_A_TASK = 15_000
 
@@ -29,18 +30,11 @@ class Increment:
     rows: DataFrame
     id_column: str
     stored: Snapshot
+    known_extent: Extent | None = None
 
     @cached_property
-    def _extent_and_splits(self) -> tuple[Extent, int]:
-        """In one pass over the ids: the rows' extent, and roughly how many tasks read any."""
-        ids = self.rows.selectExpr(f"`{self.id_column}` AS id", "spark_partition_id() AS split")
-        measures = ("count(*)", "min(id)", "max(id)", "approx_count_distinct(split, 0.1)")
-        *extent, splits = ids.selectExpr(*measures).collect()[0]
-        return Extent(*extent), max(splits, 1)
-
-    @property
     def extent(self) -> Extent:
-        return self._extent_and_splits[0]
+        return self.known_extent or Extent.of(self.rows, self.id_column)
 
     def parsed(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a costly row-wise step, such as reading JSON, once for all of the run's outputs.
@@ -48,14 +42,13 @@ class Increment:
         A short range lies in too few file splits to keep the cluster busy, so it is spread first.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        extent, splits = self._extent_and_splits
-        tasks = min(extent.rows // ROWS_WORTH_A_TASK, cores)
-        rows = self.rows.repartition(tasks, self.id_column) if tasks >= 2 * splits else self.rows
-        return held(parse(rows))
+        tasks = min(self.extent.rows // ROWS_WORTH_A_TASK, cores)
+        too_few_splits = tasks >= 2 * max(self.extent.splits, 1)
+        return held(parse(self.rows.repartition(tasks, self.id_column) if too_few_splits else self.rows))
 
     def prior(self, table: Table, keys: DataFrame) -> DataFrame:
         """Stored rows, not merged, among which are all that match the new rows' `keys`."""
-        return prefilter(self.stored.unmerged(table), keys, self.extent.rows)
+        return prefilter(self.stored.near(table, keys), keys, self.extent.rows)
 
 
 @dataclass(frozen=True)
@@ -101,6 +94,7 @@ class SqlBody(Model):
 
     `:lo` and `:hi` are bound to the range's inclusive ids. `{log}` holds only that range anyway,
     so a text that forgets the bounds still counts nothing twice. Literal braces are doubled.
+    `json_field(text, key)` and `parse_int32(text)` read payloads as strictly as the built-in models.
     A null in the table's key fails the run and holds the cursor.
     """
 
@@ -112,7 +106,8 @@ class SqlBody(Model):
         if not increment.extent.rows:
             return Changes()
         bounds = {"lo": increment.extent.first_id, "hi": increment.extent.last_id}
-        rows = increment.rows.sparkSession.sql(self.text, args=bounds, log=increment.rows)
+        define_sql_functions(spark := increment.rows.sparkSession)
+        rows = spark.sql(self.text, args=bounds, log=increment.rows)
         schema = StructType.fromDDL(self.table.schema)
         upserts = self.table.merged(rows.toDF(*schema.names).to(schema))
         return Changes(added={self.table: failing_on_null(upserts, self.table.key)})
@@ -151,7 +146,7 @@ class Projection(Model):
     keyed: Callable[[DataFrame], DataFrame] = field(repr=False)
     key: str
     key_type: str = "bigint"
-    chunk_size: int = field(default=CHUNK_SIZE, repr=False)
+    chunk_size: int | None = field(default=None, repr=False)
     needs_id_order = True
 
     @property
@@ -159,7 +154,8 @@ class Projection(Model):
         state = f"struct<{self.reducer.state_schema}>"
         schema = f"{self.key} {self.key_type}, state {state}, as_of_id bigint"
         merge = {"state": newest("as_of_id"), "as_of_id": F.max}
-        return Table("states", schema, (self.key,), merge)
+        folder = id_ranges(self.key) if self.key_type in ("int", "bigint") else None
+        return Table("states", schema, (self.key,), merge, folder)
 
     def changes(self, increment: Increment) -> Changes:
         events = increment.parsed(lambda rows: self.keyed(rows).dropna(subset=[self.key]))

@@ -86,7 +86,7 @@ def failing_events(events: DataFrame) -> DataFrame:
         "user_status": refused_events(parsed, milestones(parsed).selectExpr("first_in AS id")),
     }
     findings = union_all(labelled(rows.dropna(), job_name=name) for name, rows in refusals.items())
-    return as_logged(findings, events)
+    return as_logged(findings, events, at_most=len(refusals) * parsed.count())
 
 
 def rejected_user_events(spark: SparkSession, data_dir: str) -> DataFrame:

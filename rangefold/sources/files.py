@@ -18,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +30,17 @@ class Folder:
         """The folder's full address, which means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._root)
+
+    def parquet_files(self) -> list[str]:
+        """The URLs of the data files at any depth, as Spark finds them. None is opened."""
+        scan = self._spark.read.schema("id int").parquet(self.path, recursiveFileLookup=True)
+        # `inputFiles()` would make a call into the JVM for each of them.
+        strings = getattr(self._spark._jvm, "org.apache.hadoop.util.StringUtils")
+        urls = strings.join("\n", scan._jdf.inputFiles())
+        return urls.split("\n") if urls else []
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
@@ -39,7 +51,8 @@ class Folder:
         """The names of the folders that match a glob pattern."""
         matches = self._files.globStatus(self._locate(pattern)) or []
         paths = (match.getPath().toString() for match in matches if match.isDirectory())
-        return [path.removeprefix(f"{self.qualified()}/") for path in paths]
+        prefix = f"{self.qualified()}/"
+        return [path.removeprefix(prefix) for path in paths]
 
     def move(self, name: str, new_name: str) -> None:
         """Rename without ever replacing anything."""

@@ -2,26 +2,64 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, field
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rangefold.sources.tables import SCHEMAS, table_path
+from rangefold.sources.files import Folder
+from rangefold.sources.tables import SCHEMAS, empty_table, table_path
 
 
 @dataclass(frozen=True)
 class Extent:
-    """How many rows a stretch of a log holds, and their lowest and highest id."""
+    """How many rows a stretch of a log holds, and their lowest and highest id.
+
+    `splits` is roughly how many tasks read any of them.
+    """
 
     rows: int = 0
     first_id: int | None = None
     last_id: int | None = None
+    splits: int = field(default=1, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> Extent:
-        bounds = rows.selectExpr("count(*)", f"min(`{id_column}`)", f"max(`{id_column}`)")
-        return cls(*bounds.collect()[0])
+        return cls(*_measured(rows, id_column).collect()[0])
+
+    @classmethod
+    def joining(cls, extents: Collection[Extent]) -> Extent:
+        return cls(
+            sum(extent.rows for extent in extents),
+            min((extent.first_id for extent in extents), default=None),
+            max((extent.last_id for extent in extents), default=None),
+            sum(extent.splits for extent in extents),
+        )
+
+    def overlaps(self, after: int | None, up_to: int | None) -> bool:
+        return self.rows > 0 and _is_above(self.last_id, after) and _is_up_to(self.first_id, up_to)
+
+    def lies_within(self, after: int | None, up_to: int | None) -> bool:
+        return self.rows > 0 and _is_above(self.first_id, after) and _is_up_to(self.last_id, up_to)
+
+
+def _is_above(log_id: int, after: int | None) -> bool:
+    return after is None or log_id > after
+
+
+def _is_up_to(log_id: int, up_to: int | None) -> bool:
+    return up_to is None or log_id <= up_to
+
+
+def _measured(rows: DataFrame, id_column: str, **by: Column) -> DataFrame:
+    """The fields of an `Extent`, in one pass over the ids."""
+    ids = rows.withColumns({**by, "_id": F.col(id_column), "_split": F.spark_partition_id()})
+    measures = ("count(*)", "min(_id)", "max(_id)", "approx_count_distinct(_split, 0.1)")
+    return ids.groupBy(*by).agg(*map(F.expr, measures))
 
 
 class Log(ABC):
@@ -31,6 +69,7 @@ class Log(ABC):
         self.spark = spark
         self.schema = schema
         self.id_column = id_column
+        self.file_extents: dict[str, Extent] = {}
 
     @abstractmethod
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
@@ -59,19 +98,58 @@ class Log(ABC):
 
 
 class ParquetLog(Log):
-    """A Parquet file, or a folder to which somebody else adds whole files in id order."""
+    """A Parquet file, or a folder to which somebody else adds whole files in id order.
+
+    Each file of a folder is measured when it is first seen, and from then on opened only for ranges
+    that it overlaps. As for a file stream, a name must therefore never be used for other rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str = "id"):
         super().__init__(spark, schema, id_column)
         self.path = str(path)
+        self._folder = Folder(spark, self.path)
 
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-        return self._within(rows, after, up_to)
+        if (after, up_to) == (None, None) or not self._folder.is_folder():
+            return self._within(self._scan(self.path), after, up_to)
+        return self._within(self._scan_files(self._overlapping(after, up_to)), after, up_to)
+
+    def extent(self, after: int | None = None, up_to: int | None = None) -> Extent:
+        if not self._folder.is_folder():
+            return super().extent(after, up_to)
+        files = self._overlapping(after, up_to)
+        whole = [extent for extent in files.values() if extent.lies_within(after, up_to)]
+        if cut := [file for file, extent in files.items() if not extent.lies_within(after, up_to)]:
+            whole.append(Extent.of(self._within(self._scan_files(cut), after, up_to), self.id_column))
+        return Extent.joining([extent for extent in whole if extent.rows])
 
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.path, self.schema)
 
+    def _overlapping(self, after: int | None, up_to: int | None) -> dict[str, Extent]:
+        """List the folder, measure the files that are new, and keep those with ids in the range."""
+        files, known = self._folder.parquet_files(), self.file_extents
+        if new := [file for file in files if file not in known]:
+            rows = _measured(self._scan_files(new), self.id_column, _file=F.col("_metadata.file_path"))
+            found = {_path_of(file): Extent(*extent) for file, *extent in rows.collect()}
+            measured = {file: found.pop(_path_of(file), Extent()) for file in new}
+            if found:
+                raise RuntimeError(f"{min(found)} was read, but is not listed in {self.path}")
+            known.update(measured)
+        return {file: known[file] for file in files if known[file].overlaps(after, up_to)}
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _scan_files(self, files: Collection[str]) -> DataFrame:
+        """Spark lists files as URLs, but reads them by glob patterns."""
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+        return self._scan(*patterns) if patterns else empty_table(self.spark, self.schema)
+
+
+def _path_of(url: str) -> str:
+    return unquote(urlparse(url).path)
+
 
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files under `path`, however long they waited before being moved there."""

@@ -15,12 +15,14 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rangefold.parallel import side_by_side
 from rangefold.sources.files import Folder
 from rangefold.sources.tables import conform, empty_table, union_all
 
 PARTS_PER_FOLD = 32
+_FOLDER = "key_folder"
 
 MergeRule = Callable[[str], Column]
 
@@ -35,12 +37,20 @@ class Table:
 
     With `merge`, a key may occur once in every part, and each other column names the aggregate
     that combines its occurrences. An upsert then costs only as much as the rows it brings.
+
+    `folder` is a SQL expression that maps a key to one of a fixed number of integers. Every
+    part is then split into those folders, so that looking for some keys opens only theirs.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     merge: Mapping[str, MergeRule] = field(default_factory=dict, repr=False, compare=False)
+    folder: str | None = field(default=None, repr=False)
+
+    @property
+    def folder_number(self) -> Column:
+        return F.zeroifnull(F.expr(self.folder))
 
     def merged(self, rows: DataFrame) -> DataFrame:
         if not self.merge:
@@ -49,6 +59,11 @@ class Table:
         return rows.groupBy(*self.key).agg(*columns)
 
 
+def id_ranges(column: str) -> str:
+    """A `folder` for integer keys: stretches of 16,384, dealt out in turn to 256 folders."""
+    return f"pmod(`{column}` >> 14, 256)"
+
+
 @dataclass(frozen=True)
 class Part:
     """A Parquet folder holding `writes` original writes; a log's parts also know their ids.
@@ -62,6 +77,7 @@ class Part:
     first_id: int | None = None
     last_id: int | None = None
     borrowed: bool = False
+    folders: Sequence[int] | None = None
 
 
 Parts = Mapping[str, Sequence[Part]]
@@ -82,6 +98,20 @@ class Snapshot:
     def unmerged(self, table: Table) -> DataFrame:
         return self.store.scan(table, self.parts_of(table))
 
+    def near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Rows, not merged, among which are all with one of the `keys`: those in their folders."""
+        parts = self.parts_of(table)
+        if not (table.folder and parts):
+            return self.store.scan(table, parts)
+        wanted = set(keys.select(F.collect_set(table.folder_number)).collect()[0][0])
+        unsplit = [part for part in parts if part.folders is None]
+        touched = [
+            Part(f"{part.path}/{_FOLDER}={number}")
+            for part in parts
+            for number in wanted.intersection(part.folders or ())
+        ]
+        return self.store.scan(table, unsplit + touched)
+
     def read(self, table: Table) -> DataFrame:
         rows = self.unmerged(table)
         return table.merged(rows) if len(self.parts_of(table)) > 1 else rows
@@ -184,8 +214,15 @@ class Store:
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write a part, which stays invisible until a commit lists it."""
         part = Part(f"{table.name}/part-{uuid4().hex}")
-        rows.sortWithinPartitions(*table.key).write.parquet(f"{self.folder.path}/{part.path}")
-        return part
+        path = f"{self.folder.path}/{part.path}"
+        if not table.folder:
+            rows.sortWithinPartitions(*table.key).write.parquet(path)
+            return part
+        # Otherwise every task would write a file into every folder.
+        dealt = rows.withColumn(_FOLDER, table.folder_number).hint("rebalance", _FOLDER)
+        dealt.sortWithinPartitions(_FOLDER, *table.key).write.partitionBy(_FOLDER).parquet(path)
+        names = self.folder.subfolders(f"{part.path}/{_FOLDER}=*")
+        return replace(part, folders=sorted(int(name.rpartition("=")[2]) for name in names))
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> Parts:
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]

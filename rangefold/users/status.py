@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from rangefold.eventlog.events import IS_REGISTRATION, IS_UNREGISTRATION, IS_USER_EVENT, with_user
 from rangefold.operators.merge import newest
+from rangefold.operators.prefilter import prefilter
 from rangefold.plans.model import Changes, Increment, Model
-from rangefold.sources.store import Snapshot, Table
+from rangefold.scratch import held
+from rangefold.sources.store import Snapshot, Table, id_ranges
 from rangefold.sources.tables import union_all
 
 USERS = Table(
@@ -24,7 +26,10 @@ USERS = Table(
     "id bigint, status string, as_of_id bigint",
     key=("id",),
     merge={"status": newest("as_of_id"), "as_of_id": F.max},
+    folder=id_ranges("id"),
 )
+# A finding is an id and a few short words.
+MAX_BROADCAST_FINDINGS = 1_000_000
 
 _REGISTRATION_ID = f"IF({IS_REGISTRATION}, id, NULL)"
 
@@ -39,9 +44,17 @@ def user_keys(events: DataFrame, *fields: str) -> DataFrame:
     return user_events(events, *fields).select("id", "event_type", "user_id", "bad_user", *fields)
 
 
-def as_logged(findings: DataFrame, events: DataFrame) -> DataFrame:
-    """Join findings on user events, by `id`, back to the whole events."""
-    return events.where(IS_USER_EVENT).join(findings, "id")
+def as_logged(findings: DataFrame, events: DataFrame, at_most: int) -> DataFrame:
+    """Join findings on user events, `at_most` so many, by `id` back to the whole events.
+
+    The payloads of the other events stay where they are: the findings are broadcast, or else the
+    events are cut down to their ids before the join.
+    """
+    events = events.where(IS_USER_EVENT)
+    if at_most <= MAX_BROADCAST_FINDINGS:
+        return events.join(F.broadcast(findings), "id")
+    findings = held(findings)
+    return prefilter(events, findings.select("id"), findings.count()).join(findings, "id")
 
 
 def milestones(parsed: DataFrame, *other_aggregates: Column) -> DataFrame:
@@ -76,6 +89,10 @@ def refused_events(parsed: DataFrame, creating_ids: DataFrame | None) -> DataFra
     return marked.selectExpr("id", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
+def _rejected(increment: Increment, parsed: DataFrame, creating_ids: DataFrame | None) -> DataFrame:
+    return as_logged(refused_events(parsed, creating_ids), increment.rows, increment.extent.rows)
+
+
 @dataclass(frozen=True)
 class UserStatus(Model):
     """Each user's current status. With `may_return`, registering again revives a user."""
@@ -89,7 +106,7 @@ class UserStatus(Model):
         # Whether a user is stored is all that matters of the past, so only the ids are read.
         stored = increment.prior(USERS, parsed.selectExpr("user_id AS id"))
         both = union_all([parsed, stored.selectExpr("id AS user_id", "true AS stored")])
-        users = milestones(both, F.expr("count(stored) > 0 AS stored"))
+        users = held(milestones(both, F.expr("count(stored) > 0 AS stored")))
 
         effective_in = "last_in" if self.may_return else "IF(stored, NULL, first_in)"
         status = f"""
@@ -101,8 +118,7 @@ class UserStatus(Model):
             "user_id AS id", f"{status} AS status", "greatest(last_in, last_out) AS as_of_id"
         ).where("status IS NOT NULL")
         creating_ids = None if self.may_return else users.selectExpr(f"{effective_in} AS id")
-        refused = refused_events(parsed, creating_ids)
-        return Changes(added={USERS: changed}, rejected=as_logged(refused, increment.rows))
+        return Changes(added={USERS: changed}, rejected=_rejected(increment, parsed, creating_ids))
 
     def read(self, stored: Snapshot) -> DataFrame:
         return stored.read(USERS).select("id", "status")
@@ -129,7 +145,7 @@ class UserStatusAnyOrder(Model):
         parsed = increment.parsed(user_keys)
         return Changes(
             added={self.table: milestones(parsed).drop("last_in")},
-            rejected=as_logged(refused_events(parsed, creating_ids=None), increment.rows),
+            rejected=_rejected(increment, parsed, creating_ids=None),
         )
 
     def read(self, stored: Snapshot) -> DataFrame:

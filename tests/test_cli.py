@@ -39,6 +39,19 @@ def test_a_job_from_backfill_to_drop(spark, tmp_path, views, run):
     assert [json.loads(run("drop"))["dropped"] for _ in range(2)] == [True, False]
 
 
+def test_a_sql_job_is_created_once_and_refreshed_by_name(tmp_path, views, capsys):
+    views.add(view(1, 7), view(2, 8))
+    job = ["per_user", "--store", str(tmp_path / "jobs")]
+    source = ["--data", str(tmp_path), "--log", "view_events"]
+    table = ["--key", "user_id:bigint", "--counter", "views:bigint"]
+    body = "SELECT user_id, count(*) FROM {log} WHERE event_id BETWEEN :lo AND :hi GROUP BY 1"
+    assert main(["create", *job, *source, *table, "--sql", body]) == 0
+    views.add(view(3, 7))
+    assert main(["refresh", *job]) == 0
+    reports = list(map(json.loads, capsys.readouterr().out.splitlines()))
+    assert reports == [{"rows_taken": 2, "cursor": 2}, {"rows_taken": 1, "cursor": 3}]
+
+
 def test_streaming_until_caught_up(views, run):
     views.add(view(1, 7), view(2, 7))
     assert json.loads(run("stream", "--once")) == {"rows_taken": 2, "cursor": 2}

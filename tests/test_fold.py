@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rangefold import Job, Projection, PythonReducer, Reducer
 from rangefold.eventlog.events import with_user
-from rangefold.operators import fold
+from rangefold.operators.fold import Phases, fold
 from rangefold.plans.history import run_in_ranges
+from rangefold.sources.log import Extent
+from rangefold.sources.tables import empty_table
 from rangefold.users.reducers import STATUS_TALLY
-from tests.support import IN, OUT, GrowingLog, event, rows_of, uuid_of
+from tests.support import IN, OUT, GrowingLog, event, plan_of, rows_of, uuid_of
 
 _chance = random.Random(9)
 HISTORY = [
@@ -51,11 +53,8 @@ def digest(state, log_id, kind):
     return ((state[0] * 31 + abs(log_id) + len(kind)) % 1_000_003,)
 
 
-@pytest.mark.parametrize(("chunk_size", "max_keys"), [(5, 10), (5, 0), (50, 10), (1000, 10)])
-def test_chunks_folded_in_parallel_equal_one_event_at_a_time(
-    spark, tmp_path, monkeypatch, chunk_size, max_keys
-):
-    monkeypatch.setattr(fold, "MAX_BROADCAST_KEYS", max_keys)
+@pytest.mark.parametrize("chunk_size", [5, 50, 1000])
+def test_chunks_folded_in_parallel_equal_one_event_at_a_time(spark, tmp_path, chunk_size):
     found = fold_log(spark, tmp_path, STATUS_TALLY, chunk_size)
     assert found == fold_by_hand(tally, (None, 0, 0, None))
 
@@ -77,6 +76,21 @@ def test_a_reducer_may_be_plain_python(spark, tmp_path):
     assert found == fold_by_hand(digest, (1,))
 
 
+@pytest.mark.parametrize("in_phases", [False, True])
+def test_a_hot_key_costs_a_python_reducer_no_further_pass(spark, in_phases):
+    def step(state, row):
+        return {"odd": state["odd"] != (row["id"] % 3 == 0), "sum": state["sum"] + state["odd"]}
+
+    phases = Phases("odd", [False, True], lambda a, b: F.struct(b["odd"], a["sum"] + b["sum"]))
+    start = {"odd": False, "sum": 0}
+    reducer = PythonReducer("flip", "odd boolean, sum bigint", start, step, phases if in_phases else None)
+    events = spark.range(60_000).withColumn("key", F.lit(7))
+    prior = empty_table(spark, f"key int, state struct<{reducer.state_schema}>")
+    states = fold(events, "key", "id", reducer, prior, Extent(60_000, 0, 59_999), chunk_size=250)
+    assert not states.inputFiles() and plan_of(states).count("Exchange") == 1 + in_phases
+    assert rows_of(states) == [(7, {"odd": False, "sum": 30_000})]
+
+
 def test_reaching_an_undeclared_phase_is_an_error(spark, tmp_path):
     phases = replace(STATUS_TALLY.phases, values=[None, "registered"])
     with pytest.raises(PySparkException, match="did not declare"):
