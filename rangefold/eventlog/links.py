@@ -11,7 +11,7 @@ from rangefold.functions.payload import is_uuid
 from rangefold.operators.joins import salted_join
 from rangefold.operators.ordered import running, total
 from rangefold.operators.prefilter import prefilter
-from rangefold.scratch import pin, working_scope
+from rangefold.scratch import pin, settled, working_scope
 from rangefold.sources.log import Extent, link_log
 from rangefold.sources.stored_log import StoredLog, working_copy
 from rangefold.sources.tables import read_table, union_all
@@ -66,14 +66,24 @@ def append_stream_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.read(after=last_stored)
 
 
+@settled
+def _numbered_links(links: DataFrame, events: DataFrame) -> DataFrame:
+    """The links to stored events, with their `seq_no` and the event's `log_id` for its UUID."""
+    firsts = events.groupBy("event_id").agg(F.min("id").alias("log_id"))
+    linked = salted_join(links, firsts, ["event_id"], spread_by=["id"])
+    narrow = linked.select("id", "stream", "position", "log_id")
+    return running(narrow, ["id"], by=["stream"], seq_no=total("1"))
+
+
 def read_streams_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stream's stored events, numbered in the order in which they were linked."""
-    events = read_table(spark, data_dir, "domain_events").selectExpr(
-        "event_id", "id AS log_id", "event_type", "data"
-    )
-    links = read_table(spark, data_dir, "stream_links").drop("created_at")
-    linked = salted_join(links, events, ["event_id"], spread_by=["id"]).drop("event_id")
-    return running(linked, ["id"], by=["stream"], seq_no=total("1")).select(
+    """Every stream's stored events, numbered in the order in which they were linked.
+
+    Of events that share a UUID, a link means the lowest id. Payloads are joined last, and move once.
+    """
+    events = read_table(spark, data_dir, "domain_events")
+    links = _numbered_links(read_table(spark, data_dir, "stream_links"), events)
+    payloads = events.selectExpr("id AS log_id", "event_type", "data")
+    return salted_join(links, payloads, ["log_id"], spread_by=["id"]).select(
         "stream", "seq_no", "position", "log_id", "event_type", "data"
     )
 

@@ -86,21 +86,32 @@ def running(
 
     Rows that tie in the order stay in one block, so the order should be close to unique.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    blocks = pin(ranged.selectExpr("*", "spark_partition_id() AS _block", "true AS _all"))
+    return running_in_blocks(rows, order, by, **measures).drop("_block", "_all")
+
+
+def running_in_blocks(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), **measures: Running
+) -> DataFrame:
+    """As `running`, but the rows remember their blocks.
+
+    Filtered and held, they can be passed on for more measures in the same order, with no shuffle.
+    """
+    blocks = local = rows
+    if "_block" not in rows.columns:
+        ranged = rows.repartitionByRange(*by, *order)
+        blocks = pin(ranged.selectExpr("*", "spark_partition_id() AS _block", "true AS _all"))
+        local = blocks.repartitionById(max(len(blocks.inputFiles()), 1), "_block")
     inside = {
         name: measure.over(F.expr(measure.value), ["_block", *by], order)
         for name, measure in measures.items()
     }
-    block_count = max(len(blocks.inputFiles()), 1)
-    local = blocks.repartitionById(block_count, "_block").withColumns(inside)
 
     # At most two rows per shuffle partition, whatever the size of the data.
     carried = F.broadcast(_carried_into_blocks(blocks, by, measures))
     same_group = " AND ".join(f"`{name}` <=> _carried.`{name}`" for name in ["_block", *by])
     whole = {name: measure.combine(name, f"_carried.{name}") for name, measure in measures.items()}
-    joined = local.join(carried, F.expr(same_group), "left")
-    return joined.withColumns(whole).drop("_block", "_all", "_carried")
+    joined = local.withColumns(inside).join(carried, F.expr(same_group), "left")
+    return joined.withColumns(whole).drop("_carried")
 
 
 def _carried_into_blocks(

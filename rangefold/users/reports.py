@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rangefold.eventlog.events import IS_REGISTRATION
 from rangefold.functions.buckets import seconds_between, utc_date, wall_time, week_start
-from rangefold.operators.ordered import highest, lowest, running, total
+from rangefold.operators.ordered import highest, lowest, running, running_in_blocks, total
 from rangefold.operators.ranking import exact_median
-from rangefold.scratch import pin
+from rangefold.scratch import held, pin, settled
 from rangefold.sources.tables import read_table
 from rangefold.users.changes import lifetimes, status_requests
 from rangefold.users.status import replayed_users, user_events
@@ -28,16 +28,17 @@ def user_status_as_of(
     return replayed_users(user_events(in_effect), "registered_from").drop("created_by")
 
 
+@settled
 def user_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's periods of being registered and unregistered, when users may return."""
     requests = pin(status_requests(read_table(spark, data_dir, "domain_events")))
     previous = highest("struct(log_id, new_status)", frame="before")
     # A request changes the status exactly if it differs from the user's previous request.
-    changes = running(requests, ["log_id"], by=["user_id"], previous=previous).where(
+    changes = running_in_blocks(requests, ["log_id"], by=["user_id"], previous=previous).where(
         "new_status != coalesce(previous.new_status, 'unregistered')"
     )
     periods = running(
-        changes.drop("previous"),
+        held(changes.drop("previous")),
         ["log_id"],
         by=["user_id"],
         period_no=total("1"),
@@ -54,6 +55,7 @@ def user_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def registered_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users joined, departed and remained on every calendar day, quiet ones included."""
     lives = lifetimes(pin(status_requests(read_table(spark, data_dir, "domain_events"))))
@@ -78,6 +80,7 @@ def registered_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@settled
 def unregistration_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sign-up source, the share of users who unregistered and their median stay in seconds."""
     requests = pin(status_requests(read_table(spark, data_dir, "domain_events"), "source"))
