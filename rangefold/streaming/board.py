@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rangefold.functions.buckets import instant, utc_bucket
+from rangefold.plans.job import Job
+from rangefold.sources.log import Log
 from rangefold.sources.store import Store, Table
+from rangefold.streaming import runner
 from rangefold.streaming.position import StreamPosition
-from rangefold.views.counts import TOP_USERS, leaders, with_day
+from rangefold.views.counts import TOP_USERS, ViewCounts, leaders, top_users_today, with_day
 
 BOARD = Table("board", "place int, user_id bigint, total bigint", key=("place",))
+DAILY_BOARD = Table("board", f"day timestamp, {BOARD.schema}", key=("place",))
 
 
 def running_totals(views: DataFrame, as_of: datetime) -> DataFrame:
@@ -22,7 +29,7 @@ def running_totals(views: DataFrame, as_of: datetime) -> DataFrame:
 
 
 class Board:
-    """A sink for `running_totals` that replaces the stored board after each batch.
+    """The board of one fixed day: a sink for `running_totals` that replaces it after each batch.
 
     Totals only grow, so the new leaders are among the old ones and the users who just changed.
     A batch thus costs only as much as the users it touches.
@@ -45,3 +52,45 @@ class Board:
         candidates = rows.unionByName(stored.read(BOARD).drop("place"))
         board = leaders(candidates.groupBy("user_id").agg(F.max("total").alias("total")), self.k)
         stored.replacing(self.store.write_all({BOARD: board})).commit(**position.as_progress())
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
+class LiveBoard:
+    """The board of whichever UTC day the `clock` shows: a sink for a stream of views.
+
+    Counts are kept for every day, so at midnight nothing is read again, and views that were dated
+    ahead are already waiting.
+    """
+
+    def __init__(
+        self, path: str, views: Log, clock: Callable[[], datetime] = _now, k: int = TOP_USERS
+    ):
+        self._counts = Job(f"{path}/counts", views, ViewCounts()).create()
+        self._store = Store(views.spark, f"{path}/board")
+        self._clock, self._k, self._refreshing = clock, k, Lock()
+        self.checkpoint = self._counts.checkpoint
+
+    def read(self) -> DataFrame:
+        """The board as last stored. Later refreshes do not change the returned rows."""
+        return self._store.latest().read(DAILY_BOARD)
+
+    def refresh(self) -> None:
+        """Replace the stored board by today's, even if that is empty."""
+        with self._refreshing:
+            now = self._clock()
+            board = top_users_today(self._counts.read(), now, self._k)
+            self._store.load(DAILY_BOARD, board.withColumn("day", utc_bucket(instant(now), "day")))
+
+    def take_batch(self, rows: DataFrame, position: StreamPosition) -> None:
+        self._counts.take_batch(rows, position)
+        self.refresh()
+
+    def start(
+        self, stream: DataFrame, interval: str = runner.REFRESH_INTERVAL
+    ) -> list[StreamingQuery]:
+        """Follow the stream, and refresh on a timer as well: a silent stream runs no batches."""
+        timer = runner.repeat(stream.sparkSession, self.refresh, interval)
+        return [runner.start(stream, [self], interval), timer]

@@ -1,13 +1,14 @@
 """The models fed from streams.
 
-Each function replays a stored table in batches, restarting the stream from its checkpoint for
-every batch, and returns what ends up stored. To run the same sinks without end, once a minute by
-default, hand them to `rangefold.streaming.runner.start`.
+Each function replays a stored table in batches through a stream that refreshes once per `interval`,
+restarting it from its checkpoint for every batch, and returns what ends up stored. To run the same
+sinks without end, hand them to `rangefold.streaming.runner.start`.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from rangefold.eventlog.events import IS_USER_EVENT, PUBLISH_ORDER
 from rangefold.eventlog.ingest import DELIVERIES, EventIngest
 from rangefold.eventlog.tally import EventTally
+from rangefold.plans.history import labelled
 from rangefold.plans.job import fresh_job
 from rangefold.plans.model import Model
 from rangefold.plans.ranges import RUNS
@@ -23,83 +25,129 @@ from rangefold.scratch import new_folder
 from rangefold.sources.log import Log, event_log, view_log
 from rangefold.sources.stored_log import working_copy
 from rangefold.sources.tables import SCHEMAS, read_table, union_all
-from rangefold.streaming.board import Board, running_totals
+from rangefold.streaming.board import Board, LiveBoard, running_totals
 from rangefold.streaming.replay import Replay
+from rangefold.streaming.runner import REFRESH_INTERVAL, run_one_batch
 from rangefold.users.changes import StatusChanges
 from rangefold.users.status import UserStatus, UserStatusAnyOrder
 from rangefold.views.counts import REPORT_TIME, ViewCounts
 
+LAST_MINUTES = tuple(
+    datetime(2025, month, day, 23, 59, tzinfo=timezone.utc)
+    for month, day in ((3, 24), (3, 25), (4, 6), (4, 13))
+)
 
-def _streamed(log: Log, model: Model, batches: int) -> DataFrame:
+
+def _streamed(log: Log, model: Model, batches: int, interval: str) -> DataFrame:
     job = fresh_job(log, model).create()
-    Replay.in_id_order(log, batches).feed([job])
+    Replay.in_id_order(log, batches).feed([job], interval=interval)
     return job.read()
 
 
-def streaming_view_counts(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_view_counts(
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
+) -> DataFrame:
     """Daily views per user from a stream; no view is dropped for its age."""
-    return _streamed(view_log(spark, data_dir), ViewCounts(), batches)
+    return _streamed(view_log(spark, data_dir), ViewCounts(), batches, interval)
 
 
-def streaming_registrations(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_registrations(
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
+) -> DataFrame:
     """Registering users per minute and source, distinct within each batch and added across them."""
-    return _streamed(event_log(spark, data_dir), Registrations(), batches)
+    return _streamed(event_log(spark, data_dir), Registrations(), batches, interval)
 
 
 def streaming_registrations_exact(
-    spark: SparkSession, data_dir: str, batches: int = RUNS
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
 ) -> DataFrame:
     """Registering users per minute and source, each counted once however the stream is batched."""
-    return _streamed(event_log(spark, data_dir), ExactRegistrations(), batches)
+    return _streamed(event_log(spark, data_dir), ExactRegistrations(), batches, interval)
 
 
-def streaming_user_status(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_user_status(
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
+) -> DataFrame:
     """Each user's status from a stream whose batches rise in id."""
-    return _streamed(event_log(spark, data_dir), UserStatus(), batches)
+    return _streamed(event_log(spark, data_dir), UserStatus(), batches, interval)
 
 
-def streaming_status_changes(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_status_changes(
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
+) -> DataFrame:
     """The feed of status changes from a stream, each change exactly once."""
-    return _streamed(event_log(spark, data_dir), StatusChanges(), batches)
+    return _streamed(event_log(spark, data_dir), StatusChanges(), batches, interval)
 
 
 def streaming_status_any_order(
-    spark: SparkSession, data_dir: str, batches: int = RUNS
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
 ) -> DataFrame:
     """Each user's status from a stream that deals neighbouring ids out to different batches."""
     log = event_log(spark, data_dir)
     job = fresh_job(log, UserStatusAnyOrder()).create()
-    Replay(log.read(), log.schema, F.pmod("id", F.lit(batches)) + 1, batches).feed([job])
+    replay = Replay(log.read(), log.schema, F.pmod("id", F.lit(batches)) + 1, batches)
+    replay.feed([job], interval=interval)
     return job.read()
 
 
 def streaming_top_users(
-    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, batches: int = RUNS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORT_TIME,
+    batches: int = RUNS,
+    interval: str = REFRESH_INTERVAL,
 ) -> DataFrame:
     """The board of today's three most active users once all views have streamed in."""
     replay = Replay.in_id_order(view_log(spark, data_dir), batches)
     board = Board(spark, new_folder(spark, "board"))
-    replay.feed([board], running_totals(replay.stream, as_of))
+    replay.feed([board], running_totals(replay.stream, as_of), interval)
     return board.read()
 
 
-def streaming_event_ingest(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_board_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    arrivals: Sequence[datetime] = LAST_MINUTES,
+    interval: str = REFRESH_INTERVAL,
+) -> DataFrame:
+    """The live board as it was stored when each batch arrived, and again a minute later."""
+    log, now, boards = view_log(spark, data_dir), arrivals[0], []
+    replay = Replay.in_id_order(log, len(arrivals))
+    board = LiveBoard(new_folder(spark, "live-board"), log, clock=lambda: now)
+    for batch_no, now in enumerate(arrivals, 1):
+        if replay.deliver(batch_no):
+            run_one_batch(replay.stream, [board], interval)
+        else:
+            board.refresh()
+        boards.append(board.read())
+        now += timedelta(minutes=1)
+        board.refresh()
+        boards.append(board.read())
+    return union_all(labelled(rows, refresh_no=number) for number, rows in enumerate(boards, 1))
+
+
+def streaming_event_ingest(
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
+) -> DataFrame:
     """Stream the waiting envelopes into a copy of the log, and list the events that it gained."""
     log = working_copy(event_log(spark, data_dir))
     last_stored = log.last_id()
     envelopes = read_table(spark, data_dir, "incoming_events")
     batch_no = F.pmod(F.hash(*PUBLISH_ORDER), F.lit(batches)) + 1
-    Replay(envelopes, SCHEMAS["incoming_events"], batch_no, batches).feed([EventIngest(log)])
+    replay = Replay(envelopes, SCHEMAS["incoming_events"], batch_no, batches)
+    replay.feed([EventIngest(log)], interval=interval)
     appended = log.store.latest().read(DELIVERIES).join(log.read(after=last_stored), "event_id")
     return appended.select("event_id", "deliveries", "id", "event_type", "created_at")
 
 
-def streaming_shared_log(spark: SparkSession, data_dir: str, batches: int = RUNS) -> DataFrame:
+def streaming_shared_log(
+    spark: SparkSession, data_dir: str, batches: int = RUNS, interval: str = REFRESH_INTERVAL
+) -> DataFrame:
     """Feed several models from one event stream, and set their totals beside the events read."""
     log = event_log(spark, data_dir)
     models = (EventTally(), Registrations(), UserStatus())
     jobs = [fresh_job(log, model).create() for model in models]
-    Replay.in_id_order(log, batches).feed(jobs)
+    Replay.in_id_order(log, batches).feed(jobs, interval=interval)
     return union_all(job.read() for job in jobs).selectExpr(
         "zeroifnull(sum(events)) AS log_total",
         "zeroifnull(sum(total)) AS registrations_total",

@@ -40,12 +40,18 @@ class Replay:
             self._folder.move(waiting, f"arrived/{batch_no}")
         return has_rows
 
-    def feed(self, sinks: Sequence[runner.Sink], stream: DataFrame | None = None) -> None:
+    def feed(
+        self,
+        sinks: Sequence[runner.Sink],
+        stream: DataFrame | None = None,
+        interval: str = runner.REFRESH_INTERVAL,
+    ) -> None:
         """Deliver the batches one by one to `self.stream`, or to a `stream` derived from it.
 
-        The query stops after each batch and resumes from its checkpoint for the next. So batches
-        stay exactly as they were cut, even where renaming a folder is not atomic.
+        The query runs on a trigger of `interval`, but is stopped after each batch and resumes from
+        its checkpoint for the next. So nothing waits for the trigger, and batches stay exactly as
+        they were cut, even where renaming a folder is not atomic.
         """
         for batch_no in range(1, self._batches + 1):
             if self.deliver(batch_no):
-                runner.drain(self.stream if stream is None else stream, sinks)
+                runner.run_one_batch(self.stream if stream is None else stream, sinks, interval)

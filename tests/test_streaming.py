@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from rangefold import (
     Catalog,
@@ -13,8 +14,8 @@ from rangefold import (
 from rangefold.eventlog.ingest import DELIVERIES, REFUSED, EventIngest
 from rangefold.eventlog.publishing import empty_event_log
 from rangefold.eventlog.sql import ENVELOPE_FAULTS
-from rangefold.streaming import runner
-from rangefold.streaming.board import Board, running_totals
+from rangefold.streaming import feeds, runner
+from rangefold.streaming.board import Board, LiveBoard, running_totals
 from rangefold.streaming.feeds import streaming_event_ingest
 from rangefold.streaming.position import StreamMismatch, StreamPosition
 from tests.support import (
@@ -126,6 +127,38 @@ def test_the_board_remembers_users_who_are_off_it_through_a_crash(spark, tmp_pat
     assert rows_of(board.read()) == [(1, 7, 2)]
 
 
+def test_a_running_board_rolls_over_at_midnight_without_a_new_row(tmp_path, views):
+    views.add(view(1, 7, day=1), view(2, 8, day=2), view(3, 8, day=2))
+    now = utc(2025, 4, 1, 23, 59)
+    board = LiveBoard(tmp_path / "board", views, clock=lambda: now)
+    queries = board.start(views.stream(), interval="200 milliseconds")
+    try:
+        wait_until(lambda: rows_of(board.read()) == [(utc(2025, 4, 1), 1, 7, 1)])
+        now = utc(2025, 4, 2)
+        wait_until(lambda: rows_of(board.read()) == [(now, 1, 8, 2)])
+        now = utc(2025, 4, 3)
+        wait_until(lambda: rows_of(board.read()) == [])
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@pytest.mark.parametrize(
+    "query", [feeds.streaming_view_counts, feeds.streaming_registrations, feeds.streaming_user_status]
+)
+def test_the_interval_reaches_the_trigger_and_nothing_waits_for_it(spark, odd_dir, monkeypatch, query):
+    triggers, trigger = [], DataStreamWriter.trigger
+
+    def recording(writer, **options):
+        triggers.append(options)
+        return trigger(writer, **options)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", recording)
+    query(spark, odd_dir, batches=1)
+    query(spark, odd_dir, batches=2, interval="1 day")
+    assert [options["processingTime"] for options in triggers] == ["1 minute", "1 day", "1 day"]
+
+
 def test_ingest_stores_a_uuid_once_through_a_crash(spark, tmp_path):
     log, inbox = empty_event_log(spark), GrowingLog(spark, tmp_path, "incoming_events")
     sound = (1, 1, uuid_of(1).upper(), IN, None, "{}", NOON, None, None, None)
