@@ -3,6 +3,7 @@
 from rangefold.plans.sql import with_run_no
 
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+_FIRST_OF_UUID = "FROM domain_events QUALIFY id = min(id) OVER (PARTITION BY event_id)"
 
 
 def _is_json(text: str) -> str:
@@ -52,7 +53,7 @@ CAUSATION_ROOTS = f"""
     WITH RECURSIVE
     edges AS MATERIALIZED (
         SELECT f.id, cause.id AS parent
-        FROM ({_fields("metadata")}) f JOIN domain_events cause ON cause.event_id = f.text
+        FROM ({_fields("metadata")}) f JOIN ({_FIRST_OF_UUID}) cause ON cause.event_id = f.text
         WHERE f.key = 'causation_id' AND f.type = 'VARCHAR'),
     reached(id, root_id, depth) AS (
         SELECT id, id, 0::BIGINT FROM domain_events ANTI JOIN edges USING (id)
@@ -112,10 +113,10 @@ SEEDED_EVENTS = """
           SELECT 'UserUnregistered', id, NULL, NULL
           FROM opening_users WHERE status = 'unregistered')"""
 
-STREAMS_IN_ORDER = """
+STREAMS_IN_ORDER = f"""
     SELECT stream, row_number() OVER (PARTITION BY stream ORDER BY l.id) AS seq_no, position,
            e.id AS log_id, event_type, data
-    FROM stream_links l JOIN domain_events e USING (event_id)"""
+    FROM stream_links l JOIN ({_FIRST_OF_UUID}) e USING (event_id)"""
 
 LINK_AUDIT = """
     SELECT stream, count(*) AS links, count(*) - count(position) AS unplaced,
@@ -144,3 +145,21 @@ SECOND_QUARTER_OF_VIEWS = """
     QUALIFY event_id - min(event_id) OVER ()
             BETWEEN (max(event_id) OVER () - min(event_id) OVER ()) // 4
                 AND (max(event_id) OVER () - min(event_id) OVER ()) // 2"""
+
+LOOKED_UP_EVENTS = """
+    SELECT 'uuid' AS lookup_by, * FROM domain_events
+    WHERE event_id IN (SELECT event_id FROM stream_links ORDER BY id DESC LIMIT 5)
+    UNION ALL
+    SELECT 'stream', * FROM domain_events
+    WHERE event_id IN (SELECT event_id FROM stream_links WHERE stream = 'signups-fennlow')
+    UNION ALL
+    SELECT 'valid_at', * FROM domain_events
+    WHERE valid_at >= '2025-03-31' AND valid_at < '2025-04-07'"""
+
+ARCHIVED_BY_DAY = f"""
+    SELECT created_at::DATE AS day,
+           count(*) FILTER (created_at < '2025-03-28' AND run_no <= 2) AS archived,
+           count(*) - archived AS kept,
+           count(*) FILTER (created_at < '2025-03-28') - archived AS held_back,
+           count(*) AS fast_total, count(*) AS slow_total
+    FROM ({with_run_no("domain_events", "id")}) GROUP BY day"""

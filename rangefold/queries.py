@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MODULES = {
     "views": ("refresh", "loading", "reports", "estimates"),
-    "registrations": ("refresh", "reports", "forecast", "anomalies"),
+    "registrations": ("refresh", "upkeep", "reports", "forecast", "anomalies"),
     "users": ("refresh", "writes", "reports", "churn"),
-    "eventlog": ("publishing", "ingest", "links", "lookups", "payloads"),
+    "eventlog": ("publishing", "ingest", "links", "lookups", "event_store", "archive", "payloads"),
     "plans": ("standard",),
     "safety": ("reports",),
     "quality": ("checks",),

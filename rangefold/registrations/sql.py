@@ -78,3 +78,20 @@ PUBLISHED_LISTING = """
     SELECT *, row_number() OVER (ORDER BY minute DESC, source) AS line_no,
            sum(total) OVER ()::BIGINT AS model_total, (SELECT count(*) FROM published) AS log_total
     FROM totals"""
+
+TOTALS_AFTER_BACKFILL = f"""
+    WITH {CHECKED_REGISTRATIONS}
+    SELECT minute, source, (sum(users) FILTER (run = 2))::BIGINT AS backfilled,
+           sum(users)::BIGINT AS total
+    FROM (SELECT greatest(run_no, 2) AS run, minute, source, count(DISTINCT user_id) AS users
+          FROM accepted GROUP BY ALL)
+    GROUP BY ALL"""
+
+RECOVERED_TOTALS = f"""
+    WITH {CHECKED_REGISTRATIONS},
+    mended AS (SELECT date_trunc('minute', created_at) AS minute, 'unknown' AS source,
+                      count(*) AS events, count(DISTINCT user_id) AS users
+               FROM bad WHERE user_text IS NULL OR user_id IS NOT NULL GROUP BY 1)
+    SELECT minute, source, p.total AS total_before, coalesce(events, 0) AS recovered,
+           coalesce(p.total, 0) + coalesce(users, 0) AS total
+    FROM per_minute p FULL JOIN mended USING (minute, source)"""
