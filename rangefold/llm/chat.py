@@ -121,7 +121,8 @@ def parse(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
             return F.when(F.forall(turns, lambda turn: turn.role.isNotNull()), turns)
 
         is_closed = (F.size(marks) % 2 == 0) & (F.element_at(gaps, -1) == "")
-        return F.when(is_closed, let(F.transform(positions(F.size(marks), 2), read_turn), if_all_known))
+        turns = F.transform(positions(F.size(marks), 2), read_turn)
+        return F.when(is_closed, let(turns, if_all_known))
 
     pattern = template.control_pattern
     tokens = F.array(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern))

@@ -49,6 +49,20 @@ def by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return attach(docs, ids.select("doc_id"), name, {"doc_id": F.col("doc_id")}, how)
 
 
+def surplus_ids(verdicts: DataFrame) -> DataFrame:
+    """From a (doc_id, kept) per row: the ids that lose rows, since they are not kept or repeat."""
+    ids = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    return ids.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)").drop("rows")
+
+
+def without_surplus(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Drop the pinned `surplus_ids`. Of a kept id, one row stays for each of its texts."""
+    single = by_ids(docs, surplus, "left_anti")
+    if (repeated := surplus.where("kept")).isEmpty():
+        return single
+    return single.union(by_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
     """Give the `changed` documents a new text, and keep `n_chars` true if the table has it."""
     new = {"text": text, "n_chars": F.length(text)}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.llm.columns import ascii_lower, or_empty
-from rangefold.llm.corpus import by_ids, read_documents
+from rangefold.llm.corpus import by_ids, read_documents, surplus_ids, without_surplus
 from rangefold.operators.joins import salted_join
 from rangefold.scratch import pin, settled
 
@@ -71,6 +71,16 @@ def _combine(suspects: DataFrame) -> DataFrame:
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents that `exact_duplicates` keeps, in their own columns, and each row only once."""
+    return without_surplus(docs, _surplus_ids(docs))
+
+
+@settled
+def _surplus_ids(docs: DataFrame) -> DataFrame:
+    return surplus_ids(exact_duplicates(docs))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document how many share its text, and which one of them stays."""
     groups = exact_duplicates(read_documents(spark, data_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rangefold.llm.batches import slices
 from rangefold.llm.columns import sliding, words_of
-from rangefold.llm.corpus import read_documents
+from rangefold.llm.corpus import read_documents, with_computed
 from rangefold.scratch import pin, working_scope
 
 UNDETERMINED = "und"
@@ -60,8 +60,9 @@ def train_language_model(
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    size = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<string,bigint>")[F.col("lang")]
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
+    size_of = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<string, bigint>")
+    lot = F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("lang")])
+    sample = labelled.where(lot < documents_per_language)
 
     with working_scope():
         counts = pin(_feature_counts(sample, longest_gram))
@@ -89,7 +90,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, output: str = "lang
             for texts in slices(batch, pc.list_value_length(batch), _WORDS_AT_ONCE):
                 yield _predict(texts, model)
 
-    return docs.withColumn(output, predict(_words("text")))
+    return with_computed(docs, output, predict(_words("text")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:
     padded = F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "")
     grams = [sliding(padded, n, F.concat) for n in range(1, longest_gram + 1)]
     kinds = words.select("lang", "count", F.posexplode(F.array(F.array("word"), *grams)))
-    features = kinds.select("lang", "count", F.col("pos").alias("n"), F.explode("col").alias("feature"))
+    features = kinds.selectExpr("lang", "count", "pos AS n", "explode(col) AS feature")
     counts = features.where(F.col("feature") != " ").groupBy("lang", "n", "feature")
     return counts.agg(F.sum("count").alias("count"))
 

@@ -1,6 +1,7 @@
 """The notices by which common licenses are recognised."""
 
 # SPDX identifiers, each with its usual one-line statements and the opening of its standard header.
+# Variants that keep such a header match it too: BSD-3-Clause that of BSD-2-Clause, LGPL the GPL's.
 NOTICES = (
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -23,9 +24,18 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-2.0", "Software Foundation; either version 2 of"),
+    (
+        "GPL-2.0",
+        "GNU General Public License as published by the Free Software Foundation; either version 2 "
+        "of the",
+    ),
     ("GPL-3.0", "GNU General Public License, version 3"),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    (
+        "GPL-3.0",
+        "GNU General Public License as published by the Free Software Foundation, either version 3 "
+        "of the",
+    ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "

@@ -7,7 +7,7 @@ template are read again, to count exactly how much of it they contain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +96,8 @@ def scan_licenses(
         return F.filter(measured, lambda m: 100 * m.found >= settings.min_percent * m.wanted)
 
     marked = attach(texts, retrieved, "retrieved", {"doc_id": F.col("doc_id")}, "left")
-    matches = F.when(F.col("retrieved").isNotNull(), let(_shingles("text", settings, phrase), verify))
+    verified = let(_shingles("text", settings, phrase), verify)
+    matches = F.when(F.col("retrieved").isNotNull(), verified)
     licenses = F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array())
     containment = F.array_max(F.transform("matches", lambda m: m.found / m.wanted))
     return marked.select("doc_id", matches.alias("matches")).select(
@@ -109,7 +110,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
-def _shingles(text: Column | str, settings: ScanSettings, combine) -> Column:
+def _shingles(text: Column | str, settings: ScanSettings, combine: Callable[..., Column]) -> Column:
     return sliding(words_of(F.lower(text), _TOKEN), settings.shingle_words, combine)
 
 

@@ -1,8 +1,8 @@
 """Temperature mixing: resample sources towards even weights, within a budget of tokens.
 
 A source's weight is its share of the tokens raised to an exponent between 0 (all equal) and 1 (as
-they come). Its documents are hashed into blocks. Every epoch takes the blocks in a new seeded order,
-until the source's budget is spent. The plan is made on counts alone and then joined to the texts.
+they come). Its documents are hashed into blocks. Every epoch takes the blocks in a new seeded
+order, until the source's budget is spent. The plan is made on counts and then joined to the texts.
 """
 
 from __future__ import annotations
@@ -98,8 +98,8 @@ def choose_exponent(sources: Mapping[int, int], budget: int, mixture: Mixture) -
 
     def entropy(exponent: float) -> float:
         whole = _normaliser(sources, exponent)
-        weights = {size: size**exponent / whole for size in sources}
-        return -sum(count * weights[size] * math.log(weights[size]) for size, count in sources.items())
+        weights = ((size**exponent / whole, count) for size, count in sources.items())
+        return -sum(count * weight * math.log(weight) for weight, count in weights)
 
     def repeats_little(exponent: float) -> bool:
         smallest = min(sources)
@@ -129,7 +129,7 @@ def _bisect(holds: Callable[[float], bool], safe: float, wanted: float) -> float
 
 @settled
 def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """A row per source, epoch and block to draw; the one cut short by the budget has `last_rank`."""
+    """A row per source, epoch and block to draw; one cut short by the budget has `last_rank`."""
     sizes = pin(sizes).where("tokens > 0")
     blocks = sizes.groupBy("source", "block").agg(F.sum("tokens").alias("tokens"))
     blocks = pin(blocks.withColumn("size", F.sum("tokens").over(Window.partitionBy("source"))))
@@ -142,7 +142,8 @@ def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     exponent = choose_exponent(sources, budget, mixture) if sources else 1.0
 
     weight = F.pow("size", F.lit(exponent)) / _normaliser(sources, exponent)
-    budgeted = blocks.withColumns({"weight": weight, "budget": F.round(weight * budget).cast("long")})
+    own_budget = F.round(weight * budget).cast("long")
+    budgeted = blocks.withColumns({"weight": weight, "budget": own_budget})
     epochs = F.sequence(F.lit(0), F.expr("int((budget - 1) div size)"))
     shuffled = Window.partitionBy("source", "epoch").orderBy(
         F.xxhash64(F.lit(mixture.seed), "source", "epoch", "block"), "block"
@@ -150,12 +151,15 @@ def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     spent = F.col("epoch") * F.col("size") + F.sum("tokens").over(shuffled) - F.col("tokens")
     draws = budgeted.where("budget > 0").withColumn("epoch", F.explode(epochs))
     draws = pin(draws.withColumn("left", F.col("budget") - spent).where("left > 0"))
+    return draws.join(_last_ranks(draws, sizes), ["source", "block", "epoch"], "left").selectExpr(
+        "source", "block", "weight", "epoch", "1 - left / budget AS position", "last_rank"
+    )
+
 
+def _last_ranks(draws: DataFrame, sizes: DataFrame) -> DataFrame:
+    """In each block that holds more tokens than are `left`, the last document to be drawn."""
     cut = draws.where("left < tokens").select("source", "block", "epoch", "left")
     in_cut = sizes.join(broadcast_if_small(cut), ["source", "block"])
     counted = running(in_cut, ["rank"], by=["source"], before=total("tokens", "before"))
-    last = counted.where("before < left").groupBy("source", "block", "epoch")
-    position = (1 - F.col("left") / F.col("budget")).alias("position")
-    return draws.join(last.agg(F.max("rank").alias("last_rank")), ["source", "block", "epoch"], "left").select(
-        "source", "block", "weight", "epoch", position, "last_rank"
-    )
+    drawn = counted.where("before < left").groupBy("source", "block", "epoch")
+    return drawn.agg(F.max("rank").alias("last_rank"))

@@ -31,7 +31,8 @@ SHARED_LINES = rf"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
 stripped AS (
-  SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines),
+  SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+  FROM lines),
 judged AS (
   SELECT *, length(bare) >= 40 AND count(DISTINCT doc_id) OVER same >= 5
     AND doc_id < max(doc_id) OVER same AS dropped

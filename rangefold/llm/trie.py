@@ -25,8 +25,11 @@ class DoubleArrayTrie:
         taken = bytearray()
 
         def make_room(size: int) -> None:
-            for array, blank in (taken, 0), (trie.base, 0), (trie.check, NOTHING), (trie.value, NOTHING):
-                array.extend([blank] * (size - len(array)))
+            missing = size - len(taken)
+            taken.extend([0] * missing)
+            trie.base.extend([0] * missing)
+            trie.check.extend([NOTHING] * missing)
+            trie.value.extend([NOTHING] * missing)
 
         make_room(512)
         # Nodes other than the root lie above 255, so that no base is negative.
@@ -40,7 +43,7 @@ class DoubleArrayTrie:
                 continue
             children = {byte: list(group) for byte, group in groupby(keys, lambda key: key[depth])}
             lowest = keys[0][depth]
-            # Only children fill the gaps, which larger families would mostly try in vain.
+            # A single child fills the first gap. Several would mostly try the old gaps in vain.
             first_free = taken.index(0, first_free)
             slot = first_free if len(children) == 1 else taken.index(0, wide_from)
             make_room(slot + 512)

@@ -16,7 +16,8 @@ URLS = (
     None, "", "example.org/es/1", "://", "http://org", "http://org/", "HTTP://WWW.Example.ORG/es/É",
     "http://example.org/ES/", "http://example.org/en/1", "http://example.org/en/2",
     "http://badexample.org/es/", "http://example.org.net/es/", "http://example.org:80/es/",
-    "http://a.com?next=http://b.org/", "http://a.com#/de/", "http://É.com/de/x\ny?z#w", "x://.com/fr/",
+    "http://a.com?next=http://b.org/", "http://a.com#/de/", "http://É.com/de/x\ny?z#w",
+    "x://.com/fr/",
 )
 
 
@@ -33,7 +34,7 @@ def corpus_dirs(sample_dir, tmp_path_factory):
     footer = "É: this made-up footer has over forty characters."
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(text and text.upper() for text in ODD_TEXTS)]
     texts += [edited(prose(0, 200), seed, seed % 5) for seed in range(20)]
-    texts += [f"{prose(seed)}\n{footer}\n\t{footer.upper()} \n{footer.lower()}" for seed in range(6)]
+    texts += [f"{prose(n)}\n{footer}\n\t{footer.upper()} \n{footer.lower()}" for n in range(6)]
     odd = write_corpus(tmp_path_factory.mktemp("odd"), texts, URLS)
     return [sample_dir, odd, write_corpus(tmp_path_factory.mktemp("empty"), [], [])]
 

@@ -47,21 +47,22 @@ def test_hostile_conversations_come_back_exactly(spark, template):
     def noise():
         return "".join(dice.choices(bits, k=dice.randrange(6)))
 
-    chats = [
-        [(dice.choice(["user", "assistant", "system", None, noise()]), noise()) for _ in range(n % 9 + 1)]
-        for n in range(200)
-    ]
+    def role():
+        return dice.choice(["user", "assistant", "system", None, noise()])
+
+    chats = [[(role(), noise()) for _ in range(n % 9 + 1)] for n in range(200)]
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     dice.shuffle(rows)
     formatted = format_chats(frame(spark, TURNS, rows), template, turns_per_part=4)
     expected = [plain_digests(n, chat) for n, chat in enumerate(chats)]
     assert rows_of(read_back(formatted, template), *DIGESTS) == expected
-    marks = sum(len(re.findall(template.control_pattern, text)) for (text,) in rows_of(formatted, "text"))
-    assert marks == 2 * len(rows)
+    marks = [re.findall(template.control_pattern, text) for (text,) in rows_of(formatted, "text")]
+    assert sum(map(len, marks)) == 2 * len(rows)
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
-    broken = ["[INST]a", "[INST]a</s>", "x[INST]a[/INST]", "[INST]a[/INST]x", "[INST]<s><s>[/INST]", None]
+    broken = ["[INST]a", "[INST]a</s>", "x[INST]a[/INST]", "[INST]a[/INST]x", None]
+    broken.append("[INST]<s><s>[/INST]")
     texts = frame(spark, "text string", [(text,) for text in [*broken, ""]])
     assert rows_of(texts, parse(F.col("text"))) == [(None,)] * len(broken) + [([],)]
 
@@ -88,7 +89,8 @@ def test_nulls_ties_repeats_and_extra_columns(spark):
 def test_an_endless_conversation_is_split_and_shuffled_once(spark):
     chat = [(["user", "assistant"][turn % 2], f"é{turn}") for turn in range(20_000)]
     chat.append(("assistant", "long</s>" * 100_000))
-    formatted = format_chats(frame(spark, TURNS, [(1, turn, *said) for turn, said in enumerate(chat)]))
+    rows = [(1, turn, *said) for turn, said in enumerate(chat)]
+    formatted = format_chats(frame(spark, TURNS, rows))
     plan = plan_of(formatted)
     assert plan.count("Exchange") == 1 and "Python" not in plan
     assert formatted.count() == 20

@@ -3,9 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rangefold.llm.exact_dedup import exact_duplicates
+from rangefold.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rangefold.operators import joins
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
@@ -28,7 +33,8 @@ def test_colliding_digests_and_a_hot_text_over_many_salts(
 
 def test_null_ids_repeated_rows_and_long_texts(spark):
     long = prose(1, 200_000)
-    rows = [(None, "a"), (1, "a"), (1, "b"), (2, "A"), (2, "A"), (3, long), (4, long), (5, long + "!")]
+    rows = [(None, "a"), (1, "a"), (1, "b"), (2, "A"), (2, "A")]
+    rows += [(3, long), (4, long), (5, long + "!")]
     docs = with_clashing_columns(documents(spark, [t for _, t in rows], [i for i, _ in rows]))
     assert rows_of(exact_duplicates(docs), *RESULT) == [
         (None, None, 1, True),
@@ -40,3 +46,11 @@ def test_null_ids_repeated_rows_and_long_texts(spark):
         (4, 4, 2, True),
         (5, 5, 1, True),
     ]
+
+
+def test_dropping_leaves_one_row_of_each_text(spark):
+    texts = ["a", "A", "A", None, "", "b"]
+    docs = with_clashing_columns(documents(spark, texts, [1, 2, 2, 3, 4, 5]))
+    kept = drop_exact_duplicates(docs)
+    assert rows_of(kept, "doc_id", "text") == [(2, "A"), (4, ""), (5, "b")]
+    assert_clashing_columns_survive(docs, kept)

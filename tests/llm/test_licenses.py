@@ -16,7 +16,8 @@ def shingles(text):
 
 def plain_scan(text):
     own = shingles(text)
-    shares = [(name, len(own & shingles(notice)) / len(shingles(notice))) for name, notice in NOTICES]
+    wanted = [(name, shingles(notice)) for name, notice in NOTICES]
+    shares = [(name, len(own & theirs) / len(theirs)) for name, theirs in wanted]
     matches = [(name, share) for name, share in shares if share >= 0.8]
     return sorted({name for name, _ in matches}), max((s for _, s in matches), default=None)
 
@@ -42,7 +43,7 @@ def test_the_sample_corpus(spark, sample_dir):
 
 
 def test_similar_notices_are_told_apart(spark):
-    texts = ["Licensed under CC BY-NC 4.0.", "Under the GNU General Public License, version 2.", "MIT"]
+    texts = ["Licensed under CC BY-NC 4.0.", "The GNU General Public License, version 2.", "MIT"]
     found = rows_of(scan_licenses(documents(spark, texts)), "doc_id", "licenses")
     assert found == [(0, ["CC-BY-NC-4.0"]), (1, ["GPL-2.0"]), (2, [])]
 
@@ -51,7 +52,7 @@ def test_odd_rows_and_templates(spark):
     notice = "free for all"
     docs = with_clashing_columns(documents(spark, [notice, notice, notice, None], [None, 1, 1, 1]))
     found = scan_licenses(docs, [("short", "free for"), ("mine", notice), ("mine", notice)])
-    assert rows_of(found) == [(None, [], None), (1, [], None), (1, ["mine"], 1.0), (1, ["mine"], 1.0)]
+    assert rows_of(found) == [(None, [], None), (1, [], None)] + [(1, ["mine"], 1.0)] * 2
     assert rows_of(scan_licenses(docs, []), "licenses") == [([],)] * 4
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):

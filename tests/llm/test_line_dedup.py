@@ -18,7 +18,7 @@ def test_a_line_goes_from_forty_characters_and_five_documents(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
-def test_odd_rows_keep_their_place_and_columns(spark, as_on_large_data, monkeypatch, broadcast_bytes):
+def test_odd_rows_and_columns_stay(spark, as_on_large_data, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     once = "o" * 40
     rows = [
@@ -32,7 +32,8 @@ def test_odd_rows_keep_their_place_and_columns(spark, as_on_large_data, monkeypa
         (5, f"{FOOTER}\nc\n" * 50_000, "c\n" * 50_000),
         (6, FOOTER, FOOTER),
     ]
-    docs = with_clashing_columns(documents(spark, [row[1] for row in rows], [row[0] for row in rows]))
+    ids, texts, _ = zip(*rows)
+    docs = with_clashing_columns(documents(spark, texts, ids))
     cleaned = drop_shared_lines(docs, min_documents=2)
     expected = [(doc_id, left, None if left is None else len(left)) for doc_id, _, left in rows]
     assert rows_of(cleaned, "doc_id", "text", "n_chars") == expected

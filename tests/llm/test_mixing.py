@@ -57,7 +57,7 @@ def test_every_source_gets_its_budget_however_rows_are_spread(spark, as_on_large
         assert 0 <= drawn - round(weight * mixture.budget) < 40
         epochs = drawn / sizes[source]
         assert {times[doc_id] for doc_id in ids} == {math.floor(epochs), math.ceil(epochs)}
-        early = sum(words[i] for i, _, _, position in found if sources[i] == source and position < 0.5)
+        early = sum(words[i] for i, *_, place in found if sources[i] == source and place < 0.5)
         assert early / drawn == pytest.approx(0.5, abs=0.05)
 
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
@@ -77,7 +77,8 @@ def test_each_epoch_and_seed_has_its_own_order(spark):
 
 def test_odd_rows(spark):
     texts = ["a b", "a b", "c", "long " * 100_000, None, "", " "]
-    docs = with_clashing_columns(documents(spark, texts, [1, 1, None, 2, 3, 4, 5], [None] * 6 + ["x"]))
+    ids, sources = [1, 1, None, 2, 3, 4, 5], [None] * 6 + ["x"]
+    docs = with_clashing_columns(documents(spark, texts, ids, sources))
     mixed = mixed_documents(docs)
     assert rows_of(mixed, "doc_id") == [(None,), (1,), (1,), (2,)]
     assert_clashing_columns_survive(docs, mixed)

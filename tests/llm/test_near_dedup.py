@@ -90,10 +90,10 @@ def test_the_exact_search_alone_finds_every_link_over_many_tiles(spark, monkeypa
     sets = plain_sets(texts)
     # One large component to begin with, so that it fills several blocks of its own.
     start = {n: n if n % 3 else 0 for n in sets}
-    hashed = [(n, shingle_set(text.encode(), 5).view(np.int64).tolist()) for n, text in enumerate(texts)]
+    hashed = [shingle_set(text.encode(), 5).view(np.int64).tolist() for text in texts]
     links = leftovers.links_between_components(
         frame(spark, "doc_id bigint, component bigint", list(start.items())),
-        spark.createDataFrame(hashed, "doc_id bigint, shingles array<bigint>"),
+        spark.createDataFrame(list(enumerate(hashed)), "doc_id bigint, shingles array<bigint>"),
         min_percent=85,
     )
     expected = smallest_reachable(sets, [*start.items(), *similar_pairs(sets, 85)])
@@ -103,7 +103,8 @@ def test_the_exact_search_alone_finds_every_link_over_many_tiles(spark, monkeypa
 def test_dropping_leaves_one_of_each_group_and_all_wordless_rows(spark):
     long, words = prose(1, 100_000), prose(2, 104).split()
     rows = [
-        (None, "a b"), (1, "A\tb"), (1, "A\tb"), (2, "a b"), (3, None), (4, None), (5, ""), (6, " "),
+        (None, "a b"), (1, "A\tb"), (1, "A\tb"), (2, "a b"),
+        (3, None), (4, None), (5, ""), (6, " "),
         (7, long), (8, edited(long, 1, 100)),
         (9, " ".join(words)), (10, " ".join(words[:84])), (11, " ".join(words[21:])),
     ]

@@ -34,7 +34,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    return SentencePieceProcessor(model_file=model_file)
 
 
 def look_up(trie, key):
@@ -78,7 +79,7 @@ def test_the_search_finds_the_best_of_all_spellings(vocabulary):
 
 def test_a_character_without_a_piece_becomes_its_bytes(vocabulary, library):
     ids = viterbi(" the\U0001d11e\n".encode(), vocabulary)
-    assert library.id_to_piece(list(ids)) == ["▁the", "<0xF0>", "<0x9D>", "<0x84>", "<0x9E>", "<0x0A>"]
+    assert " ".join(library.id_to_piece(list(ids))) == "▁the <0xF0> <0x9D> <0x84> <0x9E> <0x0A>"
 
 
 def test_cutting_changes_no_id_and_every_text_comes_back(spark, vocabulary):
@@ -107,7 +108,8 @@ def test_decoding_ids_that_spell_nothing(spark, vocabulary, library):
     the, broken = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
     rows = [(0, None), (1, []), (2, [1, the, None, -5, 10**6, the, 2]), (3, [broken])]
     ids = spark.createDataFrame(rows, "n int, ids array<int>")
-    assert rows_of(ids, "n", decode("ids", vocabulary)) == [(0, None), (1, ""), (2, "the the"), (3, "\ufffd")]
+    found = rows_of(ids, "n", decode("ids", vocabulary))
+    assert found == [(0, None), (1, ""), (2, "the the"), (3, "\ufffd")]
 
 
 def test_rows_and_columns_stay(spark, vocabulary):

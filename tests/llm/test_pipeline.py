@@ -21,9 +21,10 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
         assert docs.dtypes == columns
         docs = after[name] = pin(stage(spark, docs, None))
 
-    assert {doc_id for (doc_id,) in rows_of(after["quality_rules"], "doc_id")} == set(range(42))
-    assert dict(rows_of(after["quality_rules"], "doc_id", "text"))[3] == f"{prose(3, 100)}\n{FOOTER}"
-    assert [i for i, text in rows_of(after["line_dedup"], "doc_id", "text") if FOOTER in text] == [39]
+    cleaned = dict(rows_of(after["quality_rules"], "doc_id", "text"))
+    assert list(cleaned) == list(range(42)) and cleaned[3] == f"{prose(3, 100)}\n{FOOTER}"
+    deduped = rows_of(after["line_dedup"], "doc_id", "text")
+    assert [doc_id for doc_id, text in deduped if FOOTER in text] == [39]
     assert rows_of(after["near_dedup"], "doc_id") == [(doc_id,) for doc_id in range(40)]
     drawn = Counter(source for (source,) in rows_of(after["source_mixing"], "source"))
     assert 20 <= drawn["large"] < 30 and 10 < drawn[None] <= 20
@@ -31,6 +32,14 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert rows_of(encoded, "doc_id") == rows_of(after["source_mixing"], "doc_id")
 
 
+def test_the_script_writes_the_tokens(spark, tmp_path):
+    rows = [(1, prose(1), "en", "web", None), (2, prose(1), "en", "web", None)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
+    assert rows_of(tokens, "doc_id", "round_trip") == [(1, True)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))

@@ -36,7 +36,8 @@ def plain_measures(text):
 
 
 def judge(spark, texts, rules=QualityRules()):
-    return [quality for _, quality in rows_of(assess(documents(spark, texts), rules), "doc_id", "quality")]
+    judged = assess(documents(spark, texts), rules)
+    return [quality for _, quality in rows_of(judged, "doc_id", "quality")]
 
 
 def test_the_measures_equal_a_plain_count(spark):
@@ -60,7 +61,7 @@ def test_each_rule_removes_its_lines_and_leaves_prose(spark):
         "": None,
         "No.": None,
         "Really?! I had not heard of that.": None,
-        "We write a | b | c to say that any one of these three letters may stand here, no more.": None,
+        "We write a | b | c to say that any one of these three letters may stand here.": None,
         f"{prose(2, 40)} It also has a privacy policy.": None,
     }
     body = prose(1, 100)
@@ -84,7 +85,8 @@ def test_filtering_keeps_the_columns_and_repeated_rows(spark):
     texts = [f"{MENU}\n{body}", body, body, body, *ODD_TEXTS[:5]]
     docs = with_clashing_columns(documents(spark, texts, [1, 2, 2, None, 4, 5, 6, 7, 8]))
     good = keep_good_documents(docs)
-    assert rows_of(good, "doc_id", "text", "n_chars") == [(i, body, len(body)) for i in (None, 1, 2, 2)]
+    expected = [(doc_id, body, len(body)) for doc_id in (None, 1, 2, 2)]
+    assert rows_of(good, "doc_id", "text", "n_chars") == expected
     assert_clashing_columns_survive(docs, good)
     assert keep_good_documents(documents(spark, [])).isEmpty()
 
