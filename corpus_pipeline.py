@@ -7,6 +7,9 @@ stated by the operator that it calls.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rangefold.llm.corpus import read_documents
@@ -15,11 +18,12 @@ from rangefold.llm.mixing import mixed_documents
 from rangefold.llm.near_dedup import drop_near_duplicates
 from rangefold.llm.pieces import checked_tokens, load_vocabulary
 from rangefold.llm.quality import keep_good_documents
-from rangefold.scratch import pin, settled
+from rangefold.scratch import pin, settled, working_scope
+from rangefold.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that are null, short or mostly junk."""
+    """Remove the lines that are not prose, and documents that are null, short or mostly junk."""
     return keep_good_documents(docs)
 
 
@@ -29,7 +33,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of texts that share 80% of their five-word shingles."""
+    """Keep the smallest doc_id of each group linked by sharing 80% of five-word shingles."""
     return drop_near_duplicates(docs)
 
 
@@ -52,11 +56,29 @@ STAGES = [
 ]
 
 
-@settled
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each written to the shared folder and read by the next."""
+def _through_all_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
         docs = pin(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+@settled
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to `documents`, each written to the shared folder and read by the next."""
+    return _through_all_stages(spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new Parquet folder for the tokens")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    with working_scope():
+        _through_all_stages(spark, args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
