@@ -108,6 +108,7 @@ class ParquetLog(Log):
         super().__init__(spark, schema, id_column)
         self.path = str(path)
         self._folder = Folder(spark, self.path)
+        self._listed: dict[str, Extent] = {}
 
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
         if (after, up_to) == (None, None) or not self._folder.is_folder():
@@ -120,23 +121,32 @@ class ParquetLog(Log):
         files = self._overlapping(after, up_to)
         whole = [extent for extent in files.values() if extent.lies_within(after, up_to)]
         if cut := [file for file, extent in files.items() if not extent.lies_within(after, up_to)]:
-            whole.append(Extent.of(self._within(self._scan_files(cut), after, up_to), self.id_column))
+            rows = self._within(self._scan_files(cut), after, up_to)
+            whole.append(Extent.of(rows, self.id_column))
         return Extent.joining([extent for extent in whole if extent.rows])
 
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.path, self.schema)
 
     def _overlapping(self, after: int | None, up_to: int | None) -> dict[str, Extent]:
-        """List the folder, measure the files that are new, and keep those with ids in the range."""
+        """The files with ids in the range. Only a range beyond the last listing needs a new one."""
+        listed = self._listed
+        if up_to is None or not any(file.overlaps(up_to - 1, None) for file in listed.values()):
+            listed = self._listed = self._list()
+        return {file: extent for file, extent in listed.items() if extent.overlaps(after, up_to)}
+
+    def _list(self) -> dict[str, Extent]:
+        """All files of the folder, of which only the new ones are opened."""
         files, known = self._folder.parquet_files(), self.file_extents
         if new := [file for file in files if file not in known]:
-            rows = _measured(self._scan_files(new), self.id_column, _file=F.col("_metadata.file_path"))
+            own_file = F.col("_metadata.file_path")
+            rows = _measured(self._scan_files(new), self.id_column, _file=own_file)
             found = {_path_of(file): Extent(*extent) for file, *extent in rows.collect()}
             measured = {file: found.pop(_path_of(file), Extent()) for file in new}
             if found:
                 raise RuntimeError(f"{min(found)} was read, but is not listed in {self.path}")
             known.update(measured)
-        return {file: known[file] for file in files if known[file].overlaps(after, up_to)}
+        return {file: known[file] for file in files}
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
