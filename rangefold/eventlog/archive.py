@@ -71,9 +71,9 @@ def archive(log: StoredLog, jobs: Sequence[Job], is_old: Column) -> Extent:
 def archive_processed_events(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 28)
 ) -> DataFrame:
-    """Archive a copy of the log under a fast and a slow job, let both finish, and compare by day."""
-    log, catalog = working_copy(event_log(spark, data_dir)), Catalog(spark, new_folder(spark, "jobs"))
-    ends = even_ends(log)
+    """Archive a copy of the log under a fast and a slow job, let both finish, and compare."""
+    log = working_copy(event_log(spark, data_dir))
+    catalog, ends = Catalog(spark, new_folder(spark, "jobs")), even_ends(log)
     jobs = {name: catalog.define(name, log, EVENTS_PER_DAY) for name in ("fast", "slow")}
     jobs["fast"].run(ends[2])
     jobs["slow"].run(ends[1])

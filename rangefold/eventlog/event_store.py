@@ -1,4 +1,4 @@
-"""A growing copy of the events and links, laid out for lookups by UUID, stream and business time."""
+"""A growing store of events and links, laid out for lookups by UUID, stream and business time."""
 
 from __future__ import annotations
 

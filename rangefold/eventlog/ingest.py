@@ -72,7 +72,8 @@ def _unanswered(envelopes: DataFrame, receipts: DataFrame) -> DataFrame:
     count = hashed.count()
     receipts = held(prefilter(receipts, hashed.select("txn_id"), count))
     attempts = hashed.groupBy("txn_id").agg(F.bit_xor("content").alias("attempt"))
-    new = attempts.join(receipts.select(*attempts.columns).distinct(), attempts.columns, "left_anti")
+    judged = receipts.select("txn_id", "attempt").distinct()
+    new = attempts.join(judged, judged.columns, "left_anti")
     pending = salted_join(hashed, new, ["txn_id"], spread_by=["step"], row_count=count)
     appended = receipts.where("outcome = 'appended'")
     return pending.join(appended, [*PUBLISH_ORDER, "content"], "left_anti")

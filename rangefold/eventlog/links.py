@@ -78,7 +78,7 @@ def _numbered_links(links: DataFrame, events: DataFrame) -> DataFrame:
 def read_streams_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stream's stored events, numbered in the order in which they were linked.
 
-    Of events that share a UUID, a link means the lowest id. Payloads are joined last, and move once.
+    Of events that share a UUID, a link means the lowest id. Payloads are joined last and move once.
     """
     events = read_table(spark, data_dir, "domain_events")
     links = _numbered_links(read_table(spark, data_dir, "stream_links"), events)

@@ -42,7 +42,8 @@ def causation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     lowest id is meant. A chain that loops has no root and no depth.
     """
     events = read_table(spark, data_dir, "domain_events")
-    causes = pin(with_string_field(events, "metadata", "causation_id", "cause").select("id", "cause"))
+    with_cause = with_string_field(events, "metadata", "causation_id", "cause")
+    causes = pin(with_cause.select("id", "cause"))
     parents = events.groupBy(F.col("event_id").alias("cause")).agg(F.min("id").alias("parent"))
     caused = salted_join(causes.dropna(), parents, ["cause"], spread_by=["id"], how="left")
     return find_roots(union_all([caused, causes.where("cause IS NULL")]))

@@ -114,7 +114,7 @@ def explode_field_types(rows: DataFrame, text: str) -> DataFrame:
 
 
 def set_field(text: str, key: str, value: Column) -> Column:
-    """The JSON object with one more member, which overrides any of that key. Other text is replaced."""
+    """The JSON object with the key set to the value. Text that is no object counts as `{}`."""
     member = to_payload(value.alias(key))
     has_members = F.col(text).rlike(r'\A\s*\{\s*"') & is_json(text)
     extended = F.concat(F.regexp_replace(text, r"\}\s*\z", ","), F.substr(member, F.lit(2)))

@@ -76,7 +76,8 @@ class PythonReducer(Reducer):
         step, state_type = self.step, StructType.fromDDL(self.state_schema)
 
         def fold_chunks(chunks: pa.Array, starts: pa.Array) -> pa.Array:
-            ends = [reduce(step, chunk.as_py(), start.as_py()) for chunk, start in zip(chunks, starts)]
+            pairs = zip(chunks, starts)
+            ends = [reduce(step, chunk.as_py(), start.as_py()) for chunk, start in pairs]
             return pa.array(ends, to_arrow_type(state_type))
 
         return F.arrow_udf(fold_chunks, state_type)(events, state)

@@ -133,7 +133,7 @@ class Job:
         return self.stored().read(self._released)
 
     def replay_quarantine(self, repair: Callable[[DataFrame], DataFrame]) -> Extent:
-        """Take the quarantined rows that pass after `repair` as one more range, and tell its extent.
+        """Take the quarantined rows that pass after `repair` as one more range, and tell which.
 
         `repair` takes and returns log rows. Those that it leaves out, or that fail again, stay in
         the quarantine as they were. Model and quarantine change in one commit, so no row is taken

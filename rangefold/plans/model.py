@@ -43,8 +43,9 @@ class Increment:
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(self.extent.rows // ROWS_WORTH_A_TASK, cores)
-        too_few_splits = tasks >= 2 * max(self.extent.splits, 1)
-        return held(parse(self.rows.repartition(tasks, self.id_column) if too_few_splits else self.rows))
+        splits = max(self.extent.splits, 1)
+        rows = self.rows.repartition(tasks, self.id_column) if tasks >= 2 * splits else self.rows
+        return held(parse(rows))
 
     def prior(self, table: Table, keys: DataFrame) -> DataFrame:
         """Stored rows, not merged, among which are all that match the new rows' `keys`."""
@@ -94,7 +95,7 @@ class SqlBody(Model):
 
     `:lo` and `:hi` are bound to the range's inclusive ids. `{log}` holds only that range anyway,
     so a text that forgets the bounds still counts nothing twice. Literal braces are doubled.
-    `json_field(text, key)` and `parse_int32(text)` read payloads as strictly as the built-in models.
+    `json_field(text, key)` and `parse_int32(text)` read payloads just as the built-in models do.
     A null in the table's key fails the run and holds the cursor.
     """
 

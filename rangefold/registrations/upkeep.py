@@ -29,8 +29,9 @@ REGISTRATIONS_BODY = """
 
 
 def stored_sql_job(spark: SparkSession, data_dir: str, body: str = REGISTRATIONS_BODY) -> DataFrame:
-    """Create a SQL job on half the log; as the rest arrives, new runners go on by its name alone."""
-    source, log, root = event_log(spark, data_dir), empty_event_log(spark), new_folder(spark, "jobs")
+    """Create a SQL job on half the log; as the rest arrives, new runners go on by name alone."""
+    source, log = event_log(spark, data_dir), empty_event_log(spark)
+    root = new_folder(spark, "jobs")
     _, half, *later = even_ends(source)
     log.copy_from(source, half)
     backfilled = Catalog(spark, root).rebuild("signups", log, SqlBody(REGISTRATIONS, body)).read()
@@ -43,7 +44,7 @@ def stored_sql_job(spark: SparkSession, data_dir: str, body: str = REGISTRATIONS
 
 
 def name_missing_source(events: DataFrame) -> DataFrame:
-    """A repair: a payload without a source, or that is no JSON object, gets the source 'unknown'."""
+    """A repair: a payload without a source, or that is no JSON object, is from 'unknown'."""
     named = set_field("data", "source", F.lit("unknown"))
     data = F.when(F.col("_source").isNull(), named).otherwise(F.col("data"))
     return with_fields(events, "data", _source="source").withColumn("data", data).drop("_source")

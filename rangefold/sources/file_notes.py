@@ -1,4 +1,4 @@
-"""Keep what a log has learned about its files, so that the next process need not open them again."""
+"""Keep what a log has learned about its files, so that the next process need not open them."""
 
 from __future__ import annotations
 
@@ -33,6 +33,7 @@ class FileNotes:
             return
         table = pa.Table.from_pylist([{"file": file, **asdict(known[file])} for file in new])
         rows = self._log.spark.createDataFrame(table, _FILES.schema).coalesce(1)
+        written = self._store.write_all({_FILES: rows})
         with suppress(ConcurrentCommit):
-            self._store.latest().adding(self._store.write_all({_FILES: rows})).tidied(_FILES).commit()
+            self._store.latest().adding(written).tidied(_FILES).commit()
             self._saved |= new

@@ -21,7 +21,7 @@ BOARDS_AROUND_MIDNIGHT = f"""
                unnest([date, date + 1])::TIMESTAMPTZ AS day
         FROM arrivals)
     SELECT refresh_no, day,
-           (row_number() OVER (PARTITION BY refresh_no ORDER BY count(*) DESC, user_id))::INT AS place,
+           rank() OVER (PARTITION BY refresh_no ORDER BY count(*) DESC, user_id)::INT AS place,
            user_id, count(*) AS total
     FROM ({with_run_no("view_events", "event_id")})
     JOIN refreshes ON date_trunc('day', event_time) = day AND run_no <= batch

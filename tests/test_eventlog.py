@@ -70,14 +70,15 @@ def test_a_transaction_is_appended_whole_or_quarantined_whole(spark):
 def test_a_changed_transaction_is_judged_again(spark):
     log = empty_event_log(spark)
     # The cut-off JSON is made up for the test.
-    broken = [envelope(1, 1, 1), envelope(1, 2, 2, data="{"), envelope(2, 1, 3), envelope(2, 2, 4, "{")]
+    broken = [envelope(1, 1, 1), envelope(1, 2, 2, "{"), envelope(2, 1, 3), envelope(2, 2, 4, "{")]
     assert append_transactions(log, envelopes(spark, *broken, envelope(3, 1, 5))) == Extent(1, 1, 1)
 
     mended, shortened = [envelope(1, 1, 1), envelope(1, 2, 2)], [envelope(2, 1, 3)]
     again = envelopes(spark, *mended, *shortened, envelope(3, 1, 6))
     assert append_transactions(log, again) == Extent(4, 2, 5)
     assert append_transactions(log, envelopes(spark, *mended, envelope(1, 3, 7))) == Extent(1, 6, 6)
-    assert rows_of(log.read(), "id", "event_id") == list(enumerate(map(uuid_of, (5, 1, 2, 3, 6, 7)), 1))
+    in_order = map(uuid_of, (5, 1, 2, 3, 6, 7))
+    assert rows_of(log.read(), "id", "event_id") == list(enumerate(in_order, 1))
 
     answered = receipts(log)
     for load in (again, envelopes(spark, *broken)):

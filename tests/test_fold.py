@@ -82,8 +82,8 @@ def test_a_hot_key_costs_a_python_reducer_no_further_pass(spark, in_phases):
         return {"odd": state["odd"] != (row["id"] % 3 == 0), "sum": state["sum"] + state["odd"]}
 
     phases = Phases("odd", [False, True], lambda a, b: F.struct(b["odd"], a["sum"] + b["sum"]))
-    start = {"odd": False, "sum": 0}
-    reducer = PythonReducer("flip", "odd boolean, sum bigint", start, step, phases if in_phases else None)
+    schema, start = "odd boolean, sum bigint", {"odd": False, "sum": 0}
+    reducer = PythonReducer("flip", schema, start, step, phases if in_phases else None)
     events = spark.range(60_000).withColumn("key", F.lit(7))
     prior = empty_table(spark, f"key int, state struct<{reducer.state_schema}>")
     states = fold(events, "key", "id", reducer, prior, Extent(60_000, 0, 59_999), chunk_size=250)

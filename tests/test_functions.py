@@ -57,7 +57,7 @@ def test_fields_agree_with_a_strict_parser(spark, text_rows):
     payload.define_sql_functions(spark)
     fields = payload.with_fields(text_rows, "text", origin="source")
     fields = payload.with_string_field(fields, "text", "source", "string")
-    for text, found, string, in_sql in rows_of(fields.selectExpr("*", "json_field(text, 'source')")):
+    for text, found, string, in_sql in rows_of(fields, "*", F.expr("json_field(text, 'source')")):
         parsed = strict_loads(text, **as_written)
         value = parsed.get("source") if isinstance(parsed, dict) else None
         if value is None or isinstance(value, str):
@@ -68,15 +68,16 @@ def test_fields_agree_with_a_strict_parser(spark, text_rows):
 
 def test_numbers_read_back_as_they_were_written(spark):
     tokens = ["0.0001", "12345678.5", "1e400", "1.50", "1.5", "-0", "1E+2", '[2.50,{"a":"1.0"}]']
-    rows = frame(spark, "token string, text string", [(t, f'{{"n": 1.0, "x": {t}}}') for t in tokens])
-    found = payload.with_fields(rows, "text", x="x")
+    rows = [(token, f'{{"n": 1.0, "x": {token}}}') for token in tokens]
+    found = payload.with_fields(frame(spark, "token string, text string", rows), "text", x="x")
     assert rows_of(found, "token", "x") == [(token, token) for token in sorted(tokens)]
 
 
 def test_setting_a_field_keeps_the_others(text_rows):
-    for text, changed in rows_of(text_rows, "text", payload.set_field("text", "source", F.lit("$1"))):
-        parsed = strict_loads(text)
-        assert json.loads(changed) == (parsed if isinstance(parsed, dict) else {}) | {"source": "$1"}
+    with_source = payload.set_field("text", "source", F.lit("$1"))
+    for text, changed in rows_of(text_rows, "text", with_source):
+        members = parsed if isinstance(parsed := strict_loads(text), dict) else {}
+        assert json.loads(changed) == members | {"source": "$1"}
 
 
 def test_field_types_agree_with_a_strict_parser(text_rows, texts):

@@ -190,7 +190,8 @@ def test_old_history_moves_the_forecast_but_a_stray_date_does_not(spark):
     start = datetime(2025, 4, 7)
 
     def forecast(oldest_week, *strays):
-        counts = [(start - timedelta(hours=n), 100 if n <= 504 else oldest_week) for n in range(1, 673)]
+        totals = enumerate([100] * 3 * 168 + [oldest_week] * 168, 1)
+        counts = [(start - timedelta(hours=age), total) for age, total in totals]
         rows = [(at, "web", total) for at, total in [*counts, *((at, 1) for at in strays)]]
         hourly = frame(spark, "hour_start timestamp_ntz, source string, total bigint", rows)
         return np.mean(rows_of(forecast_hours(hourly, start, 24), "forecast"))
@@ -226,7 +227,8 @@ def test_a_stray_time_neither_hides_nor_invents_a_silence(spark, tmp_path, days_
 
 def test_partners_are_watched_by_their_rows(spark, tmp_path):
     log = steady_log(96, {100: 300} | dict.fromkeys(range(2000, 2060), 0))
-    signups = [(row[0], "partner", row[5]) for row in log] + [(-1, None, NOON), (-2, "partner", None)]
+    signups = [(row[0], "partner", row[5]) for row in log]
+    signups += [(-1, None, NOON), (-2, "partner", None)]
     found = partner_anomalies(spark, write_tables(tmp_path, partner_signups=signups))
     assert rows_of(found, "kind", "minutes", "observed") == [("burst", 1, 300), ("silence", 60, 0)]
 

@@ -44,7 +44,7 @@ def site(tmp_path_factory):
             event(8, IN, noon(4), user_id=1.5, source="app"),
         ],
         view_events=[view(1, 1), view(2, 1), view(3, 2), view(4, 9), view(5, 2, 8), view(6, None)],
-        opening_view_counts=[(utc(2025, 4, 1), 9, 1), (utc(2025, 4, 1), 5, None), (utc(2025, 4, 1), 6, 1)],
+        opening_view_counts=[(utc(2025, 4, 1), *count) for count in [(9, 1), (5, None), (6, 1)]],
         opening_users=[(1, "registered"), (2, "registered")],
         user_actions=[
             *(action(n, "register", user) for n, user in enumerate([1, 5, 5, None])),
@@ -104,7 +104,10 @@ def test_views_by_status_and_cohort(spark, site):
         (utc(2025, 4, 8), "registered", 1, 1),
     ]
     monday = date(2025, 3, 31)
-    assert rows_of(reports.cohort_activity(spark, site)) == [(monday, 0, 3, 2, 3), (monday, 1, 3, 1, 1)]
+    assert rows_of(reports.cohort_activity(spark, site)) == [
+        (monday, 0, 3, 2, 3),
+        (monday, 1, 3, 1, 1),
+    ]
 
 
 def test_top_users_add_carried_counts_and_break_ties_by_id(spark, site):
@@ -117,8 +120,9 @@ def test_top_users_add_carried_counts_and_break_ties_by_id(spark, site):
 
 
 def test_a_local_day_may_last_23_hours(spark, tmp_path):
-    moments = [utc(2025, 3, 29, 22, 59), utc(2025, 3, 29, 23), utc(2025, 3, 30, 21, 59), utc(2025, 3, 30, 22)]
-    data_dir = write_tables(tmp_path, view_events=[(n, at, 7, None) for n, at in enumerate(moments)])
+    moments = [(29, 22, 59), (29, 23), (30, 21, 59), (30, 22)]
+    views = [(n, utc(2025, 3, *moment), 7, None) for n, moment in enumerate(moments)]
+    data_dir = write_tables(tmp_path, view_events=views)
     assert rows_of(view_counts_local_days(spark, data_dir)) == [
         (date(2025, 3, 29), 7, utc(2025, 3, 28, 23), 1),
         (date(2025, 3, 30), 7, utc(2025, 3, 29, 23), 2),
@@ -191,14 +195,19 @@ def test_lookup_and_audit_tell_stored_events_from_missing_ones(spark, site):
 
 def test_streams_are_read_in_link_order_and_payloads_move_once(spark, site, as_on_large_data):
     found = links.read_streams_in_order(spark, site)
-    assert rows_of(found.drop("data")) == [("a", 1, 3, 4, OUT), ("a", 2, None, 2, IN), ("b", 1, 5, 2, IN)]
-    # One exchange for the numbered links, which were stored without payloads, and one for the events.
+    assert rows_of(found.drop("data")) == [
+        ("a", 1, 3, 4, OUT),
+        ("a", 2, None, 2, IN),
+        ("b", 1, 5, 2, IN),
+    ]
+    # One exchange is for the events, and one for the numbered links, which have no payloads.
     assert plan_of(found).count("Exchange") == 2 and plan_of(found).count("data:string") == 1
 
 
 def test_a_shared_uuid_means_the_lowest_id_and_only_a_string_is_a_cause(spark, tmp_path):
     causes = {1: None, 2: None, 3: '{"causation_id": "123"}', 4: '{"causation_id": 123}'}
-    events = [(n, "123" if n < 3 else str(n), IN, meta, "{}", NOON, None) for n, meta in causes.items()]
+    events = [(n, "123" if n < 3 else str(n), IN, causes[n], "{}", NOON, None) for n in causes]
     data_dir = write_tables(tmp_path, domain_events=events, stream_links=[(1, "a", 0, "123", NOON)])
-    assert rows_of(payloads.causation_roots(spark, data_dir)) == [(1, 1, 0), (2, 2, 0), (3, 1, 1), (4, 4, 0)]
+    roots = payloads.causation_roots(spark, data_dir)
+    assert rows_of(roots) == [(1, 1, 0), (2, 2, 0), (3, 1, 1), (4, 4, 0)]
     assert rows_of(links.read_streams_in_order(spark, data_dir), "log_id") == [(1,)]

@@ -80,7 +80,8 @@ def test_a_writer_is_blamed_only_while_it_is_first_in_line(spark, history):
 
 
 def test_gaps_are_rolled_back_open_or_unexplained(spark, history):
-    assert rows_of(reports.sequence_gaps(spark, history)) == [(4, 5, 2, 1, 0, 1), (7, 7, 1, 0, 1, 0)]
+    gaps = reports.sequence_gaps(spark, history)
+    assert rows_of(gaps) == [(4, 5, 2, 1, 0, 1), (7, 7, 1, 0, 1, 0)]
 
 
 def test_a_report_leaves_only_its_result_behind(spark, history):

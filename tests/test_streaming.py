@@ -144,9 +144,10 @@ def test_a_running_board_rolls_over_at_midnight_without_a_new_row(tmp_path, view
 
 
 @pytest.mark.parametrize(
-    "query", [feeds.streaming_view_counts, feeds.streaming_registrations, feeds.streaming_user_status]
+    "query",
+    [feeds.streaming_view_counts, feeds.streaming_registrations, feeds.streaming_user_status],
 )
-def test_the_interval_reaches_the_trigger_and_nothing_waits_for_it(spark, odd_dir, monkeypatch, query):
+def test_the_interval_is_the_trigger_but_costs_no_wait(spark, odd_dir, monkeypatch, query):
     triggers, trigger = [], DataStreamWriter.trigger
 
     def recording(writer, **options):

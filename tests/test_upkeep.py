@@ -68,12 +68,15 @@ def test_a_range_opens_only_the_files_that_it_overlaps(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_findings", [100, 0], ids=["broadcast", "filtered"])
-def test_a_status_run_opens_only_the_users_near_its_own(spark, tmp_path, events, monkeypatch, max_findings):
+def test_a_status_run_opens_only_the_users_near_its_own(
+    spark, tmp_path, events, monkeypatch, max_findings
+):
     monkeypatch.setattr(status, "MAX_BROADCAST_FINDINGS", max_findings)
     job = Job(tmp_path / "job", events, UserStatus())
     job.create(opening=spark.range(0, 100_000, 10).withColumn("status", F.lit("registered")))
     spoil(list(tmp_path.glob("job/users/part-*/key_folder=[!1]/*.parquet")))
-    events.add(event(1, OUT, user_id=20_000), event(2, IN, user_id=20_010), event(3, IN, user_id=20_011))
+    events.add(event(1, OUT, user_id=20_000), event(2, IN, user_id=20_010))
+    events.add(event(3, IN, user_id=20_011))
     changed = job.run().added_to(status.USERS)
     assert rows_of(changed, "id", "status") == [(20_000, "unregistered"), (20_011, "registered")]
     assert rows_of(job.quarantined(), "id", "reason") == [(2, "duplicate_user")]
@@ -81,7 +84,8 @@ def test_a_status_run_opens_only_the_users_near_its_own(spark, tmp_path, events,
 
 def test_a_sql_job_goes_on_from_its_name_alone(spark, tmp_path, events):
     events.add(event(1, IN, user_id=1, source="web"), event(2, IN, user_id=" +01", source="web"))
-    Catalog(spark, tmp_path / "jobs").rebuild("sql", events, SqlBody(REGISTRATIONS, REGISTRATIONS_BODY))
+    body = SqlBody(REGISTRATIONS, REGISTRATIONS_BODY)
+    Catalog(spark, tmp_path / "jobs").rebuild("sql", events, body)
     events.add(event(3, IN, user_id=1, source="web"), event(4, IN, user_id=1.5, source="web"))
     assert Catalog(spark, tmp_path / "jobs").run("sql").extent == Extent(2, 3, 4)
     assert rows_of(Catalog(spark, tmp_path / "jobs")["sql"].read()) == [(NOON, "web", 2)]
@@ -115,11 +119,12 @@ def test_a_replay_takes_mended_rows_once_and_never_reads_the_log(tmp_path, event
     assert (job.stored().version, job.cursor) == (version, 5)
     assert rows_of(job.read()) == [(NOON, "unknown", 1), (NOON, "web", 1)]
     assert rows_of(job.quarantined()) == [(*hopeless, "bad_user")]
+    users = Job(tmp_path / "users", events, UserStatus()).create()
     with pytest.raises(JobError, match="id order"):
-        Job(tmp_path / "users", events, UserStatus()).create().replay_quarantine(name_missing_source)
+        users.replay_quarantine(name_missing_source)
 
 
-def test_archiving_waits_for_the_slowest_job_and_survives_a_stop(spark, tmp_path, events, monkeypatch):
+def test_archiving_waits_for_every_job_and_survives_a_stop(spark, tmp_path, events, monkeypatch):
     rows = [event(n, IN, NOON - timedelta(days=n != 3)) for n in range(1, 7)]
     log, is_old = empty_event_log(spark), F.expr("day(created_at) = 31")
     for end in (2, 4, 6):
@@ -144,8 +149,9 @@ def test_archiving_waits_for_the_slowest_job_and_survives_a_stop(spark, tmp_path
 
 def test_lookups_in_the_event_store_skip_most_files(spark, tmp_path, events):
     start, links = datetime(2025, 1, 1), GrowingLog(spark, tmp_path, "stream_links")
+    valid_at = [start + timedelta(days=n) if n % 3 else None for n in range(200)]
     for load in (range(100), range(100, 200), []):
-        events.add(*((*event(n, IN)[:-1], start + timedelta(days=n) if n % 3 else None) for n in load))
+        events.add(*((*event(n, IN)[:-1], valid_at[n]) for n in load))
         links.add(*((n, f"user-{n % 50}", None, uuid_of(n % 150), NOON) for n in load))
         EventStore(spark, tmp_path / "store", folders=8).extend(events, links)
     store = EventStore(spark, tmp_path / "store")
@@ -157,7 +163,8 @@ def test_lookups_in_the_event_store_skip_most_files(spark, tmp_path, events):
     by_uuid = store.with_uuids([uuid_of(7)])
     assert (rows_of(by_uuid, "id"), opened(by_uuid, "by_event_id")) == ([(7,)], (2, 16))
     by_stream = store.in_stream("user-7")
-    assert (rows_of(by_stream, "id"), opened(by_stream, "by_stream")) == ([(7,), (57,), (107,)], (2, 16))
+    assert rows_of(by_stream, "id") == [(7,), (57,), (107,)]
+    assert opened(by_stream, "by_stream") == (2, 16)
     by_time = store.valid_between(start + timedelta(days=10), start + timedelta(days=11))
     assert (rows_of(by_time, "id"), opened(by_time, "by_valid_at")) == ([(10,)], (4, 16))
     assert store.valid_between(start, datetime(2030, 1, 1)).count() == 133

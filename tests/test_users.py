@@ -124,9 +124,9 @@ def test_predictions_beat_the_source_rate_without_seeing_held_out_labels(spark,
 @pytest.mark.parametrize("per_class", [1, 30])
 def test_views_move_the_probability_however_few_the_users(spark, per_class):
     rows = [(n, "web", NOON, n % 2 == 0, 20 * (n % 2)) for n in range(2 * per_class)]
-    schema = "user_id long, source string, created_at timestamp_ntz, unregistered boolean, views long"
+    schema = "user_id int, source string, created_at timestamp_ntz, unregistered boolean, views int"
     scores = churn.score(spark.createDataFrame(rows, schema), held_out=F.lit(False))
-    leaver, stayer = (probability for _, probability in rows_of(scores, "user_id", "probability")[:2])
+    (_, leaver), (_, stayer), *_ = rows_of(scores, "user_id", "probability")
     assert leaver > 0.52 and stayer < 0.48
 
 
