@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_SIZE = 2**22
+SLICE_SIZE = 2**21
 
 
 def slices(rows: pa.Array, sizes: pa.Array, budget: int = SLICE_SIZE) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rangefold.llm.batches import flat_bytes, slices
-from rangefold.llm.corpus import read_documents
+from rangefold.llm.corpus import read_documents, unused_name, with_computed
 from rangefold.llm.trie import NOTHING, DoubleArrayTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -99,19 +99,10 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        remembered = lru_cache(_CACHED_SEGMENTS)(lambda short: viterbi(short, vocabulary).tobytes())
+        for _, ids in _encoded_slices(batches, vocabulary):
+            yield ids
 
-        def search(segment: bytes) -> bytes:
-            is_short = len(segment) <= _CACHED_SEGMENT_BYTES
-            return remembered(segment) if is_short else viterbi(segment, vocabulary).tobytes()
-
-        for batch in batches:
-            for texts in slices(batch, pc.binary_length(batch)):
-                yield _encode_texts(texts, vocabulary.joinable, search)
-
-    valid = F.make_valid_utf8(text).cast("binary")
-    prefixed = F.when(F.length(valid) > 0, F.concat(F.lit(vocabulary.prefix), valid))
-    return encode_batches(prefixed.otherwise(valid))
+    return encode_batches(F.make_valid_utf8(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -124,34 +115,41 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array([*surfaces, b""], pa.binary())
+        decode_rows = _decoder(surfaces, prefix)
         for batch in batches:
-            for rows in slices(batch, pc.list_value_length(batch)):
-                flat = rows.flatten().fill_null(-1).to_numpy()
-                spelled = table.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, len(surfaces)))
-                joined = pc.binary_join(_regroup(spelled, pc.list_value_length(rows)), b"").to_pylist()
-                texts = [raw and raw.removeprefix(prefix).decode(errors="replace") for raw in joined]
-                yield pa.array(texts, pa.string())
+            yield from map(decode_rows, slices(batch, pc.list_value_length(batch)))
 
     return decode_batches(ids)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -> DataFrame:
     """Add each text's ids as the column `output`, replacing any of that name. All rows stay."""
-    return docs.withColumn(output, encode("text", vocabulary))
+    return with_computed(docs, output, encode("text", vocabulary))
 
 
 def checked_tokens(docs: DataFrame, vocabulary: Vocabulary, *carried: str) -> DataFrame:
     """Per row: doc_id, the `carried` columns, token_ids, n_tokens and `round_trip`.
 
-    `round_trip` says that the ids decode to the text. A null text has null ids and 0 tokens.
+    `round_trip` says that the ids decode to the text, which is checked in the same Python worker.
+    A null text has null ids and 0 tokens.
     """
-    return tokenize(docs.select("doc_id", *carried, "text"), vocabulary).select(
+
+    @F.arrow_udf("ids array<int>, same boolean")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode_rows = _decoder(vocabulary.surfaces, vocabulary.prefix)
+        for texts, ids in _encoded_slices(batches, vocabulary):
+            same = pc.equal(decode_rows(ids), texts)
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+
+    name = unused_name(docs, "encoded")
+    encoded = docs.withColumn(name, encode_and_decode(F.make_valid_utf8("text")))
+    ids, same = F.col(name).ids, F.col(name).same & F.is_valid_utf8("text")
+    return encoded.select(
         "doc_id",
         *carried,
-        "token_ids",
-        F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens"),
-        decode("token_ids", vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
+        ids.alias("token_ids"),
+        F.zeroifnull(F.array_size(ids)).cast("long").alias("n_tokens"),
+        (F.col("text").isNull() | same).alias("round_trip"),
     )
 
 
@@ -191,6 +189,37 @@ def viterbi(segment: bytes, vocabulary: Vocabulary) -> array:
     return ids
 
 
+def _encoded_slices(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Some texts at a time, with their ids. The spellings of short segments are remembered."""
+    remembered = lru_cache(_CACHED_SEGMENTS)(lambda short: viterbi(short, vocabulary).tobytes())
+
+    def search(segment: bytes) -> bytes:
+        is_short = len(segment) <= _CACHED_SEGMENT_BYTES
+        return remembered(segment) if is_short else viterbi(segment, vocabulary).tobytes()
+
+    for batch in batches:
+        for texts in slices(batch, pc.binary_length(batch)):
+            raw = texts.cast(pa.binary())
+            prefixed = pc.binary_join_element_wise(vocabulary.prefix, raw, b"")
+            spelled = pc.if_else(pc.equal(raw, b""), raw, prefixed)
+            yield texts, _encode_texts(spelled, vocabulary.joinable, search)
+
+
+def _decoder(surfaces: list[bytes], prefix: bytes) -> Callable[[pa.Array], pa.Array]:
+    table, nothing = pa.array([*surfaces, b""], pa.binary()), len(surfaces)
+
+    def decode_rows(rows: pa.Array) -> pa.Array:
+        ids = rows.flatten().fill_null(nothing).to_numpy()
+        pieces = table.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+        joined = pc.binary_join(_regroup(pieces, pc.list_value_length(rows)), b"").to_pylist()
+        texts = [raw and raw.removeprefix(prefix).decode(errors="replace") for raw in joined]
+        return pa.array(texts, pa.string())
+
+    return decode_rows
+
+
 def _encode_texts(
     texts: pa.Array, joinable: np.ndarray, search: Callable[[bytes], bytes]
 ) -> pa.Array:
