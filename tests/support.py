@@ -140,3 +140,11 @@ def scan_metrics(rows):
     rows.collect()
     metrics = rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
     return metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
+
+
+def lose_executor(spark):
+    """Discard all that executors hold: shuffle output and cached rows."""
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    for cached in spark._jsc.getPersistentRDDs().keySet():
+        env.blockManager().master().removeRdd(cached, True)

@@ -5,14 +5,7 @@ from rangefold.eventlog.publishing import publish_user_actions
 from rangefold.plans import model
 from rangefold.plans.history import run_in_ranges
 from rangefold.users.sql import STATUS
-from tests.support import assert_equals_sql, rows_of
-
-
-def lose_executor(spark):
-    env = spark._jvm.org.apache.spark.SparkEnv.get()
-    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-    for cached in spark._jsc.getPersistentRDDs().keySet():
-        env.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_equals_sql, lose_executor, rows_of
 
 
 def test_a_run_recomputes_what_is_lost_in_its_middle(spark, tmp_path, odd_dir, monkeypatch):

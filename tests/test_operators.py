@@ -112,6 +112,13 @@ def test_group_aggregates_equal_a_window_but_are_balanced(skewed, keep):
     assert largest_share(found) < 0.25
 
 
+def test_a_broadcast_is_checked_by_bytes_not_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    for wide, fits in {"'a'": True, "repeat('a', 2000)": False, "sequence(1, 200)": False}.items():
+        side = joins.broadcast_if_small(spark.range(10).selectExpr("id", f"{wide} AS wide"))
+        assert ("Broadcast" in plan_of(spark.range(10).join(side, "id"))) == fits
+
+
 def test_salted_join_refuses_to_return_lookup_copies(skewed):
     with pytest.raises(ValueError, match="copies"):
         salted_join(skewed, skewed, ["key"], ["id"], "full_outer")
