@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangefold.operators.joins import salted_join
+from rangefold.operators.joins import salted_join, with_group_aggregates
 from rangefold.scratch import pin
 
 
@@ -19,27 +19,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     `root` is the smallest id that the node can reach. Roots themselves get no row.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     edges = pin(edges.distinct())
     while not _are_stars(edges):
         edges = pin(_large_star(pin(_small_star(edges))))
     return edges.toDF("node", "root")
 
 
-def _parents(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("parent"))
-
-
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and all its smaller neighbours on the smallest of them."""
-    joined = salted_join(edges, _parents(edges, "high"), ["high"], spread_by=["low"])
+    joined = with_group_aggregates(edges, "high", "low", parent=F.min("low"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on its smallest neighbour, if that is below it."""
-    joined = salted_join(edges, _parents(edges, "low"), ["low"], ["high"], "left")
+    parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
+    joined = salted_join(edges, parents, ["low"], spread_by=["high"], how="left")
     return joined.select("high", F.coalesce("parent", "low").alias("low")).distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rangefold.llm.components import connected_components
 from rangefold.llm.minhash import spanning_links
-from rangefold.operators.joins import salted_join
+from rangefold.operators.joins import broadcast_if_small, salted_join, with_group_aggregates
 from rangefold.scratch import pin
 
 # A tile is two blocks. Counting a document as some extra shingles bounds their number as well.
@@ -26,9 +26,9 @@ _SHINGLES_PER_DOCUMENT = 100
 def links_between_components(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Pairs of components that connect all those whose `members` (doc_id, component) are similar.
 
-    `sets` (doc_id, shingles) must cover the members.
+    `sets` (doc_id, shingles) must cover the members. Both are read several times.
     """
-    prefixes = pin(_prefixes(members.join(sets, "doc_id"), min_percent))
+    prefixes = pin(_prefixes(sets.join(broadcast_if_small(members), "doc_id"), min_percent))
     contacts = prefixes.select("component", F.explode("contacts"))
     roots = connected_components(contacts).withColumnRenamed("node", "component")
     placed = salted_join(prefixes.drop("contacts"), roots, ["component"], ["doc_id"], "left")
@@ -40,7 +40,7 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
         schema = pa.schema({"one": pa.int64(), "other": pa.int64()})
         return pa.Table.from_pylist([dict(zip(schema.names, link)) for link in links], schema)
 
-    tiled = _with_tiles(placed).join(sets, "doc_id")
+    tiled = sets.join(broadcast_if_small(pin(_with_tiles(placed))), "doc_id")
     tiled = tiled.select("neighbourhood", F.explode("tiles").alias("tile"), "component", "shingles")
     return tiled.groupBy("neighbourhood", "tile").applyInArrow(search, "one bigint, other bigint")
 
@@ -51,22 +51,28 @@ def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
     A contact is the smallest component holding a shingle of the prefix, so two documents whose
     prefixes meet have a contact in common.
     """
-    held = members.select(
-        "doc_id", "component", F.size("shingles").cast("long").alias("size"), "shingles"
-    ).select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min("component").alias("contact"),
-        F.max("component").alias("last"),
-    )
-    shared = pin(holders.where("contact < last").drop("last"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "contact")))
-    documents = salted_join(held, shared, ["shingle"], ["doc_id"]).groupBy("doc_id", "component", "size")
-    least_overlap = F.expr(f"({min_percent} * size + 99) div 100")
-    length = (F.size("shared") - least_overlap + 1).cast("int")
-    contacts = F.array_distinct(F.slice("shared", 1, length).contact)
-    possible = documents.agg(by_rarity.alias("shared")).where(length > 0)
-    return possible.select("doc_id", "component", "size", contacts.alias("contacts"))
+    sized = members.withColumn("size", F.size("shingles").cast("long"))
+    held = sized.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
+    shared = with_group_aggregates(
+        held,
+        "shingle",
+        "doc_id",
+        holders=F.count("*"),
+        smallest=F.min("size"),
+        contact=F.min("component"),
+        last=F.max("component"),
+    ).where("contact < last")
+
+    def may_come_first(shingle: Column, place: Column) -> Column:
+        """Whether this shingle and all after it would be overlap enough for any of its holders."""
+        overlap = F.size("shared") - place
+        union = F.col("size") + F.greatest(shingle.smallest, overlap) - overlap
+        return 100 * overlap.cast("long") >= min_percent * union
+
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "smallest", "contact")))
+    documents = shared.groupBy("doc_id", "component", "size").agg(by_rarity.alias("shared"))
+    contacts = F.array_distinct(F.filter("shared", may_come_first).contact)
+    return documents.withColumn("contacts", contacts).where("size(contacts) > 0").drop("shared")
 
 
 def _with_tiles(placed: DataFrame) -> DataFrame:
@@ -87,9 +93,11 @@ def _with_tiles(placed: DataFrame) -> DataFrame:
     )
     laid_out = salted_join(placed, layouts.where("outer_blocks > 0"), ["neighbourhood"], ["doc_id"])
 
-    in_core, outer, dice = F.col("component") == F.col("core"), F.col("outer_blocks"), F.xxhash64("doc_id")
-    count = outer + F.col("core_blocks")
-    own = F.when(in_core, outer + F.pmod(dice, F.col("core_blocks"))).otherwise(F.pmod(dice, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(count) - 1)
-    tiles = F.transform(partners, lambda other: F.least(own, other) * count + F.greatest(own, other))
+    in_core, dice = F.col("component") == F.col("core"), F.xxhash64("doc_id")
+    outer, core = F.col("outer_blocks"), F.col("core_blocks")
+    own = F.when(in_core, outer + F.pmod(dice, core)).otherwise(F.pmod(dice, outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+    tiles = F.transform(
+        partners, lambda other: F.least(own, other) * (outer + core) + F.greatest(own, other)
+    )
     return laid_out.select("doc_id", "component", "neighbourhood", tiles.alias("tiles"))

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.llm.components import connected_components
-from rangefold.llm.corpus import by_ids, read_documents
+from rangefold.llm.corpus import by_ids, read_documents, surplus_ids, without_surplus
 from rangefold.llm.leftovers import links_between_components
 from rangefold.llm.minhash import CirculantMinHash, bands_needed, shingle_set
-from rangefold.operators.joins import salted_join
+from rangefold.operators.joins import broadcast_if_small, salted_join, with_group_aggregates
 from rangefold.scratch import pin, settled
 
 
@@ -59,16 +59,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A null or wordless text is linked with nothing. Rows that share a doc_id are one node of the
     graph. A row without doc_id is kept, with a null component. Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sketches = pin(_sketches(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    first_of_set = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    repeated_sets = pin(first_of_set.where("rows > 1").select("digest", "first"))
-    marked = salted_join(linkable, repeated_sets, ["digest"], ["doc_id"], "left")
-    copies = marked.where("first != doc_id").select("doc_id", "first")
-    representatives = marked.where("first IS NULL OR first = doc_id")
+    same_set = with_group_aggregates(linkable, "digest", "doc_id", first=F.min("doc_id"))
+    copies = pin(same_set.where("first != doc_id").select("doc_id", "first"))
 
-    links = _links(representatives, texts, similarity)
+    links = _links(by_ids(linkable, copies, "left_anti"), texts, similarity)
     roots = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id",
@@ -83,11 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of kept rows that repeat both doc_id and text, one stays.
     """
-    surplus = _surplus_ids(docs, similarity)
-    single = by_ids(docs, surplus, "left_anti")
-    if (repeated := surplus.where("kept")).isEmpty():
-        return single
-    return single.union(by_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return without_surplus(docs, _surplus_ids(docs, similarity))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +90,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @settled
 def _surplus_ids(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    ids = near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
-    return ids.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)").drop("count")
+    return surplus_ids(near_duplicates(docs, similarity))
 
 
 @settled
 def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ids that connect exactly what the similar pairs in all buckets connect."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    crowded = pin(buckets.where("pivot < last").select("bucket", "pivot"))
-    followers = pin(salted_join(entries, crowded, ["bucket"], ["doc_id"]).where("doc_id != pivot"))
+    led = with_group_aggregates(entries, "bucket", "doc_id", pivot=F.min("doc_id"))
+    followers = pin(led.where("doc_id != pivot"))
     pairs = pin(followers.select("doc_id", "pivot").distinct())
     candidates = pin(pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
     sets = pin(_sets(by_ids(texts, candidates, "left_semi"), similarity.shingle_words))
@@ -118,11 +109,14 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    with_pivot = salted_join(pairs, sets.toDF("pivot", "theirs"), ["pivot"], ["doc_id"])
+    """The pairs that are similar enough. Each follower's set travels to its pivot's."""
+    of_followers = sets.join(broadcast_if_small(pairs), "doc_id")
+    pivots = pairs.selectExpr("pivot AS doc_id")
+    of_pivots = by_ids(sets, pivots, "left_semi").toDF("pivot", "theirs")
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     both = F.size("shingles").cast("long") + F.size("theirs")
-    similar = (100 + min_percent) * common >= min_percent * both
-    return with_pivot.join(sets, "doc_id").where(similar).select("doc_id", "pivot")
+    compared = salted_join(of_followers, of_pivots, ["pivot"], spread_by=["doc_id"])
+    return compared.where((100 + min_percent) * common >= min_percent * both).select(pairs.columns)
 
 
 def _in_unsettled_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
@@ -132,9 +126,9 @@ def _in_unsettled_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
             "bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")
         )
     )
-    is_mixed = F.min("component") < F.max("component")
-    mixed = placed.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed")
-    return salted_join(placed, mixed, ["bucket"], ["doc_id"], "left_semi").drop("bucket").distinct()
+    spans = {"first": F.min("component"), "last": F.max("component")}
+    mixed = with_group_aggregates(placed, "bucket", "doc_id", **spans).where("first < last")
+    return mixed.select("doc_id", "component").distinct()
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
