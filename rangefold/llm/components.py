@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangefold.operators.joins import salted_join, with_group_aggregates
-from rangefold.scratch import pin
+from rangefold.scratch import held, pin, settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,25 +19,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     `root` is the smallest id that the node can reach. Roots themselves get no row.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = pin(edges.distinct())
+    edges = pin(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"))
     while not _are_stars(edges):
-        edges = pin(_large_star(pin(_small_star(edges))))
+        edges = _both_stars(edges)
     return edges.toDF("node", "root")
 
 
+@settled
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _large_star(held(_small_star(edges))).distinct()
+
+
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and all its smaller neighbours on the smallest of them."""
     joined = with_group_aggregates(edges, "high", "low", parent=F.min("low"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("parent").alias("low")).distinct()
+    return joined.select(moved.alias("high"), F.col("parent").alias("low"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on its smallest neighbour, if that is below it."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
     joined = salted_join(edges, parents, ["low"], spread_by=["high"], how="left")
-    return joined.select("high", F.coalesce("parent", "low").alias("low")).distinct()
+    return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

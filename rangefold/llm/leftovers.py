@@ -36,9 +36,8 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
 
     def search(tile: pa.Table) -> pa.Table:
         shingles = [row.values.to_numpy() for row in tile["shingles"]]
-        links = spanning_links(shingles, tile["component"].to_numpy(), min_percent)
-        schema = pa.schema({"one": pa.int64(), "other": pa.int64()})
-        return pa.Table.from_pylist([dict(zip(schema.names, link)) for link in links], schema)
+        one, other = spanning_links(shingles, tile["component"].to_numpy(), min_percent)
+        return pa.table({"one": one, "other": other})
 
     tiled = sets.join(broadcast_if_small(pin(_with_tiles(placed))), "doc_id")
     tiled = tiled.select("neighbourhood", F.explode("tiles").alias("tile"), "component", "shingles")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import xxhash
@@ -74,18 +74,19 @@ class CirculantMinHash:
 
 def spanning_links(
     sets: Sequence[np.ndarray], components: np.ndarray, min_percent: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of components, just enough to connect all that hold sets of this Jaccard similarity."""
+) -> np.ndarray:
+    """Two rows: components, and the smallest that each reaches through sets of this similarity."""
     sizes = np.array([len(shingles) for shingles in sets])
     bits = _bits_of_shared_shingles(sets, sizes)
-    components = components.copy()
+    merged = components.copy()
     for one in range(len(sets)):
-        others = np.flatnonzero(components[:one] != components[one])
+        others = np.flatnonzero(merged[:one] != merged[one])
         common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
         similar = 100 * common >= min_percent * (sizes[others] + sizes[one] - common)
-        for component in np.unique(components[others[similar]]):
-            yield int(component), int(components[one])
-            components[components == component] = components[one]
+        if similar.any():
+            meeting = merged[np.append(others[similar], one)]
+            merged[np.isin(merged, meeting)] = meeting.min()
+    return np.unique(np.stack([components, merged])[:, components != merged], axis=1)
 
 
 def _bits_of_shared_shingles(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:

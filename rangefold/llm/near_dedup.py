@@ -2,8 +2,8 @@
 
 1. Every text gets a circulant MinHash signature, cut into bands that name buckets. Texts with the
    same set of shingles are represented by one of them from here on.
-2. Each member of a bucket is compared, on the full sets, with the bucket's smallest id. That takes
-   linear time and settles every bucket whose members turn out to be connected.
+2. Each member of a bucket is compared, on the full sets, with the bucket's most typical one. That
+   takes linear time and settles every bucket whose members turn out to be connected.
 3. Links that the other buckets may still hold are found exactly by `leftovers`. So no bucket is
    capped, and none is expanded into its pairs.
 """
@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangefold.llm.components import connected_components
-from rangefold.llm.corpus import by_ids, read_documents, surplus_ids, without_surplus
+from rangefold.llm.corpus import attach, by_ids, read_documents, surplus_ids, without_surplus
 from rangefold.llm.leftovers import links_between_components
 from rangefold.llm.minhash import CirculantMinHash, bands_needed, shingle_set
 from rangefold.operators.joins import broadcast_if_small, salted_join, with_group_aggregates
@@ -63,10 +63,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketches = pin(_sketches(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     same_set = with_group_aggregates(linkable, "digest", "doc_id", first=F.min("doc_id"))
-    copies = pin(same_set.where("first != doc_id").select("doc_id", "first"))
+    copies = pin(same_set.where("first != doc_id").select("doc_id", "first", "digest"))
+    same_row = {"doc_id": F.col("doc_id"), "digest": F.col("digest")}
+    representatives = attach(linkable, copies, "copy", same_row, "left_anti")
 
-    links = _links(by_ids(linkable, copies, "left_anti"), texts, similarity)
-    roots = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
+    links = _links(representatives, texts, similarity).union(copies.drop("digest"))
+    roots = connected_components(links).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -93,14 +95,11 @@ def _surplus_ids(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return surplus_ids(near_duplicates(docs, similarity))
 
 
-@settled
 def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ids that connect exactly what the similar pairs in all buckets connect."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    led = with_group_aggregates(entries, "bucket", "doc_id", pivot=F.min("doc_id"))
-    followers = pin(led.where("doc_id != pivot"))
+    followers = pin(_with_pivots(sketches).where("doc_id != pivot"))
     pairs = pin(followers.select("doc_id", "pivot").distinct())
-    candidates = pin(pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
+    candidates = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
     sets = pin(_sets(by_ids(texts, candidates, "left_semi"), similarity.shingle_words))
 
     roots = connected_components(_confirmed(pairs, sets, similarity.min_percent))
@@ -108,6 +107,20 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return roots.union(links_between_components(unsettled, sets, similarity.min_percent))
 
 
+def _with_pivots(sketches: DataFrame) -> DataFrame:
+    """(bucket, doc_id, pivot) for the members of all buckets with more than one.
+
+    The pivot is the member whose buckets are fullest. Among edited copies that is the one nearest
+    to their original, which more of them resemble than any other.
+    """
+    entries = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
+    sized = with_group_aggregates(entries, "bucket", "doc_id", members=F.count("*"))
+    reach = F.sum("members").over(Window.partitionBy("doc_id"))
+    crowded = pin(sized.where("members > 1").select("bucket", "doc_id", reach.alias("reach")))
+    led = with_group_aggregates(crowded, "bucket", "doc_id", top=F.max(F.struct("reach", "doc_id")))
+    return led.select("bucket", "doc_id", F.col("top.doc_id").alias("pivot"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs that are similar enough. Each follower's set travels to its pivot's."""
     of_followers = sets.join(broadcast_if_small(pairs), "doc_id")

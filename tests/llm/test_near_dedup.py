@@ -100,6 +100,12 @@ def test_the_exact_search_alone_finds_every_link_over_many_tiles(spark, monkeypa
     assert smallest_reachable(sets, [*start.items(), *rows_of(links)]) == expected
 
 
+def test_rows_that_share_an_id_are_one_node(spark):
+    texts = [prose(1), prose(1), prose(2, 200), edited(prose(2, 200), 1, 1)]
+    found = near_duplicates(documents(spark, texts, ids=[1, 2, 2, 3]))
+    assert rows_of(found, "doc_id", "component_id") == [(1, 1), (2, 1), (2, 1), (3, 1)]
+
+
 def test_dropping_leaves_one_of_each_group_and_all_wordless_rows(spark):
     long, words = prose(1, 100_000), prose(2, 104).split()
     rows = [
