@@ -101,10 +101,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark the rows for broadcast if they fit in MAX_BROADCAST_BYTES; else a join shuffles them.
 
     Worth its pass over `rows`, which should be pinned, when the join's other side is very wide.
+    That side is then not sorted either, since each partition of `rows` becomes a hash table.
     """
     size = _bytes_in_memory(F.struct("*"), rows.schema)
     total = rows.select(F.sum(size)).first()[0] or 0
-    return F.broadcast(rows) if total <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if total <= MAX_BROADCAST_BYTES else rows.hint("shuffle_hash")
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
