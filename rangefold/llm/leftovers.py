@@ -15,20 +15,18 @@ from pyspark.sql import functions as F
 
 from rangefold.llm.components import connected_components
 from rangefold.llm.minhash import spanning_links
+from rangefold.llm.tiles import assign_tiles
 from rangefold.operators.joins import broadcast_if_small, salted_join, with_group_aggregates
 from rangefold.scratch import pin
 
-# A tile is two blocks. Counting a document as some extra shingles bounds their number as well.
-BLOCK_SHINGLES = 200_000
-_SHINGLES_PER_DOCUMENT = 100
-
 
 def links_between_components(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of components that connect all those whose `members` (doc_id, component) are similar.
+    """Pairs of components that connect all those with similar members in a common bucket.
 
-    `sets` (doc_id, shingles) must cover the members. Both are read several times.
+    `members` (doc_id, component, buckets) and their `sets` (doc_id, shingles) should be pinned.
     """
-    prefixes = pin(_prefixes(sets.join(broadcast_if_small(members), "doc_id"), min_percent))
+    with_sets = sets.join(broadcast_if_small(members.drop("buckets")), "doc_id")
+    prefixes = pin(_prefixes(with_sets, min_percent).join(members.drop("component"), "doc_id"))
     contacts = prefixes.select("component", F.explode("contacts"))
     roots = connected_components(contacts).withColumnRenamed("node", "component")
     placed = salted_join(prefixes.drop("contacts"), roots, ["component"], ["doc_id"], "left")
@@ -39,9 +37,9 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
         one, other = spanning_links(shingles, tile["component"].to_numpy(), min_percent)
         return pa.table({"one": one, "other": other})
 
-    tiled = sets.join(broadcast_if_small(pin(_with_tiles(placed))), "doc_id")
-    tiled = tiled.select("neighbourhood", F.explode("tiles").alias("tile"), "component", "shingles")
-    return tiled.groupBy("neighbourhood", "tile").applyInArrow(search, "one bigint, other bigint")
+    tiled = sets.join(broadcast_if_small(pin(assign_tiles(placed))), "doc_id")
+    tiled = tiled.select(F.explode("tiles").alias("tile"), "component", "shingles")
+    return tiled.groupBy("tile").applyInArrow(search, "one bigint, other bigint")
 
 
 def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
@@ -51,9 +49,9 @@ def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
     prefixes meet have a contact in common.
     """
     sized = members.withColumn("size", F.size("shingles").cast("long"))
-    held = sized.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
+    occurrences = sized.selectExpr("doc_id", "component", "size", "explode(shingles) AS shingle")
     shared = with_group_aggregates(
-        held,
+        occurrences,
         "shingle",
         "doc_id",
         holders=F.count("*"),
@@ -72,31 +70,3 @@ def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
     documents = shared.groupBy("doc_id", "component", "size").agg(by_rarity.alias("shared"))
     contacts = F.array_distinct(F.filter("shared", may_come_first).contact)
     return documents.withColumn("contacts", contacts).where("size(contacts) > 0").drop("shared")
-
-
-def _with_tiles(placed: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into blocks, and list the pairs of blocks that a document is in.
-
-    The largest component, the core, gets blocks of its own, which never need to meet each other.
-    """
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / BLOCK_SHINGLES)
-
-    weight = F.sum(F.col("size") + _SHINGLES_PER_DOCUMENT).alias("weight")
-    components = placed.groupBy("neighbourhood", "component").agg(weight)
-    layouts = components.groupBy("neighbourhood").agg(
-        F.max(F.struct("weight", "component")).component.alias("core"),
-        blocks(F.max("weight")).alias("core_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
-    )
-    laid_out = salted_join(placed, layouts.where("outer_blocks > 0"), ["neighbourhood"], ["doc_id"])
-
-    in_core, dice = F.col("component") == F.col("core"), F.xxhash64("doc_id")
-    outer, core = F.col("outer_blocks"), F.col("core_blocks")
-    own = F.when(in_core, outer + F.pmod(dice, core)).otherwise(F.pmod(dice, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    tiles = F.transform(
-        partners, lambda other: F.least(own, other) * (outer + core) + F.greatest(own, other)
-    )
-    return laid_out.select("doc_id", "component", "neighbourhood", tiles.alias("tiles"))

@@ -133,7 +133,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _in_unsettled_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """(doc_id, component) of the followers that share a bucket with one of another component."""
+    """(doc_id, component, buckets) of the followers that meet those of another component."""
     placed = pin(
         followers.join(roots, followers.doc_id == roots.node, "left").select(
             "bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")
@@ -141,7 +141,7 @@ def _in_unsettled_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
     )
     spans = {"first": F.min("component"), "last": F.max("component")}
     mixed = with_group_aggregates(placed, "bucket", "doc_id", **spans).where("first < last")
-    return mixed.select("doc_id", "component").distinct()
+    return mixed.groupBy("doc_id", "component").agg(F.collect_set("bucket").alias("buckets"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

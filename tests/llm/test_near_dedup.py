@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 
-from rangefold.llm import leftovers
+from rangefold.llm import leftovers, tiles
 from rangefold.llm.components import connected_components
 from rangefold.llm.minhash import CirculantMinHash, shingle_set
 from rangefold.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -85,14 +86,15 @@ def test_the_groups_equal_comparing_all_pairs(spark, as_on_large_data):
 
 
 def test_the_exact_search_alone_finds_every_link_over_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(leftovers, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(tiles, "MAX_BLOCK", 3000)
     texts = hard_texts()
     sets = plain_sets(texts)
     # One large component to begin with, so that it fills several blocks of its own.
     start = {n: n if n % 3 else 0 for n in sets}
     hashed = [shingle_set(text.encode(), 5).view(np.int64).tolist() for text in texts]
+    members = frame(spark, "doc_id bigint, component bigint", start.items())
     links = leftovers.links_between_components(
-        frame(spark, "doc_id bigint, component bigint", list(start.items())),
+        members.selectExpr("*", "array(1L, 2L) AS buckets"),
         spark.createDataFrame(list(enumerate(hashed)), "doc_id bigint, shingles array<bigint>"),
         min_percent=85,
     )
@@ -100,6 +102,22 @@ def test_the_exact_search_alone_finds_every_link_over_many_tiles(spark, monkeypa
     assert smallest_reachable(sets, [*start.items(), *rows_of(links)]) == expected
 
 
+def test_a_crowd_is_tiled_once_and_a_long_chain_bucket_by_bucket(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_BLOCK", 10_000)
+    crowd = [(n, max(n, 99), [-1, -2, -3], 0) for n in range(200)]
+    chain = [(n, n, [n, n + 1], 1000) for n in range(1000, 3000)]
+    schema = "doc_id long, component long, buckets array<long>, neighbourhood long"
+    placed = spark.createDataFrame(crowd + chain, schema).selectExpr("*", "100L AS size")
+    tiles_of = {row[0]: set() for row in crowd + chain}
+    for doc_id, _, some in rows_of(tiles.assign_tiles(placed)):
+        tiles_of[doc_id].update(some)
+
+    assert all(tiles_of[one] & tiles_of[other] for one in range(200) for other in range(100, 200))
+    assert all(tiles_of[n] & tiles_of[n + 1] for n in range(1000, 2999))
+    assert [len(tiles_of[n]) for n in (0, 199, 2000)] == [2, 3, 2]
+    assert max(Counter(tile for some in tiles_of.values() for tile in some).values()) < 130
+
+
 def test_rows_that_share_an_id_are_one_node(spark):
     texts = [prose(1), prose(1), prose(2, 200), edited(prose(2, 200), 1, 1)]
     found = near_duplicates(documents(spark, texts, ids=[1, 2, 2, 3]))
