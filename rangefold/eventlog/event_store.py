@@ -12,7 +12,7 @@ from rangefold.functions.buckets import wall_time
 from rangefold.operators.prefilter import prefilter
 from rangefold.plans.history import labelled
 from rangefold.plans.ranges import even_ends
-from rangefold.scratch import new_folder
+from rangefold.scratch import new_folder, pin
 from rangefold.sources.log import Log, event_log, link_log
 from rangefold.sources.store import Store, Table
 from rangefold.sources.tables import SCHEMAS, small_table, union_all
@@ -66,9 +66,12 @@ class EventStore:
         """The events with exactly these `event_id`s."""
         return self._matching(self._by_uuid, uuids)
 
+    def links_of(self, stream: str) -> DataFrame:
+        return self._matching(self._by_stream, [stream])
+
     def in_stream(self, stream: str) -> DataFrame:
         """The events linked to the stream, each once."""
-        linked = self._matching(self._by_stream, [stream]).select("event_id")
+        linked = pin(self.links_of(stream).select("event_id"))
         nearby = self.store.latest().near(self._by_uuid, linked)
         return prefilter(nearby, linked, linked.count()).join(linked, "event_id", "left_semi")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 4_000_000
 # With four bits set for each, eight keys in a 64-bit word let about 3% of other rows through.
 MAX_FILTERED_KEYS = 8 * FILTER_WORDS
+KEYS_PER_TASK = 100_000
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
@@ -15,7 +16,8 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
 
     The keys are broadcast as the non-empty words of a Bloom filter: at most one for each key, and
     FILTER_WORDS in all. `key_count` is at least their number. If they would fill the filter, all
-    rows are kept, and the caller's own join or grouping does the matching.
+    rows are kept, and the caller's own join or grouping does the matching. Few keys are read by
+    few tasks, so those that come from a large scan should be pinned or held.
     """
     if key_count > MAX_FILTERED_KEYS:
         return rows
@@ -24,6 +26,7 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
     word = f"pmod({hashed} >> 24, {FILTER_WORDS})"
     bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
+    keys = keys.coalesce(key_count // KEYS_PER_TASK + 1)
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     matches = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
     return rows.join(F.broadcast(words), matches, "left_semi")

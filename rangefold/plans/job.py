@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame
 
@@ -183,10 +183,8 @@ class Job:
         stored = self.stored()
         cursor = stored.progress["cursor"]
         with self._file_notes(stored):
-            if up_to is not None:
-                return self._stage_range(stored, cursor, up_to)
-            extent = self.log.extent(after=cursor)
-            return self._stage_range(stored, cursor, extent.last_id, extent)
+            up_to, extent = self.log.backlog(cursor) if up_to is None else (up_to, None)
+            return self._stage_range(stored, cursor, up_to, extent)
 
     def commit(self, staged: Staged) -> Run:
         """The second half of a run: publish the output and move the cursor in one step."""
@@ -195,23 +193,26 @@ class Job:
     def run_ranges(self, ends: Iterable[int]) -> list[Run]:
         """A run up to each of the rising `ends`, committed one by one and in that order.
 
-        One range rarely keeps a cluster busy. If the model does not read what earlier runs stored,
-        the next few ranges above the cursor are therefore computed side by side.
+        One range rarely keeps a cluster busy. The next few ranges are therefore computed side by
+        side or, if each depends on what the one before it stores, at least measured that way.
         """
-        at_once = 1 if self.model.reads_stored or self.strict else RANGES_AT_ONCE
         runs, pending = [], iter(ends)
         with self._file_notes(self.stored()):
-            while upcoming := list(islice(pending, at_once)):
-                stored = self.stored()
-                after, stagings = stored.progress["cursor"], []
-                for end in upcoming:
-                    stagings.append(partial(self._stage_range, stored, after, end))
-                    after = _higher(after, end)
-                for staged in side_by_side(self.log.spark, stagings):
-                    runs.append(self.commit(replace(staged, base=stored)))
-                    stored = runs[-1].stored
+            while upcoming := list(islice(pending, RANGES_AT_ONCE)):
+                runs += self._run_together(upcoming)
         return runs
 
+    def _run_together(self, ends: Sequence[int]) -> Iterator[Run]:
+        stored = self.stored()
+        in_turn = self.model.reads_stored or self.strict
+        prepare = self.log.extent if in_turn else partial(self._stage_range, stored)
+        ranges = list(zip(accumulate([stored.progress["cursor"], *ends], _higher), ends))
+        prepared = side_by_side(self.log.spark, [partial(prepare, *ids) for ids in ranges])
+        for ids, ready in zip(ranges, prepared):
+            staged = self._stage_range(stored, *ids, ready) if in_turn else ready
+            yield (run := self.commit(replace(staged, base=stored)))
+            stored = run.stored
+
     def catch_up(self, max_rows: int, up_to: int | None = None) -> list[Run]:
         """Work off the backlog in runs of at most `max_rows`, and stop when it is gone."""
         return self.run_ranges(step_ends(self.log, max_rows, self.cursor, up_to))

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rangefold.sources.files import Folder
+from rangefold.sources.files import NO_MARKER, Folder
 
 LOCAL_FOLDER_VARIABLE = "RANGEFOLD_LOCAL_CHECKPOINT_DIR"
 
@@ -67,7 +67,7 @@ def _pin_until(clean_up: ExitStack | None, rows: DataFrame) -> DataFrame:
     folder = _PinFolder(rows.sparkSession)
     if clean_up:
         clean_up.callback(folder.remove)
-    rows.write.parquet(folder.path)
+    rows.write.options(**NO_MARKER).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     # A job generates the same code run after run; these two let it stay compiled in between.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Otherwise a small run's cached aggregate keeps as many tasks as the largest would need.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark describes the whole plan again after every stage, whether or not anybody looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

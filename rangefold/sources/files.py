@@ -11,6 +11,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _RECORD = "record.json"
+# Write options for a folder that is read only after its writer has returned.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Folder:

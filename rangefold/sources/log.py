@@ -89,6 +89,11 @@ class Log(ABC):
         """The highest id, or None if there is none above `after`."""
         return self.extent(after).last_id
 
+    def backlog(self, after: int | None) -> tuple[int | None, Extent | None]:
+        """The `last_id` above `after`, and the extent up to it if that was found on the way."""
+        extent = self.extent(after)
+        return extent.last_id, extent
+
     def _within(self, rows: DataFrame, after: int | None, up_to: int | None) -> DataFrame:
         if after is not None:
             rows = rows.where(f"`{self.id_column}` > {after:d}")

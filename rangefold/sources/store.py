@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefold.parallel import side_by_side
-from rangefold.sources.files import Folder
+from rangefold.sources.files import NO_MARKER, Folder
 from rangefold.sources.tables import conform, empty_table, union_all
 
 PARTS_PER_FOLD = 32
@@ -60,8 +60,8 @@ class Table:
 
 
 def id_ranges(column: str) -> str:
-    """A `folder` for integer keys: stretches of 16,384, dealt out in turn to 256 folders."""
-    return f"pmod(`{column}` >> 14, 256)"
+    """A `folder` for integer keys: stretches of 65,536, dealt out in turn to 256 folders."""
+    return f"pmod(`{column}` >> 16, 256)"
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class Snapshot:
     def near(self, table: Table, keys: DataFrame) -> DataFrame:
         """Rows, not merged, among which are all with one of the `keys`: those in their folders."""
         parts = self.parts_of(table)
-        if not (table.folder and parts):
+        if len({number for part in parts for number in part.folders or ()}) < 2:
             return self.store.scan(table, parts)
         wanted = set(keys.select(F.collect_set(table.folder_number)).collect()[0][0])
         unsplit = [part for part in parts if part.folders is None]
@@ -216,11 +216,12 @@ class Store:
         part = Part(f"{table.name}/part-{uuid4().hex}")
         path = f"{self.folder.path}/{part.path}"
         if not table.folder:
-            rows.sortWithinPartitions(*table.key).write.parquet(path)
+            rows.sortWithinPartitions(*table.key).write.options(**NO_MARKER).parquet(path)
             return part
         # Otherwise every task would write a file into every folder.
         dealt = rows.withColumn(_FOLDER, table.folder_number).hint("rebalance", _FOLDER)
-        dealt.sortWithinPartitions(_FOLDER, *table.key).write.partitionBy(_FOLDER).parquet(path)
+        writer = dealt.sortWithinPartitions(_FOLDER, *table.key).write.options(**NO_MARKER)
+        writer.partitionBy(_FOLDER).parquet(path)
         names = self.folder.subfolders(f"{part.path}/{_FOLDER}=*")
         return replace(part, folders=sorted(int(name.rpartition("=")[2]) for name in names))
 

@@ -59,6 +59,9 @@ class StoredLog(Log):
         last = self._last_id_in(self.store.latest())
         return last if after is None or last is None or last > after else None
 
+    def backlog(self, after: int | None) -> tuple[int | None, None]:
+        return self.last_id(after), None
+
     def _last_id_in(self, snapshot: Snapshot) -> int | None:
         parts = snapshot.parts_of(self.table)
         return parts[-1].last_id if parts else None

@@ -73,12 +73,12 @@ def test_a_status_run_opens_only_the_users_near_its_own(
 ):
     monkeypatch.setattr(status, "MAX_BROADCAST_FINDINGS", max_findings)
     job = Job(tmp_path / "job", events, UserStatus())
-    job.create(opening=spark.range(0, 100_000, 10).withColumn("status", F.lit("registered")))
+    job.create(opening=spark.range(0, 400_000, 10).withColumn("status", F.lit("registered")))
     spoil(list(tmp_path.glob("job/users/part-*/key_folder=[!1]/*.parquet")))
-    events.add(event(1, OUT, user_id=20_000), event(2, IN, user_id=20_010))
-    events.add(event(3, IN, user_id=20_011))
+    events.add(event(1, OUT, user_id=80_000), event(2, IN, user_id=80_010))
+    events.add(event(3, IN, user_id=80_011))
     changed = job.run().added_to(status.USERS)
-    assert rows_of(changed, "id", "status") == [(20_000, "unregistered"), (20_011, "registered")]
+    assert rows_of(changed, "id", "status") == [(80_000, "unregistered"), (80_011, "registered")]
     assert rows_of(job.quarantined(), "id", "reason") == [(2, "duplicate_user")]
 
 
@@ -162,9 +162,8 @@ def test_lookups_in_the_event_store_skip_most_files(spark, tmp_path, events):
 
     by_uuid = store.with_uuids([uuid_of(7)])
     assert (rows_of(by_uuid, "id"), opened(by_uuid, "by_event_id")) == ([(7,)], (2, 16))
-    by_stream = store.in_stream("user-7")
-    assert rows_of(by_stream, "id") == [(7,), (57,), (107,)]
-    assert opened(by_stream, "by_stream") == (2, 16)
+    assert rows_of(store.in_stream("user-7"), "id") == [(7,), (57,), (107,)]
+    assert opened(store.links_of("user-7"), "by_stream") == (2, 16)
     by_time = store.valid_between(start + timedelta(days=10), start + timedelta(days=11))
     assert (rows_of(by_time, "id"), opened(by_time, "by_valid_at")) == ([(10,)], (4, 16))
     assert store.valid_between(start, datetime(2030, 1, 1)).count() == 133
