@@ -25,7 +25,7 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
 
     `members` (doc_id, component, buckets) and their `sets` (doc_id, shingles) should be pinned.
     """
-    with_sets = sets.join(broadcast_if_small(members.drop("buckets")), "doc_id")
+    with_sets = pin(sets.join(broadcast_if_small(members.drop("buckets")), "doc_id"))
     prefixes = pin(_prefixes(with_sets, min_percent).join(members.drop("component"), "doc_id"))
     contacts = prefixes.select("component", F.explode("contacts"))
     roots = connected_components(contacts).withColumnRenamed("node", "component")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangefold.llm.components import connected_components
-from rangefold.llm.corpus import attach, by_ids, read_documents, surplus_ids, without_surplus
+from rangefold.llm.corpus import by_ids, read_documents, surplus_ids, without_surplus
 from rangefold.llm.leftovers import links_between_components
 from rangefold.llm.minhash import CirculantMinHash, bands_needed, shingle_set
 from rangefold.operators.joins import broadcast_if_small, salted_join, with_group_aggregates
@@ -62,12 +62,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sketches = pin(_sketches(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    same_set = with_group_aggregates(linkable, "digest", "doc_id", first=F.min("doc_id"))
-    copies = pin(same_set.where("first != doc_id").select("doc_id", "first", "digest"))
-    same_row = {"doc_id": F.col("doc_id"), "digest": F.col("digest")}
-    representatives = attach(linkable, copies, "copy", same_row, "left_anti")
-
-    links = _links(representatives, texts, similarity).union(copies.drop("digest"))
+    same_set = pin(with_group_aggregates(linkable, "digest", "doc_id", first=F.min("doc_id")))
+    copies = same_set.where("doc_id != first").select("doc_id", "first")
+    links = _links(same_set.where("doc_id = first"), texts, similarity).union(copies)
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id",
