@@ -252,6 +252,9 @@ class Job:
     ) -> Staged:
         if StreamPosition.feeds(stored.progress):
             raise JobError(f"{self.path} is fed by a stream; drop it to run it by id ranges")
+        if extent is not None:
+            # The cursor moves to this id, so rows that arrived since must wait for the next run.
+            up_to = extent.last_id
         if _higher(after, up_to) == after:
             return Staged(stored)
         rows = self.log.read(after, up_to)

@@ -58,6 +58,22 @@ def test_a_new_runner_opens_only_the_new_file(spark, tmp_path):
     assert rows_of(catalog["views"].read()) == [(utc(2025, 4, 1), 7, 201)]
 
 
+def test_a_file_that_arrives_in_the_middle_of_a_run_counts_once(spark, tmp_path, monkeypatch):
+    log = GrowingLog(spark, tmp_path, "view_events").add(view(1, 7))
+    job, measure = Job(tmp_path / "job", log, ViewCounts(), strict=True).create(), log.extent
+
+    def measure_and_grow(after, up_to):
+        extent = measure(after, up_to)
+        log.add(view(2, 7))
+        return extent
+
+    with monkeypatch.context() as patch:
+        patch.setattr(log, "extent", measure_and_grow)
+        job.run_ranges([100])
+    job.run()
+    assert rows_of(job.read(), "count") == [(2,)]
+
+
 def test_a_range_opens_only_the_files_that_it_overlaps(spark, tmp_path):
     grown = GrowingLog(spark, tmp_path, "view_events")
     for first in range(0, 100, 10):
