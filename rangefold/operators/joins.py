@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 # These only decide which keys are salted. The join's result is the same for any values.
 PROBE_FRACTION = 0.01
+PROBE_ROWS_PER_PARTITION = 100
+MIN_PROBED_ROWS = 500
 HOT_PROBE_ROWS = 5
 # A salt gets at most this share of an even partition's rows. As salts are hashed to partitions,
 # some partitions get several.
@@ -22,15 +24,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None) -> DataFrame | None:
     """The `_hash` of each hot key and the `_salts` it needs, or None if there is no such key.
 
     At most 1 / SALT_SHARE keys per partition can be hot, so they are marked for broadcast.
     """
-    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(PROBE_FRACTION, seed=0)
+    partitions, fraction = shuffle_partitions(rows.sparkSession), PROBE_FRACTION
+    if row_count is not None:
+        if row_count < MIN_PROBED_ROWS:
+            return None
+        fraction = min(PROBE_ROWS_PER_PARTITION * partitions / row_count, 1.0)
+    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
     counts = probe.groupBy("hash").count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_partitions(rows.sparkSession) / SALT_SHARE)
+    salts = F.ceil(share * partitions / SALT_SHARE)
     seen_often = counts.where(F.col("count") >= HOT_PROBE_ROWS)
     if not (hot := seen_often.select("hash", salts.alias("salts")).where("salts > 1").collect()):
         return None
@@ -52,12 +59,11 @@ def salted_join(
     of `spread_by`, which should identify a row. Only those keys' lookup rows are copied to meet
     them. The salt is a function of the row, so a retried task sends every row where it went before.
 
-    Finding the hot keys takes a pass over `rows`, unless their `row_count` is known to be small.
+    Finding the hot keys takes a sample of `rows`, which their `row_count`, if known, sizes exactly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    too_few = row_count is not None and row_count * PROBE_FRACTION < HOT_PROBE_ROWS
-    if too_few or (hot := _hot_keys(rows, key)) is None:
+    if (hot := _hot_keys(rows, key, row_count)) is None:
         return rows.join(lookup, list(key), how)
     # Hashes depend on the type, so the lookup's key is hashed as the type it is matched against.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
@@ -73,7 +79,7 @@ def salted_join(
 
 
 def with_group_aggregates(
-    rows: DataFrame, key: str, spread_by: str, **aggregates: Column
+    rows: DataFrame, key: str, spread_by: str, row_count: int | None = None, **aggregates: Column
 ) -> DataFrame:
     """Give each row the aggregates over all rows of its `key`, which is short and never null.
 
@@ -81,7 +87,7 @@ def with_group_aggregates(
     the few hot keys are aggregated beforehand, so that their rows can go wherever `spread_by` sends
     them. `rows` is read up to three times, so it should come from pinned tables without a shuffle.
     """
-    if (hot := _hot_keys(rows, [key])) is None:
+    if (hot := _hot_keys(rows, [key], row_count)) is None:
         group = Window.partitionBy(key)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
     hot_rows = rows.join(hot, F.xxhash64(key) == F.col("_hash"), "left_semi")
