@@ -1,6 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
-The number of passes grows with the logarithm of the longest chain, the number of edges never
+The number of passes grows about with the logarithm of the longest chain, the number of edges never
 grows, and the neighbours of a hub are never gathered in one place.
 """
 
@@ -20,32 +20,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = pin(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"))
-    while not _are_stars(edges):
-        edges = _both_stars(edges)
+    while count := _count_unless_stars(edges):
+        edges = _both_stars(edges, count)
     return edges.toDF("node", "root")
 
 
 @settled
-def _both_stars(edges: DataFrame) -> DataFrame:
-    return _large_star(held(_small_star(edges))).distinct()
+def _both_stars(edges: DataFrame, count: int) -> DataFrame:
+    return _large_star(held(_small_star(edges, count)), count).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Hang every node and all its smaller neighbours on the smallest of them."""
-    joined = with_group_aggregates(edges, "high", "low", parent=F.min("low"))
+    joined = with_group_aggregates(edges, "high", "low", count, parent=F.min("low"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("parent").alias("low"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Hang every node's larger neighbours on its smallest neighbour, if that is below it."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    joined = salted_join(edges, parents, ["low"], spread_by=["high"], how="left")
+    joined = salted_join(edges, parents, ["low"], spread_by=["high"], how="left", row_count=count)
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other edge."""
+def _count_unless_stars(edges: DataFrame) -> int:
+    """The number of edges, or 0 once every node with a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_high").alias("is_high"))
-    return nodes.where("is_high = 1 AND edges > 1").count() == 0
+    return nodes.selectExpr("IF(any(is_high = 1 AND edges > 1), sum(edges) div 2, 0)").first()[0]
