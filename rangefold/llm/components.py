@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     `root` is the smallest id that the node can reach. Roots themselves get no row.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = pin(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"))
+    edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    # No salt could spread the copies of one edge, so edges are distinct before every step.
+    edges = pin(edges.distinct())
     while count := _count_unless_stars(edges):
         edges = _both_stars(edges, count)
     return edges.toDF("node", "root")
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 @settled
 def _both_stars(edges: DataFrame, count: int) -> DataFrame:
-    return _large_star(held(_small_star(edges, count)), count).distinct()
+    return _large_star(held(_small_star(edges, count).distinct()), count).distinct()
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
