@@ -6,8 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-SLICE_SIZE = 2**21
+SLICE_SIZE = 2**19
+BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless its owner has chosen one.
+
+    Texts fill the default of 64 MB, and both the JVM and Python keep their largest buffers.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(rows: pa.Array, sizes: pa.Array, budget: int = SLICE_SIZE) -> Iterator[pa.Array]:

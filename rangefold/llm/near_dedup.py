@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rangefold.llm.batches import prefer_small_batches
 from rangefold.llm.components import connected_components
 from rangefold.llm.corpus import by_ids, read_documents, surplus_ids, without_surplus
 from rangefold.llm.leftovers import links_between_components
@@ -59,6 +60,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A null or wordless text is linked with nothing. Rows that share a doc_id are one node of the
     graph. A row without doc_id is kept, with a null component. Other columns are not read.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sketches = pin(_sketches(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

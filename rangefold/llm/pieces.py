@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rangefold.llm.batches import flat_bytes, slices
+from rangefold.llm.batches import flat_bytes, prefer_small_batches, slices
 from rangefold.llm.corpus import read_documents, unused_name, with_computed
 from rangefold.llm.trie import NOTHING, DoubleArrayTrie
 
@@ -29,7 +29,7 @@ SPACE_MARKER = "▁"
 
 # As in SentencePiece, a character that has no piece scores this far below the worst piece.
 _FALLBACK_PENALTY = 10.0
-_CACHED_SEGMENTS = 2**18
+_CACHED_SEGMENTS = 2**17
 _CACHED_SEGMENT_BYTES = 64
 
 
@@ -124,6 +124,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -> DataFrame:
     """Add each text's ids as the column `output`, replacing any of that name. All rows stay."""
+    prefer_small_batches(docs.sparkSession)
     return with_computed(docs, output, encode("text", vocabulary))
 
 
@@ -141,6 +142,7 @@ def checked_tokens(docs: DataFrame, vocabulary: Vocabulary, *carried: str) -> Da
             same = pc.equal(decode_rows(ids), texts)
             yield pa.StructArray.from_arrays([ids, same], ["ids", "same"])
 
+    prefer_small_batches(docs.sparkSession)
     name = unused_name(docs, "encoded")
     encoded = docs.withColumn(name, encode_and_decode(F.make_valid_utf8("text")))
     ids, same = F.col(name).ids, F.col(name).same & F.is_valid_utf8("text")
