@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 # The model travels to every task, as one score per feature and language.
 MAX_MODEL_SCORES = 32_000_000
+# A longer run of letters is learned through its n-grams alone, so no feature is longer than this.
+LONGEST_WORD = 64
 
 _LETTERS = r"\p{L}[\p{L}\p{M}]*"
 _WHOLE_WORD = 0
@@ -54,8 +56,11 @@ def train_language_model(
 
     A language with more than `documents_per_language` documents is thinned to about that many by a
     hash. A word or n-gram is known to a language if it has `min_frequency` among those of its kind,
-    which bounds the model; where it is not, it counts as a tenth as frequent as that.
+    which bounds the model; where it is not, it counts as a tenth as frequent as that. A run of more
+    than LONGEST_WORD letters, as in a script without spaces, gives all its n-grams but is no word.
     """
+    if not 1 <= longest_gram <= LONGEST_WORD:
+        raise ValueError(f"longest_gram must be in [1, {LONGEST_WORD}]")
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -110,12 +115,22 @@ def _words(text: str) -> Column:
 
 
 def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:
-    """(lang, n, feature, count). N-grams are cut from distinct words, with a space at both ends."""
+    """(lang, n, feature, count). N-grams are cut from distinct words, with a space at both ends.
+
+    Words are first cut into overlapping stretches, so that no row holds all grams of a long one.
+    """
     words = docs.select("lang", F.explode(_words("text")).alias("word"))
     words = words.groupBy("lang", "word").count()
-    padded = F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "")
-    grams = [sliding(padded, n, F.concat) for n in range(1, longest_gram + 1)]
-    kinds = words.select("lang", "count", F.posexplode(F.array(F.array("word"), *grams)))
+    width = LONGEST_WORD + 2
+    step = width - (longest_gram - 1)
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    cut = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{width}}})).{{1,{step}}}"), 1)
+    stretches = words.select("lang", "count", F.explode(cut).alias("stretch"))
+
+    whole_word = F.regexp_extract_all("stretch", F.lit("^ (.+) $"), 1)
+    letters = F.split("stretch", "")
+    grams = [F.slice(sliding(letters, n, F.concat), 1, step) for n in range(1, longest_gram + 1)]
+    kinds = stretches.select("lang", "count", F.posexplode(F.array(whole_word, *grams)))
     features = kinds.selectExpr("lang", "count", "pos AS n", "explode(col) AS feature")
     counts = features.where(F.col("feature") != " ").groupBy("lang", "n", "feature")
     return counts.agg(F.sum("count").alias("count"))
@@ -140,7 +155,7 @@ def _evidence(word: str, rows: Sequence[dict[str, int]]) -> list[int]:
     padded = f" {word} "
     for n in range(len(rows) - 1, 0, -1):
         grams = rows[n]
-        cut = [padded[start : start + n] for start in range(len(padded) - n + 1)]
+        cut = (padded[start : start + n] for start in range(len(padded) - n + 1))
         if found := [grams[gram] for gram in cut if gram in grams]:
             return found
     return [-1]

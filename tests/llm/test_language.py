@@ -1,9 +1,16 @@
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from rangefold.llm.language import document_languages, identify_language, train_language_model
+from rangefold.llm.language import (
+    LONGEST_WORD,
+    document_languages,
+    identify_language,
+    train_language_model,
+)
 from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -56,6 +63,20 @@ def test_training_thins_only_large_languages(spark):
     assert "rare" in words and 150 < len(words) < 250
 
 
+def test_words_of_any_length_give_each_gram_once(spark):
+    dice = random.Random(1)
+    words = ["".join(dice.choices("aé𠀀", k=length)) for length in [*range(1, 200), 20_000]]
+    model = train_language_model(frame(spark, LABELLED, [(1, " ".join(words), "aa")]))
+    assert set(model.rows[0]) == {word for word in words if len(word) <= LONGEST_WORD}
+    for n in range(1, 6):
+        padded = (f" {word} " for word in words)
+        counts = Counter(word[at : at + n] for word in padded for at in range(len(word) - n + 1))
+        del counts[" "]
+        learned = {gram: model.scores[row, 0] for gram, row in model.rows[n].items()}
+        counted = {gram: math.log(count / counts.total()) for gram, count in counts.items()}
+        assert learned == pytest.approx(counted)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, sample_dir).join(truth, "doc_id").where("held_out")
