@@ -161,12 +161,11 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = No
 
 
 def viterbi(segment: bytes, vocabulary: Vocabulary) -> array:
-    """The best ids for a stretch of whole UTF-8 characters."""
+    """The best ids for a stretch of whole UTF-8 characters, in 12 bytes of memory per byte."""
     base, check, value = vocabulary.trie.base, vocabulary.trie.check, vocabulary.trie.value
     scores, size = vocabulary.scores, len(segment)
-    best = [0.0] + [-math.inf] * size
-    last_step = [(0, NOTHING)] * (size + 1)
-    start = 0
+    best, last_piece = array("d", [-math.inf]) * (size + 1), array("i", [NOTHING]) * (size + 1)
+    start, best[0] = 0, 0.0
     while start < size:
         lead, so_far = segment[start], best[start]
         next_start = start + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
@@ -174,19 +173,18 @@ def viterbi(segment: bytes, vocabulary: Vocabulary) -> array:
         while end < size and check[child := base[node] + segment[end]] == node:
             node, end, piece = child, end + 1, value[child]
             if piece != NOTHING and (score := so_far + scores[piece]) > best[end]:
-                best[end], last_step[end] = score, (start, piece)
+                best[end], last_piece[end] = score, piece
         if (score := so_far + vocabulary.fallback_score) > best[next_start]:
-            best[next_start], last_step[next_start] = score, (start, NOTHING)
+            best[next_start], last_piece[next_start] = score, NOTHING
         start = next_start
 
     ids, end = array("i"), size
     while end:
-        start, piece = last_step[end]
-        if piece == NOTHING:
-            ids.extend(vocabulary.byte_ids[byte] for byte in reversed(segment[start:end]))
-        else:
-            ids.append(piece)
-        end = start
+        # No piece ends inside a character, so one without a piece is walked back byte by byte.
+        if (piece := last_piece[end]) == NOTHING:
+            piece = vocabulary.byte_ids[segment[end - 1]]
+        ids.append(piece)
+        end -= len(vocabulary.surfaces[piece])
     ids.reverse()
     return ids
 

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -118,3 +119,13 @@ def test_rows_and_columns_stay(spark, vocabulary):
     assert_clashing_columns_survive(docs, tokens.drop("token_ids"))
     assert tokens.count() == 3 and tokens.select("token_ids").distinct().count() == 1
     assert checked_tokens(documents(spark, []), vocabulary).collect() == []
+
+
+def test_an_unbroken_stretch_is_searched_in_little_memory(vocabulary):
+    stretch = b"the" * 10_000
+    tracemalloc.start()
+    ids = viterbi(stretch, vocabulary)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert b"".join(vocabulary.surfaces[id_] for id_ in ids) == stretch
+    assert peak < 20 * len(stretch)
