@@ -1,10 +1,9 @@
-"""The notices by which common licenses are recognised."""
+"""The notices by which common licenses are recognised, as (SPDX identifier, text) pairs."""
 
-# SPDX identifiers, each with its usual one-line statements and the opening of its standard header.
-# Variants that keep such a header match it too: BSD-3-Clause that of BSD-2-Clause, LGPL the GPL's.
-NOTICES = (
+# The usual one-line statements, and the openings of the standard headers. BSD-3-Clause keeps the
+# whole header of BSD-2-Clause, so a text under the first matches both.
+_STATEMENTS = (
     ("Apache-2.0", "Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("Apache-2.0", "www.apache.org/licenses/LICENSE-2.0"),
     (
         "BSD-2-Clause",
@@ -16,26 +15,9 @@ NOTICES = (
         "nor the names of its contributors may be used to endorse or promote products derived from "
         "this software without specific prior written permission",
     ),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 "
-        "of the",
-    ),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
-    (
-        "GPL-3.0",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 "
-        "of the",
-    ),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -43,7 +25,6 @@ NOTICES = (
     ),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -53,3 +34,48 @@ NOTICES = (
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# The GNU licenses, with their titles and versions, and the two ways in which all are announced.
+_GNU = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+)
+_GNU_FORMS = (
+    "{title}, version {version}",
+    "{title} as published by the Free Software Foundation, either version {version} of the",
+)
+
+# The Creative Commons licenses by their terms, and their short, long and linked forms.
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-SA", "Attribution-ShareAlike"),
+)
+_CREATIVE_COMMONS_FORMS = (
+    "CC {terms} 4.0",
+    "Creative Commons {title} 4.0 International",
+    "creativecommons.org/licenses/{terms}/4.0",
+)
+
+_SPELLED_OUT = (
+    *_STATEMENTS,
+    *(
+        (name, form.format(title=title, version=version))
+        for name, title, version in _GNU
+        for form in _GNU_FORMS
+    ),
+    *(
+        (f"CC-{terms}-4.0", form.format(terms=terms, title=title))
+        for terms, title in _CREATIVE_COMMONS
+        for form in _CREATIVE_COMMONS_FORMS
+    ),
+)
+_TAGS = tuple((name, f"SPDX-License-Identifier: {name}") for name in dict(_SPELLED_OUT))
+
+NOTICES = _SPELLED_OUT + _TAGS

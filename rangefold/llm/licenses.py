@@ -66,6 +66,9 @@ def scan_licenses(
     text. Words are runs of letters and digits, so case, punctuation and line breaks do not matter.
     No match is false, and a true one is missed with a chance below `settings.miss`.
 
+    Related licenses differ in a word or two. So a match gives way to a more complete match of
+    another license that accounts for `min_percent` of the same shingles; equal matches both stay.
+
     Without a match, as for a null or empty text or a row without doc_id, `licenses` is empty and
     `containment` null. A template shorter than one shingle matches nothing. Repeated rows get the
     same result, and other columns are not read.
@@ -87,19 +90,20 @@ def scan_licenses(
                 F.array_distinct(_shingles(notices[template], settings, phrase)),
                 lambda wanted: F.struct(
                     names[template].alias("license"),
-                    F.size(F.array_intersect(own, wanted)).alias("found"),
+                    F.array_intersect(own, wanted).alias("found"),
                     F.size(wanted).alias("wanted"),
                 ),
             )
 
-        measured = F.transform("retrieved.templates", measure)
-        return F.filter(measured, lambda m: 100 * m.found >= settings.min_percent * m.wanted)
+        measured, percent = F.transform("retrieved.templates", measure), settings.min_percent
+        contained = F.filter(measured, lambda m: 100 * F.size(m.found) >= percent * m.wanted)
+        return let(contained, lambda matches: _without_look_alikes(matches, percent))
 
     marked = attach(texts, retrieved, "retrieved", {"doc_id": F.col("doc_id")}, "left")
     verified = let(_shingles("text", settings, phrase), verify)
     matches = F.when(F.col("retrieved").isNotNull(), verified)
     licenses = F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array())
-    containment = F.array_max(F.transform("matches", lambda m: m.found / m.wanted))
+    containment = F.array_max(F.transform("matches", _containment))
     return marked.select("doc_id", matches.alias("matches")).select(
         "doc_id", licenses.alias("licenses"), containment.alias("containment")
     )
@@ -110,6 +114,22 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
+def _containment(match: Column) -> Column:
+    return F.size(match.found) / match.wanted
+
+
+def _without_look_alikes(matches: Column, min_percent: int) -> Column:
+    def gives_way(match: Column, other: Column) -> Column:
+        common = F.size(F.array_intersect(match.found, other.found))
+        return (
+            (other.license != match.license)
+            & (_containment(other) > _containment(match))
+            & (100 * common >= min_percent * F.size(match.found))
+        )
+
+    return F.filter(matches, lambda one: ~F.exists(matches, lambda other: gives_way(one, other)))
+
+
 def _shingles(text: Column | str, settings: ScanSettings, combine: Callable[..., Column]) -> Column:
     return sliding(words_of(F.lower(text), _TOKEN), settings.shingle_words, combine)
 

@@ -14,11 +14,21 @@ def shingles(text):
     return set(zip(words, words[1:], words[2:]))
 
 
+WANTED = [(name, shingles(notice)) for name, notice in NOTICES]
+
+
 def plain_scan(text):
     own = shingles(text)
-    wanted = [(name, shingles(notice)) for name, notice in NOTICES]
-    shares = [(name, len(own & theirs) / len(theirs)) for name, theirs in wanted]
-    matches = [(name, share) for name, share in shares if share >= 0.8]
+    shares = [(name, len(own & theirs) / len(theirs), own & theirs) for name, theirs in WANTED]
+    matches = [
+        (name, share)
+        for name, share, found in shares
+        if share >= 0.8
+        and not any(
+            rival != name and better > share and len(found & theirs) / len(found) >= 0.8
+            for rival, better, theirs in shares
+        )
+    ]
     return sorted({name for name, _ in matches}), max((s for _, s in matches), default=None)
 
 
@@ -48,6 +58,26 @@ def test_similar_notices_are_told_apart(spark):
     assert found == [(0, ["CC-BY-NC-4.0"]), (1, ["GPL-2.0"]), (2, [])]
 
 
+def test_every_notice_names_its_own_license_alone(spark):
+    found = scan_licenses(documents(spark, [notice for _, notice in NOTICES]))
+    assert rows_of(found) == [(at, [name], 1.0) for at, (name, _) in enumerate(NOTICES)]
+
+
+def test_a_partial_match_gives_way_only_to_a_related_license(spark):
+    header = "GNU {}General Public License as published by the Free Software Foundation, {}"
+    whole, cut_off = "either version 3 of the License.", "either version 3."
+    texts = [
+        header.format("Lesser ", whole),
+        header.format("Lesser ", whole) + header.format("", whole),
+        header.format("Affero ", cut_off) + " All rights reserved.",
+    ]
+    assert rows_of(scan_licenses(documents(spark, texts)), "doc_id", "licenses") == [
+        (0, ["LGPL-3.0"]),
+        (1, ["GPL-3.0", "LGPL-3.0"]),
+        (2, ["AGPL-3.0", "LicenseRef-All-Rights-Reserved"]),
+    ]
+
+
 def test_odd_rows_and_templates(spark):
     notice = "free for all"
     docs = with_clashing_columns(documents(spark, [notice, notice, notice, None], [None, 1, 1, 1]))
