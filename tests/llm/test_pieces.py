@@ -1,5 +1,6 @@
 import os
 import random
+import struct
 import tracemalloc
 from functools import cache
 
@@ -8,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from rangefold.llm.license_texts import NOTICES
 from rangefold.llm.pieces import (
     DEFAULT_MODEL,
+    SPACE_MARKER,
     checked_tokens,
     decode,
     load_vocabulary,
@@ -121,6 +124,34 @@ def test_rows_and_columns_stay(spark, vocabulary):
     assert checked_tokens(documents(spark, []), vocabulary).collect() == []
 
 
+def as_unigram_model(library, scores):
+    """The library's pieces with other scores, as the protocol buffer of a unigram model."""
+
+    def field(number, body):
+        return bytes([number << 3 | 2, len(body)]) + body
+
+    def piece(id_):
+        kinds = {2: library.is_unknown, 3: library.is_control, 6: library.is_byte}
+        kind = next((number for number, holds in kinds.items() if holds(id_)), 1)
+        text = field(1, library.id_to_piece(id_).encode())
+        return field(1, text + b"\x15" + struct.pack("<f", scores[id_]) + b"\x18" + bytes([kind]))
+
+    unigram, byte_fallback, keep_spaces = b"\x18\x01", b"\x98\x02\x01", b"\x20\x00"
+    options = field(2, unigram + byte_fallback) + field(3, keep_spaces)
+    return b"".join(map(piece, range(len(scores)))) + options
+
+
+def test_a_unigram_model_gives_the_ids_of_its_library(spark, vocabulary, library, tmp_path):
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(as_unigram_model(library, vocabulary.scores))
+    # The library reads a marker in the text as a space, and so cannot give that text back.
+    texts = [text.replace(SPACE_MARKER, "") for text in ODD_TEXTS[1:]]
+    texts += [prose(seed, 12) for seed in range(500)] + [notice for _, notice in NOTICES]
+    found = tokenize(documents(spark, texts), load_vocabulary(model_file))
+    expected = SentencePieceProcessor(model_file=str(model_file)).encode(texts)
+    assert rows_of(found, "doc_id", "token_ids") == list(enumerate(expected))
+
+
 def test_an_unbroken_stretch_is_searched_in_little_memory(vocabulary):
     stretch = b"the" * 10_000
     tracemalloc.start()
