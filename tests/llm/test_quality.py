@@ -50,6 +50,38 @@ def test_the_measures_equal_a_plain_count(spark):
     assert found == list(map(plain_measures, texts))
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    windows = spark.range(500_000).selectExpr("md5(string(id)) AS word")
+    same_hash = windows.groupBy(F.hash("word", *map(F.lit, "abcd"))).agg(F.collect_set("word"))
+    one, other = same_hash.toDF("hash", "words").where("size(words) = 2").first().words
+    texts = [f"{one} a b c d {other} a b c d", f"{one} a b c d {other} a b c d {one} a\nb c d"]
+    assert [quality["n_repeat_words"] for quality in judge(spark, texts)] == [0, 10]
+
+
+def test_marks_count_as_they_stand_in_the_whole_line(spark):
+    def plain_counts(line):
+        words = len(WORD.findall(line))
+        bars = len(re.findall(r"[|»›•·]| > ", line))
+        runs = len(re.findall(r"[!?#*$%&~^]{2,}", line))
+        is_menu = bars >= 2 and words - bars <= 4 * (bars + 1)
+        is_noisy = runs >= 2 and 4 * runs > words or not re.search("[.!?]", line)
+        return plain_measures(line)[2], int(is_menu), int(words > 0 and not is_menu and is_noisy)
+
+    # Scrambled marks, made up for the test.
+    dice, marks = random.Random(2), [*"|»›•·<>!?#*$%&~^", " > "]
+    lines = [f"a{mark * n}b{mark * n}c." for mark in marks for n in (1, 2)]
+    bits = [*marks, *"aé. \t\r" * 6]
+    lines += ["".join(dice.choices(bits, k=dice.randrange(40))) for _ in range(500)]
+    names = ("n_symbols", "n_navigation_lines", "n_punctuation_lines")
+    found = [tuple(quality[name] for name in names) for quality in judge(spark, [None, *lines])]
+    assert found == list(map(plain_counts, ["", *lines]))
+
+
+def test_a_text_is_split_into_lines_and_words_once(spark, sample_dir):
+    plan = plan_of(quality_report(spark, sample_dir))
+    assert (plan.count("split("), plan.count(r"\S+")) == (1, 1)
+
+
 def test_each_rule_removes_its_lines_and_leaves_prose(spark):
     lines = {
         MENU: "navigation",
