@@ -1,6 +1,7 @@
 """Remove the lines that many documents share, such as footers and notices, from all but one.
 
-Only hashes and positions of lines are shuffled. The texts are read a second time to be reassembled.
+Only hashes and positions of lines are shuffled, and of a rare line only one short hash. The texts
+are read a second time to be reassembled.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rangefold.llm.columns import WHITE_SPACE, ascii_lower, let, lines_of, positions
 from rangefold.llm.corpus import attach, read_documents, unused_name, with_computed, with_text
 from rangefold.operators.joins import salted_join
+from rangefold.operators.prefilter import prefilter
 from rangefold.scratch import pin, settled
 
 MIN_CHARS = 40
@@ -81,10 +83,22 @@ def _positions_to_drop(docs: DataFrame, min_chars: int, min_documents: int) -> D
     key = F.unhex(F.substring(F.sha2(ascii_lower(stripped), 256), 1, 32)).alias("key")
     long_lines = lines.where(F.length(stripped) >= min_chars)
     found = pin(long_lines.select("doc_id", "text_hash", "position", key))
+    found = _without_rare_lines(found, min_documents)
 
-    holders = found.groupBy("key").agg(
-        F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper")
-    )
+    by_key = found.select("key", "doc_id").distinct().groupBy("key")
+    holders = by_key.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
     shared = pin(holders.where(F.col("documents") >= min_documents).select("key", "keeper"))
     surplus = salted_join(found, shared, ["key"], ["doc_id", "position"]).where("doc_id != keeper")
     return surplus.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
+
+
+def _without_rare_lines(lines: DataFrame, min_count: int) -> DataFrame:
+    """Of the pinned `lines`, all whose key occurs `min_count` times, and possibly others.
+
+    Counting a key's documents and joining the verdict back takes three shuffles. Most lines are too
+    rare for that to matter, which a plain count of their hashes shows in one narrow shuffle.
+    """
+    hashed = lines.withColumn("hash", F.xxhash64("key"))
+    counts = hashed.groupBy("hash").count()
+    frequent = pin(counts.where(F.col("count") >= min_count).select("hash"))
+    return pin(prefilter(hashed, frequent, frequent.count()).drop("hash"))

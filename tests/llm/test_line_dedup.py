@@ -1,8 +1,14 @@
 import pytest
 
+from rangefold.llm import line_dedup
 from rangefold.llm.line_dedup import dedup_lines, drop_shared_lines
-from rangefold.operators import joins
-from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
+from rangefold.operators import joins, prefilter
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 FOOTER = "é" * 39 + "z"
@@ -38,3 +44,25 @@ def test_odd_rows_and_columns_stay(spark, as_on_large_data, monkeypatch, broadca
     expected = [(doc_id, left, None if left is None else len(left)) for doc_id, _, left in rows]
     assert rows_of(cleaned, "doc_id", "text", "n_chars") == expected
     assert_clashing_columns_survive(docs, cleaned)
+
+
+def test_rare_lines_never_reach_the_join(spark, monkeypatch):
+    joined = []
+
+    def counting_join(rows, *arguments):
+        joined.append(rows.count())
+        return joins.salted_join(rows, *arguments)
+
+    monkeypatch.setattr(line_dedup, "salted_join", counting_join)
+    found = dedup_lines(documents(spark, [f"{prose(seed)}\n{FOOTER}" for seed in range(50)]))
+    assert rows_of(found, "deduped.n_dropped") == [(0,)] + [(1,)] * 49
+    assert joined == [50]
+
+
+@pytest.mark.parametrize("filtered_keys", [prefilter.MAX_FILTERED_KEYS, 0])
+def test_a_frequent_line_stays_if_too_few_ids_hold_it(spark, monkeypatch, filtered_keys):
+    monkeypatch.setattr(prefilter, "MAX_FILTERED_KEYS", filtered_keys)
+    texts = [FOOTER] * 6 + [f"{FOOTER}\n" * 9, None, ""]
+    docs = documents(spark, texts, [None, None, 1, 1, 2, 3, 4, 5, 6])
+    assert rows_of(drop_shared_lines(docs)) == rows_of(docs)
+    assert drop_shared_lines(documents(spark, [])).isEmpty()
