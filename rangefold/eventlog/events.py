streaming_shared_log: scan and parse each batch once for all jobs

Symptom: Feeding three models from one stream read 5,105,600 rows for a log of 511,497 events.
Evidence: A batch was scanned up to seven times: three times for its id range, once per model and once for refused rows. Two models shuffled and parsed the same payloads, and their parallel writes raced to fill each cache.
Fix: The new SharedEvents sink parses and measures a batch once and gives the jobs a narrow digest, with payloads only of refused registrations. Each job still commits and quarantines by itself, so a stop between two of them doubles nothing.
Effect: at 1 GB of input CPU 766 -> 664 s, shuffle 0.39 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1727 -> 1458 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 23.13 -> 13.13 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 746 -> 686 s, shuffle 0.39 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -22,7 +22,10 @@ def with_user(events: DataFrame, *fields: str) -> DataFrame:
 
     `user_id` is the 32-bit integer that the payload spells: 7, "7" and " +007 " are one user.
     `bad_user` tells a payload that names something else, such as 7.5, from one that names nobody.
+    Events that have all these columns from an earlier call are not parsed again.
     """
+    if {"user_id", "bad_user", *fields} <= set(events.columns):
+        return events
     parsed = with_fields(events, "data", _user="user_id", **{name: name for name in fields})
     return parsed.withColumn("user_id", parse_int32("_user").cast("bigint")).selectExpr(
         "* EXCEPT (_user)", "_user IS NOT NULL AND user_id IS NULL AS bad_user"

@@ -17,5 +17,6 @@ class EventTally(Model):
     reads_stored = False
 
     def changes(self, increment: Increment) -> Changes:
-        counts = increment.rows.groupBy("event_type").agg(F.count("*").alias("events"))
+        rows = increment.rows if increment.digest is None else increment.digest
+        counts = rows.groupBy("event_type").agg(F.count("*").alias("events"))
         return Changes(added={self.table: counts})

@@ -217,15 +217,24 @@ class Job:
         """Work off the backlog in runs of at most `max_rows`, and stop when it is gone."""
         return self.run_ranges(step_ends(self.log, max_rows, self.cursor, up_to))
 
-    def take_batch(self, rows: DataFrame, position: StreamPosition) -> None:
-        """Apply a stream's batch, unless it was committed before the stream last stopped."""
+    def take_batch(
+        self,
+        rows: DataFrame,
+        position: StreamPosition,
+        extent: Extent | None = None,
+        digest: DataFrame | None = None,
+    ) -> None:
+        """Apply a stream's batch, unless it was committed before the stream last stopped.
+
+        A caller that has the batch's `extent` or `digest` (see `Increment`) spares the job scans.
+        """
         stored = self.stored()
         cursor = stored.progress["cursor"]
         if cursor is not None and not StreamPosition.feeds(stored.progress):
             raise JobError(f"{self.path} has taken id ranges, which a stream would deliver again")
         if position.is_applied(stored.progress):
             return
-        staged = self._write(Increment(rows, self.log.id_column, stored))
+        staged = self._write(Increment(rows, self.log.id_column, stored, extent, digest))
         first_id = staged.extent.first_id
         if self.model.needs_id_order and None not in (cursor, first_id) and first_id <= cursor:
             raise JobError(f"{self.model!r} needs id order, but {first_id} came after {cursor}")

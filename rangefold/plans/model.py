@@ -23,14 +23,26 @@ from rangefold.sources.store import Snapshot, Table, id_ranges
 ROWS_WORTH_A_TASK = 15_000
 
 
+def spread(rows: DataFrame, id_column: str, extent: Extent) -> DataFrame:
+    """Deal the rows out by id if their splits are too few for the cluster; else return `rows`."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(extent.rows // ROWS_WORTH_A_TASK, cores)
+    return rows.repartition(tasks, id_column) if tasks >= 2 * max(extent.splits, 1) else rows
+
+
 @dataclass(frozen=True)
 class Increment:
-    """The new rows of one run or stream batch, and what the job had stored before them."""
+    """The new rows of one run or stream batch, and what the job had stored before them.
+
+    Jobs that share the rows may also share a `digest`: the same rows, already parsed and held, with
+    only the values that their models read.
+    """
 
     rows: DataFrame
     id_column: str
     stored: Snapshot
     known_extent: Extent | None = None
+    digest: DataFrame | None = None
 
     @cached_property
     def extent(self) -> Extent:
@@ -41,11 +53,9 @@ class Increment:
 
         A short range lies in too few file splits to keep the cluster busy, so it is spread first.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.extent.rows // ROWS_WORTH_A_TASK, cores)
-        splits = max(self.extent.splits, 1)
-        rows = self.rows.repartition(tasks, self.id_column) if tasks >= 2 * splits else self.rows
-        return held(parse(rows))
+        if self.digest is not None:
+            return parse(self.digest)
+        return held(parse(spread(self.rows, self.id_column, self.extent)))
 
     def prior(self, table: Table, keys: DataFrame) -> DataFrame:
         """Stored rows, not merged, among which are all that match the new rows' `keys`."""

@@ -28,6 +28,7 @@ from rangefold.sources.tables import SCHEMAS, read_table, union_all
 from rangefold.streaming.board import Board, LiveBoard, running_totals
 from rangefold.streaming.replay import Replay
 from rangefold.streaming.runner import REFRESH_INTERVAL, run_one_batch
+from rangefold.streaming.shared import SharedEvents
 from rangefold.users.changes import StatusChanges
 from rangefold.users.status import UserStatus, UserStatusAnyOrder
 from rangefold.views.counts import REPORT_TIME, ViewCounts
@@ -147,7 +148,7 @@ def streaming_shared_log(
     log = event_log(spark, data_dir)
     models = (EventTally(), Registrations(), UserStatus())
     jobs = [fresh_job(log, model).create() for model in models]
-    Replay.in_id_order(log, batches).feed(jobs, interval=interval)
+    Replay.in_id_order(log, batches).feed([SharedEvents(jobs)], interval=interval)
     return union_all(job.read() for job in jobs).selectExpr(
         "zeroifnull(sum(events)) AS log_total",
         "zeroifnull(sum(total)) AS registrations_total",

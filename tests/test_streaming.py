@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rangefold import (
@@ -7,17 +8,22 @@ from rangefold import (
     Job,
     JobError,
     Registrations,
+    SqlBody,
     UserStatus,
     UserStatusAnyOrder,
     ViewCounts,
+    counter_table,
 )
 from rangefold.eventlog.ingest import DELIVERIES, REFUSED, EventIngest
 from rangefold.eventlog.publishing import empty_event_log
 from rangefold.eventlog.sql import ENVELOPE_FAULTS
+from rangefold.eventlog.tally import EventTally
+from rangefold.plans.job import fresh_job
 from rangefold.streaming import feeds, runner
 from rangefold.streaming.board import Board, LiveBoard, running_totals
 from rangefold.streaming.feeds import streaming_event_ingest
 from rangefold.streaming.position import StreamMismatch, StreamPosition
+from rangefold.streaming.shared import SharedEvents
 from tests.support import (
     IN,
     NOON,
@@ -79,6 +85,61 @@ def test_a_stop_between_two_models_doubles_and_loses_nothing(tmp_path, events):
     assert (rows_of(users.read()), users.quarantined().count()) == ([(7, "unregistered")], 0)
 
 
+def event_jobs(log, *other_models):
+    models = (Registrations(), UserStatus(), EventTally(), *other_models)
+    return [fresh_job(log, model).create() for model in models]
+
+
+def test_the_shared_log_is_scanned_once_and_again_only_for_refusals(
+    spark, tmp_path, events, monkeypatch
+):
+    scanned, run_one_batch = spark.sparkContext.accumulator(0), runner.run_one_batch
+
+    @F.udf("boolean")
+    def counted(_):
+        scanned.add(1)
+        return True
+
+    def counting(stream, *arguments):
+        run_one_batch(stream.where(counted("id")), *arguments)
+
+    monkeypatch.setattr(runner, "run_one_batch", counting)
+    events.add(*(event(log_id, IN, user_id=7, source="web") for log_id in (1, 2)), event(3, "Ping"))
+    assert rows_of(feeds.streaming_shared_log(spark, tmp_path, batches=1)) == [(3, 1, 1, 0, 1)]
+    assert scanned.value == 2 * 3
+
+
+@pytest.mark.parametrize("rows_worth_a_task", [1, 1000])
+def test_jobs_that_share_events_store_what_they_would_alone_through_a_crash(
+    spark, events, monkeypatch, rows_worth_a_task
+):
+    monkeypatch.setattr("rangefold.plans.model.ROWS_WORTH_A_TASK", rows_worth_a_task)
+    sizes = counter_table("sizes", {"event_type": "string"}, {"bytes": "bigint"})
+    payloads = SqlBody(sizes, "SELECT event_type, sum(length(data)) FROM {log} GROUP BY 1")
+    alone, sharing = event_jobs(events, payloads), event_jobs(events, payloads)
+    cached = set(spark._jsc.getPersistentRDDs())
+    # Faulty payloads, made up for the test.
+    events.add(
+        event(1, IN, user_id=7, source="web"),
+        event(1, IN, user_id=7, source="web"),
+        event(2, IN, metadata='{"retry": 1}', user_id=" +7 "),
+        event(3, IN, user_id=7.5, source="web"),
+        event(4, IN, user_id=None, source={"app": 1.50}),
+        event(5, OUT, user_id="nobody"),
+        event(6, "Ping", user_id="nobody"),
+        (7, uuid_of(7), IN, None, '{"user_id": 8, "source": "w', NOON, NOON),
+        (8, None, IN, None, None, None, None),
+    )
+    runner.drain(events.stream(), alone)
+    drain_with_a_crash(events.stream(), [SharedEvents(sharing[:1])])
+    runner.drain(events.stream(), [SharedEvents(sharing)])
+    for one, other in zip(alone, sharing):
+        assert rows_of(one.read()) == rows_of(other.read()) != []
+        assert rows_of(one.quarantined()) == rows_of(other.quarantined())
+        assert one.cursor == other.cursor == 8
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
 def test_a_late_commit_fails_an_ordered_model_and_corrects_an_unordered_one(tmp_path, events):
     ordered = Job(tmp_path / "ordered", events, UserStatus()).create()
     unordered = Job(tmp_path / "unordered", events, UserStatusAnyOrder()).create()
